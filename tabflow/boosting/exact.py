@@ -1,247 +1,116 @@
-"""Trees whose splits are the best over every distinct value, without bins.
+"""Small models that people can read, built from exactly the best splits: gains, one tree, a scorecard.
 
-One aggregation sums the gradients in a fixed grid of cells per node and feature. That gives the
-exact gain at every cell's edge and, because the gain is convex in the sums, an upper bound for all
-cuts inside the cell. Only cells whose bound reaches the best edge are then searched value by value,
-again on the executors. The others provably hold no winner.
-
-A test sends left the rows whose number is at most ``cut``, or whose category code equals ``cut``.
+All start from probability one half, and take complete rows with a 0/1 label and coded categories.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import StructType
 
-from tabflow.boosting.params import SMALLEST_CURVATURE, BoostingParams
+from tabflow.boosting.exact_search import Split, SplitSearch
+from tabflow.boosting.params import BoostingParams
 from tabflow.boosting.trees import ROOT
 from tabflow.functions.columns import constant_array, quoted
 from tabflow.functions.metrics import class_weight, margin_loss
 from tabflow.operators.frames import cached, small_table
-from tabflow.operators.ordering import running_totals
 from tabflow.schema import FeatureSpec
 
-GRID_CELLS = 1024
-# Gains within this relative distance tie; the first declared feature wins, then the lowest cut.
-GAIN_TOLERANCE = 1e-9
-_SUMS = ["rows", "g", "h"]
-_CELL = ["node", "feature_no", "cell"]
-
-
-class Split(NamedTuple):
-    """A test in a node, with the sums of the rows that it sends left and of all the node's rows."""
-
-    node: int
-    feature_no: int
-    cut: float
-    gain: float
-    left_rows: int
-    left_g: float
-    left_h: float
-    node_rows: int
-    node_g: float
-    node_h: float
-
-    def sides(self) -> tuple[tuple[int, float, float], ...]:
-        """``(rows, g, h)`` of the left and of the right side."""
-        left = self.left_rows, self.left_g, self.left_h
-        return left, (self.node_rows - self.left_rows, self.node_g - self.left_g, self.node_h - self.left_h)
+# The splits made so far reach the tasks as one constant array, ``all_made``. The generated code is then
+# the same in every pass, so it is compiled only once.
+_MADE = "node int, feature_no int, is_number boolean, cut double, left_value double, right_value double"
+_GOES_LEFT = "if(made.is_number, x[made.feature_no] <= made.cut, x[made.feature_no] = made.cut)"
+_STEP = f"if({_GOES_LEFT}, made.left_value, made.right_value)"
+_NODE = f"aggregate(all_made, {ROOT}, (n, made) -> if(n = made.node, 2 * n + int(NOT {_GOES_LEFT}), n))"
+_MARGIN = f"aggregate(all_made, 0D, (margin, made) -> margin + {_STEP})"
+_TEST_COLUMNS = "feature string, cut double, gain double"
+_VALUE_COLUMNS = "left_value double, right_value double"
 
 
 def best_split_per_feature(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> DataFrame:
-    """Each feature's best allowed first split at probability one half, even if its gain is negative."""
-    with _split_search(train, spec, params) as search:
-        splits = search.best_splits(per=["feature_no"])
-    rows = (
-        {
-            **_description(split, spec),
-            "left_rows": split.left_rows,
-            "right_rows": split.node_rows - split.left_rows,
-            **_side_values(split, params),
-        }
+    """Each feature's best allowed first split, even if its gain is negative."""
+    with _searchable(train, spec, params) as (rows, search):
+        splits = search.best_splits(_gradients(rows), per=["feature_no"])
+    report = (
+        _described(split, spec, params) | {"left_rows": split.left_rows, "right_rows": split.node_rows - split.left_rows}
         for split in splits
     )
-    sides = "left_rows bigint, right_rows bigint, left_value double, right_value double"
-    return small_table(train.sparkSession, rows, f"feature string, cut double, gain double, {sides}")
+    return small_table(train.sparkSession, report, f"{_TEST_COLUMNS}, left_rows bigint, right_rows bigint, {_VALUE_COLUMNS}")
 
 
 def grow_tree(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> DataFrame:
-    """The first tree of a boosting run from probability one half, with one row per node."""
+    """The first tree of a boosting run, with one row per node."""
     splits: dict[int, Split] = {}
-    with _split_search(train, spec, params) as search:
-        sums = {ROOT: search.root_sums}
-        open_nodes = [ROOT]
-        while open_nodes and open_nodes[0].bit_length() <= params.max_depth:
-            found = search.best_splits(per=["node"], node=search.node_sql(splits, open_nodes))
-            open_nodes = []
-            for split in (split for split in found if split.gain > params.gamma):
-                children = 2 * split.node, 2 * split.node + 1
-                splits[split.node] = split
-                sums.update(zip(children, split.sides()))
-                open_nodes += children
+    with _searchable(train, spec, params) as (rows, search):
+        level = {ROOT: _gradients(rows).selectExpr("count(*)", "zeroifnull(sum(g))", "zeroifnull(sum(h))").first()}
+        sums = dict(level)
+        while level and max(level).bit_length() <= params.max_depth:
+            placed = _gradients(_with_made(rows, splits.values(), spec, params), node=_NODE)
+            found = search.best_splits(placed.where(f"node >= {min(level)}"), ["node"], params.gamma)
+            splits |= {split.node: split for split in found}
+            level = {2 * split.node + side: sums for split in found for side, sums in enumerate(split.sides())}
+            sums |= level
     nodes = (
-        {"node_no": node, "row_count": rows}
-        | (_description(splits[node], spec) if node in splits else {"leaf_value": params.leaf_value(g, h)})
-        for node, (rows, g, h) in sums.items()
+        {"node_no": node, "row_count": row_count}
+        | (_described(splits[node], spec, params) if node in splits else {"leaf_value": params.leaf_value(g, h)})
+        for node, (row_count, g, h) in sums.items()
     )
-    schema = "node_no int, row_count bigint, feature string, cut double, gain double, leaf_value double"
-    return small_table(train.sparkSession, nodes, schema)
+    return small_table(train.sparkSession, nodes, f"node_no int, row_count bigint, {_TEST_COLUMNS}, leaf_value double")
 
 
 def boost_stumps(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> DataFrame:
-    """A scorecard of ``n_estimators`` one-split trees, each with the weighted ``log_loss`` after it."""
-    stumps, margins = [], ["0D"]
-    with _split_search(train, spec, params) as search:
-        for number in range(1, params.n_estimators + 1):
-            split = next(iter(search.best_splits(per=["node"], margin=margins[-1])), None)
-            if split is None or split.gain <= params.gamma:
+    """A scorecard of up to ``n_estimators`` one-split trees, each with the weighted ``log_loss`` after it."""
+    stumps: list[Split] = []
+    with _searchable(train, spec, params) as (rows, search):
+        while len(stumps) < params.n_estimators:
+            gradients = _gradients(_with_made(rows, stumps, spec, params), margin=_MARGIN)
+            if not (found := search.best_splits(gradients, ["node"], params.gamma)):
                 break
-            values = _side_values(split, params)
-            stumps.append({"round_no": number, **_description(split, spec), **values})
-            step = f"if({search.goes_left_sql(split)}, {values['left_value']!r}D, {values['right_value']!r}D)"
-            margins.append(f"{margins[-1]} + {step}")
-        losses = search.weighted_losses(margins)[1:]
-    values = "left_value double, right_value double, log_loss double"
-    return small_table(
-        train.sparkSession,
-        ({**stump, "log_loss": loss} for stump, loss in zip(stumps, losses)),
-        f"round_no int, feature string, cut double, gain double, {values}",
+            stumps += found
+        losses = _losses(_with_made(rows, stumps, spec, params))
+    report = (
+        {"round_no": number, **_described(stump, spec, params), "log_loss": loss}
+        for number, (stump, loss) in enumerate(zip(stumps, losses), start=1)
     )
+    return small_table(train.sparkSession, report, f"round_no int, {_TEST_COLUMNS}, {_VALUE_COLUMNS}, log_loss double")
 
 
 @contextmanager
-def _split_search(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> Iterator[_SplitSearch]:
+def _searchable(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> Iterator[tuple[DataFrame, SplitSearch]]:
     label = F.col(spec.label)
-    features = (F.expr(f"double({quoted(name)}) AS x{no}") for no, name in enumerate(spec.features))
-    with cached(train.select(label.alias("y"), class_weight(label, params.class_weight).alias("w"), *features)) as rows:
-        yield _SplitSearch(rows, len(spec.numeric), len(spec.features), params)
-
-
-class _SplitSearch:
-    """Finds best splits among rows with a label ``y``, a weight ``w`` and features ``x0``, ``x1``, ..."""
-
-    def __init__(self, rows: DataFrame, numeric: int, features: int, params: BoostingParams):
-        self._rows, self._numeric, self._params = rows, numeric, params
-        self._values = ", ".join(f"x{no}" for no in range(features))
-        lows, widths = (
-            "array({})".format(", ".join(template.format(x=f"x{no}") for no in range(features)))
-            for template in ("min({x})", f"max({{x}}) / {GRID_CELLS} - min({{x}}) / {GRID_CELLS}")
-        )
-        totals = ("count(*)", "zeroifnull(sum(w * (0.5D - y)))", "zeroifnull(sum(w / 4))")
-        lows, widths, *self.root_sums = rows.selectExpr(lows, widths, *totals).first()
-        low, width = (F.get(constant_array(values, DoubleType()), "feature_no") for values in (lows, widths))
-        self._cell = F.zeroifnull(F.try_divide(F.col("value") - low, width)).cast("int").alias("cell")
-
-    def goes_left_sql(self, split: Split) -> str:
-        """The SQL condition of a split's test."""
-        return f"x{split.feature_no} {'<=' if split.feature_no < self._numeric else '='} {split.cut!r}D"
-
-    def node_sql(self, splits: Mapping[int, Split], open_nodes: Sequence[int], node: int = ROOT) -> str:
-        """SQL for the open node that a row reaches; null if it ends in a finished leaf."""
-        if node not in splits:
-            return str(node) if node in open_nodes else "NULL"
-        left, right = (self.node_sql(splits, open_nodes, child) for child in (2 * node, 2 * node + 1))
-        return f"if({self.goes_left_sql(splits[node])}, {left}, {right})"
-
-    def weighted_losses(self, margins: Sequence[str]) -> Sequence[float]:
-        """The weighted mean logistic loss under each of some SQL expressions for the margin."""
-        stages = self._rows.selectExpr("y", "w", f"posexplode(array({', '.join(margins)})) AS (stage, margin)")
-        loss = F.sum(F.col("w") * margin_loss(F.col("y"), F.col("margin"))) / F.sum("w")
-        return [value for _, value in sorted(stages.groupBy("stage").agg(loss).collect())]
-
-    def best_splits(self, per: list[str], node: str = str(ROOT), margin: str = "0D") -> list[Split]:
-        """The best allowed split for each value of the ``per`` columns, given SQL for node and margin."""
-        values = (
-            self._rows.selectExpr("*", f"{node} AS node", f"1 / (1 + exp(-({margin}))) AS p")
-            .where("node IS NOT NULL")
-            .selectExpr("*", "w * (p - y) AS g", "w * p * (1 - p) AS h")
-            .selectExpr("node", "g", "h", f"posexplode(array({self._values})) AS (feature_no, value)")
-            .select("*", self._cell)
-        )
-        cells = self._cells(values)
-        best = cells.groupby(per)["gain"].transform("max")
-        cells["floor"] = best - GAIN_TOLERANCE * best.abs()
-        candidates = cells[np.isfinite(cells["gain"])]
-        promising = cells[(cells["lowest"] < cells["cut"]) & (cells["ceiling"] >= cells["floor"])]
-        if len(promising):
-            found = [candidates, self._best_inside(values, promising, per)]
-            candidates = pd.concat([frame[list(Split._fields)] for frame in found], ignore_index=True)
-        best = candidates.groupby(per)["gain"].transform("max")
-        tied = candidates[candidates["gain"] >= best - GAIN_TOLERANCE * best.abs()]
-        winners = tied.sort_values(["node", "feature_no", "cut"]).drop_duplicates(per)
-        return [Split(**row) for row in winners[list(Split._fields)].to_dict("records")]
-
-    def _cells(self, values: DataFrame) -> pd.DataFrame:
-        """At most ``GRID_CELLS + 1`` rows per node and feature, each with its edge's gain and its ceiling."""
-        sums = ("count(*) AS rows", "sum(g) AS g", "sum(h) AS h", "sum(greatest(g, 0D)) AS rise")
-        extremes = ("min(value) AS lowest", "max(value) AS cut")
-        aggregated = values.groupBy(*_CELL).agg(*map(F.expr, (*sums, *extremes)))
-        cells = aggregated.toArrow().to_pandas().sort_values(_CELL, ignore_index=True)
-        is_numeric = cells["feature_no"] < self._numeric
-        per_feature = cells.groupby(["node", "feature_no"])
-        for name in _SUMS:
-            cells[f"node_{name}"] = per_feature[name].transform("sum")
-            cells[f"left_{name}"] = per_feature[name].cumsum().where(is_numeric, cells[name])
-            cells[f"before_{name}"] = cells[f"left_{name}"] - cells[name]
-
-        column = {name: series.to_numpy() for name, series in cells.items()}
-        params, node_g, node_h = self._params, column["node_g"], column["node_h"]
-        is_test = (is_numeric | (column["lowest"] == column["cut"])) & (column["left_rows"] < column["node_rows"])
-        gains = params.gain(column["left_g"], column["left_h"], node_g, node_h)
-        cells["gain"] = np.where(is_test & params.allows(column["left_h"], node_h), gains, -np.inf)
-        # The left sums of any allowed cut inside a cell lie in a box, and a convex gain peaks at a corner.
-        least = params.min_child_weight
-        corners = [
-            params.gain(left_g, np.clip(left_h, least, node_h - least), node_g, node_h)
-            for left_g in (column["before_g"] + column["rise"], column["left_g"] - column["rise"])
-            for left_h in (column["before_h"], column["left_h"])
-        ]
-        cells["ceiling"] = np.where(node_h >= 2 * least, np.max(corners, axis=0), np.nan)
-        return cells
-
-    def _best_inside(self, values: DataFrame, cells: pd.DataFrame, per: list[str]) -> pd.DataFrame:
-        """The cuts inside ``cells`` that reach their floor and tie for the highest gain."""
-        context = [*_CELL, "floor", *(f"{part}_{name}" for part in ("before", "node") for name in _SUMS)]
-        # A subset of the grid, whose size does not depend on the number of rows.
-        wanted = F.broadcast(self._rows.sparkSession.createDataFrame(_as_arrow(cells[context])))
-        sums = map(F.expr, ("count(*) AS rows", "sum(g) AS g", "sum(h) AS h"))
-        distinct = values.join(wanted, _CELL).groupBy(*context, F.col("value").alias("cut")).agg(*sums)
-        ranked = running_totals(distinct, _CELL, ["cut"], _SUMS, largest_group=int(cells["rows"].max()))
-        left = (f"if(feature_no < {self._numeric}, before_{x} + running_{x}, {x}) AS left_{x}" for x in _SUMS)
-        scores = self._score_sql("left_g", "left_h"), self._score_sql("node_g - left_g", "node_h - left_h")
-        contenders = (
-            ranked.selectExpr("*", *left)
-            .selectExpr("*", f"{' + '.join(scores)} - {self._score_sql('node_g', 'node_h')} AS gain")
-            .where(f"least(left_h, node_h - left_h) >= {self._params.min_child_weight}")
-            .where("left_rows < node_rows AND gain >= floor")
-            .select(*Split._fields)
-        )
-        peaks = contenders.groupBy(*per).agg(F.max("gain").alias("peak"))
-        tied = contenders.join(peaks, per).where(f"gain >= peak - {GAIN_TOLERANCE} * abs(peak)")
-        lowest_cuts = tied.groupBy("node", "feature_no", "gain").agg(F.min(F.struct(*Split._fields)).alias("split"))
-        return lowest_cuts.select("split.*").toArrow().to_pandas()
-
-    def _score_sql(self, g: str, h: str) -> str:
-        alpha, penalty = self._params.reg_alpha, self._params.reg_lambda
-        return f"pow(greatest(abs({g}) - {alpha}D, 0D), 2) / greatest({h} + {penalty}D, {SMALLEST_CURVATURE}D)"
-
-
-def _as_arrow(frame: pd.DataFrame) -> pa.Table:
-    return pa.Table.from_pandas(frame, preserve_index=False)
-
-
-def _description(split: Split, spec: FeatureSpec) -> dict:
-    return {"feature": spec.features[split.feature_no], "cut": split.cut, "gain": split.gain}
-
-
-def _side_values(split: Split, params: BoostingParams) -> dict[str, float]:
+    features = F.array(*map(quoted, spec.features)).cast("array<double>")
+    columns = label.alias("y"), class_weight(label, params.class_weight).alias("w"), features.alias("x")
+    with cached(train.select(*columns)) as rows:
+        yield rows, SplitSearch(rows, len(spec.numeric), params)
+
+
+def _with_made(rows: DataFrame, splits: Iterable[Split], spec: FeatureSpec, params: BoostingParams) -> DataFrame:
+    made = (
+        split._asdict() | _described(split, spec, params) | {"is_number": split.feature_no < len(spec.numeric)}
+        for split in splits
+    )
+    return rows.withColumn("all_made", constant_array(made, StructType.fromDDL(_MADE)))
+
+
+def _gradients(rows: DataFrame, node: str = str(ROOT), margin: str = "0D") -> DataFrame:
+    placed = rows.selectExpr("y", "w", "x", f"{node} AS node", f"1 / (1 + exp(-{margin})) AS p")
+    return placed.selectExpr("x", "node", "w * (p - y) AS g", "w * p * (1 - p) AS h")
+
+
+def _losses(rows: DataFrame) -> Sequence[float]:
+    """The weighted mean loss after each stump. Rows that take the same steps are counted together first."""
+    paths = rows.groupBy("y", F.expr(f"transform(all_made, made -> {_STEP}) AS steps")).agg(F.sum("w").alias("w"))
+    margins = "transform(steps, (_, no) -> aggregate(slice(steps, 1, no + 1), 0D, (total, step) -> total + step))"
+    stages = paths.selectExpr("y", "w", f"posexplode({margins}) AS (stage, margin)")
+    loss = F.sum(F.col("w") * margin_loss(F.col("y"), F.col("margin"))) / F.sum("w")
+    return [value for _, value in sorted(stages.groupBy("stage").agg(loss).collect())]
+
+
+def _described(split: Split, spec: FeatureSpec, params: BoostingParams) -> dict:
     left, right = (float(params.leaf_value(g, h)) for _, g, h in split.sides())
-    return {"left_value": left, "right_value": right}
+    test = {"feature": spec.features[split.feature_no], "cut": split.cut, "gain": split.gain}
+    return test | {"left_value": left, "right_value": right}

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import accumulate, islice
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tabflow.boosting.trees import Router, Tree
 from tabflow.functions.columns import code_of
@@ -17,6 +20,30 @@ from tabflow.functions.records import Record, aligned, record_of
 from tabflow.operators.preprocessing import ONE_HOT, Preprocessing
 
 
+class BatchScorer(NamedTuple):
+    """Walks trees on Arrow batches. As nested CASE expressions they would overflow code generation."""
+
+    scaling: tuple[tuple[float, float], ...]
+    trees: tuple[Tree, ...]
+    base_margin: float
+
+    def scaled(self, inputs: Sequence[pa.Array]) -> list[np.ndarray]:
+        """The inputs as the trees see them; a null becomes NaN."""
+        numbers = (array.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False) for array in inputs)
+        return [(values - center) / spread for values, (center, spread) in zip(numbers, self.scaling)]
+
+    def stages(self, columns: Sequence[np.ndarray]) -> Iterator[np.ndarray]:
+        """The rows' log-odds after each tree."""
+        return islice(accumulate(map(Router(columns).values, self.trees), initial=self.base_margin), 1, None)
+
+    def margins(self, *inputs: pa.Array) -> pa.Array:
+        """The rows' log-odds after the last tree; null for a row with a gap."""
+        columns = self.scaled(inputs)
+        start = np.full(len(columns[0]), self.base_margin)
+        has_gap = np.logical_or.reduce([np.isnan(column) for column in columns])
+        return pa.array(sum(map(Router(columns).values, self.trees), start), mask=has_gap)
+
+
 @dataclass(frozen=True)
 class TreeModel:
     """Boosted trees over scaled and one-hot encoded inputs.
@@ -50,11 +77,14 @@ class TreeModel:
 
         An input that the record lacks counts as 0. A null or NaN in one that it has gives null.
         """
-        return sigmoid(self._walk(record, _final_margins, "double"))
+        margins = F.arrow_udf(self.scorer().margins, DoubleType())
+        return sigmoid(margins(*aligned(record, self.preprocessing.columns).values()))
 
-    def staged_margins(self, record: Record) -> Column:
-        """An array with the record's log-odds after each tree."""
-        return self._walk(record, _staged_margins, "array<double>")
+    def scorer(self) -> BatchScorer:
+        """The part of the model that tasks need."""
+        inputs = self.preprocessing.inputs
+        scaling = tuple((0.0, 1.0) if item.treatment == ONE_HOT else (item.center, item.spread) for item in inputs)
+        return BatchScorer(scaling, self.trees, self.base_margin)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``p1`` and ``prediction`` to a table whose categories are model codes."""
@@ -77,33 +107,3 @@ class TreeModel:
             for tree in record["trees"]
         )
         return cls(Preprocessing.from_record(record["preprocessing"]), trees, record["base_margin"], record["example"])
-
-    def _walk(self, record: Record, combine: Callable, result_type: str) -> Column:
-        """Walk the trees on Arrow batches; as nested CASE expressions they would overflow code generation."""
-        trees, base_margin = self.trees, self.base_margin
-        scaling = [
-            (0.0, 1.0) if item.treatment == ONE_HOT else (item.center, item.spread)
-            for item in self.preprocessing.inputs
-        ]
-
-        def walk_trees(*inputs: pa.Array) -> pa.Array:
-            columns = _scaled(inputs, scaling)
-            has_gap = np.logical_or.reduce([np.isnan(column) for column in columns])
-            return combine(base_margin, map(Router(columns).values, trees), has_gap)
-
-        return F.arrow_udf(walk_trees, result_type)(*aligned(record, self.preprocessing.columns).values())
-
-
-def _scaled(inputs: Sequence[pa.Array], scaling: Sequence[tuple[float, float]]) -> list[np.ndarray]:
-    numbers = (array.cast(pa.float64(), safe=False).to_numpy(zero_copy_only=False) for array in inputs)
-    return [(values - center) / spread for values, (center, spread) in zip(numbers, scaling)]
-
-
-def _final_margins(base_margin: float, leaf_values: Iterator[np.ndarray], has_gap: np.ndarray) -> pa.Array:
-    return pa.array(sum(leaf_values, np.full(len(has_gap), base_margin)), mask=has_gap)
-
-
-def _staged_margins(base_margin: float, leaf_values: Iterator[np.ndarray], has_gap: np.ndarray) -> pa.Array:
-    stages = np.cumsum([np.full(len(has_gap), base_margin), *leaf_values], axis=0)[1:]
-    offsets = np.arange(len(has_gap) + 1, dtype=np.int32) * len(stages)
-    return pa.ListArray.from_arrays(offsets, stages.T.ravel(), mask=pa.array(has_gap))

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.boosting.bins import MAX_BINS, fit_bins
+from tabflow.boosting.bins import MAX_BINS, bin_starts, bins_for
 from tabflow.boosting.blocks import BlockTable, TrainingSet
 from tabflow.boosting.growth import Growth
 from tabflow.boosting.histograms import PassOrder
@@ -20,6 +20,7 @@ from tabflow.boosting.params import BoostingParams
 from tabflow.boosting.trees import Test, Tree
 from tabflow.errors import ClassBalanceError
 from tabflow.functions.columns import column, is_complete
+from tabflow.operators.frames import concurrently
 from tabflow.operators.preprocessing import NO_FOLD, fit_without_folds, is_outside
 from tabflow.schema import FeatureSpec
 
@@ -55,7 +56,8 @@ class Trainer:
     """Learns preprocessing and bins from ``train`` once, then fits any number of models with them.
 
     Args:
-        train: Complete rows with a 0/1 label and integer codes for categories. Cache them.
+        train: Complete rows with a 0/1 label and integer codes for categories. They are read
+            several times, so store or cache them first.
         key: Unique columns; they decide which rows ``subsample`` draws.
         held_out: The values of the ``fold`` column that fits will leave out. Each gets preprocessing
             and bins of its own, from the other folds only. ``NO_FOLD`` is for fits on all rows.
@@ -77,12 +79,16 @@ class Trainer:
         passed: Sequence[str] = (),
         max_bins: int = MAX_BINS,
     ):
-        self.train, self.spec, self._key = train, spec.present_in(train.columns), key
-        folds = list(held_out)
-        self._sizes = _class_sizes(train, self.spec.label, [*self.spec.features, *passed], {*folds, NO_FOLD})
+        spec, folds = spec.present_in(train.columns), list(held_out)
+        self.train, self.spec, self._key = train, spec, key
+        self._sizes, self._preprocessing, starts = concurrently(
+            train.sparkSession,
+            lambda: _class_sizes(train, spec.label, [*spec.features, *passed], {*folds, NO_FOLD}),
+            lambda: fit_without_folds(train, folds, spec.numeric, spec.categorical, passed),
+            lambda: bin_starts(train, [*spec.numeric, *passed], folds, max_bins),
+        )
         self.sizes = self._sizes[NO_FOLD]
-        self._preprocessing = fit_without_folds(train, folds, self.spec.numeric, self.spec.categorical, passed)
-        self._bins = fit_bins(train, self._preprocessing, max_bins)
+        self._bins = {fold: bins_for(self._preprocessing[fold], starts[fold]) for fold in folds}
 
     @property
     def folds(self) -> list[int]:

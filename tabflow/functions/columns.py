@@ -21,7 +21,7 @@ def quoted(name: str) -> str:
 
 def column(name: str) -> Column:
     """The top-level column called ``name``, whatever characters the name holds."""
-    return F.col(quoted(name))
+    return F.expr(quoted(name))
 
 
 def is_missing(df: DataFrame, name: str) -> Column:
@@ -50,10 +50,9 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     return F.inline(F.array(*structs))
 
 
-def code_of(text: Column, vocabulary: Sequence[str], unknown: int = UNKNOWN_CODE) -> Column:
-    """The 0-based position of ``text`` in a short ``vocabulary``; ``unknown`` for other text and null."""
-    position = F.nullifzero(F.array_position(constant_array(vocabulary), text))
-    return F.coalesce(position - 1, F.lit(unknown))
+def code_of(text: Column, vocabulary: Sequence[str]) -> Column:
+    """The 0-based position of ``text`` in a short ``vocabulary``; ``UNKNOWN_CODE`` for other text and null."""
+    return F.coalesce(F.array_position(constant_array(vocabulary), text) - 1, F.lit(UNKNOWN_CODE))
 
 
 def text_of(code: Column, vocabulary: Sequence[str]) -> Column:

@@ -33,7 +33,7 @@ UNNAMED_PREFIX = "Unnamed: "
 
 # Possessive quantifiers keep matching linear, and off the stack, in cells of any length.
 _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
-_LINE = rf"\A(?>{_CELL})(?:,(?>{_CELL}))*+\z"
+_SIMPLE_CELL = r'"[^",]*+"|[^",]*+'
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 
@@ -41,8 +41,16 @@ _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 def split_cells(line: Column) -> Column:
     """The texts of a line's cells with their quoting undone; null if a quote is unclosed or misplaced."""
     raw_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"))
-    without_quotes = F.when(~line.contains('"'), F.split(line, ","))
-    return without_quotes.when(line.rlike(_LINE), F.transform(raw_cells, _unquoted))
+    return (
+        F.when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(_line_of(_SIMPLE_CELL)), F.split(F.replace(line, F.lit('"')), ","))
+        .when(line.rlike(_line_of(_CELL)), F.transform(raw_cells, _unquoted))
+    )
+
+
+def data_cells(line: Column) -> Column:
+    """``split_cells`` with null in place of each missing-value token."""
+    return F.transform(split_cells(line), lambda cell: F.when(~cell.isin(*MISSING_TOKENS), cell))
 
 
 def header_names(line: Column) -> Column:
@@ -54,11 +62,6 @@ def header_names(line: Column) -> Column:
     return F.transform(split_cells(line), name_at)
 
 
-def present_text(cell: Column) -> Column:
-    """A cell's text, or null if it is one of the missing-value tokens."""
-    return F.when(~cell.isin(*MISSING_TOKENS), cell)
-
-
 def as_number(text: Column) -> Column:
     """The finite double that ``text`` spells in decimal notation, else null."""
     number = text.try_cast("double")
@@ -77,6 +80,10 @@ def as_whole_number(text: Column) -> Column:
     return F.coalesce(as_integer(text), F.when(is_whole, exact.try_cast("bigint")))
 
 
+def _line_of(cell: str) -> str:
+    return rf"\A(?>{cell})(?:,(?>{cell}))*+\z"
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.substring(cell, 2, F.length(cell) - 2)
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)

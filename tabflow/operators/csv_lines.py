@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tabflow.functions.columns import constant_array, is_complete, quoted
 from tabflow.functions.csv_cells import (
@@ -16,11 +17,11 @@ from tabflow.functions.csv_cells import (
     as_integer,
     as_number,
     as_whole_number,
+    data_cells,
     header_names,
-    present_text,
-    split_cells,
 )
-from tabflow.operators.frames import spread, with_costly_columns
+from tabflow.functions.records import Record, named
+from tabflow.operators.frames import spread, with_costly_column
 from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
 
@@ -29,6 +30,9 @@ LINE_KEY = ["file_name", "line_no"]
 HEADER, EMPTY, RECORD = "header", "empty", "record"
 QUOTING, EXTRA_CELLS, BAD_VALUE = BAD_REASONS = ("quoting", "extra_cells", "bad_value")
 _INDEX_COLUMN = f"{UNNAMED_PREFIX}0"
+# An identifier, a label and numbers in their usual spelling, one to a line. Most lines pass this
+# single match; only the others are judged cell by cell.
+_PLAIN_NUMBERS = r"\A[0-9]{1,18}+\n[01](?:\.0)?+(?:\n-?+[0-9]{1,18}+(?:\.[0-9]*+)?+)*+\z"
 
 
 def current_headers(lines: DataFrame) -> DataFrame:
@@ -43,33 +47,27 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Judge every line of the current files and read the identifier, label and features from it.
 
     ``status`` is ``header``, ``empty``, ``record`` or the reason why the line is bad, and
-    ``bad_columns`` names the cells behind a ``bad_value``. Missing cells are null.
+    ``bad_columns`` names the cells behind a ``bad_value``. Only bad lines keep their ``line_text``.
+    The typed columns are meant for records, in which a missing cell is null.
     """
     identifier = [spec.identifier] if spec.identifier else []
-    numbers = [spec.label, *spec.numeric]
-    wanted = [*numbers, *identifier, *spec.categorical]
+    wanted = [*identifier, spec.label, *spec.features]
     positions = F.transform(constant_array(wanted), lambda name: _position_in("header", name) - 1)
     cells = _with_cells(lines, current_headers(lines).withColumn("positions", positions))
+    text = {name: F.expr(f"get(cells, get(positions, {index}))") for index, name in enumerate(wanted)}
+    judged = with_costly_column(cells, "bad_columns", F.when(F.isnull(_structure()), _misfits(text, spec)))
 
-    texts = F.transform("positions", lambda position: present_text(F.get("cells", position)))
-    read = with_costly_columns(cells, {"texts": texts})
-    read = with_costly_columns(read, {"numbers": F.transform(F.slice("texts", 1, len(numbers)), as_number)})
-    text = {name: F.get("texts", index) for index, name in enumerate(wanted)}
-    value = text | {name: F.get("numbers", index) for index, name in enumerate(numbers)}
-    value[spec.label] = F.when(value[spec.label].isin(0, 1), value[spec.label].cast("long"))
-    value.update({name: as_whole_number(text[name]) for name in identifier})
-
-    misfits = (F.when(text[name].isNotNull() & value[name].isNull(), name) for name in [*numbers, *identifier])
-    judged = with_costly_columns(read, {"misfits": F.array_compact(F.array(*misfits))})
-    status = F.coalesce(_structure(), F.when(F.size("misfits") > 0, BAD_VALUE), F.lit(RECORD))
-    bad_columns = F.when(status == BAD_VALUE, F.array_join(F.array_intersect("header", "misfits"), ","))
+    value = text | {name: text[name].try_cast(DoubleType()) for name in (spec.label, *spec.numeric)}
+    value[spec.label] = value[spec.label].try_cast("long")
+    value |= {name: as_whole_number(text[name]) for name in identifier}
+    status = F.coalesce(_structure(), F.when(F.isnull("bad_columns"), RECORD), F.lit(BAD_VALUE))
     return judged.select(
         *LINE_KEY,
         "upload_id",
-        "line_text",
         status.alias("status"),
-        bad_columns.alias("bad_columns"),
-        *(value[name].alias(name) for name in [*identifier, *spec.required]),
+        "bad_columns",
+        F.when(status.isin(*BAD_REASONS), F.col("line_text")).alias("line_text"),
+        *named(value, [*identifier, *spec.required]),
     )
 
 
@@ -104,17 +102,23 @@ def line_audit(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds all cells of each file's columns."""
-    # The header line stays in, uncounted, so that a file without data still lists its columns.
-    usable = _with_cells(lines, current_headers(lines)).where(F.coalesce(_structure() == HEADER, F.lit(True)))
-    is_data = F.col("line_no") > 1
-    cells = usable.select("file_name", "line_no", "cells", F.posexplode("header").alias("column_no", "column_name"))
-    text = F.when(is_data, present_text(F.get("cells", "column_no")))
-    types = ("bigint", "double", "string")
-    width = F.when(as_integer(text).isNotNull(), 0).when(as_number(text).isNotNull(), 1).when(text.isNotNull(), 2)
+    types, headers = ("bigint", "double", "string"), current_headers(lines)
+
+    def type_no(cell: Column) -> Column:
+        narrow = F.when(as_integer(cell).isNotNull(), 0).when(as_number(cell).isNotNull(), 1)
+        return narrow.when(cell.isNotNull(), 2)
+
+    # Most lines of a file have the same types in the same places, so only their patterns are taken apart.
+    usable = _with_cells(lines, headers).where(F.isnull(_structure()))
+    patterns = usable.groupBy("file_name", F.transform("cells", type_no).alias("pattern")).count()
+    cells = headers.join(patterns, "file_name", "left").selectExpr(
+        "file_name", "count", "pattern", "posexplode(header) AS (column_no, column_name)"
+    )
+    cell_type = F.get("pattern", "column_no")
     return cells.groupBy("file_name", "column_no", "column_name").agg(
-        F.coalesce(F.get(constant_array(types), F.max(width)), F.lit("double")).alias("inferred_type"),
-        F.count(text).alias("present_count"),
-        (F.count_if(is_data) - F.count(text)).alias("missing_count"),
+        F.coalesce(F.get(constant_array(types), F.max(cell_type)), F.lit("double")).alias("inferred_type"),
+        F.zeroifnull(F.sum(F.when(cell_type.isNotNull(), F.col("count")))).alias("present_count"),
+        F.zeroifnull(F.sum(F.when(cell_type.isNull(), F.col("count")))).alias("missing_count"),
     )
 
 
@@ -147,7 +151,31 @@ def resolve_columns(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
 def _with_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
     needed = spread(lines.select(*FILE_VERSION, "line_no", "line_text"))
     current = lookup_join(needed, headers, FILE_VERSION, spread_by=["line_no"])
-    return with_costly_columns(current, {"cells": split_cells(F.col("line_text"))})
+    return with_costly_column(current, "cells", data_cells(F.col("line_text")))
+
+
+def _misfits(text: Record, spec: FeatureSpec) -> Column:
+    """The names, in header order, of the cells that do not suit their column; null if all do."""
+    label, numbers = text[spec.label], F.array(*(text[name] for name in spec.numeric)).cast("array<string>")
+    identifier = text[spec.identifier] if spec.identifier else F.lit("0")
+
+    def name_unless(fits: Column, cell: Column, name: Column | str | None) -> Column:
+        return F.when(F.isnull(cell) | fits, None).otherwise(name)
+
+    names = F.concat(
+        F.array(
+            name_unless(as_whole_number(identifier).isNotNull(), identifier, spec.identifier),
+            name_unless(as_number(label).isin(0, 1), label, spec.label),
+        ),
+        F.zip_with(
+            numbers,
+            constant_array(spec.numeric),
+            lambda cell, name: name_unless(as_number(cell).isNotNull(), cell, name),
+        ),
+    )
+    joined = F.concat_ws("\n", F.coalesce(identifier, F.lit("0")), F.coalesce(label, F.lit("0")), numbers)
+    in_header_order = F.array_join(F.array_intersect("header", names), ",")
+    return F.when(~joined.rlike(_PLAIN_NUMBERS), F.when(in_header_order != "", in_header_order))
 
 
 def _structure() -> Column:

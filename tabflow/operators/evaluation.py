@@ -11,15 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import rows_of
-from tabflow.functions.decisions import is_likely, sigmoid
-from tabflow.functions.metrics import (
-    CONFUSION,
-    class_rates,
-    confusion_counts,
-    margin_loss,
-    probability_loss,
-    rates,
-)
+from tabflow.functions.decisions import is_likely
+from tabflow.functions.metrics import CONFUSION, class_rates, confusion_counts, probability_loss, rates
 
 
 def confusion(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -108,21 +101,6 @@ def calibration(scores: DataFrame, label: str, by: Sequence[str], bands: int = 1
     )
 
 
-def staged_metrics(df: DataFrame, label: str, by: Sequence[str], staged_margins: Column) -> DataFrame:
-    """Accuracy and logistic loss after each number of ``trees``, from an array of margins per row."""
-    stages = df.select(*by, label, staged_margins.alias("margins"))
-    margin = F.col("margin")
-    return (
-        stages.select(*by, label, F.posexplode("margins").alias("stage", "margin"))
-        .groupBy(*by, (F.col("stage") + 1).alias("trees"))
-        .agg(
-            F.count("*").alias("row_count"),
-            (F.count_if(is_likely(sigmoid(margin)) == (F.col(label) == 1)) / F.count("*")).alias("accuracy"),
-            F.avg(margin_loss(F.col(label), margin)).alias("log_loss"),
-        )
-    )
-
-
 def outcomes_by_key(scores: DataFrame, labels: DataFrame, key: str, label: str, by: Sequence[str]) -> DataFrame:
     """The confusion matrix of scores whose labels are in another table, with one row per ``key``.
 

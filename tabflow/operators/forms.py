@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +64,19 @@ def violations(requests: DataFrame, form: Form) -> Column:
     return F.concat_ws(",", *misfits)
 
 
+def all_fit(requests: DataFrame, form: Form) -> Column:
+    """Whether all of a request's fields fit; never null."""
+    return F.coalesce(reduce(operator.and_, (field.accepts(field.value_in(requests)) for field in form)), F.lit(False))
+
+
 def accepted(requests: DataFrame, form: Form) -> DataFrame:
     """The requests whose fields all fit."""
-    return requests.where(violations(requests, form) == "")
+    return requests.where(all_fit(requests, form))
+
+
+def refused(requests: DataFrame, form: Form) -> DataFrame:
+    """The requests with a field that does not fit."""
+    return requests.where(~all_fit(requests, form))
 
 
 def field_problems(requests: DataFrame, form: Form) -> Column:
@@ -92,7 +104,7 @@ def fill_defaults(requests: DataFrame, form: Form, keep: Sequence[str]) -> DataF
 
     filled_count = total_of(gap.cast("int") for gap in gaps.values())
     filled = flat.withColumns({**{field.name: completed(field) for field in form}, "filled_count": filled_count})
-    return filled.withColumn("all_fit", violations(filled, form) == "")
+    return filled.withColumn("all_fit", all_fit(filled, form))
 
 
 def text_record(requests: DataFrame, form: Form) -> Record:
@@ -112,7 +124,7 @@ def form_coded_record(requests: DataFrame, form: Form) -> Record:
 
     def feature_value(field: FormField) -> Column:
         value = field.value_in(requests)
-        return code_of(value, field.choices, unknown=0) if field.choices else value
+        return F.greatest(code_of(value, field.choices), F.lit(0)) if field.choices else value
 
     return {field.feature: feature_value(field) for field in form}
 

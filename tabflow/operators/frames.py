@@ -14,7 +14,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabflow.errors import TooLargeError
-from tabflow.functions.columns import rows_of
 
 
 def collect_small(df: DataFrame, bound: int, what: str) -> list[dict]:
@@ -42,13 +41,13 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
-def with_costly_columns(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add ``columns`` so that each is computed once per row.
+def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column so that it is computed once per row.
 
     Catalyst copies a projected expression into every later filter that mentions it. It cannot do
     that to the output of a generator, here one that yields exactly one row.
     """
-    return df.select("*", rows_of([columns]))
+    return df.withColumn(name, F.explode(F.array(value)))
 
 
 @contextmanager

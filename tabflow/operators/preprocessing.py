@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, constant_array, quoted
 from tabflow.operators.encoding import MOST_MODEL_CATEGORIES
-from tabflow.operators.frames import collect_small
+from tabflow.operators.frames import collect_small, concurrently
 from tabflow.schema import FOLD
 from tabflow.sources.files import Journal
 
@@ -113,11 +113,11 @@ def fit_without_folds(
 ) -> dict[int, Preprocessing]:
     """Fit once per entry of ``folds`` on the rows outside that fold; ``NO_FOLD`` stands for all rows."""
     rows = outside_folds(train, folds)
-    scalers = {}
-    if numeric:
-        statistics = scaler_statistics(rows, numeric, [HELD_OUT]).collect()
-        scalers = {(row[HELD_OUT], row.feature): (row.center, row.spread) for row in statistics}
-    levels = _levels(rows, categorical, len(folds)) if categorical else {}
+    scalers, levels = concurrently(
+        train.sparkSession,
+        lambda: _scalers(rows, numeric) if numeric else {},
+        lambda: _levels(rows, categorical, len(folds)) if categorical else {},
+    )
     return {
         fold: Preprocessing(
             (
@@ -148,20 +148,24 @@ def scaler_statistics(df: DataFrame, numeric: Sequence[str], by: Sequence[str] =
     """
 
     def statistics(name: str) -> Column:
-        value = column(name).cast("double")
-        lowest = F.min(value)
-        varies = lowest < F.max(value)
+        value = f"double({quoted(name)})"
+        varies = f"min({value}) < max({value})"
         return F.struct(
             F.lit(name).alias("feature"),
-            F.count(value).alias("fitted_rows"),
-            F.when(varies, F.avg(value)).otherwise(lowest).alias("center"),
-            F.when(varies, F.stddev_pop(value)).otherwise(1.0).alias("spread"),
+            F.expr(f"count({value}) AS fitted_rows"),
+            F.expr(f"if({varies}, avg({value}), min({value})) AS center"),
+            F.expr(f"if({varies}, stddev_pop({value}), 1) AS spread"),
         )
 
     per_group = df.groupBy(*by).agg(F.array(*map(statistics, numeric)).alias("statistics"))
     return per_group.select(*by, F.inline("statistics"))
 
 
+def _scalers(rows: DataFrame, names: Sequence[str]) -> dict[tuple[int, str], tuple[float, float]]:
+    statistics = scaler_statistics(rows, names, [HELD_OUT]).collect()
+    return {(row[HELD_OUT], row.feature): (row.center, row.spread) for row in statistics if row.fitted_rows}
+
+
 def _levels(rows: DataFrame, names: Sequence[str], fits: int) -> dict[tuple[int, str], tuple]:
     """The distinct values per held-out fold and column, sorted in the column's own type."""
     columns = [quoted(name) for name in names]

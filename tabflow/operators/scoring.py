@@ -15,7 +15,7 @@ from tabflow.boosting.model import TreeModel
 from tabflow.functions.columns import code_of, constant_array, is_complete, text_of
 from tabflow.functions.decisions import decision_columns, is_likely, predicted_class
 from tabflow.functions.records import named, record_of
-from tabflow.operators.forms import Form, accepted, form_coded_record, text_record, violations
+from tabflow.operators.forms import Form, accepted, form_coded_record, refused, text_record, violations
 
 REQUEST_KEY = "request_id"
 
@@ -30,14 +30,21 @@ def score_requests(requests: DataFrame, form: Form, model: TreeModel, keep: Sequ
     return accepted(requests, form).select(*keep, request_probability(requests, form, model).alias("p1"))
 
 
+def judge_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
+    """Add to every request its ``violations``, and its ``p1`` if it has none or else ``submitted``."""
+    fits = F.col("violations") == ""
+    outcomes = {"submitted": F.when(~fits, _as_json(requests)), "p1": F.when(fits, request_probability(requests, form, model))}
+    return requests.withColumn("violations", violations(requests, form)).withColumns(outcomes)
+
+
 def with_decision(scores: DataFrame) -> DataFrame:
     """Add what sales staff see of ``p1``: class, verdict, confidence, percentages and advice."""
     return scores.withColumns(decision_columns(F.col("p1")))
 
 
-def refused_requests(requests: DataFrame, form: Form) -> DataFrame:
-    """The requests that do not fit the form, as they were submitted, with their ``violations``."""
-    return requests.withColumn("violations", violations(requests, form)).where(F.col("violations") != "")
+def quarantined_requests(requests: DataFrame, form: Form, keep: Sequence[str]) -> DataFrame:
+    """``keep``, the ``violations`` and, as JSON, all that was ``submitted`` for each request that does not fit."""
+    return refused(requests, form).select(*keep, violations(requests, form).alias("violations"), _as_json(requests).alias("submitted"))
 
 
 def score_table(df: DataFrame, model: TreeModel, features: Sequence[str]) -> DataFrame:
@@ -75,10 +82,10 @@ def compare_models(
 ) -> DataFrame:
     """Per rival ``model_name`` and group: the positive verdicts it would gain and lose, and its mean shift."""
     record = text_record(requests, form)
-    p1, *rival_p1 = (model.probability(model.encode(record)) for model in (served, *rivals.values()))
-    scores = {"p1": p1, "rivals": F.array(*rival_p1).cast("array<double>")}
+    names = ["p1", *(f"rival_{no}" for no in range(len(rivals)))]
+    scores = {name: model.probability(model.encode(record)) for name, model in zip(names, [served, *rivals.values()])}
     scored = accepted(requests, form).select(REQUEST_KEY, *by, *named(scores)).distinct()
-    pairs = scored.select(*by, "p1", F.posexplode("rivals").alias("rival_no", "rival_p1"))
+    pairs = scored.select(*by, "p1", F.posexplode(F.array(*names[1:])).alias("rival_no", "rival_p1"))
     now, then = is_likely(F.col("p1")), is_likely(F.col("rival_p1"))
     return pairs.groupBy(F.get(constant_array(rivals), "rival_no").alias("model_name"), *by).agg(
         F.count("*").alias("request_count"),
@@ -100,3 +107,7 @@ def form_code_impact(requests: DataFrame, form: Form, model: TreeModel) -> DataF
     return scored.groupBy(*verdicts).agg(
         F.count("*").alias("request_count"), F.avg(shift).alias("mean_shift"), F.max(shift).alias("max_shift")
     )
+
+
+def _as_json(requests: DataFrame) -> Column:
+    return F.to_json(F.struct(*requests.columns))

@@ -12,13 +12,14 @@ from tabflow.errors import UntrainableError
 from tabflow.operators.cleaning import separate_label
 from tabflow.operators.csv_lines import LINE_KEY, bad_lines, complete_records, current_headers, parse_lines
 from tabflow.operators.encoding import VOCABULARY_SCHEMA, encode, learn_vocabulary, vocabulary_lists
-from tabflow.operators.frames import cached, concurrently
+from tabflow.operators.frames import concurrently
 from tabflow.operators.sampling import TEST_SHARE, stratified_split
 from tabflow.schema import DEFAULT_SEED, SPLIT, FeatureSpec
 from tabflow.sources import files
 from tabflow.sources.datasets import Dataset
 from tabflow.sources.splits import SplitFolder, Splits
 from tabflow.sources.tables import replace_table
+from tabflow.sources.workspace import ScratchTable
 
 logger = logging.getLogger(__name__)
 
@@ -48,7 +49,7 @@ def prepare_dataset(
     notes = _provenance(source, spec, test_share, seed)
     lines = source.history()
     _check_labels(current_headers(lines), spec.label, output)
-    with cached(parse_lines(lines, spec)) as parsed:
+    with ScratchTable(parse_lines(lines, spec)) as parsed:
         kept = complete_records(parsed, spec)
         _, assigned, learnt = concurrently(
             spark,

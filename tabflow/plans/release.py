@@ -15,7 +15,7 @@ from tabflow.boosting.search_space import FULL_EFFORT, SearchEffort
 from tabflow.operators.frames import concurrently, small_table
 from tabflow.plans.prepare import is_prepared, prepare_dataset
 from tabflow.plans.register import register_uploads
-from tabflow.plans.score import ScoringOutputs, score_submitted_forms
+from tabflow.plans.score import OUTCOME, QUARANTINE, SCORED, score_submitted_forms
 from tabflow.plans.train import FOR_ACCURACY, TrainingRun, finished_run, model_store, train_model
 from tabflow.schema import TEST, TRAIN
 from tabflow.sources import files
@@ -46,10 +46,10 @@ def release(
     """
     dataset = register_uploads(spark, uploads, files.join(home, DATASETS), DATASET_NAME)
     run = prepare_and_train(spark, dataset, search_grids, home, effort)
-    store = model_store(spark, home)
-    outputs = score_submitted_forms(spark, requests, form_fields, store.root, run.model_name, files.join(home, "scores"))
+    store, scores = model_store(spark, home), files.join(home, "scores")
+    results = score_submitted_forms(spark, requests, form_fields, store.root, run.model_name, scores)
     store.put_in_service(run.model_name)
-    return _summary(spark, dataset, run, outputs)
+    return _summary(spark, dataset, run, results)
 
 
 def prepare_and_train(
@@ -70,12 +70,12 @@ def prepare_and_train(
     return train_model(spark, prepared, search_grids, home, FOR_ACCURACY, effort, model_name=model_name)
 
 
-def _summary(spark: SparkSession, dataset: Dataset, run: TrainingRun, outputs: ScoringOutputs) -> DataFrame:
-    (file_count, line_count), (scored, likely), refused = concurrently(
+def _summary(spark: SparkSession, dataset: Dataset, run: TrainingRun, results: DataFrame) -> DataFrame:
+    kinds = F.col(OUTCOME) == SCORED, F.col(OUTCOME) == QUARANTINE, F.col("prediction") == 1
+    (file_count, line_count), (scored, refused, likely) = concurrently(
         spark,
         dataset.contents().agg(F.count("*"), F.sum("line_count")).first,
-        outputs.scored.agg(F.count("*"), F.count_if(F.col("prediction") == 1)).first,
-        outputs.quarantine.count,
+        results.agg(*map(F.count_if, kinds)).first,
     )
     train, test = run.metrics[TRAIN], run.metrics[TEST]
     summary = {

@@ -7,43 +7,59 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabflow.boosting.model import TreeModel
+from tabflow.operators.forms import Form
 from tabflow.operators.frames import concurrently
-from tabflow.operators.scoring import REQUEST_KEY, refused_requests, score_requests, with_decision
+from tabflow.operators.scoring import REQUEST_KEY, judge_requests, with_decision
 from tabflow.sources.models import load_model
 from tabflow.sources.settings import read_form
 from tabflow.sources.tables import read_as, replace_table
 
-SCORED, QUARANTINE = "scored", "quarantine"
 REQUEST_COLUMNS = (REQUEST_KEY, "customer_id", "channel")
+RESULTS = "results"
+OUTCOME, SCORED, QUARANTINE = "outcome", "scored", "quarantine"
 
 
-class ScoringOutputs(NamedTuple):
-    """The two tables of a scoring job, as stored. Each distinct request is in exactly one."""
+class Judge(NamedTuple):
+    """A form and a named model, loaded once, which give the same results in batch and in a stream."""
 
-    scored: DataFrame
-    quarantine: DataFrame
+    form: Form
+    model_name: str
+    model: TreeModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, form_fields: str, models: str, model_name: str | None) -> Judge:
+        """Load both; ``ModelNotFoundError`` if the model is absent or incomplete.
+
+        Args:
+            models: A model store, or a data folder with the two model tables.
+            model_name: The model to use; ``None`` stands for the store's model in service.
+        """
+        form, named_model = concurrently(
+            spark, lambda: read_form(spark, form_fields), lambda: load_model(spark, models, model_name)
+        )
+        return cls(form, *named_model)
+
+    def results(self, requests: DataFrame, has_copies: bool) -> DataFrame:
+        """One row per request, whose ``outcome`` is ``scored`` or ``quarantine``.
+
+        The first kind has ``p1`` and the decision, the second its ``violations`` and what was ``submitted``.
+        """
+        judged = judge_requests(requests, self.form, self.model)
+        narrow = judged.select(*REQUEST_COLUMNS, "violations", "submitted", "p1")
+        outcome = F.when(F.col("violations") == "", SCORED).otherwise(QUARANTINE)
+        decided = with_decision(narrow.distinct() if has_copies else narrow)
+        return decided.withColumns({"model_name": F.lit(self.model_name), OUTCOME: outcome})
 
 
 def score_submitted_forms(
     spark: SparkSession, requests: str, form_fields: str, models: str, model_name: str | None, output: str
-) -> ScoringOutputs:
-    """Score the table ``requests`` and replace the tables ``scored`` and ``quarantine`` below ``output``.
-
-    Args:
-        models: A model store, or a data folder with the two model tables.
-        model_name: The model to use; ``None`` stands for the store's model in service.
+) -> DataFrame:
+    """Score the table ``requests`` in one scan, replace the table ``results`` below ``output`` and return it.
 
-    Raises:
-        ModelNotFoundError: The model cannot be loaded. Nothing has been written then.
+    It is partitioned by ``outcome``, so the scored requests and the quarantine are folders of their
+    own. If the model cannot be loaded, nothing is written. See ``Judge.load`` for how it is named.
     """
-    (model_name, model), form = concurrently(
-        spark, lambda: load_model(spark, models, model_name), lambda: read_form(spark, form_fields)
-    )
-    submitted = read_as(spark, requests, "score_requests")
-    scored = with_decision(score_requests(submitted, form, model, REQUEST_COLUMNS).distinct())
-    outputs = concurrently(
-        spark,
-        lambda: replace_table(scored.withColumn("model_name", F.lit(model_name)), output, SCORED),
-        lambda: replace_table(refused_requests(submitted, form).distinct(), output, QUARANTINE),
-    )
-    return ScoringOutputs(*outputs)
+    judge = Judge.load(spark, form_fields, models, model_name)
+    results = judge.results(read_as(spark, requests, "score_requests"), has_copies=True)
+    return replace_table(results, output, RESULTS, partition_by=[OUTCOME])

@@ -25,7 +25,7 @@ from tabflow.functions.metrics import ACCURACY_TARGET, meets_target
 from tabflow.operators.cleaning import drop_columns
 from tabflow.operators.curves import evaluate
 from tabflow.operators.evaluation import classification_report
-from tabflow.operators.frames import cached, concurrently, small_table
+from tabflow.operators.frames import concurrently, small_table
 from tabflow.operators.pairing import attach_labels, report_unpaired
 from tabflow.operators.preprocessing import NO_FOLD
 from tabflow.operators.sampling import FOLDS, first_row, stratified_folds
@@ -36,6 +36,7 @@ from tabflow.sources.models import ModelStore
 from tabflow.sources.settings import read_search_space
 from tabflow.sources.splits import read_splits
 from tabflow.sources.tables import replace_table
+from tabflow.sources.workspace import ScratchTable
 
 logger = logging.getLogger(__name__)
 
@@ -142,7 +143,7 @@ def train_model(
     key, row_key = list(data.key), [SPLIT, *data.key]
 
     paired = attach_labels(drop_columns(data.features, spec.stray), data.labels, row_key, spec.label)
-    with cached(paired) as rows:
+    with ScratchTable(paired) as rows:
         concurrently(
             spark,
             lambda: _require_both_splits(rows, splits),

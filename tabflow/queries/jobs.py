@@ -74,10 +74,9 @@ def train_recall_job(spark: SparkSession, folder: str, effort: SearchEffort = TR
 def score_job(spark: SparkSession, folder: str) -> DataFrame:
     """Score all submitted forms with the served model: a verdict and advice, or the reasons for refusal."""
     requests, form_fields = table_path(folder, "score_requests"), table_path(folder, "form_fields")
-    scored, refused = score_submitted_forms(spark, requests, form_fields, folder, SERVED_MODEL, new_folder(spark, "scores"))
-    identity = [REQUEST_KEY, CUSTOMERS.identifier]
-    verdicts = scored.select(*identity, F.lit("").alias("violations"), "p1", "prediction", "confidence_pct", "action")
-    return verdicts.unionByName(refused.select(*identity, "violations"), allowMissingColumns=True)
+    results = score_submitted_forms(spark, requests, form_fields, folder, SERVED_MODEL, new_folder(spark, "scores"))
+    verdict = ["p1", "prediction", "confidence_pct", "action"]
+    return results.select(REQUEST_KEY, CUSTOMERS.identifier, "violations", *verdict)
 
 
 def release_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:

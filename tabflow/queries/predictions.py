@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from tabflow.boosting import stages
 from tabflow.boosting.model import TreeModel
 from tabflow.customers import CUSTOMERS
 from tabflow.functions.columns import constant_array, rows_of
@@ -111,8 +112,7 @@ def evaluate_splits(spark: SparkSession, folder: str) -> DataFrame:
 
 def staged_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The served model's accuracy and loss tree by tree, to see how many trees are worth keeping."""
-    rows = labelled_rows(spark, folder, on_all_cores=True)
-    return evaluation.staged_metrics(rows, LABEL, [SPLIT], served_model(spark, folder).staged_margins(record_of(rows)))
+    return stages.staged_metrics(labelled_rows(spark, folder), served_model(spark, folder), LABEL, SPLIT)
 
 
 def _scored_prospects(spark: SparkSession, folder: str) -> DataFrame:

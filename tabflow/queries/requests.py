@@ -17,8 +17,9 @@ from tabflow.sources.tables import read_table
 
 def validate_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Every field of every request that is missing, outside its range or not among its choices."""
-    requests = read_table(spark, folder, "score_requests")
-    return requests.select(REQUEST_KEY, F.inline(forms.field_problems(requests, scoring_form(spark, folder)))).distinct()
+    form = scoring_form(spark, folder)
+    refused = forms.refused(read_table(spark, folder, "score_requests"), form)
+    return refused.select(REQUEST_KEY, F.inline(forms.field_problems(refused, form))).distinct()
 
 
 def fill_request_defaults(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,7 +70,7 @@ def _scored_as_stream(spark: SparkSession, folder: str, models: str, model_name:
     output, progress = _output_and_progress(spark)
     form_fields = table_path(folder, "form_fields")
     scorer.start_scoring(spark, _requests(folder), form_fields, models, model_name, output, progress).awaitTermination()
-    return scorer.read_results(spark, output).scored
+    return scorer.read_results(spark, output)
 
 
 def _requests(folder: str) -> str:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.sources import files
 
-# Streams and jobs read by these schemas. Timestamps carry no zone and mean UTC.
+# The columns that streams and jobs read. Timestamps carry no zone and mean UTC.
 SCHEMAS = {
     "upload_lines": "upload_id bigint, file_name string, line_no bigint, line_text string",
     "split_features": """
@@ -28,8 +30,7 @@ SCHEMAS = {
             number_of_persons: bigint, number_of_children: bigint, preferred_property_star: bigint>,
         interaction_data struct<
             type_of_contact: string, product_pitched: string, pitch_satisfaction_score: bigint,
-            number_of_followups: bigint, duration_of_pitch: double>,
-        remarks string""",
+            number_of_followups: bigint, duration_of_pitch: double>""",
     "form_fields": """
         field_name string, section_name string, feature string, feature_no int, feature_kind string,
         low double, high double, default_number double, choices array<string>""",
@@ -64,8 +65,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, table_path(folder, name), name)
 
 
-def replace_table(rows: DataFrame, output: str, name: str) -> DataFrame:
+def replace_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result ``name`` below ``output`` in place of its last run's, and return it as stored."""
     path = files.join(output, name)
-    rows.write.parquet(path, mode="overwrite")
+    rows.write.partitionBy(*partition_by).parquet(path, mode="overwrite")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

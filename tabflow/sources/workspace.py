@@ -40,16 +40,25 @@ def checkpoint(df: DataFrame) -> DataFrame:
 
 
 class ScratchTable:
-    """Rows written to a new folder and cached, for loops that must free each state they outgrow."""
+    """Rows written to a new folder for as long as a job needs them. A ``with`` block yields the rows.
+
+    Unlike a checkpoint it can be read column by column, and its space is given back.
+    """
 
     def __init__(self, rows: DataFrame, **parquet_options: str):
         self._spark = rows.sparkSession
         self._folder = new_folder(self._spark, "scratch")
         rows.write.options(**parquet_options).parquet(self._folder)
-        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder).persist()
+        self.rows = self._spark.read.schema(rows.schema).parquet(self._folder)
+
+    def __enter__(self) -> DataFrame:
+        return self.rows
+
+    def __exit__(self, *_: object) -> None:
+        self.discard()
 
     def discard(self) -> None:
-        """Release the cache and remove the folder that this object wrote."""
+        """Release the rows, if they are cached, and remove the folder that this object wrote."""
         self.rows.unpersist()
         file_system, location = files.locate(self._spark, self._folder)
         file_system.delete(location, True)

@@ -14,11 +14,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.customers import CUSTOMERS
 from tabflow.operators.csv_lines import LINE_KEY, bad_lines, parse_lines, records
-from tabflow.operators.frames import cached, concurrently
+from tabflow.operators.frames import concurrently
 from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
 from tabflow.sources.datasets import current_versions, in_versions, record_versions
 from tabflow.sources.table_store import TableStore
+from tabflow.sources.workspace import ScratchTable
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, commit_batches
 
 _CUSTOMERS, _RECORDS, _QUARANTINE = "customers", "records", "quarantine"
@@ -44,7 +45,7 @@ def merge_uploads(store: TableStore, lines: DataFrame, spec: FeatureSpec) -> Non
     """Apply the whole files in ``lines`` to ``store``. Versions that are known or outdated change nothing."""
     earlier = current_versions(store) if store.has(_RECORDS) else None
     fresh = record_versions(store, lines)
-    with cached(in_versions(parse_lines(lines, spec), fresh)) as parsed:
+    with ScratchTable(in_versions(parse_lines(lines, spec), fresh)) as parsed:
         added, _ = concurrently(
             lines.sparkSession,
             lambda: store.append(_RECORDS, records(parsed).dropna(subset=spec.identifier)),
@@ -55,7 +56,7 @@ def merge_uploads(store: TableStore, lines: DataFrame, spec: FeatureSpec) -> Non
         store.upsert(_CUSTOMERS, _winners(added, spec), key)
         return
     withdrawn = in_versions(store.read(_RECORDS), earlier.join(fresh, "file_name", "left_semi"))
-    with cached(added.select(*key).union(withdrawn.select(*key)).distinct()) as touched:
+    with ScratchTable(added.select(*key).union(withdrawn.select(*key)).distinct()) as touched:
         live = in_versions(store.read(_RECORDS), current_versions(store))
         winners = _winners(lookup_join(live, touched, key, LINE_KEY, "left_semi"), spec)
         # A customer left without records stays as a row without a count, which hides the stored one.

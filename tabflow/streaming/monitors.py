@@ -15,8 +15,8 @@ from tabflow.customers import CUSTOMERS
 from tabflow.functions.decisions import is_likely, predicted_class
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.evaluation import binary_metrics
-from tabflow.operators.forms import Form, field_problems, violations
-from tabflow.operators.scoring import REQUEST_KEY, refused_requests, request_probability, score_requests
+from tabflow.operators.forms import Form, field_problems, refused
+from tabflow.operators.scoring import REQUEST_KEY, judge_requests, score_requests
 from tabflow.schema import SPLIT
 from tabflow.sources.table_store import TableStore
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, first_deliveries, keep_table_current
@@ -29,9 +29,8 @@ def start_daily_verdicts(
     spark: SparkSession, source: str, form: Form, model: TreeModel, output: str, progress: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count requests, refusals and likely buyers, and average the probability, per day and channel."""
-    requests = arriving(spark, source, "score_requests", pace)
-    p1 = F.when(violations(requests, form) == "", request_probability(requests, form, model))
-    judged = requests.select(REQUEST_KEY, F.expr(f"date({_REQUEST_TIME}) AS request_day"), "channel", p1.alias("p1"))
+    requests = judge_requests(arriving(spark, source, "score_requests", pace), form, model)
+    judged = requests.selectExpr(REQUEST_KEY, f"date({_REQUEST_TIME}) AS request_day", "channel", "p1")
     key = ["request_day", "channel"]
     totals = first_deliveries(judged, [REQUEST_KEY]).groupBy(*key).agg(
         F.count("*").alias("request_count"),
@@ -46,8 +45,8 @@ def start_violation_counts(
     spark: SparkSession, source: str, form: Form, output: str, progress: str, pace: Pace = UNTIL_CAUGHT_UP
 ) -> StreamingQuery:
     """Count the requests with each problem in each field per channel. Only refused ones enter the state."""
-    refused = refused_requests(arriving(spark, source, "score_requests", pace), form)
-    findings = refused.select(REQUEST_KEY, "channel", "received_at", field_problems(refused, form).alias("problems"))
+    requests = refused(arriving(spark, source, "score_requests", pace), form)
+    findings = requests.select(REQUEST_KEY, "channel", "received_at", field_problems(requests, form).alias("problems"))
     key = ["channel", "field_name", "problem"]
     counts = (
         first_deliveries(findings, [REQUEST_KEY])

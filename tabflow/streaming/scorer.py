@@ -8,11 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tabflow.operators.frames import cached, concurrently
-from tabflow.operators.scoring import REQUEST_KEY, refused_requests, score_requests, with_decision
-from tabflow.plans.score import QUARANTINE, REQUEST_COLUMNS, SCORED, ScoringOutputs
-from tabflow.sources.models import ModelStore, load_model
-from tabflow.sources.settings import read_form
+from tabflow.operators.scoring import REQUEST_KEY
+from tabflow.plans.score import OUTCOME, RESULTS, SCORED, Judge
+from tabflow.sources.models import ModelStore
 from tabflow.sources.table_store import TableStore
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, commit_batches, first_deliveries
 
@@ -29,7 +27,7 @@ def start_scoring(
     progress: str,
     pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
-    """Start adding each new request in ``source`` to the table ``scored`` or ``quarantine`` at ``output``.
+    """Start storing at ``output`` a verdict, or the reasons for refusal, for each new request in ``source``.
 
     Args:
         models: A model store, or a data folder with the two model tables.
@@ -39,25 +37,19 @@ def start_scoring(
     Raises:
         ModelNotFoundError: The model cannot be loaded. The stream has not started then.
     """
-    (name, model), form = concurrently(
-        spark, lambda: load_model(spark, models, model_name), lambda: read_form(spark, form_fields)
-    )
+    judge = Judge.load(spark, form_fields, models, model_name)
 
     def score_batch(store: TableStore, batch: DataFrame) -> None:
-        nonlocal name, model
-        if model_name is None and ModelStore(spark, models).in_service() != name:
-            name, model = load_model(spark, models)
-            logger.info("switched to model %s", name)
-        with cached(batch) as requests:
-            scored = with_decision(score_requests(requests, form, model, REQUEST_COLUMNS))
-            store.append(SCORED, scored.withColumn("model_name", F.lit(name)))
-            store.append(QUARANTINE, refused_requests(requests, form))
+        nonlocal judge
+        if model_name is None and ModelStore(spark, models).in_service() != judge.model_name:
+            judge = Judge.load(spark, form_fields, models, None)
+            logger.info("switched to model %s", judge.model_name)
+        store.append(RESULTS, judge.results(batch, has_copies=False))
 
     requests = first_deliveries(arriving(spark, source, "score_requests", pace), [REQUEST_KEY])
     return commit_batches(requests, score_batch, output, progress, pace)
 
 
-def read_results(spark: SparkSession, output: str) -> ScoringOutputs:
-    """All that a scorer has committed at ``output`` so far."""
-    store = TableStore(spark, output)
-    return ScoringOutputs(store.read(SCORED), store.read(QUARANTINE))
+def read_results(spark: SparkSession, output: str, outcome: str = SCORED) -> DataFrame:
+    """The requests that a scorer has committed at ``output`` as ``scored`` or to the ``quarantine``."""
+    return TableStore(spark, output).read(RESULTS).where(F.col(OUTCOME) == outcome)
