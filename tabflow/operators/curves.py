@@ -12,9 +12,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabflow.functions.decisions import is_likely
-from tabflow.functions.metrics import rates
+from tabflow.functions.metrics import meets_target, rates
 from tabflow.operators.joins import lookup_join
 from tabflow.operators.ordering import running_totals, with_position
+from tabflow.schema import SPLIT, TEST
 from tabflow.sources.workspace import checkpoint
 
 _CLASSES = ["buyers", "non_buyers"]
@@ -53,6 +54,12 @@ def evaluate(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame
     return totals.select(*by, "row_count", *cells, *(rate.alias(name) for name, rate in rates().items()), "roc_auc")
 
 
+def evaluate_splits(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
+    """``evaluate`` per group and split, and for the test split whether its accuracy ``meets_target``."""
+    verdict = F.when(F.col(SPLIT) == TEST, meets_target(F.col("accuracy")))
+    return evaluate(scores, label, [*by, SPLIT]).withColumn("meets_target", verdict)
+
+
 def approximate_roc_auc(scores: DataFrame, label: str, by: Sequence[str], tolerance: float = 0.002) -> DataFrame:
     """Like ``roc_auc``, from a histogram of fixed size per group, and never off by more than ``tolerance``.
 

@@ -7,9 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.sources.workspace import checkpoint
+
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ROW = 48
-_SALT = "_salt"
+# Hot keys are cut into pieces this many times smaller than a partition, so that they even out.
+_PIECES_PER_PARTITION = 16
+_KEY_HASH, _SALTS, _SALT = "_key_hash", "_salts", "_salt"
 
 
 def lookup_join(
@@ -18,7 +22,7 @@ def lookup_join(
     """Join ``facts`` with a ``lookup`` table that has at most one row per key.
 
     The lookup table is measured and broadcast if it is small. Otherwise both sides are shuffled,
-    and each key with more than a partition's share of the facts is salted over all partitions.
+    and each key with more than a partition's share of the facts is salted in proportion to its rows.
 
     Args:
         spread_by: Columns of ``facts`` that tell the rows of one key apart.
@@ -26,10 +30,12 @@ def lookup_join(
     """
     if _size_in_bytes(lookup) <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup), list(on), how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.xxhash64(*on).isin(_hot_keys(facts, on, partitions)), partitions).otherwise(1)
-    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts))
-    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    key_hash = F.xxhash64(F.struct(*on).cast("string"))
+    hot_keys = F.broadcast(_hot_keys(facts.select(key_hash.alias(_KEY_HASH))))
+    facts, lookup = (side.withColumn(_KEY_HASH, key_hash).join(hot_keys, _KEY_HASH, "left") for side in (facts, lookup))
+    salts = F.coalesce(_SALTS, F.lit(1))
+    salted = facts.withColumn(_SALT, F.pmod(F.hash(*spread_by), salts)).drop(_KEY_HASH, _SALTS)
+    copies = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1))).drop(_KEY_HASH, _SALTS)
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
@@ -38,8 +44,10 @@ def _size_in_bytes(df: DataFrame) -> int:
     return df.agg(F.sum(row_bytes)).first()[0] or 0
 
 
-def _hot_keys(facts: DataFrame, on: Sequence[str], partitions: int) -> list[int]:
-    """Hashes of the keys with over ``1 / partitions`` of the rows; there are fewer than ``partitions``."""
-    counts = facts.groupBy(F.xxhash64(*on).alias("key")).count()
-    total = counts.agg(F.sum("count")).scalar()
-    return [row.key for row in counts.where(F.col("count") > total / partitions).collect()]
+def _hot_keys(key_hashes: DataFrame) -> DataFrame:
+    """The keys with over ``1 / partitions`` of the rows, so fewer than ``partitions``, and their salts."""
+    partitions = int(key_hashes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = key_hashes.groupBy(_KEY_HASH).count()
+    partitions_filled = F.col("count") / counts.agg(F.sum("count")).scalar() * partitions
+    salts = F.ceil(partitions_filled * _PIECES_PER_PARTITION).alias(_SALTS)
+    return checkpoint(counts.where(partitions_filled > 1).select(_KEY_HASH, salts))

@@ -21,9 +21,9 @@ from tabflow.boosting.search_space import FULL_EFFORT, RANDOM_DRAWS, Candidate,
 from tabflow.boosting.trainer import Trainer
 from tabflow.customers import CUSTOMERS
 from tabflow.errors import UntrainableError
-from tabflow.functions.metrics import ACCURACY_TARGET, meets_target
+from tabflow.functions.metrics import ACCURACY_TARGET
 from tabflow.operators.cleaning import drop_columns
-from tabflow.operators.curves import evaluate
+from tabflow.operators.curves import evaluate_splits
 from tabflow.operators.evaluation import classification_report
 from tabflow.operators.frames import concurrently, small_table
 from tabflow.operators.pairing import attach_labels, report_unpaired
@@ -185,12 +185,6 @@ def train_model(
     return run
 
 
-def evaluate_splits(scores: DataFrame, label: str, by: tuple[str, ...] = ()) -> DataFrame:
-    """All metrics per group and split, and for the test split whether it ``meets_target``."""
-    verdict = F.when(F.col(SPLIT) == TEST, meets_target(F.col("accuracy")))
-    return evaluate(scores, label, [*by, SPLIT]).withColumn("meets_target", verdict)
-
-
 def _reports(output: str, model_name: str) -> str:
     return files.join(output, "reports", model_name)
 

@@ -1,6 +1,6 @@
 """What the batch jobs must end up having stored, stated in DuckDB SQL."""
 
-from tabflow.queries.inputs_sql import CURRENT_LINES, FEATURES, SCORED_REQUESTS, each
+from tabflow.queries.inputs_sql import CATEGORIES, CURRENT_LINES, FEATURES, HAS_FEATURES, RECORDS, SCORED_REQUESTS, each
 
 REGISTERED_FILES = f"""
 WITH {CURRENT_LINES},
@@ -29,3 +29,9 @@ refusals AS (
 SELECT request_id, customer_id, coalesce(violations, '') AS violations, p1, (p1 > 0.5)::BIGINT AS prediction,
     100 * greatest(p1, 1 - p1) AS confidence_pct, ['other_marketing', 'follow_up'][prediction + 1] AS action
 FROM scored LEFT JOIN refusals USING (request_id)"""
+
+# The prepared rows without their split, which is drawn at random.
+ENCODED_RECORDS = f"""
+WITH {RECORDS}
+SELECT * EXCLUDE (customer_id) REPLACE ({each("dense_rank() OVER (ORDER BY records.#) - 1 AS #", CATEGORIES)})
+FROM records WHERE prod_taken IS NOT NULL AND {HAS_FEATURES}"""

@@ -12,11 +12,10 @@ from tabflow.customers import CUSTOMERS
 from tabflow.functions.columns import constant_array, rows_of
 from tabflow.functions.decisions import is_likely, predicted_class
 from tabflow.functions.records import record_of
-from tabflow.operators import evaluation, scoring
+from tabflow.operators import curves, evaluation, scoring
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.profiling import approximate_quantiles
 from tabflow.operators.selection import best_scored
-from tabflow.plans import train
 from tabflow.queries.inputs import (
     LABEL,
     SERVED_MODEL,
@@ -107,7 +106,7 @@ def model_save_load(spark: SparkSession, folder: str, output: str | None = None)
 def evaluate_splits(spark: SparkSession, folder: str) -> DataFrame:
     """All metrics of every stored model on the train and the test split, and the accuracy target."""
     scores = _scored_by_each(labelled_rows(spark, folder), read_model_tables(spark, folder), keep=[SPLIT, LABEL])
-    return train.evaluate_splits(scores, LABEL, by=("model_name",))
+    return curves.evaluate_splits(scores, LABEL, ["model_name"])
 
 
 def staged_metrics(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -15,6 +17,24 @@ from pyspark.sql.types import StructType
 from tabflow.operators.frames import small_table
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
+    """Within the block, raise ``Stop`` in place of a function or, with ``after``, once it has run."""
+    original = getattr(owner, name)
+
+    def stopping(*args, **kwargs):
+        if after:
+            original(*args, **kwargs)
+        raise Stop(name)
+
+    with patch.object(owner, name, stopping):
+        yield
+
+
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence], partitions: int = 3) -> DataFrame:
     """A DataFrame of the given rows, dealt to several partitions so that nothing can rely on their order."""
     names = StructType.fromDDL(schema).names
