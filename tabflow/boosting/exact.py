@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -36,10 +36,12 @@ def best_split_per_feature(train: DataFrame, spec: FeatureSpec, params: Boosting
     with _searchable(train, spec, params) as (rows, search):
         splits = search.best_splits(_gradients(rows), per=["feature_no"])
     report = (
-        _described(split, spec, params) | {"left_rows": split.left_rows, "right_rows": split.node_rows - split.left_rows}
+        _described(split, spec, params)
+        | {"left_rows": split.left_rows, "right_rows": split.node_rows - split.left_rows}
         for split in splits
     )
-    return small_table(train.sparkSession, report, f"{_TEST_COLUMNS}, left_rows bigint, right_rows bigint, {_VALUE_COLUMNS}")
+    schema = f"{_TEST_COLUMNS}, left_rows bigint, right_rows bigint, {_VALUE_COLUMNS}"
+    return small_table(train.sparkSession, report, schema)
 
 
 def grow_tree(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> DataFrame:

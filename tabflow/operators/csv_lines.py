@@ -31,7 +31,7 @@ HEADER, EMPTY, RECORD = "header", "empty", "record"
 QUOTING, EXTRA_CELLS, BAD_VALUE = BAD_REASONS = ("quoting", "extra_cells", "bad_value")
 _INDEX_COLUMN = f"{UNNAMED_PREFIX}0"
 # An identifier, a label and numbers in their usual spelling, one to a line. Most lines pass this
-# single match; only the others are judged cell by cell.
+# single match; only the others are assessed cell by cell.
 _PLAIN_NUMBERS = r"\A[0-9]{1,18}+\n[01](?:\.0)?+(?:\n-?+[0-9]{1,18}+(?:\.[0-9]*+)?+)*+\z"
 
 
@@ -44,7 +44,7 @@ def current_headers(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Judge every line of the current files and read the identifier, label and features from it.
+    """Classify every line of the current files and read the identifier, label and features from it.
 
     ``status`` is ``header``, ``empty``, ``record`` or the reason why the line is bad, and
     ``bad_columns`` names the cells behind a ``bad_value``. Only bad lines keep their ``line_text``.
@@ -55,13 +55,13 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
     positions = F.transform(constant_array(wanted), lambda name: _position_in("header", name) - 1)
     cells = _with_cells(lines, current_headers(lines).withColumn("positions", positions))
     text = {name: F.expr(f"get(cells, get(positions, {index}))") for index, name in enumerate(wanted)}
-    judged = with_costly_column(cells, "bad_columns", F.when(F.isnull(_structure()), _misfits(text, spec)))
+    assessed = with_costly_column(cells, "bad_columns", F.when(F.isnull(_structure()), _misfits(text, spec)))
 
     value = text | {name: text[name].try_cast(DoubleType()) for name in (spec.label, *spec.numeric)}
     value[spec.label] = value[spec.label].try_cast("long")
     value |= {name: as_whole_number(text[name]) for name in identifier}
     status = F.coalesce(_structure(), F.when(F.isnull("bad_columns"), RECORD), F.lit(BAD_VALUE))
-    return judged.select(
+    return assessed.select(
         *LINE_KEY,
         "upload_id",
         status.alias("status"),

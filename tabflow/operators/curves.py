@@ -45,7 +45,12 @@ def roc_auc(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
 def evaluate(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
     """The confusion matrix, its four rates and the exact ``roc_auc``, from a single scan of ``scores``."""
     likely = is_likely(F.col("p1"))
-    cells = {"tn": ("non_buyers", ~likely), "fp": ("non_buyers", likely), "fn": ("buyers", ~likely), "tp": ("buyers", likely)}
+    cells = {
+        "tn": ("non_buyers", ~likely),
+        "fp": ("non_buyers", likely),
+        "fn": ("buyers", ~likely),
+        "tp": ("buyers", likely),
+    }
     totals = _from_the_top(scores, label, by).groupBy(*by).agg(
         F.expr("sum(buyers + non_buyers) AS row_count"),
         *(F.sum(F.when(side, F.col(rows)).otherwise(0)).alias(name) for name, (rows, side) in cells.items()),

@@ -15,7 +15,7 @@ from tabflow.boosting.model import TreeModel
 from tabflow.functions.columns import code_of, constant_array, is_complete, text_of
 from tabflow.functions.decisions import decision_columns, is_likely, predicted_class
 from tabflow.functions.records import named, record_of
-from tabflow.operators.forms import Form, accepted, form_coded_record, refused, text_record, violations
+from tabflow.operators.forms import Form, accepted, form_coded_record, text_record, violations
 
 REQUEST_KEY = "request_id"
 
@@ -30,10 +30,13 @@ def score_requests(requests: DataFrame, form: Form, model: TreeModel, keep: Sequ
     return accepted(requests, form).select(*keep, request_probability(requests, form, model).alias("p1"))
 
 
-def judge_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
-    """Add to every request its ``violations``, and its ``p1`` if it has none or else ``submitted``."""
+def assess_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
+    """Add each request's ``violations``; then its ``p1`` if it has none, or else all it ``submitted``, as JSON."""
     fits = F.col("violations") == ""
-    outcomes = {"submitted": F.when(~fits, _as_json(requests)), "p1": F.when(fits, request_probability(requests, form, model))}
+    outcomes = {
+        "submitted": F.when(~fits, F.to_json(F.struct(*requests.columns))),
+        "p1": F.when(fits, request_probability(requests, form, model)),
+    }
     return requests.withColumn("violations", violations(requests, form)).withColumns(outcomes)
 
 
@@ -42,11 +45,6 @@ def with_decision(scores: DataFrame) -> DataFrame:
     return scores.withColumns(decision_columns(F.col("p1")))
 
 
-def quarantined_requests(requests: DataFrame, form: Form, keep: Sequence[str]) -> DataFrame:
-    """``keep``, the ``violations`` and, as JSON, all that was ``submitted`` for each request that does not fit."""
-    return refused(requests, form).select(*keep, violations(requests, form).alias("violations"), _as_json(requests).alias("submitted"))
-
-
 def score_table(df: DataFrame, model: TreeModel, features: Sequence[str]) -> DataFrame:
     """Add ``p1`` to a table that holds categories as text; it is null where one of ``features`` is missing."""
     p1 = model.probability(model.encode(record_of(df.select(*features))))
@@ -107,7 +105,3 @@ def form_code_impact(requests: DataFrame, form: Form, model: TreeModel) -> DataF
     return scored.groupBy(*verdicts).agg(
         F.count("*").alias("request_count"), F.avg(shift).alias("mean_shift"), F.max(shift).alias("max_shift")
     )
-
-
-def _as_json(requests: DataFrame) -> Column:
-    return F.to_json(F.struct(*requests.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabflow.boosting.model import TreeModel
 from tabflow.operators.forms import Form
 from tabflow.operators.frames import concurrently
-from tabflow.operators.scoring import REQUEST_KEY, judge_requests, with_decision
+from tabflow.operators.scoring import REQUEST_KEY, assess_requests, with_decision
 from tabflow.sources.models import load_model
 from tabflow.sources.settings import read_form
 from tabflow.sources.tables import read_as, replace_table
@@ -20,7 +20,7 @@ RESULTS = "results"
 OUTCOME, SCORED, QUARANTINE = "outcome", "scored", "quarantine"
 
 
-class Judge(NamedTuple):
+class RequestScorer(NamedTuple):
     """A form and a named model, loaded once, which give the same results in batch and in a stream."""
 
     form: Form
@@ -28,7 +28,7 @@ class Judge(NamedTuple):
     model: TreeModel
 
     @classmethod
-    def load(cls, spark: SparkSession, form_fields: str, models: str, model_name: str | None) -> Judge:
+    def load(cls, spark: SparkSession, form_fields: str, models: str, model_name: str | None) -> RequestScorer:
         """Load both; ``ModelNotFoundError`` if the model is absent or incomplete.
 
         Args:
@@ -45,8 +45,8 @@ class Judge(NamedTuple):
 
         The first kind has ``p1`` and the decision, the second its ``violations`` and what was ``submitted``.
         """
-        judged = judge_requests(requests, self.form, self.model)
-        narrow = judged.select(*REQUEST_COLUMNS, "violations", "submitted", "p1")
+        assessed = assess_requests(requests, self.form, self.model)
+        narrow = assessed.select(*REQUEST_COLUMNS, "violations", "submitted", "p1")
         outcome = F.when(F.col("violations") == "", SCORED).otherwise(QUARANTINE)
         decided = with_decision(narrow.distinct() if has_copies else narrow)
         return decided.withColumns({"model_name": F.lit(self.model_name), OUTCOME: outcome})
@@ -58,8 +58,8 @@ def score_submitted_forms(
     """Score the table ``requests`` in one scan, replace the table ``results`` below ``output`` and return it.
 
     It is partitioned by ``outcome``, so the scored requests and the quarantine are folders of their
-    own. If the model cannot be loaded, nothing is written. See ``Judge.load`` for how it is named.
+    own. If the model cannot be loaded, nothing is written. See ``RequestScorer.load`` for how it is named.
     """
-    judge = Judge.load(spark, form_fields, models, model_name)
-    results = judge.results(read_as(spark, requests, "score_requests"), has_copies=True)
+    scorer = RequestScorer.load(spark, form_fields, models, model_name)
+    results = scorer.results(read_as(spark, requests, "score_requests"), has_copies=True)
     return replace_table(results, output, RESULTS, partition_by=[OUTCOME])

@@ -3,7 +3,8 @@
 from tabflow.queries.inputs_sql import CATEGORY_PAIRS, CONFUSION, RATES, USABLE, area_under_curve
 
 _METRICS = f"""{USABLE},
-metrics AS (SELECT *, {RATES} FROM (SELECT run_id, split, count(*) AS row_count, {CONFUSION} FROM usable GROUP BY ALL))"""
+metrics AS (
+    SELECT *, {RATES} FROM (SELECT run_id, split, count(*) AS row_count, {CONFUSION} FROM usable GROUP BY ALL))"""
 
 _CANDIDATES = """
 folds AS (

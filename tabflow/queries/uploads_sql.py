@@ -41,9 +41,9 @@ FROM roles"""
 
 DROPPED_ROW_AUDIT = f"""
 WITH {RECORDS},
-judged AS (SELECT file_name, line_no, {each("# IS NOT NULL", CUSTOMERS.required, " AND ")} AS is_kept FROM records)
+assessed AS (SELECT file_name, line_no, {each("# IS NOT NULL", CUSTOMERS.required, " AND ")} AS is_kept FROM records)
 SELECT file_name, count(line_no) AS data_lines, count(*) FILTER (flaw = 'empty') AS empty_lines,
     count(line_no) FILTER (line_text <> '' AND is_kept IS NULL) AS bad_lines,
     count(*) FILTER (NOT is_kept) AS incomplete_rows, count(*) FILTER (is_kept) AS kept_rows
 FROM (SELECT DISTINCT file_name FROM upload_lines)
-LEFT JOIN data_lines USING (file_name) LEFT JOIN judged USING (file_name, line_no) GROUP BY file_name"""
+LEFT JOIN data_lines USING (file_name) LEFT JOIN assessed USING (file_name, line_no) GROUP BY file_name"""

@@ -56,7 +56,8 @@ class RunLog:
     def class_reports(self) -> DataFrame:
         """The rows of the class report of every run and split."""
         reports = self._read().where(F.col("entry_kind") == REPORT)
-        return reports.select("run_id", F.col("entry_name").alias(SPLIT), F.inline(F.from_json("text_value", _REPORT_SCHEMA)))
+        report_rows = F.inline(F.from_json("text_value", _REPORT_SCHEMA))
+        return reports.select("run_id", F.col("entry_name").alias(SPLIT), report_rows)
 
     def _read(self) -> DataFrame:
         path = files.require(self._spark, self._path, "the run log")

@@ -16,7 +16,7 @@ from tabflow.functions.decisions import is_likely, predicted_class
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.evaluation import binary_metrics
 from tabflow.operators.forms import Form, field_problems, refused
-from tabflow.operators.scoring import REQUEST_KEY, judge_requests, score_requests
+from tabflow.operators.scoring import REQUEST_KEY, assess_requests, score_requests
 from tabflow.schema import SPLIT
 from tabflow.sources.table_store import TableStore
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, first_deliveries, keep_table_current
@@ -26,13 +26,19 @@ _REQUEST_TIME = "coalesce(requested_at, received_at)"
 
 
 def start_daily_verdicts(
-    spark: SparkSession, source: str, form: Form, model: TreeModel, output: str, progress: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    form: Form,
+    model: TreeModel,
+    output: str,
+    progress: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Count requests, refusals and likely buyers, and average the probability, per day and channel."""
-    requests = judge_requests(arriving(spark, source, "score_requests", pace), form, model)
-    judged = requests.selectExpr(REQUEST_KEY, f"date({_REQUEST_TIME}) AS request_day", "channel", "p1")
+    requests = assess_requests(arriving(spark, source, "score_requests", pace), form, model)
+    assessed = requests.selectExpr(REQUEST_KEY, f"date({_REQUEST_TIME}) AS request_day", "channel", "p1")
     key = ["request_day", "channel"]
-    totals = first_deliveries(judged, [REQUEST_KEY]).groupBy(*key).agg(
+    totals = first_deliveries(assessed, [REQUEST_KEY]).groupBy(*key).agg(
         F.count("*").alias("request_count"),
         F.count_if(F.isnull("p1")).alias("refused_count"),
         F.count_if(is_likely(F.col("p1"))).alias("likely_count"),
@@ -58,7 +64,13 @@ def start_violation_counts(
 
 
 def start_latest_verdicts(
-    spark: SparkSession, source: str, form: Form, model: TreeModel, output: str, progress: str, pace: Pace = UNTIL_CAUGHT_UP
+    spark: SparkSession,
+    source: str,
+    form: Form,
+    model: TreeModel,
+    output: str,
+    progress: str,
+    pace: Pace = UNTIL_CAUGHT_UP,
 ) -> StreamingQuery:
     """Keep the verdict on each customer's latest accepted request.
 

@@ -68,7 +68,9 @@ def first_deliveries(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates(list(key))
 
 
-def run_batches(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: str, pace: Pace) -> StreamingQuery:
+def run_batches(
+    stream: DataFrame, on_batch: Callable[[DataFrame, int], None], progress: str, pace: Pace
+) -> StreamingQuery:
     """Start handing the new and changed rows of ``stream`` to ``on_batch``, noting progress in ``progress``."""
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", str(progress))
     if pace.poll_seconds is None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators.scoring import REQUEST_KEY
-from tabflow.plans.score import OUTCOME, RESULTS, SCORED, Judge
+from tabflow.plans.score import OUTCOME, RESULTS, SCORED, RequestScorer
 from tabflow.sources.models import ModelStore
 from tabflow.sources.table_store import TableStore
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, commit_batches, first_deliveries
@@ -37,14 +37,14 @@ def start_scoring(
     Raises:
         ModelNotFoundError: The model cannot be loaded. The stream has not started then.
     """
-    judge = Judge.load(spark, form_fields, models, model_name)
+    scorer = RequestScorer.load(spark, form_fields, models, model_name)
 
     def score_batch(store: TableStore, batch: DataFrame) -> None:
-        nonlocal judge
-        if model_name is None and ModelStore(spark, models).in_service() != judge.model_name:
-            judge = Judge.load(spark, form_fields, models, None)
-            logger.info("switched to model %s", judge.model_name)
-        store.append(RESULTS, judge.results(batch, has_copies=False))
+        nonlocal scorer
+        if model_name is None and ModelStore(spark, models).in_service() != scorer.model_name:
+            scorer = RequestScorer.load(spark, form_fields, models, None)
+            logger.info("switched to model %s", scorer.model_name)
+        store.append(RESULTS, scorer.results(batch, has_copies=False))
 
     requests = first_deliveries(arriving(spark, source, "score_requests", pace), [REQUEST_KEY])
     return commit_batches(requests, score_batch, output, progress, pace)

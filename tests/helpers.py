@@ -58,8 +58,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Both have the same columns, types and rows, in any order; doubles may differ by rounding."""
     assert _layout(actual) == _layout(expected)
     assert actual.num_rows == expected.num_rows
-    got, wanted = (sorted((tuple(row.values()) for row in side.to_pylist()), key=_sort_key) for side in (actual, expected))
-    differences = [(left, right) for left, right in zip(got, wanted) if not _same(left, right)]
+    pairs = zip(_sorted_rows(actual), _sorted_rows(expected))
+    differences = [(left, right) for left, right in pairs if not _same(left, right)]
     assert not differences, f"{len(differences)} rows differ, first {differences[:3]}"
 
 
@@ -82,6 +82,10 @@ def _layout(rows: pa.Table) -> list[tuple[str, str]]:
     ]
 
 
+def _sorted_rows(rows: pa.Table) -> list[tuple]:
+    return sorted((tuple(row.values()) for row in rows.to_pylist()), key=_sort_key)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Orders rows by their exact values first, so that rounding in a double cannot reorder them."""
     exact = tuple((type(value).__name__, value) for value in row if not isinstance(value, (float, list, type(None))))

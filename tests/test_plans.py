@@ -37,8 +37,8 @@ def test_each_task_keeps_only_its_own_leaders(spark, small_folder):
 
 
 def test_scores_are_sorted_by_key_range_not_by_run(spark, small_folder):
-    windows = re.findall(r"windowspecdefinition\((\w+)#\d+, falling", physical_plan(metrics.roc_auc(spark, small_folder)))
-    assert set(windows) == {"_range"}
+    plan = physical_plan(metrics.roc_auc(spark, small_folder))
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+, falling", plan)) == {"_range"}
 
 
 def test_a_line_is_taken_apart_once_however_it_is_filtered(spark, small_folder):

@@ -130,7 +130,8 @@ def test_a_running_scorer_switches_to_each_retrained_model(spark, small_folder,
 
     def model_after(lines):
         uploads.deliver(lines)
-        start_retraining(spark, uploads.source, grids, uploads.output, uploads.progress, LEAST_EFFORT).awaitTermination()
+        watcher = start_retraining(spark, uploads.source, grids, uploads.output, uploads.progress, LEAST_EFFORT)
+        watcher.awaitTermination()
         return store.in_service()
 
     assert model_after(pa.Table.from_pylist(upload(1, "early.csv", [HEADER, *[csv_line()] * 9]))) is None

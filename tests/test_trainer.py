@@ -36,7 +36,8 @@ def probabilities(model, table):
 
 
 def fit_all(trainer, all_params):
-    models = {fit.params: model for batch in trainer.fit_in_batches(map(Fit, all_params)) for fit, model in batch.items()}
+    batches = trainer.fit_in_batches(map(Fit, all_params))
+    models = {fit.params: model for batch in batches for fit, model in batch.items()}
     return [models[params] for params in all_params]
 
 
