@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import count
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from tabflow.boosting.bins import MAX_BINS, bin_starts, bins_for
 from tabflow.boosting.blocks import BlockTable, TrainingSet
@@ -27,10 +27,10 @@ from tabflow.schema import FeatureSpec
 logger = logging.getLogger(__name__)
 
 # Every pass walks the trees finished since the margins were stored, so they are stored this often.
-PASSES_PER_STORE = 25
+TREES_PER_STORE = 20
 # Fits share passes while their rows, and their histograms, stay within these bounds together.
 _SHARED_ROWS_PER_CORE = 3_000_000
-_SHARED_HISTOGRAM_CELLS = 8 << 20
+_SHARED_HISTOGRAM_CELLS = 16 << 20
 
 
 class Fit(NamedTuple):
@@ -80,10 +80,13 @@ class Trainer:
         max_bins: int = MAX_BINS,
     ):
         spec, folds = spec.present_in(train.columns), list(held_out)
+        inputs = [*spec.features, *passed]
+        if texts := [name for name in inputs if not isinstance(train.schema[name].dataType, NumericType)]:
+            raise TypeError(f"the inputs {texts} are not numbers; encode or drop them first")
         self.train, self.spec, self._key = train, spec, key
         self._sizes, self._preprocessing, starts = concurrently(
             train.sparkSession,
-            lambda: _class_sizes(train, spec.label, [*spec.features, *passed], {*folds, NO_FOLD}),
+            lambda: _class_sizes(train, spec.label, inputs, {*folds, NO_FOLD}),
             lambda: fit_without_folds(train, folds, spec.numeric, spec.categorical, passed),
             lambda: bin_starts(train, [*spec.numeric, *passed], folds, max_bins),
         )
@@ -120,31 +123,25 @@ class Trainer:
 
     def _fit_together(self, fits: Sequence[Fit]) -> dict[Fit, TreeModel]:
         logger.info("fitting %d models on %d rows", len(fits), sum(self.sizes))
-        growths = [Growth(fit.params) for fit in fits]
-        stored_trees = [0] * len(fits)
-
-        def open_orders() -> dict[int, PassOrder]:
-            return {
-                number: PassOrder(
-                    params, self._bins[fold], sum(self._sizes[fold]), growth.trees[stored:], growth.saplings
-                )
-                for number, ((params, fold), growth, stored) in enumerate(zip(fits, growths, stored_trees))
-                if growth.saplings
-            }
-
+        growths = {fit: Growth(fit.params) for fit in fits}
         sets = [TrainingSet(fit.held_out, self._bins[fit.held_out], self._base_margin(fit)) for fit in fits]
         inputs = self._preprocessing[fits[0].held_out].columns
         with BlockTable(self.train, sum(self.sizes), inputs, self.spec.label, self._key, sets) as blocks:
-            for passes in count(1):
-                if not (orders := open_orders()):
-                    break
-                for number, levels in blocks.next_levels(orders).items():
-                    growths[number].advance(levels)
-                trees_left = max(fit.params.n_estimators - len(growth.trees) for fit, growth in zip(fits, growths))
-                if passes % PASSES_PER_STORE == 0 and trees_left > PASSES_PER_STORE // 2:
-                    blocks.store_margins(open_orders())
-                    stored_trees = [len(growth.trees) for growth in growths]
-        return {fit: self._model(fit, growth.trees) for fit, growth in zip(fits, growths)}
+            while growing := [growth for growth in growths.values() if growth.trees_left]:
+                if any(_is_worth_storing(growth) for growth in growing):
+                    blocks.store_margins(self._orders(growths))
+                    for growth in growing:
+                        growth.pending.clear()
+                for number, levels in blocks.next_levels(self._orders(growths)).items():
+                    growths[fits[number]].advance(levels)
+        return {fit: self._model(fit, growth.trees) for fit, growth in growths.items()}
+
+    def _orders(self, growths: Mapping[Fit, Growth]) -> dict[int, PassOrder]:
+        return {
+            number: PassOrder(params, self._bins[fold], sum(self._sizes[fold]), growth.pending, growth.saplings)
+            for number, ((params, fold), growth) in enumerate(growths.items())
+            if growth.trees_left
+        }
 
     def _base_margin(self, fit: Fit) -> float:
         """The weighted log-odds of class 1: the best prediction without any tree."""
@@ -162,6 +159,10 @@ class Trainer:
         return TreeModel(preprocessing, tuple(converted), self._base_margin(fit))
 
 
+def _is_worth_storing(growth: Growth) -> bool:
+    return len(growth.pending) >= TREES_PER_STORE and growth.trees_left > TREES_PER_STORE // 2
+
+
 def _class_sizes(train: DataFrame, label: str, inputs: Sequence[str], folds: set[int]) -> dict[int, ClassSizes]:
     is_usable = is_complete(train, [label, *inputs]) & column(label).isin(0, 1)
     per_fold = (

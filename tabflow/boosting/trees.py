@@ -5,6 +5,7 @@ Nodes are numbered like a heap: the root is 1, and node ``n`` has the children `
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Mapping, Sequence
 from itertools import count
 from typing import NamedTuple
@@ -24,6 +25,15 @@ class Tree(NamedTuple):
     tests: dict[int, Test]
     values: tuple[float, ...]
 
+    def pack(self) -> bytes:
+        """The tree as bytes, for sending it to tasks again and again."""
+        return pickle.dumps(tuple(self))
+
+    @classmethod
+    def unpack(cls, packed: bytes) -> Tree:
+        """The inverse of ``pack``."""
+        return cls(*pickle.loads(packed))
+
 
 def leaf_nodes(tests: Mapping[int, Test], node: int = ROOT) -> list[int]:
     """The numbers of a tree's leaves from left to right."""

@@ -13,7 +13,8 @@ from tabflow.plans.prepare import prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.release import release
 from tabflow.plans.score import OUTCOME, score_submitted_forms
-from tabflow.plans.train import FOR_ACCURACY, FOR_RECALL, train_model
+from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL
+from tabflow.plans.train import train_model
 from tabflow.sources.models import ModelStore
 from tabflow.streaming.ingest import start_ingest
 from tabflow.streaming.retrain import start_retraining

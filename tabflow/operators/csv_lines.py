@@ -24,6 +24,7 @@ from tabflow.functions.records import Record, named
 from tabflow.operators.frames import spread, with_costly_column
 from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
+from tabflow.sources.workspace import checkpoint
 
 FILE_VERSION = ["file_name", "upload_id"]
 LINE_KEY = ["file_name", "line_no"]
@@ -36,24 +37,31 @@ _PLAIN_NUMBERS = r"\A[0-9]{1,18}+\n[01](?:\.0)?+(?:\n-?+[0-9]{1,18}+(?:\.[0-9]*+
 
 
 def current_headers(lines: DataFrame) -> DataFrame:
-    """One row per ``file_name``: the ``upload_id`` of its newest version and that version's ``header``."""
+    """One row per ``file_name``: the ``upload_id`` of its newest version and that version's ``header``.
+
+    The result is checkpointed, since finding the headers means scanning all lines.
+    """
     newest = F.max(F.struct("upload_id", "line_text")).alias("newest")
     per_file = lines.where(F.col("line_no") == 1).groupBy("file_name").agg(newest)
     header = header_names(F.col("newest.line_text")).alias("header")
-    return per_file.select("file_name", "newest.upload_id", header)
+    return checkpoint(per_file.select("file_name", "newest.upload_id", header))
 
 
-def parse_lines(lines: DataFrame, spec: FeatureSpec) -> DataFrame:
+def parse_lines(lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None = None) -> DataFrame:
     """Classify every line of the current files and read the identifier, label and features from it.
 
     ``status`` is ``header``, ``empty``, ``record`` or the reason why the line is bad, and
     ``bad_columns`` names the cells behind a ``bad_value``. Only bad lines keep their ``line_text``.
     The typed columns are meant for records, in which a missing cell is null.
+
+    Args:
+        headers: The ``current_headers`` of the files to read, if the caller has them already.
     """
+    headers = current_headers(lines) if headers is None else headers
     identifier = [spec.identifier] if spec.identifier else []
     wanted = [*identifier, spec.label, *spec.features]
     positions = F.transform(constant_array(wanted), lambda name: _position_in("header", name) - 1)
-    cells = _with_cells(lines, current_headers(lines).withColumn("positions", positions))
+    cells = _with_cells(lines, headers.withColumn("positions", positions))
     text = {name: F.expr(f"get(cells, get(positions, {index}))") for index, name in enumerate(wanted)}
     assessed = with_costly_column(cells, "bad_columns", F.when(F.isnull(_structure()), _misfits(text, spec)))
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tabflow.functions.columns import code_of, column, is_missing, quoted, total_of
 from tabflow.functions.records import Record, named
 from tabflow.operators.frames import small_table
-from tabflow.operators.profiling import category_values
 
 MISSING, BELOW, ABOVE, UNLISTED = PROBLEMS = ("missing", "below", "above", "unlisted")
 
@@ -154,14 +153,16 @@ def code_mismatches(requests: DataFrame, form: Form, vocabularies: Mapping[str,
         (row for field in categories for row in _code_comparison(field, vocabularies.get(field.feature, ()))),
         "feature string, choice string, form_code bigint, model_code bigint, read_as string, agrees boolean",
     )
-    values = {field: field.value_in(requests) for field in categories}
-    chosen = {field.feature: F.when(field.accepts(value), value) for field, value in values.items()}
+    chosen = {field.feature: code_of(field.value_in(requests), field.choices) for field in categories}
     counts = (
-        category_values(requests.select(key, *named(chosen)).distinct(), list(chosen))
-        .groupBy("feature", F.col("category").alias("choice"))
+        requests.select(key, *named(chosen))
+        .dropDuplicates([key])
+        .unpivot([], list(map(quoted, chosen)), "feature", "form_code")
+        .groupBy("feature", "form_code")
         .agg(F.count("*").alias("request_count"))
     )
-    return codes.join(counts, ["feature", "choice"], "left").fillna(0, "request_count")
+    counted = codes.join(counts, ["feature", "form_code"], "left").fillna(0, "request_count")
+    return counted.select(*codes.columns, "request_count")
 
 
 def _code_comparison(field: FormField, vocabulary: Sequence[str]) -> list[dict]:

@@ -47,15 +47,19 @@ def stratified_folds(
     """Add a ``fold`` column. Fold sizes differ by at most one, overall and within each class.
 
     Each class fills the folds one after the other: in the order of the unique ``key`` or, given a
-    ``seed``, in a random order that the seed fixes.
+    ``seed``, in a random order that the seed fixes. Without a seed, the class of the first row is
+    dealt first when the folds' quotas are fixed.
     """
     if folds < 2:
         raise ValueError(f"cross-validation needs at least two folds, not {folds}")
     draw = None if seed is None else F.xxhash64(F.lit(FOLD), F.lit(seed), *key)
     rows, order, classes = _lined_up(df, key, label, draw)
-    firsts = classes.keys_at([(value, 0) for value in classes.sizes])
-    by_appearance = {value: classes.sizes[value] for _, value in sorted(zip(firsts, classes.sizes))}
-    fold = _block_number(label, order, classes, fold_quotas(by_appearance, folds))
+    dealing_order = sorted(classes.sizes)
+    if seed is None:
+        first_keys = classes.keys_at([(value, 0) for value in dealing_order])
+        dealing_order = [value for _, value in sorted(zip(first_keys, dealing_order))]
+    quotas = fold_quotas({value: classes.sizes[value] for value in dealing_order}, folds)
+    fold = _block_number(label, order, classes, quotas)
     return rows.withColumn(FOLD, fold).drop(_DRAW)
 
 

@@ -48,8 +48,9 @@ def prepare_dataset(
     source, folder = Dataset(spark, dataset), SplitFolder(spark, output)
     notes = _provenance(source, spec, test_share, seed)
     lines = source.history()
-    _check_labels(current_headers(lines), spec.label, output)
-    with ScratchTable(parse_lines(lines, spec)) as parsed:
+    headers = current_headers(lines)
+    _check_labels(headers, spec.label, output)
+    with ScratchTable(parse_lines(lines, spec, headers)) as parsed:
         kept = complete_records(parsed, spec)
         _, assigned, learnt = concurrently(
             spark,

@@ -16,7 +16,8 @@ from tabflow.operators.frames import concurrently, small_table
 from tabflow.plans.prepare import is_prepared, prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.score import OUTCOME, QUARANTINE, SCORED, score_submitted_forms
-from tabflow.plans.train import FOR_ACCURACY, TrainingRun, finished_run, model_store, train_model
+from tabflow.plans.search import FOR_ACCURACY
+from tabflow.plans.train import TrainingRun, finished_run, model_store, train_model
 from tabflow.schema import TEST, TRAIN
 from tabflow.sources import files
 from tabflow.sources.datasets import Dataset

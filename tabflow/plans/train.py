@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tabflow.boosting import tuning
 from tabflow.boosting.params import BoostingParams
-from tabflow.boosting.search_space import FULL_EFFORT, RANDOM_DRAWS, Candidate, SearchEffort, SearchSpace
+from tabflow.boosting.search_space import FULL_EFFORT, SearchEffort, SearchSpace
 from tabflow.boosting.trainer import Trainer
 from tabflow.customers import CUSTOMERS
 from tabflow.errors import UntrainableError
@@ -27,10 +27,10 @@ from tabflow.operators.curves import evaluate_splits
 from tabflow.operators.evaluation import classification_report
 from tabflow.operators.frames import concurrently, small_table
 from tabflow.operators.pairing import attach_labels, report_unpaired
-from tabflow.operators.preprocessing import NO_FOLD
-from tabflow.operators.sampling import FOLDS, first_row, stratified_folds
+from tabflow.operators.sampling import first_row
 from tabflow.plans.prepare import read_vocabularies
-from tabflow.schema import DEFAULT_SEED, FOLD, SPLIT, TEST, TRAIN, FeatureSpec
+from tabflow.plans.search import FOR_ACCURACY, Goal, cross_validating_trainer
+from tabflow.schema import DEFAULT_SEED, SPLIT, TEST, TRAIN, FeatureSpec
 from tabflow.sources import files, run_log
 from tabflow.sources.models import ModelStore
 from tabflow.sources.settings import read_search_space
@@ -45,30 +45,6 @@ DEFAULT_EXPERIMENT = "purchase_prediction"
 _VALIDATION_FOLD = 0
 
 
-@dataclass(frozen=True)
-class Goal:
-    """What a training job optimises, and how.
-
-    Attributes:
-        search_name: ``random`` draws from the search space of that name; ``grid`` tries all of its own.
-        sweeps_weights: Whether the class weight is chosen by trial instead of being the imbalance ratio.
-    """
-
-    scoring: str
-    search_name: str
-    sweeps_weights: bool
-
-    def candidates(self, space: SearchSpace, effort: SearchEffort, seed: int = DEFAULT_SEED) -> list[Candidate]:
-        """The combinations of ``space`` to cross-validate."""
-        if self.search_name == "grid":
-            return space.grid(effort.candidates)
-        return space.draw(effort.candidates or RANDOM_DRAWS, seed)
-
-
-FOR_ACCURACY = Goal("accuracy", "random", sweeps_weights=True)
-FOR_RECALL = Goal("recall", "grid", sweeps_weights=False)
-
-
 @dataclass(frozen=True)
 class TrainingRun:
     """What a finished training job did, and where it put its results.
@@ -103,12 +79,6 @@ def finished_run(spark: SparkSession, output: str, model_name: str) -> TrainingR
     return TrainingRun(**record) if record else None
 
 
-def cross_validating_trainer(train: DataFrame, spec: FeatureSpec, key: list[str], seed: int = DEFAULT_SEED) -> Trainer:
-    """A trainer for five shuffled, class-balanced folds and for all rows. Undeclared columns pass through."""
-    folded = stratified_folds(train, key, spec.label, FOLDS, seed)
-    return Trainer(folded, spec, key, [*range(FOLDS), NO_FOLD], spec.undeclared(folded.columns, [*key, SPLIT, FOLD]))
-
-
 def train_model(
     spark: SparkSession,
     splits: str,

@@ -15,7 +15,8 @@ from tabflow.plans.prepare import prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.release import DATASET_NAME, release
 from tabflow.plans.score import score_submitted_forms
-from tabflow.plans.train import FOR_ACCURACY, FOR_RECALL, Goal, TrainingRun, train_model
+from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL, Goal
+from tabflow.plans.train import TrainingRun, train_model
 from tabflow.queries.inputs import SERVED_MODEL, TRIAL_EFFORT
 from tabflow.schema import SPLIT
 from tabflow.sources.datasets import Dataset

@@ -48,14 +48,16 @@ FROM (SELECT prod_taken, {CATEGORY_PAIRS} FROM complete) GROUP BY feature, categ
 
 PROSPECT_DOMAIN_AUDIT = f"""
 SELECT feature,
-    count(*) FILTER (category IS NULL AND coalesce(isnan(number), true)) AS missing_count,
+    count(customer_id) FILTER (category IS NULL AND coalesce(isnan(number), true)) AS missing_count,
     count(*) FILTER (number < low) AS below_count,
     count(*) FILTER (number > high AND NOT isnan(number)) AS above_count,
     count(*) FILTER (NOT list_contains(choices, if(feature = 'city_tier', 'Tier ', '') || category))
         AS unlisted_count,
-    count(*) - missing_count - below_count - above_count - unlisted_count AS fitting_count
-FROM (SELECT {NUMERIC_PAIRS} FROM prospects UNION ALL BY NAME SELECT {CATEGORY_PAIRS} FROM prospects)
-JOIN form_fields USING (feature) GROUP BY feature"""
+    count(customer_id) - missing_count - below_count - above_count - unlisted_count AS fitting_count
+FROM (
+    SELECT customer_id, {NUMERIC_PAIRS} FROM prospects
+    UNION ALL BY NAME SELECT customer_id, {CATEGORY_PAIRS} FROM prospects)
+RIGHT JOIN form_fields USING (feature) GROUP BY feature"""
 
 TABLE_SHAPE = f"""
 SELECT split, count(*) AS row_count, (SELECT count(*) - 1 FROM (DESCRIBE split_features))::INT AS column_count,

@@ -2,29 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabflow.boosting.search_space import SearchEffort
 from tabflow.customers import CUSTOMERS
 from tabflow.plans.score import REQUEST_COLUMNS
-from tabflow.plans.train import model_store
-from tabflow.queries.inputs import LABEL, SERVED_MODEL, TRIAL_EFFORT, form_and_served_model, scoring_form
+from tabflow.queries.inputs import LABEL, SERVED_MODEL, form_and_served_model, scoring_form
 from tabflow.sources.tables import table_path
 from tabflow.sources.workspace import new_folder
 from tabflow.streaming import ingest, monitors, scorer
-from tabflow.streaming.retrain import start_retraining
 
 
 def score_stream_job(spark: SparkSession, folder: str) -> DataFrame:
     """The results of scoring forms as they arrive, each once."""
-    return _scored_as_stream(spark, folder, folder, SERVED_MODEL).select(*REQUEST_COLUMNS, "p1", "prediction", "action")
-
-
-def retrain_on_upload(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
-    """Retrain on the uploads that have arrived, then score the waiting requests with the model in service."""
-    home, progress = _output_and_progress(spark)
-    uploads, search_grids = table_path(folder, "upload_lines"), table_path(folder, "search_grids")
-    start_retraining(spark, uploads, search_grids, home, progress, effort).awaitTermination()
-    scored = _scored_as_stream(spark, folder, model_store(spark, home).root, model_name=None)
-    return scored.select(*REQUEST_COLUMNS, "model_name", "p1", "prediction", "action")
+    output, progress = _output_and_progress(spark)
+    form = table_path(folder, "form_fields")
+    scorer.start_scoring(spark, _requests(folder), form, folder, SERVED_MODEL, output, progress).awaitTermination()
+    return scorer.read_results(spark, output).select(*REQUEST_COLUMNS, "p1", "prediction", "action")
 
 
 def stream_upload_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,13 +57,6 @@ def stream_run_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return monitors.read_current(spark, output)
 
 
-def _scored_as_stream(spark: SparkSession, folder: str, models: str, model_name: str | None) -> DataFrame:
-    output, progress = _output_and_progress(spark)
-    form_fields = table_path(folder, "form_fields")
-    scorer.start_scoring(spark, _requests(folder), form_fields, models, model_name, output, progress).awaitTermination()
-    return scorer.read_results(spark, output)
-
-
 def _requests(folder: str) -> str:
     return table_path(folder, "score_requests")
 

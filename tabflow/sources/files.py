@@ -75,16 +75,20 @@ class Journal:
         finally:
             stream.close()
 
-    def append(self, record: dict) -> None:
-        """Put ``record`` in force, creating the folder if it is absent."""
+    def append(self, record: dict, after: int | None = None) -> None:
+        """Put ``record`` in force, creating the folder if it is absent.
+
+        Args:
+            after: The revision that the record builds on. It is an ``OSError`` if another has followed it.
+        """
         file_system, draft = locate(self._spark, join(self._folder, f"_draft-{uuid.uuid4().hex}"))
         stream = file_system.create(draft, False)
         try:
             self._spark._jvm.org.apache.commons.io.IOUtils.write(json.dumps(record), stream, "UTF-8")
         finally:
             stream.close()
-        _, final = locate(self._spark, self._path(self.revision() + 1))
-        if not file_system.rename(draft, final):
+        _, final = locate(self._spark, self._path((self.revision() if after is None else after) + 1))
+        if file_system.exists(final) or not file_system.rename(draft, final):
             raise OSError(f"could not commit {final.toString()}; is another job writing there?")
 
     def _path(self, revision: int) -> str:

@@ -66,7 +66,7 @@ class TableStore:
 
     def commit(self, token: str | None = None) -> None:
         """Make all changes visible at once. Change each table at most once between commits."""
-        self._journal.append({"revision": self.revision + 1, "token": token, "tables": self._tables})
+        self._journal.append({"revision": self.revision + 1, "token": token, "tables": self._tables}, self.revision)
         self.revision += 1
         self.token = token
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.customers import CUSTOMERS
-from tabflow.operators.csv_lines import LINE_KEY, bad_lines, parse_lines, records
+from tabflow.operators.csv_lines import FILE_VERSION, LINE_KEY, bad_lines, current_headers, parse_lines, records
 from tabflow.operators.frames import concurrently
 from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
@@ -45,7 +45,8 @@ def merge_uploads(store: TableStore, lines: DataFrame, spec: FeatureSpec) -> Non
     """Apply the whole files in ``lines`` to ``store``. Versions that are known or outdated change nothing."""
     earlier = current_versions(store) if store.has(_RECORDS) else None
     fresh = record_versions(store, lines)
-    with ScratchTable(in_versions(parse_lines(lines, spec), fresh)) as parsed:
+    headers = current_headers(lines).join(fresh, FILE_VERSION, "left_semi")
+    with ScratchTable(parse_lines(lines, spec, headers)) as parsed:
         added, _ = concurrently(
             lines.sparkSession,
             lambda: store.append(_RECORDS, records(parsed).dropna(subset=spec.identifier)),

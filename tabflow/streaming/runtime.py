@@ -23,6 +23,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# The id that a stream keeps across restarts for as long as it keeps its progress folder.
+_QUERY_ID = "sql.streaming.queryId"
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,8 @@ def commit_batches(
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        store, token = TableStore(batch.sparkSession, output), f"{progress}#{batch_id}"
+        spark = batch.sparkSession
+        store, token = TableStore(spark, output), f"{spark.sparkContext.getLocalProperty(_QUERY_ID)}#{batch_id}"
         if store.token == token:
             # The stream's own state only advances if the batch is computed.
             batch.write.format("noop").mode("append").save()

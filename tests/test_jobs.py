@@ -14,7 +14,8 @@ from tabflow.plans import release as release_plan
 from tabflow.plans.prepare import prepare_dataset, read_vocabularies
 from tabflow.plans.register import register_uploads
 from tabflow.plans.score import score_submitted_forms
-from tabflow.plans.train import FOR_RECALL, model_store, train_model
+from tabflow.plans.search import FOR_RECALL
+from tabflow.plans.train import model_store, train_model
 from tabflow.queries import jobs, jobs_sql, profiles_sql, uploads_sql
 from tabflow.queries.inputs import served_model
 from tabflow.sources.run_log import RunLog

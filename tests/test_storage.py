@@ -101,6 +101,13 @@ def test_merging_parts_keeps_every_row_and_the_newest_of_each_key(spark, tmp_pat
     assert len({Path(path).parent for path in store.read("all").inputFiles()}) == 2
 
 
+def test_a_second_writer_cannot_overwrite_a_commit_it_has_not_seen(spark, tmp_path):
+    first, second = TableStore(spark, str(tmp_path)), TableStore(spark, str(tmp_path))
+    first.commit()
+    with pytest.raises(OSError, match="another job"):
+        second.commit()
+
+
 @pytest.fixture
 def splits(spark):
     names = [' odd, "name" ', "plain"]

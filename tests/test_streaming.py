@@ -7,12 +7,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import SparkSession
 
 from tabflow.boosting.search_space import SearchEffort
 from tabflow.errors import ModelNotFoundError
 from tabflow.plans.score import QUARANTINE
 from tabflow.plans.train import model_store
-from tabflow.queries import jobs_sql, metrics_sql, streams, streams_sql, uploads_sql
+from tabflow.queries import jobs_sql, metrics_sql, streams_sql, uploads_sql
 from tabflow.queries.inputs import form_and_served_model
 from tabflow.sources.table_store import TableStore
 from tabflow.sources.tables import table_path
@@ -40,7 +41,7 @@ class Landing:
 
 
 def run_with_stops(landing, start, deliveries):
-    """Deliver three batches; stop before committing the second, and right after committing the third."""
+    """Deliver three batches; stop before committing the second, and right after the third, then resend it."""
     first, second, third = deliveries
     landing.deliver(first)
     start().awaitTermination()
@@ -50,7 +51,9 @@ def run_with_stops(landing, start, deliveries):
             start().awaitTermination()
         start().awaitTermination()
     landing.deliver(third)
-    start().awaitTermination()
+    last = start()
+    last.awaitTermination()
+    assert TableStore(SparkSession.active(), landing.output).token == f"{last.id}#3"
 
 
 def thirds(folder, name):
@@ -152,8 +155,3 @@ def test_a_running_scorer_switches_to_each_retrained_model(spark, small_folder,
     early_ids = set(early["request_id"].to_pylist())
     assert len(set(scored_by.values())) == 2
     assert all(name == (first if request in early_ids else second) for request, name in scored_by.items())
-
-
-def test_retraining_on_a_data_folder_scores_all_accepted_requests(spark, small_folder):
-    accepted = f"SELECT request_id FROM ({streams_sql.ACCEPTED_VERDICTS})"
-    assert_matches(streams.retrain_on_upload(spark, small_folder, LEAST_EFFORT), small_folder, accepted)

@@ -112,7 +112,7 @@ def test_many_tasks_and_merges_on_executors_give_the_same_trees(spark, trainer,
     monkeypatch.setattr(blocks, "MOST_ROWS_PER_TASK", 60)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
-    monkeypatch.setattr(trainer_module, "PASSES_PER_STORE", 3)
+    monkeypatch.setattr(trainer_module, "TREES_PER_STORE", 2)
     shuffled = Trainer(as_table(spark, ROWS.sample(frac=1, random_state=1), partitions=5), TOY, ["id"])
     assert [leaf_values(model) for model in fit_all(shuffled, [SAMPLED, SMALL])] == expected
 
@@ -143,6 +143,8 @@ def test_scratch_blocks_are_removed(spark, trainer):
 def test_unfit_training_rows_are_refused(trainer):
     with pytest.raises(ClassBalanceError, match="both classes"):
         Trainer(trainer.train.where("y = 0"), TOY, ["id"])
+    with pytest.raises(TypeError, match="colour"):
+        Trainer(trainer.train.withColumn("colour", F.lit("red")), TOY, ["id"])
     with pytest.raises(ValueError, match="have a gap"):
         Trainer(trainer.train.withColumn("price", F.when(F.col("id") > 9, F.col("price"))), TOY, ["id"])
 
