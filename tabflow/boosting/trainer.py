@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabflow.boosting.bins import MAX_BINS, bin_starts, bins_for
-from tabflow.boosting.blocks import BlockTable, TrainingSet
+from tabflow.boosting.blocks import BlockTable, Layout, TrainingSet
 from tabflow.boosting.growth import Growth
 from tabflow.boosting.histograms import PassOrder
 from tabflow.boosting.model import TreeModel
@@ -108,7 +108,7 @@ class Trainer:
         On a small table many fits share each pass; a table that fills the cluster gets one at a time.
         A model does not depend on what it was batched with.
         """
-        row_budget = _SHARED_ROWS_PER_CORE * self.train.sparkSession.sparkContext.defaultParallelism
+        row_budget = _SHARED_ROWS_PER_CORE * self._cores
         batch, load = [], 0.0
         for fit in sorted(dict.fromkeys(fits), key=lambda fit: (fit.params.n_estimators, fit.params.max_depth)):
             cells = self._bins[fit.held_out].slots << fit.params.max_depth
@@ -121,12 +121,17 @@ class Trainer:
         if batch:
             yield self._fit_together(batch)
 
+    @property
+    def _cores(self) -> int:
+        return self.train.sparkSession.sparkContext.defaultParallelism
+
     def _fit_together(self, fits: Sequence[Fit]) -> dict[Fit, TreeModel]:
         logger.info("fitting %d models on %d rows", len(fits), sum(self.sizes))
         growths = {fit: Growth(fit.params) for fit in fits}
         sets = [TrainingSet(fit.held_out, self._bins[fit.held_out], self._base_margin(fit)) for fit in fits]
         inputs = self._preprocessing[fits[0].held_out].columns
-        with BlockTable(self.train, sum(self.sizes), inputs, self.spec.label, self._key, sets) as blocks:
+        layout = Layout.of(sum(self.sizes), len(fits), self._cores)
+        with BlockTable(self.train, inputs, self.spec.label, self._key, sets, layout) as blocks:
             while growing := [growth for growth in growths.values() if growth.trees_left]:
                 if any(_is_worth_storing(growth) for growth in growing):
                     blocks.store_margins(self._orders(growths))

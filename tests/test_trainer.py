@@ -111,7 +111,6 @@ def test_many_tasks_and_merges_on_executors_give_the_same_trees(spark, trainer,
     monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 100)
     monkeypatch.setattr(blocks, "MOST_ROWS_PER_TASK", 60)
     monkeypatch.setattr(blocks, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(blocks, "COLLECT_BYTES", 0)
     monkeypatch.setattr(trainer_module, "TREES_PER_STORE", 2)
     shuffled = Trainer(as_table(spark, ROWS.sample(frac=1, random_state=1), partitions=5), TOY, ["id"])
     assert [leaf_values(model) for model in fit_all(shuffled, [SAMPLED, SMALL])] == expected
