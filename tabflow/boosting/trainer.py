@@ -83,7 +83,7 @@ class Trainer:
         inputs = [*spec.features, *passed]
         if texts := [name for name in inputs if not isinstance(train.schema[name].dataType, NumericType)]:
             raise TypeError(f"the inputs {texts} are not numbers; encode or drop them first")
-        self.train, self.spec, self._key = train, spec, key
+        self.train, self.spec, self.key = train, spec, key
         self._sizes, self._preprocessing, starts = concurrently(
             train.sparkSession,
             lambda: _class_sizes(train, spec.label, inputs, {*folds, NO_FOLD}),
@@ -131,7 +131,7 @@ class Trainer:
         sets = [TrainingSet(fit.held_out, self._bins[fit.held_out], self._base_margin(fit)) for fit in fits]
         inputs = self._preprocessing[fits[0].held_out].columns
         layout = Layout.of(sum(self.sizes), len(fits), self._cores)
-        with BlockTable(self.train, inputs, self.spec.label, self._key, sets, layout) as blocks:
+        with BlockTable(self.train, inputs, self.spec.label, self.key, sets, layout) as blocks:
             while growing := [growth for growth in growths.values() if growth.trees_left]:
                 if any(_is_worth_storing(growth) for growth in growing):
                     blocks.store_margins(self._orders(growths))

@@ -16,6 +16,7 @@ from tabflow.plans.score import OUTCOME, score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL
 from tabflow.plans.train import train_model
 from tabflow.sources.models import ModelStore
+from tabflow.sources.training_folder import TrainingFolder
 from tabflow.streaming.ingest import start_ingest
 from tabflow.streaming.retrain import start_retraining
 from tabflow.streaming.runtime import Pace
@@ -49,8 +50,8 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search for parameters, then publish and evaluate a new model version."""
     goal, effort = _GOALS[args.goal], _effort(args)
     run = train_model(spark, args.splits, args.search_grids, args.output, goal, effort, model_name=args.model)
-    print(f"published {run.model_name} at {run.model_location}")
-    run.report(spark, "metrics").show()
+    print(f"published the model {run.model_name}")
+    TrainingFolder(spark, args.output).report(run.model_name, "metrics").show()
 
 
 def _promote(spark: SparkSession, args: argparse.Namespace) -> None:

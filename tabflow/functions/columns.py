@@ -44,10 +44,14 @@ def constant_array(values: Iterable, element_type: DataType = StringType()) -> C
     return F.from_json(F.lit(json.dumps(list(values))), ArrayType(element_type))
 
 
+def array_of(records: Iterable[Mapping[str, Column]]) -> Column:
+    """An array with one struct per record."""
+    return F.array(*(F.struct(*(value.alias(name) for name, value in record.items())) for record in records))
+
+
 def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
     """A generator that turns each input row into one output row per record."""
-    structs = (F.struct(*(value.alias(name) for name, value in record.items())) for record in records)
-    return F.inline(F.array(*structs))
+    return F.inline(array_of(records))
 
 
 def code_of(text: Column, vocabulary: Sequence[str]) -> Column:

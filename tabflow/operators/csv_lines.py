@@ -112,21 +112,29 @@ def infer_types(lines: DataFrame) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds all cells of each file's columns."""
     types, headers = ("bigint", "double", "string"), current_headers(lines)
 
-    def type_no(cell: Column) -> Column:
+    def type_no(_name: Column, position: Column) -> Column:
+        cell = F.get("cells", position)
         narrow = F.when(as_integer(cell).isNotNull(), 0).when(as_number(cell).isNotNull(), 1)
         return narrow.when(cell.isNotNull(), 2)
 
     # Most lines of a file have the same types in the same places, so only their patterns are taken apart.
     usable = _with_cells(lines, headers).where(F.isnull(_structure()))
-    patterns = usable.groupBy("file_name", F.transform("cells", type_no).alias("pattern")).count()
-    cells = headers.join(patterns, "file_name", "left").selectExpr(
-        "file_name", "count", "pattern", "posexplode(header) AS (column_no, column_name)"
+    patterns = usable.groupBy("file_name", F.transform("header", type_no).alias("pattern")).count()
+    seen = (
+        patterns.selectExpr("file_name", "count AS lines", "posexplode(pattern) AS (column_no, type_no)")
+        .groupBy("file_name", "column_no")
+        .agg(
+            F.max("type_no").alias("widest"),
+            F.expr("sum(lines) FILTER (WHERE type_no IS NOT NULL) AS present"),
+            F.expr("sum(lines) FILTER (WHERE type_no IS NULL) AS missing"),
+        )
     )
-    cell_type = F.get("pattern", "column_no")
-    return cells.groupBy("file_name", "column_no", "column_name").agg(
-        F.coalesce(F.get(constant_array(types), F.max(cell_type)), F.lit("double")).alias("inferred_type"),
-        F.zeroifnull(F.sum(F.when(cell_type.isNotNull(), F.col("count")))).alias("present_count"),
-        F.zeroifnull(F.sum(F.when(cell_type.isNull(), F.col("count")))).alias("missing_count"),
+    columns = headers.selectExpr("file_name", "posexplode(header) AS (column_no, column_name)")
+    return columns.join(seen, ["file_name", "column_no"], "left").select(
+        *columns.columns,
+        F.coalesce(F.get(constant_array(types), "widest"), F.lit("double")).alias("inferred_type"),
+        F.zeroifnull("present").alias("present_count"),
+        F.zeroifnull("missing").alias("missing_count"),
     )
 
 

@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.functions.columns import rows_of
+from tabflow.functions.columns import quoted, rows_of
 from tabflow.functions.decisions import is_likely
 from tabflow.functions.metrics import CONFUSION, class_rates, confusion_counts, probability_loss, rates
+from tabflow.functions.records import Record
+from tabflow.operators.frames import aggregate_to_rows
 
 
 def confusion(scores: DataFrame, label: str, by: Sequence[str] = ()) -> DataFrame:
@@ -79,17 +81,16 @@ def threshold_sweep(
 ) -> DataFrame:
     """All metrics at each ``threshold_pct``; ``is_best`` marks the lowest of the most accurate ones."""
 
-    def matrix_at(percent: int) -> Column:
+    def matrix_at(percent: int) -> Record:
         cells = {"tn": (0, "<="), "fp": (0, ">"), "fn": (1, "<="), "tp": (1, ">")}
-        counts = (
-            f"count_if({label} = {value} AND p1 {side} {percent} / 100) AS {name}"
+        counts = {
+            name: F.expr(f"count_if({quoted(label)} = {value} AND p1 {side} {percent} / 100)")
             for name, (value, side) in cells.items()
-        )
-        return F.expr(f"struct({percent} AS threshold_pct, count(*) AS row_count, {', '.join(counts)})")
+        }
+        return {"threshold_pct": F.lit(percent), "row_count": F.count("*"), **counts}
 
-    matrices = scores.groupBy(*by).agg(F.array(*map(matrix_at, percents)).alias("matrices"))
+    swept = aggregate_to_rows(scores, map(matrix_at, percents), by)
     by_merit = Window.partitionBy(*by).orderBy((F.col("tn") + F.col("tp")).desc(), "threshold_pct")
-    swept = matrices.select(*by, F.inline("matrices"))
     return swept.withColumns({**rates(), "is_best": F.row_number().over(by_merit) == 1})
 
 

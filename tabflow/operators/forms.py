@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import code_of, column, is_missing, quoted, total_of
 from tabflow.functions.records import Record, named
-from tabflow.operators.frames import small_table
+from tabflow.operators.frames import aggregate_to_rows, small_table
 
 MISSING, BELOW, ABOVE, UNLISTED = PROBLEMS = ("missing", "below", "above", "unlisted")
 
@@ -135,14 +135,13 @@ def domain_audit(table: DataFrame, form: Form) -> DataFrame:
         value = column(field.feature)
         return F.concat(F.lit(field.prefix), value.cast("string")) if field.choices else value
 
-    def counts(position: int, field: FormField) -> Column:
-        outcomes = {**{problem: f"= '{problem}'" for problem in PROBLEMS}, "fitting": "IS NULL"}
-        tallies = (F.expr(f"count_if(_{position} {test}) AS {name}_count") for name, test in outcomes.items())
-        return F.struct(F.lit(field.feature).alias("feature"), *tallies)
+    def counts(feature: str) -> Record:
+        tests = {**{problem: f"= '{problem}'" for problem in PROBLEMS}, "fitting": "IS NULL"}
+        tallies = {f"{name}_count": F.expr(f"count_if({quoted(feature)} {test})") for name, test in tests.items()}
+        return {"feature": F.lit(feature), **tallies}
 
-    problems = table.select(*(field.problem(as_on_form(field)).alias(f"_{no}") for no, field in enumerate(form)))
-    per_feature = F.array(*(counts(position, field) for position, field in enumerate(form)))
-    return problems.agg(per_feature.alias("per_feature")).select(F.inline("per_feature"))
+    problems = {field.feature: field.problem(as_on_form(field)) for field in form}
+    return aggregate_to_rows(table.select(*named(problems)), map(counts, problems))
 
 
 def code_mismatches(requests: DataFrame, form: Form, vocabularies: Mapping[str, Sequence[str]], key: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabflow.errors import TooLargeError
+from tabflow.functions.columns import array_of
 
 
 def collect_small(df: DataFrame, bound: int, what: str) -> list[dict]:
@@ -30,6 +31,11 @@ def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
+def aggregate_to_rows(df: DataFrame, records: Iterable[Mapping[str, Column]], by: Sequence[str] = ()) -> DataFrame:
+    """Compute records of aggregates in a single pass, and give each record a row of its own per group."""
+    return df.groupBy(*by).agg(array_of(records).alias("_records")).select(*by, F.inline("_records"))
+
+
 def row_total(df: DataFrame) -> Column:
     """The number of rows of ``df``, as a scalar subquery for use in another table."""
     return df.agg(F.count("*")).scalar()
@@ -53,9 +59,6 @@ def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache ``df`` for the length of a ``with`` block. Its lineage stays, so lost blocks are rebuilt."""
-    if df.is_cached:
-        yield df
-        return
     try:
         yield df.persist()
     finally:

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.operators.frames import concurrently
+
 logger = logging.getLogger(__name__)
 
 
@@ -47,10 +49,10 @@ def pairing_problems(features: DataFrame, labels: DataFrame, key: Sequence[str],
     return counts.select(*key, feature_rows, label_rows, problem.alias("problem")).dropna(subset="problem")
 
 
-def report_unpaired(features: DataFrame, labels: DataFrame, key: Sequence[str], label: str) -> Unpaired:
-    """Count the rows that ``attach_labels`` leaves out, and log a warning if there are any."""
-    problems = pairing_problems(features, labels, key, label)
-    unpaired = Unpaired(*problems.agg(*(F.zeroifnull(F.sum(name)) for name in Unpaired._fields)).first())
+def report_unpaired(features: DataFrame, labels: DataFrame, paired: DataFrame) -> Unpaired:
+    """Count the rows that ``attach_labels`` left out of ``paired``, and log a warning if there are any."""
+    feature_rows, label_rows, pairs = concurrently(paired.sparkSession, features.count, labels.count, paired.count)
+    unpaired = Unpaired(feature_rows - pairs, label_rows - pairs)
     level = logging.WARNING if any(unpaired) else logging.INFO
     logger.log(level, "%d feature rows and %d label rows stayed unpaired", *unpaired)
     return unpaired

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, constant_array, quoted
+from tabflow.functions.records import Record
 from tabflow.operators.encoding import MOST_MODEL_CATEGORIES
-from tabflow.operators.frames import collect_small, concurrently
+from tabflow.operators.frames import aggregate_to_rows, collect_small, concurrently
 from tabflow.schema import FOLD
 from tabflow.sources.files import Journal
 
@@ -147,18 +148,17 @@ def scaler_statistics(df: DataFrame, numeric: Sequence[str], by: Sequence[str] =
     A constant feature has spread 1. It is told by its extremes, which rounding cannot blur.
     """
 
-    def statistics(name: str) -> Column:
+    def statistics(name: str) -> Record:
         value = f"double({quoted(name)})"
         varies = f"min({value}) < max({value})"
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.expr(f"count({value}) AS fitted_rows"),
-            F.expr(f"if({varies}, avg({value}), min({value})) AS center"),
-            F.expr(f"if({varies}, stddev_pop({value}), 1) AS spread"),
-        )
-
-    per_group = df.groupBy(*by).agg(F.array(*map(statistics, numeric)).alias("statistics"))
-    return per_group.select(*by, F.inline("statistics"))
+        return {
+            "feature": F.lit(name),
+            "fitted_rows": F.expr(f"count({value})"),
+            "center": F.expr(f"if({varies}, avg({value}), min({value}))"),
+            "spread": F.expr(f"if({varies}, stddev_pop({value}), 1)"),
+        }
+
+    return aggregate_to_rows(df, map(statistics, numeric), by)
 
 
 def _scalers(rows: DataFrame, names: Sequence[str]) -> dict[tuple[int, str], tuple[float, float]]:

@@ -8,17 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tabflow.functions.columns import (
-    column,
-    constant_array,
-    is_complete,
-    is_missing,
-    quoted,
-    rows_of,
-    total_of,
-)
+from tabflow.functions.columns import column, constant_array, is_complete, is_missing, quoted, rows_of, total_of
 from tabflow.functions.metrics import class_weight, percentage
-from tabflow.operators.frames import row_total
+from tabflow.functions.records import Record
+from tabflow.operators.frames import aggregate_to_rows, row_total
 from tabflow.schema import FeatureSpec
 
 # 2**14 registers give a standard error of 0.8% in a count of distinct values.
@@ -68,25 +61,24 @@ def category_cardinality(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     flagged = df.withColumn("complete", is_complete(df, spec.required))
     values = category_values(flagged, spec.categorical, keep=["complete"])
     distinct = values.groupBy("feature", "category").agg(F.max("complete").alias("encoded"))
-    counts = (
-        F.struct(
-            F.lit(name).alias("feature"),
-            F.count_if(F.col("feature") == name).alias("raw_values"),
-            F.count_if((F.col("feature") == name) & F.col("encoded")).alias("encoded_values"),
-        )
-        for name in spec.categorical
-    )
-    return distinct.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+
+    def figures(name: str) -> Record:
+        own = F.col("feature") == name
+        counts = {"raw_values": F.count_if(own), "encoded_values": F.count_if(own & F.col("encoded"))}
+        return {"feature": F.lit(name), **counts}
+
+    return aggregate_to_rows(distinct, map(figures, spec.categorical))
 
 
 def approximate_cardinality(df: DataFrame) -> DataFrame:
     """Each column's exact number of values and a HyperLogLog estimate of how many are distinct."""
-    hashes = df.select(*(F.when(~is_missing(df, name), F.xxhash64(column(name))) for name in df.columns))
-    cells = hashes.toDF(*df.columns).unpivot([], list(map(quoted, df.columns)), "column_name", "hash")
-    return cells.groupBy("column_name").agg(
-        F.count("hash").alias("value_count"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS)).alias("distinct_estimate"),
-    )
+
+    def figures(name: str) -> Record:
+        value_hash = F.when(~is_missing(df, name), F.xxhash64(column(name)))
+        estimate = F.hll_sketch_estimate(F.hll_sketch_agg(value_hash, _SKETCH_BITS))
+        return {"column_name": F.lit(name), "value_count": F.count(value_hash), "distinct_estimate": estimate}
+
+    return aggregate_to_rows(df, map(figures, df.columns))
 
 
 def approximate_quantiles(df: DataFrame, names: Sequence[str], shares: Sequence[float]) -> DataFrame:
@@ -96,17 +88,13 @@ def approximate_quantiles(df: DataFrame, names: Sequence[str], shares: Sequence[
     ``quantile``, which is always a value that occurs.
     """
     wanted = constant_array(shares, DoubleType())
-    sketches = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(column(name)).alias("value_count"),
-            F.percentile_approx(column(name).cast("double"), wanted, _QUANTILE_ACCURACY).alias("quantiles"),
-        )
-        for name in names
-    )
+
+    def figures(name: str) -> Record:
+        quantiles = F.percentile_approx(column(name).cast("double"), wanted, _QUANTILE_ACCURACY)
+        return {"column_name": F.lit(name), "value_count": F.count(column(name)), "quantiles": quantiles}
+
     return (
-        df.agg(F.array(*sketches).alias("sketches"))
-        .select(F.inline("sketches"))
+        aggregate_to_rows(df, map(figures, names))
         .withColumn("share_no", F.explode(F.sequence(F.lit(0), F.lit(len(shares) - 1))))
         .select("column_name", "share_no", "value_count", F.get("quantiles", "share_no").alias("quantile"))
     )

@@ -17,11 +17,12 @@ from tabflow.plans.prepare import is_prepared, prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.score import OUTCOME, QUARANTINE, SCORED, score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY
-from tabflow.plans.train import TrainingRun, finished_run, model_store, train_model
+from tabflow.plans.train import train_model
 from tabflow.schema import TEST, TRAIN
 from tabflow.sources import files
 from tabflow.sources.datasets import Dataset
 from tabflow.sources.settings import read_search_space
+from tabflow.sources.training_folder import TrainingFolder, TrainingRun
 
 DATASETS, DATASET_NAME = "datasets", "customers"
 _SUMMARY = """
@@ -47,7 +48,7 @@ def release(
     """
     dataset = register_uploads(spark, uploads, files.join(home, DATASETS), DATASET_NAME)
     run = prepare_and_train(spark, dataset, search_grids, home, effort)
-    store, scores = model_store(spark, home), files.join(home, "scores")
+    store, scores = TrainingFolder(spark, home).models, files.join(home, "scores")
     results = score_submitted_forms(spark, requests, form_fields, store.root, run.model_name, scores)
     store.put_in_service(run.model_name)
     return _summary(spark, dataset, run, results)
@@ -63,7 +64,7 @@ def prepare_and_train(
     space = read_search_space(spark, search_grids, FOR_ACCURACY.search_name)
     search_digest = hashlib.sha256(repr((space.choices, effort)).encode()).hexdigest()[:8]
     model_name = f"{DATASET_NAME}-{dataset.revision}-{search_digest}"
-    if run := finished_run(spark, home, model_name):
+    if run := TrainingFolder(spark, home).finished_run(model_name):
         return run
     prepared = files.join(home, "prepared")
     if not is_prepared(spark, dataset.path, prepared):

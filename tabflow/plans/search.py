@@ -25,26 +25,26 @@ class Goal:
     Attributes:
         search_name: ``random`` draws from the search space of that name; ``grid`` tries all of its own.
         sweeps_weights: Whether training chooses the class weight by trial instead of using the imbalance ratio.
+        seed: Fixes the draws of candidates, the folds, and the rows and columns of each tree.
     """
 
     scoring: str
     search_name: str
     sweeps_weights: bool
+    seed: int = DEFAULT_SEED
 
-    def candidates(self, space: SearchSpace, effort: SearchEffort, seed: int = DEFAULT_SEED) -> list[Candidate]:
+    def candidates(self, space: SearchSpace, effort: SearchEffort) -> list[Candidate]:
         """The combinations of ``space`` to cross-validate."""
         if self.search_name == "grid":
             return space.grid(effort.candidates)
-        return space.draw(effort.candidates or RANDOM_DRAWS, seed)
+        return space.draw(effort.candidates or RANDOM_DRAWS, self.seed)
 
 
 FOR_ACCURACY = Goal("accuracy", "random", sweeps_weights=True)
 FOR_RECALL = Goal("recall", "grid", sweeps_weights=False)
 
 
-def cross_validating_trainer(
-    train: DataFrame, spec: FeatureSpec, key: Sequence[str], seed: int = DEFAULT_SEED
-) -> Trainer:
+def cross_validating_trainer(train: DataFrame, spec: FeatureSpec, key: Sequence[str], seed: int) -> Trainer:
     """A trainer for five shuffled, class-balanced folds and for all rows. Undeclared columns pass through."""
     folded = stratified_folds(train, key, spec.label, FOLDS, seed)
     return Trainer(folded, spec, key, [*range(FOLDS), NO_FOLD], spec.undeclared(folded.columns, [*key, SPLIT, FOLD]))
@@ -64,8 +64,8 @@ def search_and_test(
     By default that is the whole grid, or 150 draws, each with all of its trees. Returns one row per
     candidate; the best one alone has a ``test_auc``.
     """
-    trainer = cross_validating_trainer(train, spec, key)
-    balanced = BoostingParams(class_weight=trainer.sizes.imbalance_ratio)
+    trainer = cross_validating_trainer(train, spec, key, goal.seed)
+    balanced = BoostingParams(class_weight=trainer.sizes.imbalance_ratio, seed=goal.seed)
     trials = tuning.search(trainer, goal.candidates(space, effort), balanced, goal.scoring, effort)
     model = trainer.fit(trials[tuning.best_trial(trials)].params)
     test_auc = roc_auc(model.transform(test), spec.label).first()["roc_auc"]

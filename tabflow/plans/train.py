@@ -1,41 +1,39 @@
-"""Training: search for parameters, refit the best, publish the model, evaluate it and log the run.
-
-Below ``output`` the jobs keep the model store ``models``, the run log ``runs`` and, for each model,
-``reports/<model name>`` with the tables ``predictions``, ``metrics``, ``class_report`` and ``candidates``.
-"""
+"""Training: search for parameters, refit the best, publish the model, evaluate it and log the run."""
 
 from __future__ import annotations
 
 import json
 import logging
 import time
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.boosting import tuning
+from tabflow.boosting.model import TreeModel
 from tabflow.boosting.params import BoostingParams
 from tabflow.boosting.search_space import FULL_EFFORT, SearchEffort, SearchSpace
 from tabflow.boosting.trainer import Trainer
 from tabflow.customers import CUSTOMERS
 from tabflow.errors import UntrainableError
-from tabflow.functions.metrics import ACCURACY_TARGET
 from tabflow.operators.cleaning import drop_columns
 from tabflow.operators.curves import evaluate_splits
 from tabflow.operators.evaluation import classification_report
-from tabflow.operators.frames import concurrently, small_table
+from tabflow.operators.frames import concurrently
 from tabflow.operators.pairing import attach_labels, report_unpaired
 from tabflow.operators.sampling import first_row
 from tabflow.plans.prepare import read_vocabularies
 from tabflow.plans.search import FOR_ACCURACY, Goal, cross_validating_trainer
-from tabflow.schema import DEFAULT_SEED, SPLIT, TEST, TRAIN, FeatureSpec
-from tabflow.sources import files, run_log
-from tabflow.sources.models import ModelStore
+from tabflow.schema import SPLIT, TEST, TRAIN, FeatureSpec
+from tabflow.sources.files import checked_name
+from tabflow.sources.run_log import METRIC, PARAM, TAG
 from tabflow.sources.settings import read_search_space
 from tabflow.sources.splits import read_splits
-from tabflow.sources.tables import replace_table
+from tabflow.sources.training_folder import TrainingFolder, TrainingRun
 from tabflow.sources.workspace import ScratchTable
 
 logger = logging.getLogger(__name__)
@@ -45,40 +43,6 @@ DEFAULT_EXPERIMENT = "purchase_prediction"
 _VALIDATION_FOLD = 0
 
 
-@dataclass(frozen=True)
-class TrainingRun:
-    """What a finished training job did, and where it put its results.
-
-    Attributes:
-        params: The parameters of the published model, as ``BoostingParams`` fields.
-        metrics: The row of the ``metrics`` table for each split.
-    """
-
-    run_id: int
-    model_name: str
-    model_location: str
-    reports: str
-    params: dict
-    candidates: int
-    best_score: float
-    metrics: dict[str, dict]
-
-    def report(self, spark: SparkSession, name: str) -> DataFrame:
-        """One of the tables that the run wrote."""
-        return spark.read.parquet(files.join(self.reports, name))
-
-
-def model_store(spark: SparkSession, output: str) -> ModelStore:
-    """The store that training jobs with this ``output`` publish to."""
-    return ModelStore(spark, files.join(output, "models"))
-
-
-def finished_run(spark: SparkSession, output: str, model_name: str) -> TrainingRun | None:
-    """The run that published ``model_name``, if it got to its end."""
-    record = files.Journal(spark, files.join(_reports(output, model_name), "_run")).latest()
-    return TrainingRun(**record) if record else None
-
-
 def train_model(
     spark: SparkSession,
     splits: str,
@@ -90,75 +54,61 @@ def train_model(
     model_name: str | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
     spec: FeatureSpec = CUSTOMERS,
-    seed: int = DEFAULT_SEED,
 ) -> TrainingRun:
     """Train a model and publish it as a new version, whether or not it meets the accuracy target.
 
-    The version is not put in service. All reports come from the model as loaded back from the store.
+    The version is not put in service. Its reports ``predictions``, ``metrics`` and ``class_report``
+    come from the model as loaded back from the store; ``candidates`` holds the search's results.
 
     Args:
         splits: A folder of prepared CSV outputs, or a data folder with the two split tables.
         search_grids: The table of search spaces.
+        output: The ``TrainingFolder`` to publish to.
         model_name: The name of the new version; by default one made from the time.
 
     Raises:
         FileNotFoundError: The features or labels of a split are missing.
         UntrainableError: A split has no labelled rows, or the training rows lack a class.
     """
-    run_id = time.time_ns() // 1000
-    model_name = files.checked_name(model_name or f"{goal.scoring}-{run_id}")
-    store, reports = model_store(spark, output), _reports(output, model_name)
+    run_id, folder = time.time_ns() // 1000, TrainingFolder(spark, output)
+    model_name = checked_name(model_name or f"{goal.scoring}-{run_id}")
+    write_report = partial(folder.write_report, model_name)
     space = read_search_space(spark, search_grids, goal.search_name)
     data = read_splits(spark, splits)
-    key, row_key = list(data.key), [SPLIT, *data.key]
-
-    paired = attach_labels(drop_columns(data.features, spec.stray), data.labels, row_key, spec.label)
-    with ScratchTable(paired) as rows:
-        concurrently(
-            spark,
-            lambda: _require_both_splits(rows, splits),
-            lambda: report_unpaired(data.features, data.labels, row_key, spec.label),
-        )
-        trainer = cross_validating_trainer(rows.where(F.col(SPLIT) == TRAIN), spec, key, seed)
-        base = BoostingParams(class_weight=_class_weight(trainer, goal, effort, seed), seed=seed)
-        trials = tuning.search(trainer, goal.candidates(space, effort, seed), base, goal.scoring, effort)
+    row_key = [SPLIT, *data.key]
+
+    with ScratchTable(attach_labels(drop_columns(data.features, spec.stray), data.labels, row_key, spec.label)) as rows:
+        _require_both_splits(rows, splits)
+        report_unpaired(data.features, data.labels, rows)
+        trainer = cross_validating_trainer(rows.where(F.col(SPLIT) == TRAIN), spec, data.key, goal.seed)
+        base = BoostingParams(class_weight=_class_weight(trainer, goal, effort), seed=goal.seed)
+        trials = tuning.search(trainer, goal.candidates(space, effort), base, goal.scoring, effort)
         best = trials[tuning.best_trial(trials)]
 
-        model = trainer.fit(best.params)
-        example = first_row(trainer.train, key).select(*model.preprocessing.columns).first().asDict()
-        preprocessing = model.preprocessing.with_vocabularies(read_vocabularies(spark, splits))
-        store.save(model_name, replace(model, preprocessing=preprocessing, example=example))
-        scored = store.load(model_name).transform(rows).select(*row_key, spec.label, "p1", "prediction")
-        predictions = replace_table(scored, reports, "predictions")
-
-    metrics = replace_table(evaluate_splits(predictions, spec.label), reports, "metrics")
-    run = TrainingRun(
-        run_id=run_id,
-        model_name=model_name,
-        model_location=store.location(model_name),
-        reports=reports,
-        params=asdict(best.params),
-        candidates=len(trials),
-        best_score=best.mean_score,
-        metrics={row[SPLIT]: row.asDict() for row in metrics.collect()},
-    )
-    facts = _run_facts(run, goal, space, trainer)
+        folder.models.save(model_name, _final_model(trainer, best.params, read_vocabularies(spark, splits)))
+        scored = folder.models.load(model_name).transform(rows)
+        predictions = write_report("predictions", scored.select(*row_key, spec.label, "p1", "prediction"))
+
+    metrics = write_report("metrics", evaluate_splits(predictions, spec.label))
+    by_split = {row[SPLIT]: row.asDict() for row in metrics.collect()}
+    run = TrainingRun(run_id, model_name, asdict(best.params), len(trials), best.mean_score, by_split)
+    entries = {
+        PARAM: _logged_params(run, goal, space, trainer),
+        METRIC: {f"best_cv_{goal.scoring}": run.best_score},
+        TAG: _logged_tags(run, spec.label, folder.models.location(model_name)),
+    }
     concurrently(
         spark,
-        lambda: replace_table(classification_report(metrics, [SPLIT]), reports, "class_report"),
-        lambda: replace_table(tuning.trials_table(spark, trials).coalesce(1), reports, "candidates"),
-        lambda: _log_run(spark, files.join(output, "runs"), run_id, experiment, facts, metrics),
+        lambda: write_report("class_report", classification_report(metrics, [SPLIT])),
+        lambda: write_report("candidates", tuning.trials_table(spark, trials)),
+        lambda: folder.log.write_run(run_id, experiment, entries, metrics),
     )
-    files.Journal(spark, files.join(reports, "_run")).append(asdict(run))
-    if not run.metrics[TEST]["meets_target"]:
-        logger.warning("test accuracy %.4f is below the target of %.2f", run.metrics[TEST]["accuracy"], ACCURACY_TARGET)
+    folder.finish(run)
+    if not by_split[TEST]["meets_target"]:
+        logger.warning("test accuracy %.4f is below the target", by_split[TEST]["accuracy"])
     return run
 
 
-def _reports(output: str, model_name: str) -> str:
-    return files.join(output, "reports", model_name)
-
-
 def _require_both_splits(rows: DataFrame, source: str) -> None:
     sizes = rows.agg(*(F.count_if(F.col(SPLIT) == side) for side in (TRAIN, TEST))).first()
     for side, size in zip((TRAIN, TEST), sizes):
@@ -166,49 +116,48 @@ def _require_both_splits(rows: DataFrame, source: str) -> None:
             raise UntrainableError(f"{source} has no {side} features with labels")
 
 
-def _class_weight(trainer: Trainer, goal: Goal, effort: SearchEffort, seed: int) -> float:
+def _class_weight(trainer: Trainer, goal: Goal, effort: SearchEffort) -> float:
     if not goal.sweeps_weights:
         return trainer.sizes.imbalance_ratio
     trees = tuning.SWEEP_MODEL.n_estimators
-    params = replace(tuning.SWEEP_MODEL, n_estimators=effort.trees_for(trees, trees), seed=seed)
+    params = replace(tuning.SWEEP_MODEL, n_estimators=effort.trees_for(trees, largest=trees), seed=goal.seed)
     validation = tuning.fold_rows(trainer, _VALIDATION_FOLD)
     trials = tuning.sweep_class_weights(trainer, validation, params, _VALIDATION_FOLD)
     return trials[tuning.best_weight(trials)].class_weight
 
 
-def _run_facts(run: TrainingRun, goal: Goal, space: SearchSpace, trainer: Trainer) -> dict[str, dict]:
-    """What the run log keeps about a run besides its evaluation, by kind of entry."""
-    params = {
+def _final_model(trainer: Trainer, params: BoostingParams, vocabularies: Mapping[str, Sequence[str]]) -> TreeModel:
+    """The model on all training rows, with what a scorer needs beyond the trees."""
+    model = trainer.fit(params)
+    example = first_row(trainer.train, trainer.key).first()
+    return replace(
+        model,
+        preprocessing=model.preprocessing.with_vocabularies(vocabularies),
+        example={name: example[name] for name in model.preprocessing.columns},
+    )
+
+
+def _logged_params(run: TrainingRun, goal: Goal, space: SearchSpace, trainer: Trainer) -> dict:
+    return {
         **{f"dataset_size_{side}": row["row_count"] for side, row in run.metrics.items()},
         "numeric_features": len(trainer.spec.numeric),
         "category_features": len(trainer.spec.categorical),
-        "imbalance_ratio": round(trainer.sizes.imbalance_ratio, 4),
+        "imbalance_ratio": trainer.sizes.imbalance_ratio,
         "search_method": goal.search_name,
         "search_space": json.dumps(space.choices),
         "scoring_metric": goal.scoring,
         "candidates": run.candidates,
         "folds": len(trainer.folds),
         **run.params,
-        "class_weight": round(run.params["class_weight"], 4),
     }
-    tags = {
+
+
+def _logged_tags(run: TrainingRun, label: str, model_location: str) -> dict:
+    return {
         "model_type": "boosted_trees",
-        "label": trainer.spec.label,
+        "label": label,
         "training_date": datetime.now(UTC).date().isoformat(),
         "meets_target": json.dumps(run.metrics[TEST]["meets_target"]),
         "model_name": run.model_name,
-        "model_location": run.model_location,
+        "model_location": model_location,
     }
-    return {run_log.PARAM: params, run_log.METRIC: {f"best_cv_{goal.scoring}": run.best_score}, run_log.TAG: tags}
-
-
-def _log_run(spark: SparkSession, path: str, run_id: int, experiment: str, facts: dict, metrics: DataFrame) -> None:
-    entries = (
-        {"run_id": run_id, "entry_name": name, "entry_kind": kind}
-        | ({"text_value": value} if isinstance(value, str) else {"num_value": float(value)})
-        for kind, values in facts.items()
-        for name, value in values.items()
-    )
-    run = small_table(spark, [{"run_id": run_id, "experiment": experiment}], "run_id bigint, experiment string")
-    evaluation = run_log.evaluation_entries(metrics.withColumn("run_id", F.lit(run_id)))
-    run_log.RunLog(spark, path).write(run, [small_table(spark, entries, run_log.ENTRY_SCHEMA), evaluation])

@@ -16,12 +16,13 @@ from tabflow.plans.register import register_uploads
 from tabflow.plans.release import DATASET_NAME, release
 from tabflow.plans.score import score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL, Goal
-from tabflow.plans.train import TrainingRun, train_model
+from tabflow.plans.train import train_model
 from tabflow.queries.inputs import SERVED_MODEL, TRIAL_EFFORT
 from tabflow.schema import SPLIT
 from tabflow.sources.datasets import Dataset
 from tabflow.sources.splits import SplitFolder, split_tables
 from tabflow.sources.tables import table_path
+from tabflow.sources.training_folder import TrainingFolder, TrainingRun
 from tabflow.sources.workspace import new_folder
 
 
@@ -46,8 +47,8 @@ def split_publish(spark: SparkSession, folder: str, output: str | None = None) -
 
 def train_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
     """Train for accuracy, with a weight sweep and a random search; return the published model's scores."""
-    run = _trained(spark, folder, FOR_ACCURACY, effort)
-    return run.report(spark, "predictions").withColumns(
+    run, output = _trained(spark, folder, FOR_ACCURACY, effort)
+    return output.report(run.model_name, "predictions").withColumns(
         {
             "class_weight": F.lit(run.params["class_weight"]),
             "candidates": F.lit(run.candidates),
@@ -58,8 +59,8 @@ def train_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFF
 
 def train_recall_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
     """Train the variant that catches most buyers, by grid search on recall; return its metrics per split."""
-    run = _trained(spark, folder, FOR_RECALL, effort)
-    return run.report(spark, "metrics").select(
+    run, output = _trained(spark, folder, FOR_RECALL, effort)
+    return output.report(run.model_name, "metrics").select(
         SPLIT,
         "row_count",
         (F.col("fn") + F.col("tp")).alias("buyers"),
@@ -90,5 +91,7 @@ def _registered(spark: SparkSession, folder: str) -> Dataset:
     return register_uploads(spark, table_path(folder, "upload_lines"), new_folder(spark, "datasets"), DATASET_NAME)
 
 
-def _trained(spark: SparkSession, folder: str, goal: Goal, effort: SearchEffort) -> TrainingRun:
-    return train_model(spark, folder, table_path(folder, "search_grids"), new_folder(spark, "training"), goal, effort)
+def _trained(spark: SparkSession, folder: str, goal: Goal, effort: SearchEffort) -> tuple[TrainingRun, TrainingFolder]:
+    output = new_folder(spark, "training")
+    run = train_model(spark, folder, table_path(folder, "search_grids"), output, goal, effort)
+    return run, TrainingFolder(spark, output)

@@ -60,8 +60,9 @@ def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The separately stored features and labels, paired one to one. What stays unpaired is logged."""
     splits = split_tables(spark, folder)
-    pairing.report_unpaired(splits.features, splits.labels, ROW_KEY, LABEL)
-    return labelled_rows(spark, folder).select(*ROW_KEY, *CUSTOMERS.required)
+    paired = pairing.attach_labels(splits.features, splits.labels, ROW_KEY, LABEL)
+    pairing.report_unpaired(splits.features, splits.labels, paired)
+    return paired.select(*ROW_KEY, *CUSTOMERS.required)
 
 
 def label_pairing_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,11 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce, wraps
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -15,17 +13,32 @@ from pyspark.sql.types import NumericType
 from tabflow.functions.columns import column, rows_of
 from tabflow.functions.metrics import RATES
 from tabflow.operators.evaluation import classification_report
+from tabflow.operators.frames import small_table
 from tabflow.schema import SPLIT
 from tabflow.sources import files
 
 logger = logging.getLogger(__name__)
 
 PARAM, METRIC, TAG, REPORT = "param", "metric", "tag", "report"
-ENTRY_SCHEMA = "run_id bigint, entry_name string, entry_kind string, num_value double, text_value string"
+_ENTRY_SCHEMA = "run_id bigint, entry_name string, entry_kind string, num_value double, text_value string"
 _REPORT_SCHEMA = "array<struct<report_row: string, precision: double, recall: double, f1: double, support: bigint>>"
 _COLUMNS = ["run_id", "entry_name", "experiment", "entry_kind", "num_value", "text_value"]
 
 
+def _only_warns(write: Callable[..., bool]) -> Callable[..., bool]:
+    """Bookkeeping must not cost a trained model, so any failure becomes a warning and the result false."""
+
+    @wraps(write)
+    def guarded(*args, **kwargs) -> bool:
+        try:
+            return write(*args, **kwargs)
+        except Exception as error:
+            logger.warning("could not write the run log: %s", error)
+            return False
+
+    return guarded
+
+
 class RunLog:
     """The run table at ``path``, partitioned by ``run_id``."""
 
@@ -33,22 +46,34 @@ class RunLog:
         self._spark = spark
         self._path = path
 
+    @_only_warns
     def write(self, runs: DataFrame, entries: Sequence[DataFrame]) -> bool:
         """Replace the entries of ``runs`` (``run_id``, ``experiment``), keeping those of all other runs.
 
-        Entries without a value are left out. Bookkeeping must not cost a trained model, so a failure
-        is only logged as a warning; the result tells whether the entries were written.
+        Entries without a value are left out. The result tells whether the entries were written.
         """
-        try:
-            valued = reduce(DataFrame.unionByName, entries).dropna(how="all", subset=["num_value", "text_value"])
-            rows = valued.join(runs.select("run_id", "experiment"), "run_id").repartition("run_id")
-            writer = rows.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
-            writer.parquet(self._path, mode="overwrite")
-        except (PySparkException, Py4JJavaError) as error:
-            logger.warning("could not write the run log at %s: %s", self._path, error)
-            return False
+        valued = reduce(DataFrame.unionByName, entries).dropna(how="all", subset=["num_value", "text_value"])
+        rows = valued.join(runs.select("run_id", "experiment"), "run_id").repartition("run_id")
+        writer = rows.write.partitionBy("run_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self._path, mode="overwrite")
         return True
 
+    @_only_warns
+    def write_run(
+        self, run_id: int, experiment: str, values: Mapping[str, Mapping[str, float | str]], evaluation: DataFrame
+    ) -> bool:
+        """``write`` for one run, from its named ``values`` by kind of entry and its evaluation by split."""
+        run = {"run_id": run_id, "experiment": experiment}
+        entries = (
+            {**run, "entry_name": name, "entry_kind": kind}
+            | ({"text_value": value} if isinstance(value, str) else {"num_value": float(value)})
+            for kind, named_values in values.items()
+            for name, value in named_values.items()
+        )
+        given = small_table(self._spark, entries, _ENTRY_SCHEMA)
+        measured = evaluation_entries(evaluation.withColumn("run_id", F.lit(run_id)))
+        return self.write(small_table(self._spark, [run], "run_id bigint, experiment string"), [given, measured])
+
     def entries(self) -> DataFrame:
         """The parameters, metrics and tags of all runs."""
         return self._read().where(F.col("entry_kind") != REPORT).select(*_COLUMNS)
@@ -61,7 +86,7 @@ class RunLog:
 
     def _read(self) -> DataFrame:
         path = files.require(self._spark, self._path, "the run log")
-        return self._spark.read.schema(f"{ENTRY_SCHEMA}, experiment string").parquet(path)
+        return self._spark.read.schema(f"{_ENTRY_SCHEMA}, experiment string").parquet(path)
 
 
 def column_entries(per_run: DataFrame, kind: str) -> DataFrame:

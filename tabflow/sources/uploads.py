@@ -7,7 +7,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabflow.operators.joins import lookup_join
 from tabflow.sources import files
+from tabflow.sources.workspace import checkpoint
 
 LINE_COLUMNS = ["upload_id", "file_name", "line_no", "line_text"]
 _CSV_FILES = "*.[cC][sS][vV]"
@@ -34,17 +36,20 @@ def read_uploads(spark: SparkSession, source: str, upload_id: int | None = None)
 
 
 def _numbered_lines(spark: SparkSession, folder: str, upload_id: int | None) -> DataFrame:
-    """Number the lines of each file, although Spark reads a large file as many separate blocks."""
-    lines = spark.read.text(str(folder), pathGlobFilter=_CSV_FILES).select(
+    """Number the lines of each file, although Spark reads a large file as many separate blocks.
+
+    Within a block, ids rise by one from line to line. The checkpoint fixes them for good.
+    """
+    scan = spark.read.text(str(folder), pathGlobFilter=_CSV_FILES).select(
         F.coalesce(F.lit(upload_id), F.unix_millis("_metadata.file_modification_time")).alias("upload_id"),
         F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
+        F.monotonically_increasing_id().alias("id"),
         F.col("value").alias("line_text"),
     )
-    earlier_blocks = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = lines.groupBy("file_name", "block").count()
-    offsets = blocks.withColumn("lines_before", F.zeroifnull(F.sum("count").over(earlier_blocks)))
-    in_block = Window.partitionBy("file_name", "block").orderBy("read_order")
-    line_no = F.col("lines_before") + F.row_number().over(in_block)
-    return lines.join(offsets, ["file_name", "block"]).withColumn("line_no", line_no).select(*LINE_COLUMNS)
+    lines, block_key = checkpoint(scan), ["file_name", "block"]
+    blocks = lines.groupBy(*block_key).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
+    shifts = checkpoint(blocks.select(*block_key, (last_line_no - F.col("last_id")).alias("shift")))
+    shifted = lookup_join(lines, shifts, block_key, spread_by=["id"])
+    return shifted.withColumn("line_no", F.col("id") + F.col("shift")).select(*LINE_COLUMNS)

@@ -44,7 +44,7 @@ def _uploads(rows: list[dict]) -> list[dict]:
     # Deliberately corrupted lines, made up for the tests.
     numbers = ["5.", ".5", "+2", " 7 ", "1e3", "1E-2", "1e999", "0x10", "1_0", "12f", ".", " ", "Infinity", "\t3", "٣"]
     quoting = ['"a, ""b"""', '""', '"NA"', '"open', 'mid"dle', '"closed"late', ' "spaced"', '"' + 'x""' * 9000 + '"']
-    identifiers = ["9223372036854775807", "9223372036854775808", "-5", "12.0", "1.2e1", "12.5", "NA"]
+    identifiers = ["9223372036854775807", "9223372036854775808", "-5", "12.0", "1.2e1", "12.5", "1e999999999", "NA"]
     odd = [
         *(csv_line(age=text) for text in numbers),
         *(csv_line(occupation=text) for text in [*quoting, *ODD_TEXTS]),

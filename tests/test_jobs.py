@@ -15,12 +15,12 @@ from tabflow.plans.prepare import prepare_dataset, read_vocabularies
 from tabflow.plans.register import register_uploads
 from tabflow.plans.score import score_submitted_forms
 from tabflow.plans.search import FOR_RECALL
-from tabflow.plans.train import model_store, train_model
+from tabflow.plans.train import train_model
 from tabflow.queries import jobs, jobs_sql, profiles_sql, uploads_sql
 from tabflow.queries.inputs import served_model
-from tabflow.sources.run_log import RunLog
 from tabflow.sources.splits import SplitFolder
 from tabflow.sources.tables import table_path
+from tabflow.sources.training_folder import TrainingFolder
 from tests.helpers import Stop, assert_same_table, pairwise_auc, rows_in, run_sql, stop_at
 from tests.rough_tables import HEADER, csv_line
 
@@ -92,9 +92,10 @@ def test_a_model_is_published_even_if_the_run_cannot_be_logged(spark, rough_fold
     (tmp_path / "runs").write_text("in the way")
     grids = table_path(rough_folder, "search_grids")
     run = train_model(spark, rough_folder, grids, str(tmp_path), FOR_RECALL, LEAST_EFFORT)
-    model = model_store(spark, str(tmp_path)).load(run.model_name)
+    output = TrainingFolder(spark, str(tmp_path))
+    model = output.models.load(run.model_name)
     assert list(model.example) == model.preprocessing.columns == list(CUSTOMERS.features)
-    assert (run.report(spark, "class_report").count(), run.report(spark, "candidates").count()) == (10, 2)
+    assert [output.report(run.model_name, name).count() for name in ("class_report", "candidates")] == [10, 2]
     assert "could not write the run log" in caplog.text
 
 
@@ -119,7 +120,7 @@ def test_scoring_writes_nothing_without_its_model_and_replaces_its_last_run(spar
 
 
 def test_a_failed_release_keeps_the_old_model_and_a_restart_completes_it(spark, medium_folder, tmp_path):
-    home, store = str(tmp_path), model_store(spark, str(tmp_path))
+    home, store = str(tmp_path), TrainingFolder(spark, str(tmp_path)).models
     store.save("old", served_model(spark, medium_folder))
     store.put_in_service("old")
     tables = ("upload_lines", "search_grids", "score_requests", "form_fields")
@@ -144,6 +145,6 @@ def test_a_failed_release_keeps_the_old_model_and_a_restart_completes_it(spark,
     complete = run_sql(medium_folder, uploads_sql.CSV_SCAN).to_pandas().dropna(subset=list(CUSTOMERS.required))
     texts = {feature: tuple(sorted(complete[feature].unique())) for feature in CUSTOMERS.categorical}
     assert store.load(name).preprocessing.vocabularies == texts
-    logged = dict(rows_in(RunLog(spark, f"{home}/runs").entries(), "entry_name", "text_value"))
+    logged = dict(rows_in(TrainingFolder(spark, home).log.entries(), "entry_name", "text_value"))
     assert logged["model_location"] == store.location(name)
     assert {"dataset_size_train", "class_weight", "search_space", "gamma", "test_roc_auc"} <= logged.keys()

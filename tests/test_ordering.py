@@ -1,6 +1,7 @@
 """Running totals, lookups under skew, and exact stratified splits and folds."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate
 
@@ -55,7 +56,8 @@ def test_a_large_lookup_is_salted_instead_of_broadcast(spark, monkeypatch, set_c
 
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
     joined = joins.lookup_join(facts, lookup, ["k"], ["id"], how)
-    assert "Broadcast" not in physical_plan(joined)
+    join_keys = set(re.findall(r"(\w+Join) \[(\w+)#", physical_plan(joined)))
+    assert join_keys == {("SortMergeJoin", "k"), ("BroadcastHashJoin", "_key_hash")}
     assert rows_in(joined) == rows_in(facts.join(lookup, "k", how))
     sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < sum(sizes) / 5

@@ -33,8 +33,9 @@ def test_features_and_labels_part_and_pair_again(spark):
     features, labels = cleaning.separate_label(rows, ["id"], "y")
     assert rows_in(pairing.attach_labels(features, labels, ["id"], "y")) == rows_in(rows)
     damaged = table(spark, "id int, y int", [(1, 0), (2, 1), (2, 1), (9, 0)])
-    assert rows_in(pairing.attach_labels(features, damaged, ["id"], "y")) == [(1, 5, 0)]
-    assert pairing.report_unpaired(features, damaged, ["id"], "y") == (2, 3)
+    paired = pairing.attach_labels(features, damaged, ["id"], "y")
+    assert rows_in(paired) == [(1, 5, 0)]
+    assert pairing.report_unpaired(features, damaged, paired) == (2, 3)
     with pytest.raises(ValueError, match="'Y'"):
         cleaning.separate_label(rows, ["id"], "Y")
 

@@ -12,11 +12,11 @@ from pyspark.sql import SparkSession
 from tabflow.boosting.search_space import SearchEffort
 from tabflow.errors import ModelNotFoundError
 from tabflow.plans.score import QUARANTINE
-from tabflow.plans.train import model_store
 from tabflow.queries import jobs_sql, metrics_sql, streams_sql, uploads_sql
 from tabflow.queries.inputs import form_and_served_model
 from tabflow.sources.table_store import TableStore
 from tabflow.sources.tables import table_path
+from tabflow.sources.training_folder import TrainingFolder
 from tabflow.streaming import ingest, monitors, scorer
 from tabflow.streaming.retrain import start_retraining
 from tabflow.streaming.runtime import Pace
@@ -129,7 +129,7 @@ def test_customers_of_a_replaced_file_vanish_or_fall_back(spark, tmp_path):
 
 def test_a_running_scorer_switches_to_each_retrained_model(spark, small_folder, tmp_path):
     uploads, requests = Landing(tmp_path / "uploads"), Landing(tmp_path / "requests")
-    store, grids = model_store(spark, uploads.output), table_path(small_folder, "search_grids")
+    store, grids = TrainingFolder(spark, uploads.output).models, table_path(small_folder, "search_grids")
 
     def model_after(lines):
         uploads.deliver(lines)

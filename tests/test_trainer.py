@@ -116,6 +116,19 @@ def test_many_tasks_and_merges_on_executors_give_the_same_trees(spark, trainer,
     assert [leaf_values(model) for model in fit_all(shuffled, [SAMPLED, SMALL])] == expected
 
 
+def test_losing_all_cached_blocks_between_passes_changes_nothing(spark, trainer, monkeypatch):
+    expected, next_levels = trainer.fit(SAMPLED), blocks.BlockTable.next_levels
+
+    def after_a_loss(table, orders):
+        for cached_blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached_blocks.unpersist(True)
+        return next_levels(table, orders)
+
+    monkeypatch.setattr(blocks.BlockTable, "next_levels", after_a_loss)
+    monkeypatch.setattr(trainer_module, "TREES_PER_STORE", 2)
+    assert trainer.fit(SAMPLED) == expected
+
+
 def test_a_held_out_fold_has_no_influence(spark):
     rows = ROWS.assign(fold=np.arange(len(ROWS)) % 3)
     spoiled = rows.copy()
