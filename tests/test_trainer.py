@@ -116,6 +116,15 @@ def test_many_tasks_and_merges_on_executors_give_the_same_trees(spark, trainer,
     assert [leaf_values(model) for model in fit_all(shuffled, [SAMPLED, SMALL])] == expected
 
 
+def test_a_slice_that_is_read_in_pieces_gives_the_same_trees(trainer, monkeypatch, set_conf):
+    expected = trainer.fit(SMALL)
+    monkeypatch.setattr(blocks, "ROWS_PER_BLOCK", 60)
+    monkeypatch.setitem(blocks._LARGE_CELLS, "parquet.block.size", "1024")
+    set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", "60")
+    set_conf("spark.sql.files.maxPartitionBytes", "1024")
+    assert trainer.fit(SMALL) == expected
+
+
 def test_losing_all_cached_blocks_between_passes_changes_nothing(spark, trainer, monkeypatch):
     expected, next_levels = trainer.fit(SAMPLED), blocks.BlockTable.next_levels
 
