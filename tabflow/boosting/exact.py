@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabflow.boosting.exact_search import Split, SplitSearch
 from tabflow.boosting.params import BoostingParams
-from tabflow.boosting.trees import ROOT
+from tabflow.boosting.trees import ROOT, depth_of
 from tabflow.functions.columns import constant_array, quoted
 from tabflow.functions.metrics import class_weight, margin_loss
 from tabflow.operators.frames import cached, small_table
@@ -50,11 +50,11 @@ def grow_tree(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> Da
     with _searchable(train, spec, params) as (rows, search):
         level = {ROOT: _gradients(rows).selectExpr("count(*)", "zeroifnull(sum(g))", "zeroifnull(sum(h))").first()}
         sums = dict(level)
-        while level and max(level).bit_length() <= params.max_depth:
+        while level and depth_of(min(level)) < params.max_depth:
             placed = _gradients(_with_made(rows, splits.values(), spec, params), node=_NODE)
             found = search.best_splits(placed.where(f"node >= {min(level)}"), ["node"], params.gamma)
             splits |= {split.node: split for split in found}
-            level = {2 * split.node + side: sums for split in found for side, sums in enumerate(split.sides())}
+            level = {2 * split.node + no: side for split in found for no, side in enumerate(split.sides())}
             sums |= level
     nodes = (
         {"node_no": node, "row_count": row_count}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -99,7 +100,7 @@ class Trainer:
         return [fold for fold in self._bins if fold != NO_FOLD]
 
     def fit(self, params: BoostingParams) -> TreeModel:
-        """One model on all rows."""
+        """One model on all rows; the trainer must have been made for ``NO_FOLD``."""
         return self._fit_together([Fit(params)])[Fit(params)]
 
     def fit_in_batches(self, fits: Iterable[Fit]) -> Iterator[dict[Fit, TreeModel]]:
@@ -156,6 +157,7 @@ class Trainer:
         """The model whose tests on scaled values decide as ``trees`` do on bins."""
         preprocessing, bins = self._preprocessing[fit.held_out], self._bins[fit.held_out]
 
+        @cache
         def on_values(position: int, is_category: bool, bin_number: int) -> Test:
             item = preprocessing.inputs[position]
             return position, is_category, (float(bins.starts[position][bin_number]) - item.center) / item.spread

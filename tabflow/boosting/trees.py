@@ -35,6 +35,11 @@ class Tree(NamedTuple):
         return cls(*pickle.loads(packed))
 
 
+def depth_of(node: int) -> int:
+    """The number of tests on the way from the root to ``node``."""
+    return node.bit_length() - 1
+
+
 def leaf_nodes(tests: Mapping[int, Test], node: int = ROOT) -> list[int]:
     """The numbers of a tree's leaves from left to right."""
     if node not in tests:

@@ -2,6 +2,7 @@
 
 from tabflow.schema import FeatureSpec
 
+# The label and the 18 features by role, and the order in which the customer files hold them.
 CUSTOMERS = FeatureSpec(
     label="prod_taken",
     numeric=(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 CONFUSION = ("tn", "fp", "fn", "tp")
 RATES = ("accuracy", "precision", "recall", "f1")
+# The test accuracy that a model should reach. Missing it is reported but blocks nothing.
 ACCURACY_TARGET = 0.90
 _SMALLEST_PROBABILITY = 1e-15
 

@@ -19,6 +19,7 @@ from tabflow.functions.columns import total_of
 from tabflow.operators.ordering import OrderStatistics, is_at_or_after, key_range, range_count
 from tabflow.schema import DEFAULT_SEED, FOLD, SPLIT, TEST, TRAIN
 
+# The default share of test rows, and the default number of cross-validation folds.
 TEST_SHARE = 0.2
 FOLDS = 5
 _DRAW = "_draw"

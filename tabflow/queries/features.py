@@ -11,7 +11,7 @@ from tabflow.operators.preprocessing import HELD_OUT, Preprocessing
 from tabflow.queries.inputs import LABEL, ROW_KEY, SERVED_MODEL, complete_prospects, labelled_rows, train_side
 from tabflow.schema import FOLD, SPLIT
 from tabflow.sources.models import read_input_tables
-from tabflow.sources.tables import read_table, replace_table
+from tabflow.sources.tables import read_as_stored, read_table, replace_table
 from tabflow.sources.workspace import checkpoint, new_folder
 
 _CUSTOMER_KEY = [CUSTOMERS.identifier]
@@ -25,9 +25,8 @@ def label_vocabulary(spark: SparkSession, folder: str, output: str | None = None
 
 def label_encode(spark: SparkSession, folder: str) -> DataFrame:
     """The complete customers' categories as integer codes."""
-    categories = complete_prospects(spark, folder).select(*_CUSTOMER_KEY, *CUSTOMERS.categorical)
-    encoded, _ = encoding.label_encode(categories, CUSTOMERS.categorical, _CUSTOMER_KEY)
-    return encoded
+    encoded, _ = encoding.label_encode(complete_prospects(spark, folder), CUSTOMERS.categorical, _CUSTOMER_KEY)
+    return encoded.select(*_CUSTOMER_KEY, *CUSTOMERS.present_in(encoded.columns).categorical)
 
 
 def label_encode_any_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +58,7 @@ def one_hot(spark: SparkSession, folder: str) -> DataFrame:
 
 def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
     """The design matrix: scaled numbers, category indicators and undeclared columns in one array per row."""
-    rows = read_table(spark, folder, "split_features")
+    rows = read_as_stored(spark, folder, "split_features")
     undeclared = CUSTOMERS.undeclared(rows.columns, ROW_KEY)
     return _fitted_and_kept(rows, CUSTOMERS.numeric, CUSTOMERS.categorical, undeclared).assemble(rows, ROW_KEY)
 

@@ -26,7 +26,8 @@ TRIAL_EFFORT = SearchEffort(candidates=4, trees=16)
 
 def complete_prospects(spark: SparkSession, folder: str) -> DataFrame:
     """The customers that have the label and all features, without the stray index."""
-    return drop_incomplete(drop_columns(read_table(spark, folder, "prospects"), CUSTOMERS.stray), CUSTOMERS.required)
+    prospects = drop_columns(read_table(spark, folder, "prospects"), CUSTOMERS.stray)
+    return drop_incomplete(prospects, CUSTOMERS.present_in(prospects.columns).required)
 
 
 def labelled_rows(spark: SparkSession, folder: str, on_all_cores: bool = False) -> DataFrame:

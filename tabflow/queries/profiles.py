@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tabflow.boosting.bins import MAX_BINS
 from tabflow.customers import CUSTOMERS
 from tabflow.operators import cleaning, forms, pairing, profiling
-from tabflow.queries.inputs import LABEL, ROW_KEY, complete_prospects, labelled_rows, scoring_form, train_side
+from tabflow.queries.inputs import LABEL, ROW_KEY, complete_prospects, scoring_form, train_side
 from tabflow.schema import SPLIT
 from tabflow.sources.splits import split_tables
-from tabflow.sources.tables import read_table
+from tabflow.sources.tables import read_as_stored, read_table
 
 
 def drop_incomplete(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,12 +49,13 @@ def prospect_domain_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def table_shape(spark: SparkSession, folder: str) -> DataFrame:
     """The rows, columns and features of each kind in the train and the test feature file."""
-    return profiling.table_shape(read_table(spark, folder, "split_features"), CUSTOMERS, [SPLIT])
+    return profiling.table_shape(read_as_stored(spark, folder, "split_features"), CUSTOMERS, [SPLIT])
 
 
 def class_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """Each split's shape, class shares and imbalance ratio, as seen before training."""
-    return profiling.class_distribution(labelled_rows(spark, folder), CUSTOMERS, [SPLIT])
+    features, labels = read_as_stored(spark, folder, "split_features"), read_table(spark, folder, "split_labels")
+    return profiling.class_distribution(pairing.attach_labels(features, labels, ROW_KEY, LABEL), CUSTOMERS, [SPLIT])
 
 
 def attach_labels(spark: SparkSession, folder: str) -> DataFrame:

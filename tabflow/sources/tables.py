@@ -65,6 +65,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_as(spark, table_path(folder, name), name)
 
 
+def read_as_stored(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Like ``read_table``, but with the columns that the table really has instead of the declared ones."""
+    return spark.read.parquet(files.require(spark, table_path(folder, name), f"table {name}"))
+
+
 def replace_table(rows: DataFrame, output: str, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a job's result ``name`` below ``output`` in place of its last run's, and return it as stored."""
     path = files.join(output, name)

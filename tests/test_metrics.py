@@ -11,6 +11,11 @@ from tests.helpers import run_sql, table
 EIGHT_SCORES = [(0, 0.1), (0, 0.2), (0, 0.4), (0, 0.5), (0, 0.8), (1, 0.4), (1, 0.5), (1, 0.9)]
 
 
+@pytest.fixture(params=["medium_folder", "rough_folder"])
+def folder(request):
+    return request.getfixturevalue(request.param)
+
+
 def scores(spark, rows):
     return table(spark, "y int, p1 double", rows)
 
@@ -48,18 +53,18 @@ def test_the_estimated_area_is_close_even_for_crowded_scores(spark, any_folder):
         assert row.asDict() == expected | {"roc_auc": pytest.approx(expected["roc_auc"], abs=0.002)}
 
 
-def test_estimated_cardinalities_are_within_five_percent(spark, medium_folder):
-    prospects = run_sql(medium_folder, "FROM prospects").to_pandas()
-    estimates = profiles.approx_cardinality(spark, medium_folder).collect()
+def test_estimated_cardinalities_are_within_five_percent(spark, folder):
+    prospects = run_sql(folder, "FROM prospects").to_pandas()
+    estimates = profiles.approx_cardinality(spark, folder).collect()
     assert sorted(row.column_name for row in estimates) == sorted(prospects.columns)
     for name, count, distinct in estimates:
         assert count == prospects[name].count()
         assert distinct == pytest.approx(prospects[name].nunique(), rel=0.05, abs=1)
 
 
-def test_estimated_bin_edges_are_values_near_their_quantiles(spark, medium_folder):
-    train = run_sql(medium_folder, "FROM split_features WHERE split = 'train'").to_pandas()
-    found = profiles.approx_feature_bins(spark, medium_folder).toPandas().sort_values("edge_no")
+def test_estimated_bin_edges_are_values_near_their_quantiles(spark, folder):
+    train = run_sql(folder, "FROM split_features WHERE split = 'train'").to_pandas()
+    found = profiles.approx_feature_bins(spark, folder).toPandas().sort_values("edge_no")
     ranks, slack = np.arange(1, 256) / 256 * len(train), 0.001 * len(train) + 1
     assert (found["row_count"] == len(train)).all()
     for feature in CUSTOMERS.numeric:
@@ -70,9 +75,9 @@ def test_estimated_bin_edges_are_values_near_their_quantiles(spark, medium_folde
         assert (np.searchsorted(values, edges, "right") >= ranks - slack).all()
 
 
-def test_estimated_cutoffs_mark_off_their_shares(spark, medium_folder):
-    p1 = run_sql(medium_folder, predictions_sql.PREDICT_PROSPECTS)["p1"].drop_null().to_numpy()
-    cutoffs = sorted(predictions.approx_score_cutoffs(spark, medium_folder).collect())
+def test_estimated_cutoffs_mark_off_their_shares(spark, folder):
+    p1 = run_sql(folder, predictions_sql.PREDICT_PROSPECTS)["p1"].drop_null().to_numpy()
+    cutoffs = sorted(predictions.approx_score_cutoffs(spark, folder).collect())
     assert [row[:2] for row in cutoffs] == [(percent, len(p1)) for percent in (1, 5, 10, 20, 50)]
     for percent, count, cutoff in cutoffs:
         assert (p1 > cutoff + 1e-9).sum() <= (percent / 100 + 0.001) * count + 1

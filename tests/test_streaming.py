@@ -101,6 +101,16 @@ def test_a_monitor_ends_with_the_batch_result(spark, rough_folder, tmp_path, mon
     assert_matches(monitors.read_current(spark, landing.output), rough_folder, statement)
 
 
+def test_a_backlog_can_be_worked_off_file_by_file(spark, rough_folder, tmp_path):
+    landing = Landing(tmp_path)
+    for rows in thirds(rough_folder, "run_scores"):
+        landing.deliver(rows)
+    paths = landing.source, landing.output, landing.progress
+    monitors.start_run_metrics(spark, *paths, Pace(files_per_batch=1)).awaitTermination()
+    assert TableStore(spark, landing.output).revision == 3
+    assert_matches(monitors.read_current(spark, landing.output), rough_folder, metrics_sql.BINARY_METRICS)
+
+
 def test_the_customer_table_does_not_depend_on_the_order_of_arrival(spark, rough_folder, tmp_path):
     landing, lines = Landing(tmp_path), pq.read_table(table_path(rough_folder, "upload_lines"))
     version_no = lines.to_pandas().groupby(["file_name", "upload_id"]).ngroup().to_numpy()

@@ -50,8 +50,9 @@ def trainer(spark):
     return Trainer(as_table(spark, ROWS), TOY, ["id"])
 
 
-def test_without_overlap_it_is_textbook_boosting(trainer):
-    params = replace(SMALL, overlap=False, reg_alpha=0.2, reg_lambda=1.5, gamma=0.3, min_child_weight=3)
+@pytest.mark.parametrize("strict", [{"overlap": False}, {"learning_rate": 0.6}])
+def test_without_overlap_it_is_textbook_boosting(trainer, strict):
+    params = replace(SMALL, reg_alpha=0.2, reg_lambda=1.5, gamma=0.3, min_child_weight=3, **strict)
     expected = brute_force.boosted_probabilities(ROWS, TOY, params)
     assert probabilities(trainer.fit(params), trainer.train) == pytest.approx(expected, abs=1e-5)
 
