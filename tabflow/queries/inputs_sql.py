@@ -139,7 +139,7 @@ def leaves_reached(values: str, models: str) -> str:
     """
     return f"""
     WITH RECURSIVE vectors AS MATERIALIZED (
-        SELECT id, model_name, list(
+        SELECT row_number() OVER () AS vector_no, id, model_name, list(
             if(category IS NOT NULL, coalesce(list_position(vocabulary, category), 0) - 1,
                if(treatment = 'one_hot', coalesce(number, 0), (coalesce(number, 0) - center) / spread))
             ORDER BY input_no) AS x
@@ -147,13 +147,14 @@ def leaves_reached(values: str, models: str) -> str:
         LEFT JOIN {values} USING (id, feature) GROUP BY id, model_name),
     tests AS MATERIALIZED (FROM model_nodes JOIN model_inputs USING (model_name, feature) WHERE NOT is_leaf),
     walk AS (
-        SELECT id, model_name, tree_no, node_no FROM vectors JOIN model_nodes USING (model_name) WHERE node_no = 1
+        SELECT vector_no, model_name, tree_no, node_no
+        FROM vectors JOIN model_nodes USING (model_name) WHERE node_no = 1
         UNION ALL
-        SELECT id, model_name, tree_no, 2 * node_no
+        SELECT vector_no, walk.model_name, tree_no, 2 * node_no
             + (if(treatment = 'one_hot', (x[input_no] = category_code)::INT, x[input_no]) >= threshold)::INT
-        FROM walk JOIN tests USING (model_name, tree_no, node_no) JOIN vectors USING (id, model_name))
-    SELECT id, model_name, tree_no, leaf_value
-    FROM walk JOIN model_nodes USING (model_name, tree_no, node_no) WHERE is_leaf"""
+        FROM walk JOIN tests USING (model_name, tree_no, node_no) JOIN vectors USING (vector_no))
+    SELECT id, walk.model_name, tree_no, leaf_value
+    FROM walk JOIN model_nodes USING (model_name, tree_no, node_no) JOIN vectors USING (vector_no) WHERE is_leaf"""
 
 
 def probabilities(values: str, models: str = "model_name = 'v1'") -> str:
