@@ -7,19 +7,14 @@ scan puts them and the headers come to them, so a huge file is shared among all
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tabflow.functions.columns import constant_array, is_complete, quoted
-from tabflow.functions.csv_cells import (
-    UNNAMED_PREFIX,
-    as_integer,
-    as_number,
-    as_whole_number,
-    data_cells,
-    header_names,
-)
+from tabflow.functions.csv_cells import as_number, as_whole_number, data_cells, header_names
 from tabflow.functions.records import Record, named
 from tabflow.operators.frames import spread, with_costly_column
 from tabflow.operators.joins import lookup_join
@@ -30,7 +25,6 @@ FILE_VERSION = ["file_name", "upload_id"]
 LINE_KEY = ["file_name", "line_no"]
 HEADER, EMPTY, RECORD = "header", "empty", "record"
 QUOTING, EXTRA_CELLS, BAD_VALUE = BAD_REASONS = ("quoting", "extra_cells", "bad_value")
-_INDEX_COLUMN = f"{UNNAMED_PREFIX}0"
 # An identifier, a label and numbers in their usual spelling, one to a line. Most lines pass this
 # single match; only the others are assessed cell by cell.
 _PLAIN_NUMBERS = r"\A[0-9]{1,18}+\n[01](?:\.0)?+(?:\n-?+[0-9]{1,18}+(?:\.[0-9]*+)?+)*+\z"
@@ -59,16 +53,13 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None =
     """
     headers = current_headers(lines) if headers is None else headers
     identifier = [spec.identifier] if spec.identifier else []
-    wanted = [*identifier, spec.label, *spec.features]
-    positions = F.transform(constant_array(wanted), lambda name: _position_in("header", name) - 1)
-    cells = _with_cells(lines, headers.withColumn("positions", positions))
-    text = {name: F.expr(f"get(cells, get(positions, {index}))") for index, name in enumerate(wanted)}
-    assessed = with_costly_column(cells, "bad_columns", F.when(F.isnull(_structure()), _misfits(text, spec)))
+    cells, text = cells_by_name(lines, headers, [*identifier, spec.label, *spec.features])
+    assessed = cells.withColumn("bad_columns", F.when(F.isnull(structure()), _misfits(text, spec)))
 
     value = text | {name: text[name].try_cast(DoubleType()) for name in (spec.label, *spec.numeric)}
     value[spec.label] = value[spec.label].try_cast("long")
     value |= {name: as_whole_number(text[name]) for name in identifier}
-    status = F.coalesce(_structure(), F.when(F.isnull("bad_columns"), RECORD), F.lit(BAD_VALUE))
+    status = F.coalesce(structure(), F.when(F.isnull("bad_columns"), RECORD), F.lit(BAD_VALUE))
     return assessed.select(
         *LINE_KEY,
         "upload_id",
@@ -108,66 +99,28 @@ def line_audit(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
     )
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
-    """The narrowest of ``bigint``, ``double`` and ``string`` that holds all cells of each file's columns."""
-    types, headers = ("bigint", "double", "string"), current_headers(lines)
-
-    def type_no(_name: Column, position: Column) -> Column:
-        cell = F.get("cells", position)
-        narrow = F.when(as_integer(cell).isNotNull(), 0).when(as_number(cell).isNotNull(), 1)
-        return narrow.when(cell.isNotNull(), 2)
-
-    # Most lines of a file have the same types in the same places, so only their patterns are taken apart.
-    usable = _with_cells(lines, headers).where(F.isnull(_structure()))
-    patterns = usable.groupBy("file_name", F.transform("header", type_no).alias("pattern")).count()
-    seen = (
-        patterns.selectExpr("file_name", "count AS lines", "posexplode(pattern) AS (column_no, type_no)")
-        .groupBy("file_name", "column_no")
-        .agg(
-            F.max("type_no").alias("widest"),
-            F.expr("sum(lines) FILTER (WHERE type_no IS NOT NULL) AS present"),
-            F.expr("sum(lines) FILTER (WHERE type_no IS NULL) AS missing"),
-        )
-    )
-    columns = headers.selectExpr("file_name", "posexplode(header) AS (column_no, column_name)")
-    return columns.join(seen, ["file_name", "column_no"], "left").select(
-        *columns.columns,
-        F.coalesce(F.get(constant_array(types), "widest"), F.lit("double")).alias("inferred_type"),
-        F.zeroifnull("present").alias("present_count"),
-        F.zeroifnull("missing").alias("missing_count"),
-    )
+def with_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines of the files in ``headers``, each with its file's columns of ``headers`` and its ``cells``."""
+    needed = spread(lines.select(*FILE_VERSION, "line_no", "line_text"))
+    current = lookup_join(needed, headers, FILE_VERSION, spread_by=["line_no"])
+    return with_costly_column(current, "cells", data_cells(F.col("line_text")))
 
 
-def resolve_columns(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Each file's columns, and the declared ones that it lacks, with their role and place among the inputs."""
-    dropped = [name for name in (spec.identifier, _INDEX_COLUMN) if name]
-    inputs = F.concat(
-        F.array_intersect(constant_array(spec.features), "header"),
-        F.array_except("header", constant_array([*spec.required, *dropped])),
-    )
-    names = F.explode(F.array_union("header", constant_array(spec.required)))
-    name = F.col("column_name")
-    role = (
-        F.when(name.isin(dropped), "dropped")
-        .when(name == spec.label, "label")
-        .when(name.isin(list(spec.numeric)), "numeric")
-        .when(name.isin(list(spec.categorical)), "category")
-        .otherwise("undeclared")
-    )
-    return headers.withColumn("inputs", inputs).withColumn("column_name", names).select(
-        "file_name",
-        name,
-        role.alias("column_role"),
-        F.array_contains("header", name).alias("present"),
-        F.nullifzero(_position_in("inputs", name)).alias("input_no"),
-        F.array_contains("header", spec.label).alias("has_label"),
-    )
+def cells_by_name(lines: DataFrame, headers: DataFrame, names: Sequence[str]) -> tuple[DataFrame, dict[str, Column]]:
+    """``with_cells``, and an expression for the text of each named column; null where a file lacks it."""
+    positions = F.transform(constant_array(names), lambda name: F.array_position("header", name).cast("int") - 1)
+    texts = {name: F.expr(f"get(cells, get(positions, {index}))") for index, name in enumerate(names)}
+    return with_cells(lines, headers.withColumn("positions", positions)), texts
 
 
-def _with_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    needed = spread(lines.select(*FILE_VERSION, "line_no", "line_text"))
-    current = lookup_join(needed, headers, FILE_VERSION, spread_by=["line_no"])
-    return with_costly_column(current, "cells", data_cells(F.col("line_text")))
+def structure() -> Column:
+    """What a line is if its cells cannot be matched to the header; null if they can."""
+    return (
+        F.when(F.col("line_no") == 1, HEADER)
+        .when(F.col("line_text") == "", EMPTY)
+        .when(F.col("cells").isNull(), QUOTING)
+        .when(F.size("cells") > F.size("header"), EXTRA_CELLS)
+    )
 
 
 def _misfits(text: Record, spec: FeatureSpec) -> Column:
@@ -192,17 +145,3 @@ def _misfits(text: Record, spec: FeatureSpec) -> Column:
     joined = F.concat_ws("\n", F.coalesce(identifier, F.lit("0")), F.coalesce(label, F.lit("0")), numbers)
     in_header_order = F.array_join(F.array_intersect("header", names), ",")
     return F.when(~joined.rlike(_PLAIN_NUMBERS), F.when(in_header_order != "", in_header_order))
-
-
-def _structure() -> Column:
-    """What a line is if its cells cannot be matched to the header; null if they can."""
-    return (
-        F.when(F.col("line_no") == 1, HEADER)
-        .when(F.col("line_text") == "", EMPTY)
-        .when(F.col("cells").isNull(), QUOTING)
-        .when(F.size("cells") > F.size("header"), EXTRA_CELLS)
-    )
-
-
-def _position_in(names: str, name: Column) -> Column:
-    return F.array_position(names, name).cast("int")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.customers import CUSTOMERS
-from tabflow.operators import csv_lines
+from tabflow.operators import csv_columns, csv_lines
 from tabflow.sources import files
 from tabflow.sources.tables import read_table, replace_table, table_path
 from tabflow.sources.uploads import read_uploads
@@ -17,7 +17,7 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every current file, judged by all of its cells."""
-    return csv_lines.infer_types(_lines(spark, folder))
+    return csv_columns.infer_types(_lines(spark, folder))
 
 
 def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -28,7 +28,7 @@ def csv_quarantine(spark: SparkSession, folder: str, output: str | None = None)
 
 def resolve_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each file's header held against the declared columns: their roles, and which ones are absent."""
-    return csv_lines.resolve_columns(csv_lines.current_headers(_lines(spark, folder)), CUSTOMERS)
+    return csv_columns.resolve_columns(csv_lines.current_headers(_lines(spark, folder)), CUSTOMERS)
 
 
 def dropped_row_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,6 +33,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the existing ``path`` is a file rather than a folder."""
+    file_system, location = locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def require(spark: SparkSession, path: str, what: str) -> str:
     """``path``, or a ``FileNotFoundError`` that says ``what`` was expected there."""
     if not exists(spark, path):

@@ -51,8 +51,10 @@ def arriving(spark: SparkSession, source: str, table: str, pace: Pace) -> DataFr
         reader = reader.option("maxFilesPerTrigger", pace.files_per_batch)
     # By default Spark skips a file whose modification time is a week older than the newest it has seen.
     reader = reader.option("maxFileAge", "36500d")
+    if not files.is_file(spark, files.require(spark, source, f"the source of {table}")):
+        return reader.parquet(source)
     # A file stream refuses the path of a single file, but accepts a pattern that matches only it.
-    folder, slash, name = files.require(spark, source, f"the source of {table}").rstrip("/").rpartition("/")
+    folder, slash, name = source.rpartition("/")
     return reader.parquet(f"{folder}{slash}{{{name}}}")
 
 

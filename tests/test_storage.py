@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.errors import ModelNotFoundError
-from tabflow.operators import csv_lines
+from tabflow.operators import csv_columns, csv_lines
 from tabflow.plans.history import log_past_runs
 from tabflow.plans.register import register_uploads
 from tabflow.queries import uploads
@@ -53,6 +53,19 @@ def test_column_order_and_quoting_do_not_change_the_records(spark, tmp_path):
     assert rows_in(records, "y", "`x.1`", "text") == [(0, None, None)] * 2 + [(1, 2.5, ' a,"b" ')] * 2
 
 
+def test_files_can_be_read_without_a_declared_schema(spark):
+    first = [",id,n,s", "0,1,5,a", '1,2,NA,"b,""c"""', "2,3, 7 ,", "3,4,8,None,extra"]
+    rows = csv_columns.read_inferred(lines_of(spark, (1, "a", first), (1, "b", [",id,n,s,blank", "0,,1.5,9,"])))
+    types = {"Unnamed: 0": "bigint", "id": "bigint", "n": "double", "s": "string", "blank": "double"}
+    assert rows.dtypes[2:] == list(types.items())
+    assert rows_in(rows) == [
+        ("a", 2, 0, 1, 5.0, "a", None),
+        ("a", 3, 1, 2, None, 'b,"c"', None),
+        ("a", 4, 2, 3, 7.0, None, None),
+        ("b", 2, 0, None, 1.5, "9", None),
+    ]
+
+
 def test_the_quarantine_of_a_csv_folder_replaces_the_previous_one(spark, tmp_path):
     for age in ("forty", "12d"):
         (tmp_path / "branch.csv").write_text("\n".join([HEADER, csv_line(), csv_line(age=age)]))
