@@ -36,8 +36,9 @@ _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _SIMPLE_CELL = r'"[^",]*+"|[^",]*+'
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-# Casting such a number to a decimal would write out all of its zeros.
+# Numbers that must not be cast to a decimal, which would write out all of their zeros.
 _HUGE_EXPONENT = r"[eE][+-]?+0*+[0-9]{3}"
+_ZERO_MANTISSA = r"\A[^1-9eE]*+[eE]"
 
 
 def split_cells(line: Column) -> Column:
@@ -78,8 +79,9 @@ def as_integer(text: Column) -> Column:
 def as_whole_number(text: Column) -> Column:
     """Like ``as_integer``, but also reads ``12.0`` and ``1.2e1``, without a double's loss of digits."""
     exact = text.try_cast("decimal(38, 19)")
-    is_whole = text.rlike(_NUMBER) & ~text.rlike(_HUGE_EXPONENT) & (exact % 1 == 0)
-    return F.coalesce(as_integer(text), F.when(is_whole, exact.try_cast("bigint")))
+    is_whole = ~text.rlike(_HUGE_EXPONENT) & (exact % 1 == 0)
+    value = F.when(text.rlike(_ZERO_MANTISSA), 0).when(is_whole, exact.try_cast("bigint"))
+    return F.coalesce(as_integer(text), F.when(text.rlike(_NUMBER), value))
 
 
 def _line_of(cell: str) -> str:

@@ -38,8 +38,8 @@ def prepare_dataset(
 
     Besides the four CSV outputs, ``output`` receives the Parquet tables ``vocabulary``, ``quarantine``
     (the bad lines) and ``unlabelled_files``. Rows are dropped before encoding, so a value seen only in
-    incomplete rows gets no code. From the first write until the last, readers find no outputs at
-    all rather than a mixture of two runs.
+    incomplete rows gets no code. While the vocabulary and the four outputs are being replaced, readers
+    find no outputs at all rather than a mixture of two runs.
 
     Raises:
         FileNotFoundError: The dataset does not exist.
