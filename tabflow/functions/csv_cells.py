@@ -38,7 +38,7 @@ _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 # Numbers that must not be cast to a decimal, which would write out all of their zeros.
 _HUGE_EXPONENT = r"[eE][+-]?+0*+[0-9]{3}"
-_ZERO_MANTISSA = r"\A[^1-9eE]*+[eE]"
+_ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
 
 
 def split_cells(line: Column) -> Column:
@@ -79,7 +79,7 @@ def as_integer(text: Column) -> Column:
 def as_whole_number(text: Column) -> Column:
     """Like ``as_integer``, but also reads ``12.0`` and ``1.2e1``, without a double's loss of digits."""
     exact = text.try_cast("decimal(38, 19)")
-    is_whole = ~text.rlike(_HUGE_EXPONENT) & (exact % 1 == 0)
+    is_whole = ~text.rlike(_HUGE_EXPONENT) & (exact != 0) & (exact % 1 == 0)
     value = F.when(text.rlike(_ZERO_MANTISSA), 0).when(is_whole, exact.try_cast("bigint"))
     return F.coalesce(as_integer(text), F.when(text.rlike(_NUMBER), value))
 
