@@ -158,8 +158,10 @@ def test_a_category_may_have_more_codes_than_a_byte_holds(spark):
 
 
 def test_scratch_blocks_are_removed(spark, trainer):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.glob("scratch-*"))
     trainer.fit(SMALL)
-    assert not list(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+    assert set(folder.glob("scratch-*")) == before
 
 
 def test_unfit_training_rows_are_refused(trainer):
