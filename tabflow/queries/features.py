@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tabflow.customers import CUSTOMERS
 from tabflow.operators import encoding, preprocessing, profiling, sampling
 from tabflow.operators.cleaning import drop_incomplete
-from tabflow.operators.preprocessing import HELD_OUT, Preprocessing
+from tabflow.operators.preprocessing import HELD_OUT, fit_preprocessing
 from tabflow.queries.inputs import LABEL, ROW_KEY, SERVED_MODEL, complete_prospects, labelled_rows, train_side
 from tabflow.schema import FOLD, SPLIT
 from tabflow.sources.models import read_input_tables
@@ -44,23 +44,30 @@ def label_decode(spark: SparkSession, folder: str) -> DataFrame:
     return encoding.decode(codes, vocabularies)
 
 
-def standard_scale(spark: SparkSession, folder: str) -> DataFrame:
-    """The numeric features of both splits, centred and scaled with statistics of the train split."""
+def standard_scale(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Both splits' numeric features, centred and scaled by the train split's statistics, kept at ``output``."""
     rows = read_table(spark, folder, "split_features")
-    return _fitted_and_kept(rows, numeric=CUSTOMERS.numeric).transform(rows, ROW_KEY)
+    fitted = fit_preprocessing(train_side(rows), numeric=CUSTOMERS.numeric)
+    fitted.save(spark, output or new_folder(spark, "scaler"))
+    return fitted.transform(rows, ROW_KEY)
 
 
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Each category of both splits as one indicator per code that the train split holds."""
     rows = read_table(spark, folder, "split_features")
-    return _fitted_and_kept(rows, categorical=CUSTOMERS.categorical).transform(rows, ROW_KEY)
+    return fit_preprocessing(train_side(rows), categorical=CUSTOMERS.categorical).transform(rows, ROW_KEY)
 
 
-def assemble_features(spark: SparkSession, folder: str) -> DataFrame:
-    """The design matrix: scaled numbers, category indicators and undeclared columns in one array per row."""
+def assemble_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """The design matrix: scaled numbers, category indicators and undeclared columns in one array per row.
+
+    What was learnt from the train split is kept at ``output``, with the names of the input columns.
+    """
     rows = read_as_stored(spark, folder, "split_features")
     undeclared = CUSTOMERS.undeclared(rows.columns, ROW_KEY)
-    return _fitted_and_kept(rows, CUSTOMERS.numeric, CUSTOMERS.categorical, undeclared).assemble(rows, ROW_KEY)
+    fitted = fit_preprocessing(train_side(rows), CUSTOMERS.numeric, CUSTOMERS.categorical, undeclared)
+    fitted.save(spark, output or new_folder(spark, "preprocessing"))
+    return fitted.assemble(rows, ROW_KEY)
 
 
 def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,15 +103,6 @@ def input_example(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.first_row(rows, ["row_no"])
 
 
-def _fitted_and_kept(
-    rows: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), passed: Sequence[str] = ()
-) -> Preprocessing:
-    spark = rows.sparkSession
-    location = new_folder(spark, "preprocessing")
-    preprocessing.fit_preprocessing(train_side(rows), numeric, categorical, passed).save(spark, location)
-    return Preprocessing.load(spark, location)
-
-
 def _in_folds(spark: SparkSession, folder: str, features: Sequence[str]) -> DataFrame:
     train = checkpoint(train_side(labelled_rows(spark, folder)).select("row_no", LABEL, *features))
     return sampling.stratified_folds(train, ["row_no"], LABEL)
