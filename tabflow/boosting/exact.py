@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from tabflow.boosting.exact_search import Split, SplitSearch
 from tabflow.boosting.params import BoostingParams
-from tabflow.boosting.trees import ROOT, depth_of
+from tabflow.boosting.trees import ROOT
 from tabflow.functions.columns import constant_array, quoted
 from tabflow.functions.metrics import class_weight, margin_loss
 from tabflow.operators.frames import cached, small_table
@@ -48,14 +48,14 @@ def grow_tree(train: DataFrame, spec: FeatureSpec, params: BoostingParams) -> Da
     """The first tree of a boosting run, with one row per node."""
     splits: dict[int, Split] = {}
     with _searchable(train, spec, params) as (rows, search):
-        level = {ROOT: _gradients(rows).selectExpr("count(*)", "zeroifnull(sum(g))", "zeroifnull(sum(h))").first()}
-        sums = dict(level)
-        while level and depth_of(min(level)) < params.max_depth:
+        sums = {ROOT: _gradients(rows).selectExpr("count(*)", "zeroifnull(sum(g))", "zeroifnull(sum(h))").first()}
+        for depth in range(params.max_depth):
             placed = _gradients(_with_made(rows, splits.values(), spec, params), node=_NODE)
-            found = search.best_splits(placed.where(f"node >= {min(level)}"), ["node"], params.gamma)
-            splits |= {split.node: split for split in found}
-            level = {2 * split.node + no: side for split in found for no, side in enumerate(split.sides())}
-            sums |= level
+            if not (found := search.best_splits(placed.where(f"node >= {2**depth}"), ["node"], params.gamma)):
+                break
+            for split in found:
+                splits[split.node] = split
+                sums[2 * split.node], sums[2 * split.node + 1] = split.sides()
     nodes = (
         {"node_no": node, "row_count": row_count}
         | (_described(splits[node], spec, params) if node in splits else {"leaf_value": params.leaf_value(g, h)})

@@ -36,7 +36,7 @@ _CELL = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _SIMPLE_CELL = r'"[^",]*+"|[^",]*+'
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
-# Numbers that must not be cast to a decimal, which would write out all of their zeros.
+# A cast to decimal writes out all zeros of a huge exponent, and cannot tell zero from a tiny fraction.
 _HUGE_EXPONENT = r"[eE][+-]?+0*+[0-9]{3}"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
 

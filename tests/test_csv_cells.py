@@ -16,8 +16,8 @@ def all_texts(alphabet: str, longest: int) -> list[str]:
 
 
 def evaluated(spark, texts, expression):
-    rows = spark.createDataFrame(pa.table({"text": texts})).withColumn("value", expression(F.col("text")))
-    return dict(zip(*rows.toArrow().to_pydict().values()))
+    rows = spark.createDataFrame(pa.table({"text": texts})).repartition(2)
+    return dict(zip(*rows.withColumn("value", expression(F.col("text"))).toArrow().to_pydict().values()))
 
 
 def read_cells(line: str) -> list[str] | None:
@@ -61,3 +61,14 @@ def test_every_short_number_is_read_or_refused_rightly(spark):
     plain = {text: value for text, value in whole.items() if not set(text) & set(".e")}
     assert evaluated(spark, texts, as_whole_number) == dict.fromkeys(texts) | whole
     assert evaluated(spark, texts, as_integer) == dict.fromkeys(texts) | plain
+
+
+def test_whole_numbers_keep_all_64_bits_and_absurd_exponents_cost_nothing(spark):
+    expected = {
+        "9223372036854775807.0": 2**63 - 1,
+        "-9.223372036854775808e18": -(2**63),
+        "9223372036854775808.0": None,
+        "1e999999999": None,
+        "1e-999999999": None,
+    }
+    assert evaluated(spark, list(expected), as_whole_number) == expected
