@@ -20,6 +20,7 @@ from tabflow.llm.arrays import offsets_of, run_sums, text_slices
 
 _SLOT_BITS = 20
 _EXAMPLE_BYTES = 128
+_PRIOR_COUNT, _LEAST_CONTRAST = 30, 0.01
 
 
 @dataclass(frozen=True)
@@ -43,6 +44,8 @@ class FtrlSettings:
     Attributes:
         alpha, beta: A coordinate's learning rate is ``alpha / (beta + sqrt(sum of its squared gradients))``.
         l1, l2: The elastic-net penalties. The bias has neither.
+        by_contrast: For one output: whether to scale each feature by how much more often class 1 has it
+            (Wang and Manning, 2012), so that common words do not soak up what the few telling ones should learn.
         passes: How often the shards' weights are averaged.
         least_updates: A small shard is gone through repeatedly, until it has made this many updates in a pass.
         shard_bytes: About how much text one task trains on.
@@ -53,6 +56,7 @@ class FtrlSettings:
     beta: float
     l1: float
     l2: float
+    by_contrast: bool = False
     passes: int = 3
     least_updates: int = 2000
     shard_bytes: int = 3 << 20
@@ -145,7 +149,11 @@ def train(rows: SparseRows, targets: np.ndarray, start: LinearModel, settings: F
     alpha, beta, outputs = settings.alpha, settings.beta, start.weights.shape[1]
     keys, columns = np.unique(np.concatenate((start.keys, rows.keys)), return_inverse=True)
     known, columns = np.split(columns, [len(start.keys)])
-    columns, values = np.insert(columns, rows.offsets[:-1], 0), np.insert(rows.values, rows.offsets[:-1], 1)
+    scales = np.ones((len(keys), 1), np.float32)
+    if settings.by_contrast:
+        scales[1:, 0] = _contrast(columns, np.repeat(targets == 1, np.diff(rows.offsets)), len(keys))[1:]
+    columns = np.insert(columns, rows.offsets[:-1], 0)
+    values = np.insert(rows.values, rows.offsets[:-1], 1) * scales[columns, 0]
     offsets = (rows.offsets + np.arange(len(rows.offsets))).tolist()
     wanted = np.eye(outputs)[targets] if outputs > 1 else targets[:, None]
 
@@ -156,9 +164,9 @@ def train(rows: SparseRows, targets: np.ndarray, start: LinearModel, settings: F
         return weights
 
     all_z, all_roots = np.zeros((2, len(keys), outputs))
-    all_roots[known] = np.sqrt(start.squares)
-    penalty = (settings.l2 * start.weights + settings.l1 * np.sign(start.weights)) * (start.keys != BIAS)[:, None]
-    all_z[known] = -start.weights * (beta + all_roots[known]) / alpha - penalty
+    weights, all_roots[known] = start.weights / scales[known], np.sqrt(start.squares) * scales[known]
+    penalty = (settings.l2 * weights + settings.l1 * np.sign(weights)) * (start.keys != BIAS)[:, None]
+    all_z[known] = -weights * (beta + all_roots[known]) / alpha - penalty
 
     for example in [*range(len(targets))] * -(-settings.least_updates // len(targets)):
         entries = slice(offsets[example], offsets[example + 1])
@@ -171,7 +179,15 @@ def train(rows: SparseRows, targets: np.ndarray, start: LinearModel, settings: F
 
     weights = weights_of(all_z, all_roots)
     kept = weights.any(axis=1) | (keys == BIAS)
-    return LinearModel(keys[kept], weights[kept], np.square(all_roots[kept]))
+    return LinearModel(keys[kept], weights[kept] * scales[kept], np.square(all_roots[kept] / scales[kept]))
+
+
+def _contrast(columns: np.ndarray, is_positive: np.ndarray, features: int) -> np.ndarray:
+    """Each feature's log ratio of class 1 to class 0, shrunk towards 0 where it is rare, and kept positive."""
+    share = (is_positive.sum() + 1) / (len(columns) + 2)
+    positive = np.bincount(columns[is_positive], minlength=features) / share + _PRIOR_COUNT
+    negative = np.bincount(columns[~is_positive], minlength=features) / (1 - share) + _PRIOR_COUNT
+    return np.maximum(np.log(positive / negative), _LEAST_CONTRAST)
 
 
 def _stacked(parts: list[SparseRows]) -> SparseRows:

@@ -18,7 +18,7 @@ from tabflow.llm.ftrl import FtrlSettings, LinearModel, SparseRows
 from tabflow.llm.staging import Staging
 from tabflow.llm.words import Alphabet
 
-SETTINGS = FtrlSettings(alpha=1.0, beta=0.1, l1=2.0, l2=0.01)
+SETTINGS = FtrlSettings(alpha=3.0, beta=1.0, l1=2.0, l2=0.01, by_contrast=True, shard_bytes=5 << 20)
 
 
 class WordFeatures:
