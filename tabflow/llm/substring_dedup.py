@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import offsets_of, text_slices
+from tabflow.llm.arrays import offsets_of, ranges, text_slices
 from tabflow.llm.identity import one_row_per_id, texts_by_id
 from tabflow.llm.staging import Staging
 from tabflow.llm.words import Words, gram_hashes
@@ -54,11 +54,13 @@ def find_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5) ->
     with Staging() as staging:
         chains = _seed_chains(texts, min_words, anchor_words, staging)
         passage = F.substring("text", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
-        probe = F.struct("start", (F.col("source") < F.col("doc_id")).alias("is_earlier"), passage.alias("passage"))
+        is_earlier = F.col("source") < F.col("doc_id")
+        probe = F.struct("first_seed", "last_seed", "start", is_earlier.alias("is_earlier"), passage.alias("passage"))
         probes = chains.join(texts.withColumnRenamed("doc_id", "source"), "source")
         probed = probes.groupBy("doc_id").agg(F.collect_list(probe).alias("probes")).join(texts, "doc_id")
         schema = "doc_id long, start_word int, end_word int, start_byte int, end_byte int, upper long, lower long"
-        extended = staging.store(probed.mapInArrow(partial(_extend, min_words=min_words), schema))
+        extend = partial(_extend, min_words=min_words, anchor_words=anchor_words)
+        extended = staging.store(probed.mapInArrow(extend, schema))
 
         unsettled = extended.where("upper IS NOT NULL")
         holders = unsettled.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
@@ -95,7 +97,7 @@ def remove_repeats(
 
 
 def _seed_chains(texts: DataFrame, min_words: int, anchor_words: int, staging: Staging) -> DataFrame:
-    """Per chain: the bytes of its ``source`` to fetch, and the word of ``doc_id`` that they ``start`` beside."""
+    """Per chain: its seeds in ``doc_id``, the bytes of its ``source`` to fetch, and the word they ``start`` beside."""
     winnow = partial(_winnow, min_words=min_words, anchor_words=anchor_words)
     anchors = texts.mapInArrow(winnow, "anchor long, doc_id long, word int, from_byte int, bytes int")
     # Any occurrence in the first document will do; aggregates with the same ordering all pick the same one.
@@ -111,6 +113,8 @@ def _seed_chains(texts: DataFrame, min_words: int, anchor_words: int, staging: S
     seeds = seeds.where("doc_id != source OR word != source_word")
     diagonal, stretch = F.col("word") - F.col("source_word"), F.floor(F.col("word") / _CHAIN_WORDS)
     chains = seeds.groupBy("doc_id", "source", diagonal.alias("diagonal"), stretch.alias("stretch")).agg(
+        F.min("word").alias("first_seed"),
+        F.max("word").alias("last_seed"),
         F.min(F.col("word") - F.least("source_word", F.lit(min_words - anchor_words))).alias("start"),
         F.min("from_byte").alias("from_byte"),
         F.max(F.col("from_byte") + F.col("bytes")).alias("to_byte"),
@@ -151,40 +155,44 @@ def _winnow(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int
         )
 
 
-def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+def _extend(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """The repeats that each text's chains extend to, and, with a 128-bit fingerprint, its unsettled windows."""
     for batch in text_slices(batches):
         words = Words(batch["text"])
         hashes = words.hashes()
-        compared, repeated = _compare_windows(words, hashes, batch["probes"], min_words)
+        text_no = np.repeat(np.arange(len(batch)), np.asarray(pc.list_value_length(batch["probes"])))
+        probes = pa.RecordBatch.from_struct_array(batch["probes"].flatten())
+        repeated = _matching_windows(words, hashes, text_no, probes, min_words)
 
         edges = np.diff(words.text_no[repeated], prepend=-1, append=-1) != 0
         edges[1:-1] |= np.diff(repeated) > 1
         first, last = repeated[edges[:-1]], repeated[edges[1:]] + min_words - 1
         yield _stretches(batch, words, first, last, [pa.nulls(len(first), pa.int64())] * 2)
 
-        unsettled = np.setdiff1d(compared, repeated, assume_unique=True)
+        lowest = np.maximum(np.asarray(probes["first_seed"]) - (min_words - anchor_words), 0)
+        highest = np.minimum(np.asarray(probes["last_seed"]), words.counts[text_no] - min_words)
+        is_open = np.zeros(len(words), bool)
+        is_open[ranges(words.first[text_no] + lowest, highest - lowest + 1)] = True
+        is_open[repeated] = False
+        unsettled = np.flatnonzero(is_open)
         halves = gram_hashes(hashes, min_words), gram_hashes(hashes, min_words, _SECOND_MULTIPLIER)
         fingerprint = [half[unsettled].view(np.int64) for half in halves]
         yield _stretches(batch, words, unsettled, unsettled + min_words - 1, fingerprint)
 
 
-def _compare_windows(
-    words: Words, hashes: np.ndarray, probes: pa.ListArray, min_words: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The first words of the windows that lie beside a fetched passage, and of those that equal an earlier one."""
-    text_no = np.repeat(np.arange(len(probes)), np.asarray(pc.list_value_length(probes)))
-    starts, is_earlier, passages = probes.flatten().flatten()
-    theirs = Words(passages)
+def _matching_windows(
+    words: Words, hashes: np.ndarray, text_no: np.ndarray, probes: pa.RecordBatch, min_words: int
+) -> np.ndarray:
+    """The first words, sorted, of the windows that equal the part of an earlier text's passage beside them."""
+    theirs = Words(probes["passage"])
     text_no = text_no[theirs.text_no]
-    position = np.asarray(starts)[theirs.text_no] + theirs.position(np.arange(len(theirs)))
+    position = np.asarray(probes["start"])[theirs.text_no] + theirs.position(np.arange(len(theirs)))
     ours = words.first[text_no] + position
 
-    agrees = (hashes.take(ours, mode="clip") == theirs.hashes()) & np.asarray(is_earlier)[theirs.text_no]
+    agrees = (hashes.take(ours, mode="clip") == theirs.hashes()) & np.asarray(probes["is_earlier"])[theirs.text_no]
     fits = (position >= 0) & (position + min_words <= words.counts[text_no]) & (theirs.remaining() >= min_words)
     windows, agreed = np.flatnonzero(fits), offsets_of(agrees)
-    equal = windows[agreed[windows + min_words] - agreed[windows] == min_words]
-    return np.flatnonzero(np.bincount(ours[windows])), np.flatnonzero(np.bincount(ours[equal]))
+    return np.flatnonzero(np.bincount(ours[windows[agreed[windows + min_words] - agreed[windows] == min_words]]))
 
 
 def _stretches(
