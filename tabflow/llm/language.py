@@ -82,37 +82,6 @@ class LanguageModel:
     linear: LinearModel
     temperature: float = 1.0
 
-    @classmethod
-    def fit(cls, docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS) -> LanguageModel:
-        """Learn from ``text`` and ``lang``. Document frequencies are counted over all of these rows.
-
-        Args:
-            docs: Has ``doc_id``, ``text`` and ``lang``. Other columns are ignored, whatever their names.
-            examples_per_language: Bounds the sample for weights and temperature: a larger language is thinned
-                to about this many rows, by their ids. Repeated texts count once in it.
-
-        Rows with a null ``lang``, or whose text is null or has no letter, teach nothing. If no row is left, as
-        with an empty table, the model calls every text undetermined.
-        """
-        labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        listed = collect_small(labelled.groupBy("lang").count(), MOST_LANGUAGES, "the list of languages")
-        sizes = dict(sorted((row["lang"], row["count"]) for row in listed))
-        features = CharacterFeatures(_inverse_frequencies(labelled, sum(sizes.values())))
-        if len(sizes) < 2:
-            return cls(tuple(sizes), features, LinearModel.empty(1))
-
-        targets = labelled.withColumn("target", F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1)
-        rates = dict(enumerate(examples_per_language / size for size in sizes.values()))
-        with Staging() as staging:
-            sample = class_sample(targets, rates).select("text", "target").distinct()
-            sample = staging.store(sample.withColumn("draw", uniform_draw("calibration", "text")))
-            # The highest draw of a language always trains, so that no language is held out altogether.
-            highest = sample.groupBy("target").agg(F.max("draw").alias("highest"))
-            sample = sample.join(F.broadcast(staging.store(highest)), "target")
-            held_out = F.col("draw") < F.least("highest", F.lit(_CALIBRATION_SHARE))
-            model = cls(tuple(sizes), features, ftrl.fit(sample.where(~held_out), features, len(sizes), settings))
-            return replace(model, temperature=model._best_temperature(sample.where(held_out)))
-
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of a whole text, and its probability as ``score``.
 
@@ -124,7 +93,7 @@ class LanguageModel:
             for texts in batches:
                 chances = np.ones((len(texts), 1))
                 if len(self.languages) > 1:
-                    chances = ftrl.probabilities(self._margins(texts) / self.temperature)
+                    chances = ftrl.probabilities(self.margins(texts) / self.temperature)
                 has_letter = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
                 determined = has_letter & bool(self.languages)
                 winners = np.where(determined, chances.argmax(axis=1), len(self.languages))
@@ -132,32 +101,65 @@ class LanguageModel:
 
         return F.arrow_udf(predictions, "lang string, score double")(text)
 
-    def _margins(self, texts: pa.Array) -> np.ndarray:
+    def margins(self, texts: pa.Array) -> np.ndarray:
+        """The uncalibrated margin of each text (rows) for each language (columns)."""
         margins = self.linear.scorer()
         slices = text_slices([pa.record_batch({"text": texts})])
         return np.concatenate([margins(self.features(part["text"])) for part in slices])
 
-    def _best_temperature(self, examples: DataFrame) -> float:
-        """The temperature with the lowest log loss; 1 without examples.
 
-        Targets are smoothed as in Platt scaling, or a faultless sample would ask for endless confidence.
-        """
-        count, classes = examples.count(), len(self.languages)
-        if not count:
-            return 1.0
-
-        def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                margins = self._margins(batch["text"])
-                margins -= margins.max(axis=1, keepdims=True)
-                wanted = (np.eye(classes)[np.asarray(batch["target"])] * count + 1) / (count + classes)
-                spread = [np.log(np.exp(margins / temperature).sum(axis=1)).sum() for temperature in _TEMPERATURES]
-                loss = spread - (wanted * margins).sum() / _TEMPERATURES
-                yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
-
-        by_temperature = examples.select("text", "target").mapInArrow(losses, "temperature double, loss double")
-        totals = by_temperature.groupBy("temperature").agg(F.sum("loss").alias("loss"))
-        return totals.orderBy("loss", "temperature").first()["temperature"]
+def fit_languages(docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS) -> LanguageModel:
+    """Learn from ``text`` and ``lang``. Document frequencies are counted over all of these rows.
+
+    Args:
+        docs: Has ``doc_id``, ``text`` and ``lang``. Other columns are ignored, whatever their names.
+        examples_per_language: Bounds the sample for weights and temperature: a larger language is thinned
+            to about this many rows, by their ids. Repeated texts count once in it.
+
+    Rows with a null ``lang``, or whose text is null or has no letter, teach nothing. If no row is left, as
+    with an empty table, the model calls every text undetermined.
+    """
+    labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
+    listed = collect_small(labelled.groupBy("lang").count(), MOST_LANGUAGES, "the list of languages")
+    sizes = dict(sorted((row["lang"], row["count"]) for row in listed))
+    features = CharacterFeatures(_inverse_frequencies(labelled, sum(sizes.values())))
+    if len(sizes) < 2:
+        return LanguageModel(tuple(sizes), features, LinearModel.empty(1))
+
+    targets = labelled.withColumn("target", F.array_position(F.lit(list(sizes)), F.col("lang")).cast("int") - 1)
+    rates = dict(enumerate(examples_per_language / size for size in sizes.values()))
+    with Staging() as staging:
+        sample = class_sample(targets, rates).select("text", "target").distinct()
+        sample = staging.store(sample.withColumn("draw", uniform_draw("calibration", "text")))
+        # The highest draw of a language always trains, so that no language is held out altogether.
+        highest = sample.groupBy("target").agg(F.max("draw").alias("highest"))
+        sample = sample.join(F.broadcast(staging.store(highest)), "target")
+        held_out = F.col("draw") < F.least("highest", F.lit(_CALIBRATION_SHARE))
+        model = LanguageModel(tuple(sizes), features, ftrl.fit(sample.where(~held_out), features, len(sizes), settings))
+        return replace(model, temperature=_best_temperature(model, sample.where(held_out)))
+
+
+def _best_temperature(model: LanguageModel, examples: DataFrame) -> float:
+    """The temperature with the lowest log loss; 1 without examples.
+
+    Targets are smoothed as in Platt scaling, or a faultless sample would ask for endless confidence.
+    """
+    count, classes = examples.count(), len(model.languages)
+    if not count:
+        return 1.0
+
+    def losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            margins = model.margins(batch["text"])
+            margins -= margins.max(axis=1, keepdims=True)
+            wanted = (np.eye(classes)[np.asarray(batch["target"])] * count + 1) / (count + classes)
+            spread = [np.log(np.exp(margins / temperature).sum(axis=1)).sum() for temperature in _TEMPERATURES]
+            loss = spread - (wanted * margins).sum() / _TEMPERATURES
+            yield pa.record_batch({"temperature": _TEMPERATURES, "loss": loss})
+
+    by_temperature = examples.select("text", "target").mapInArrow(losses, "temperature double, loss double")
+    totals = by_temperature.groupBy("temperature").agg(F.sum("loss").alias("loss"))
+    return totals.orderBy("loss", "temperature").first()["temperature"]
 
 
 def _inverse_frequencies(docs: DataFrame, count: int) -> np.ndarray:

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from tabflow.llm import chat
 from tabflow.llm.embedding_dedup import near_duplicate_vectors
 from tabflow.llm.jaccard_join import jaccard_components
-from tabflow.llm.language import LanguageModel
+from tabflow.llm.language import fit_languages
 from tabflow.llm.mixing import Source, Weights, mix_sources
 from tabflow.llm.neighbours import VantageIndex
 from tabflow.llm.packing import assign_sequences, tokenize_pieces
 from tabflow.llm.staging import Staging
 from tabflow.llm.substring_dedup import find_repeats, remove_repeats
-from tabflow.llm.toxicity import ToxicityModel
+from tabflow.llm.toxicity import fit_toxicity
 from tabflow.llm.url_filter import ALLOW, BLOCK, Rule, filter_urls
 from tabflow.sources.tables import read_table
 
@@ -103,7 +103,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, by a model that has not seen the labels of a held-out quarter."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(2, of=4)
-    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~held_out))
+    model = fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), model.score("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 
@@ -111,7 +111,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, by a model that has not seen a held-out third."""
     docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, of=3)
-    guess = LanguageModel.fit(docs.where(~held_out)).predict("text")
+    guess = fit_languages(docs.where(~held_out)).predict("text")
     guessed = docs.select("doc_id", held_out.alias("held_out"), guess.alias("guess"))
     return guessed.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
 

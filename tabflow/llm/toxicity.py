@@ -60,33 +60,6 @@ class ToxicityModel:
     features: WordFeatures
     prior_shift: float
 
-    @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, settings: FtrlSettings = SETTINGS
-    ) -> ToxicityModel:
-        """Learn from the texts of labelled documents.
-
-        Args:
-            docs: Has ``doc_id`` and ``text``. Other columns of both tables are ignored, whatever their names.
-            labels: Has ``doc_id`` and ``toxic``, 0 or 1.
-            examples_per_class: Bounds the training sample: a larger class is thinned to about this many rows.
-
-        Labels with a null id, a null or other value, or no document are ignored. Repeated rows count once, and a
-        document labelled both ways is toxic. Without any toxic example, as with empty tables, every score is 0.
-        """
-        usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
-        targets = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("target"))
-        features = WordFeatures()
-        with Staging() as staging:
-            targets = staging.store(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
-            sizes = dict(targets.groupBy("target").count().collect())
-            if 1 not in sizes:
-                return cls(LinearModel.empty(1), features, -math.inf)
-            rates = {target: min(1.0, examples_per_class / size) for target, size in sizes.items()}
-            sample = F.broadcast(class_sample(targets, rates))
-            examples = staging.store(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id").distinct())
-            return cls(ftrl.fit(examples, features, 1, settings), features, math.log(rates.get(0, 1.0) / rates[1]))
-
     def score(self, text: Column | str) -> Column:
         """The probability that a whole text is toxic. A null text scores like an empty one, by the bias alone."""
 
@@ -99,6 +72,33 @@ class ToxicityModel:
         return F.arrow_udf(scores, "double")(text)
 
 
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, examples_per_class: int = 10_000, settings: FtrlSettings = SETTINGS
+) -> ToxicityModel:
+    """Learn from the texts of labelled documents.
+
+    Args:
+        docs: Has ``doc_id`` and ``text``. Other columns of both tables are ignored, whatever their names.
+        labels: Has ``doc_id`` and ``toxic``, 0 or 1.
+        examples_per_class: Bounds the training sample: a larger class is thinned to about this many rows.
+
+    Labels with a null id, a null or other value, or no document are ignored. Repeated rows count once, and a
+    document labelled both ways is toxic. Without any toxic example, as with empty tables, every score is 0.
+    """
+    usable = labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
+    targets = usable.groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("target"))
+    features = WordFeatures()
+    with Staging() as staging:
+        targets = staging.store(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
+        sizes = dict(targets.groupBy("target").count().collect())
+        if 1 not in sizes:
+            return ToxicityModel(LinearModel.empty(1), features, -math.inf)
+        rates = {target: min(1.0, examples_per_class / size) for target, size in sizes.items()}
+        sample = F.broadcast(class_sample(targets, rates))
+        examples = staging.store(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id").distinct())
+        return ToxicityModel(ftrl.fit(examples, features, 1, settings), features, math.log(rates.get(0, 1.0) / rates[1]))
+
+
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Keep the rows, with all their columns, whose ``text`` scores below ``threshold``. Each row stands alone."""
     return docs.where(model.score("text") < threshold)
