@@ -17,13 +17,13 @@ from tabflow.llm.packing import assign_sequences, tokenize_pieces
 from tabflow.llm.queries import TOXIC_FROM, production_mix, with_checksum
 from tabflow.llm.staging import Staging
 from tabflow.llm.substring_dedup import find_repeats, remove_repeats
-from tabflow.llm.toxicity import ToxicityModel, drop_toxic
+from tabflow.llm.toxicity import drop_toxic, fit_toxicity
 from tabflow.sources.tables import read_table
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model, trained on the folder's labels, takes for toxic."""
-    return drop_toxic(docs, ToxicityModel.fit(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
+    return drop_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), TOXIC_FROM)
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
