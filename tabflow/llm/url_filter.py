@@ -114,14 +114,19 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
     """The ``trust`` and ``distrust`` of each ``host`` that the ``seeds`` reach over the distinct ``links``.
 
     Both spread in the same steps. A host shares its score evenly among its links; without any, it passes none on.
+    A certain seed, one of weight 1, accepts nothing of the opposite kind.
     """
     forward = links.select(F.lit(ALLOW).alias("verdict"), F.col("source").alias("host"), "target")
     edges = forward.union(links.select(F.lit(BLOCK), "target", "source"))
     node, damping = ["verdict", "host"], propagation.damping
     with Staging() as staging:
+        seeds = seeds.where("weight > 0 AND host != ''").groupBy(*node).agg(F.max("weight").alias("weight"))
+        seeds = staging.store(seeds)
+        opposite = F.when(F.col("verdict") == ALLOW, BLOCK).otherwise(ALLOW)
+        immune = seeds.where("weight >= 1").select(opposite.alias("verdict"), F.col("host").alias("target"))
         fanouts = staging.store(edges.groupBy(*node).agg((damping / F.count("*")).alias("share")))
-        edges = staging.store(edges.join(fanouts, node))
-        kept = seeds.where("weight > 0 AND host != ''").groupBy(*node).agg((F.max("weight") * (1 - damping)).alias("score"))
+        edges = staging.store(edges.join(fanouts, node).join(immune, ["verdict", "target"], "left_anti"))
+        kept = seeds.select(*node, (F.col("weight") * (1 - damping)).alias("score"))
         # Only what a host has gained in the last step is still to be passed on.
         scores = staging.store(kept.withColumn("gain", F.col("score")))
         for _ in range(propagation.steps):
