@@ -23,10 +23,13 @@ from pyspark.sql.types import DoubleType, IntegerType
 
 from tabflow.boosting.params import SMALLEST_CURVATURE, BoostingParams
 from tabflow.functions.columns import constant_array
+from tabflow.operators.frames import collect_bounded
 from tabflow.operators.ordering import ROWS_PER_SORT, running_totals
 from tabflow.sources.workspace import checkpoint
 
 GRID_CELLS = 1024
+# Bounds the grid cells of one level, and its contending cuts. A tree that needs more is too deep to be read anyway.
+MOST_CELLS = 1_000_000
 # Gains within this relative distance tie; the first feature wins, then the lowest cut.
 GAIN_TOLERANCE = 1e-9
 # Cells with at most this many rows in all can return every cut that beats the edges, not just the best.
@@ -93,7 +96,8 @@ class SplitSearch:
         """At most ``GRID_CELLS + 1`` rows per node and feature, each with its edge's gain and its ceiling."""
         measures = _SUMS | {"rise": "sum(greatest(g, 0D))", "lowest": "min(value)", "cut": "max(value)"}
         grid = values.groupBy("node", "feature_no", self._cell).agg(*_aggregates(measures))
-        cells = grid.toArrow().sort_by([(name, "ascending") for name in _CELL]).to_pandas()
+        cells = collect_bounded(grid, MOST_CELLS, "the grid of one tree level")
+        cells = cells.sort_by([(name, "ascending") for name in _CELL]).to_pandas()
         per_feature = cells.groupby(["node", "feature_no"])[list(_SUMS)]
         totals, running = per_feature.transform("sum"), per_feature.cumsum()
 
@@ -121,7 +125,7 @@ class SplitSearch:
     def _best_inside(self, gradients: DataFrame, cells: pd.DataFrame, per: list[str]) -> pd.DataFrame:
         """Cuts inside ``cells`` that reach their floor; among them, all that can win."""
         context = cells[[*_CELL, "floor", *(f"{part}_{name}" for part in ("before", "node") for name in _SUMS)]]
-        # A subset of the grid, whose size does not depend on the number of rows.
+        # A subset of the grid, so at most MOST_CELLS rows of ten numbers.
         wanted = F.broadcast(gradients.sparkSession.createDataFrame(pa.table(context.reset_index(drop=True))))
         features = constant_array(cells["feature_no"].unique().tolist(), IntegerType())
         distinct = (
@@ -145,7 +149,7 @@ class SplitSearch:
         )
         if cells["rows"].sum() > _FEW_ROWS:
             contenders = _near_peak(checkpoint(contenders), per)
-        return contenders.toArrow().to_pandas()
+        return collect_bounded(contenders, MOST_CELLS, "the list of contending cuts").to_pandas()
 
     def _gain_sql(self) -> str:
         """``BoostingParams.gain`` as an expression."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -17,12 +18,17 @@ from tabflow.errors import TooLargeError
 from tabflow.functions.columns import array_of
 
 
-def collect_small(df: DataFrame, bound: int, what: str) -> list[dict]:
+def collect_bounded(df: DataFrame, bound: int, what: str) -> pa.Table:
     """All rows of a table that must be small. More than ``bound`` rows is an error, never a cut."""
     rows = df.limit(bound + 1).toArrow()
     if rows.num_rows > bound:
         raise TooLargeError(f"{what} has more than {bound:,} rows")
-    return rows.to_pylist()
+    return rows
+
+
+def collect_small(df: DataFrame, bound: int, what: str) -> list[dict]:
+    """``collect_bounded``, with each row as a dictionary."""
+    return collect_bounded(df, bound, what).to_pylist()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> DataFrame:
@@ -71,5 +77,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     Returns their results in order. If any fails, the first failure is raised once all have ended.
     """
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.sources.workspace import checkpoint
+from tabflow.operators.frames import collect_small, small_table
 
 BROADCAST_BYTES = 32 << 20
 _BYTES_PER_ROW = 48
@@ -28,7 +28,7 @@ def lookup_join(
         spread_by: Columns of ``facts`` that tell the rows of one key apart.
         how: ``inner``, ``left`` or ``left_semi``.
     """
-    if _size_in_bytes(lookup) <= BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
     key_hash = F.xxhash64(F.struct(*on).cast("string"))
     hot_keys = F.broadcast(_hot_keys(facts.select(key_hash.alias(_KEY_HASH))))
@@ -39,9 +39,10 @@ def lookup_join(
     return salted.join(copies, [*on, _SALT], how).drop(_SALT)
 
 
-def _size_in_bytes(df: DataFrame) -> int:
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether all rows of ``df``, as measured now, are few enough bytes to send to every executor."""
     row_bytes = F.octet_length(F.struct("*").cast("string")) + _BYTES_PER_ROW
-    return df.agg(F.sum(row_bytes)).first()[0] or 0
+    return (df.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def _hot_keys(key_hashes: DataFrame) -> DataFrame:
@@ -50,4 +51,5 @@ def _hot_keys(key_hashes: DataFrame) -> DataFrame:
     counts = key_hashes.groupBy(_KEY_HASH).count()
     partitions_filled = F.col("count") / counts.agg(F.sum("count")).scalar() * partitions
     salts = F.ceil(partitions_filled * _PIECES_PER_PARTITION).alias(_SALTS)
-    return checkpoint(counts.where(partitions_filled > 1).select(_KEY_HASH, salts))
+    hot = collect_small(counts.where(partitions_filled > 1).select(_KEY_HASH, salts), partitions, "the hot keys")
+    return small_table(key_hashes.sparkSession, hot, f"{_KEY_HASH} bigint, {_SALTS} bigint")

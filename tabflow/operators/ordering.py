@@ -19,27 +19,38 @@ ROWS_PER_SORT = 1_000_000
 _RANGES_PER_PARTITION = 4
 _MOST_RANGES = 16_384
 _PROBES_PER_RANGE = 16
+_PROBE_CHARACTERS = 256
 _MOST_GROUPS = 32
 _RANGE = "_range"
 
 
-def range_count(df: DataFrame) -> int:
-    """How many key ranges keep all shuffle partitions of the session busy."""
+def range_count(df: DataFrame, rows: int = 0) -> int:
+    """How many key ranges keep all shuffle partitions of the session busy, and each sort of ``rows`` small."""
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(partitions * _RANGES_PER_PARTITION, _MOST_RANGES)
+    return min(max(partitions * _RANGES_PER_PARTITION, -(-rows // ROWS_PER_SORT)), _MOST_RANGES)
 
 
 def key_range(df: DataFrame, order: Sequence[str]) -> Column:
     """An expression that numbers ranges of the ``order`` key holding similarly many distinct keys.
 
-    The boundaries come from a fixed number of keys picked by hash. They only balance the work: no
-    result depends on them. Being constants, they put a recomputed row in the same range again.
+    The boundaries come from a bounded number of keys picked by hash, with long texts shortened. They only
+    balance the work: no result depends on them. Being constants, they put a recomputed row in the same range.
     """
-    fingerprint = F.xxhash64(*order)
-    slot = F.pmod(fingerprint, range_count(df) * _PROBES_PER_RANGE)
-    probes = df.groupBy(slot).agg(*(F.min_by(name, fingerprint).alias(name) for name in order)).select(*order)
-    boundaries = sorted(probes.collect())[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
-    ascending = constant_array((row.asDict() for row in boundaries), probes.schema)
+    texts = {name for name, kind in df.dtypes if kind == "string"}
+    keys = (F.substring(name, 1, _PROBE_CHARACTERS).alias(name) if name in texts else name for name in order)
+    probes = df.select(*keys, F.xxhash64(*order).alias("_fingerprint"))
+
+    def picked(ranges: int) -> list[dict]:
+        slots = ranges * _PROBES_PER_RANGE
+        firsts = (F.min_by(name, "_fingerprint").alias(name) for name in order)
+        per_slot = probes.groupBy(F.pmod("_fingerprint", slots)).agg(F.count("*").alias("_rows"), *firsts)
+        return collect_small(per_slot.select("_rows", *order), slots, "the list of probed keys")
+
+    found = picked(range_count(df))
+    if (needed := range_count(df, sum(row["_rows"] for row in found))) > range_count(df):
+        found = picked(needed)
+    boundaries = sorted([row[name] for name in order] for row in found)[_PROBES_PER_RANGE::_PROBES_PER_RANGE]
+    ascending = constant_array((dict(zip(order, key)) for key in boundaries), probes.select(*order).schema)
     if len(order) == 1:
         return count_at_most(F.sort_array(ascending[order[0]]), len(boundaries), F.col(order[0]))
     return count_at_most(F.sort_array(ascending), len(boundaries), F.struct(*order))

@@ -7,12 +7,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_scope: ContextVar[ExitStack | None] = ContextVar("temporary_checkpoints", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,10 +39,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it several times."""
+    if scope := _scope.get():
+        return scope.enter_context(ScratchTable(df))
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Give back the space of every ``checkpoint`` made within a ``with`` block or a decorated function.
+
+    It suits jobs that store their results, above all those that a stream runs again for every batch.
+    """
+    with ExitStack() as scope:
+        token = _scope.set(scope)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+
+
 class ScratchTable:
     """Rows written to a new folder for as long as a job needs them. A ``with`` block yields the rows.
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tabflow.operators.frames import small_table
+from tabflow.sources.workspace import shared_folder
 
 
 class Stop(Exception):
@@ -35,6 +36,20 @@ def stop_at(owner: object, name: str, after: bool = False) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def nothing_left_behind(spark: SparkSession) -> Iterator[None]:
+    """The block must leave no checkpoint or scratch table in the shared folder."""
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    yield
+    assert set(folder.rglob("*")) <= before
+
+
+def spoil(paths: Iterable[Path]) -> None:
+    """Overwrite one or more files with made-up bytes, so that whatever reads them fails."""
+    assert [path.write_bytes(b"no longer a table") for path in paths]
+
+
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence], partitions: int = 3) -> DataFrame:
     """A DataFrame of the given rows, dealt to several partitions so that nothing can rely on their order."""
     names = StructType.fromDDL(schema).names

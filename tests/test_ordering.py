@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.errors import ClassBalanceError, TooLargeError
-from tabflow.operators import joins
+from tabflow.operators import joins, ordering
 from tabflow.operators.frames import collect_small
 from tabflow.operators.ordering import key_range, range_count, running_totals, with_position
 from tabflow.operators.sampling import fold_quotas, stratified_folds, stratified_split, train_quotas
@@ -46,6 +46,14 @@ def test_key_ranges_stay_balanced_when_a_third_of_the_rows_tie(spark):
     assert max(sizes) < 2.5 * 60_000 / range_count(rows)
 
 
+def test_key_ranges_grow_in_number_with_the_rows_and_long_keys_stay_on_the_executors(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SORT", 100)
+    rows = spark.range(20_000).selectExpr("concat(id, repeat('x', 2000)) AS key")
+    ranges = key_range(rows, ["key"])
+    assert rows.select(ranges).distinct().count() == 200
+    assert len(str(ranges)) < 200 * 400
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_large_lookup_is_salted_instead_of_broadcast(spark, monkeypatch, set_conf, how):
     set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
