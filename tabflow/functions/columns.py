@@ -9,9 +9,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, FloatType, IntegerType, LongType, StringType
 
 UNKNOWN_CODE = -1
+# Up to this many texts, trying each in turn is faster than a binary search.
+_FEW_TEXTS = 64
 
 
 def quoted(name: str) -> str:
@@ -55,8 +57,14 @@ def rows_of(records: Iterable[Mapping[str, Column]]) -> Column:
 
 
 def code_of(text: Column, vocabulary: Sequence[str]) -> Column:
-    """The 0-based position of ``text`` in a short ``vocabulary``; ``UNKNOWN_CODE`` for other text and null."""
-    return F.coalesce(F.array_position(constant_array(vocabulary), text) - 1, F.lit(UNKNOWN_CODE))
+    """The 0-based position of ``text`` in ``vocabulary``; ``UNKNOWN_CODE`` for other text and null."""
+    if len(vocabulary) <= _FEW_TEXTS:
+        return F.coalesce(F.array_position(constant_array(vocabulary), text) - 1, F.lit(UNKNOWN_CODE))
+    codes = sorted(range(len(vocabulary)), key=vocabulary.__getitem__)
+    ascending = constant_array(vocabulary[code] for code in codes)
+    place = count_at_most(ascending, len(codes), text) - 1
+    code = F.get(constant_array(codes, LongType()), place)
+    return F.when(F.get(ascending, place) == text, code).otherwise(UNKNOWN_CODE)
 
 
 def text_of(code: Column, vocabulary: Sequence[str]) -> Column:

@@ -16,12 +16,12 @@ from tabflow.operators.frames import collect_small, small_table
 from tabflow.operators.joins import lookup_join
 from tabflow.operators.ordering import with_position
 from tabflow.operators.profiling import category_values
+from tabflow.schema import MOST_CATEGORIES
 from tabflow.sources.workspace import checkpoint
 
 logger = logging.getLogger(__name__)
 
 VOCABULARY_SCHEMA = "feature string, category string, code bigint, row_count bigint"
-MOST_MODEL_CATEGORIES = 100_000
 # A vocabulary within both bounds is searched as a constant of the plan instead of being joined.
 _SHORT_VALUES = 64
 _SHORT_BYTES = 1 << 16
@@ -73,9 +73,9 @@ def decode(df: DataFrame, vocabularies: Mapping[str, Sequence[str]]) -> DataFram
     return df.withColumns({name: text_of(column(name), texts) for name, texts in vocabularies.items()})
 
 
-def vocabulary_lists(vocabulary: DataFrame) -> dict[str, list[str]]:
+def vocabulary_lists(vocabulary: DataFrame, most_categories: int = MOST_CATEGORIES) -> dict[str, list[str]]:
     """Each feature's texts in code order, for a vocabulary that is small enough to live in a model."""
-    entries = collect_small(vocabulary, MOST_MODEL_CATEGORIES, "the vocabulary")
+    entries = collect_small(vocabulary, most_categories, "the vocabulary")
     lists: dict[str, list[str]] = {}
     for entry in sorted(entries, key=lambda entry: entry["code"]):
         lists.setdefault(entry["feature"], []).append(entry["category"])

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 
 from tabflow.functions.columns import column, constant_array, quoted
 from tabflow.functions.records import Record
-from tabflow.operators.encoding import MOST_MODEL_CATEGORIES
 from tabflow.operators.frames import aggregate_to_rows, collect_small, concurrently
-from tabflow.schema import FOLD
+from tabflow.schema import FOLD, MOST_CATEGORIES
 from tabflow.sources.files import Journal
 
 SCALE, ONE_HOT, PASS = "scale", "one_hot", "pass"
@@ -99,10 +98,18 @@ class Preprocessing:
 
 
 def fit_preprocessing(
-    train: DataFrame, numeric: Sequence[str] = (), categorical: Sequence[str] = (), passed: Sequence[str] = ()
+    train: DataFrame,
+    numeric: Sequence[str] = (),
+    categorical: Sequence[str] = (),
+    passed: Sequence[str] = (),
+    most_categories: int = MOST_CATEGORIES,
 ) -> Preprocessing:
-    """Learn to scale ``numeric``, to one-hot encode ``categorical`` and to pass ``passed`` through."""
-    return fit_without_folds(train, [NO_FOLD], numeric, categorical, passed)[NO_FOLD]
+    """Learn to scale ``numeric``, to one-hot encode ``categorical`` and to pass ``passed`` through.
+
+    Raises:
+        TooLargeError: There are more than ``most_categories`` values to encode.
+    """
+    return fit_without_folds(train, [NO_FOLD], numeric, categorical, passed, most_categories)[NO_FOLD]
 
 
 def fit_without_folds(
@@ -111,13 +118,14 @@ def fit_without_folds(
     numeric: Sequence[str],
     categorical: Sequence[str],
     passed: Sequence[str] = (),
+    most_categories: int = MOST_CATEGORIES,
 ) -> dict[int, Preprocessing]:
     """Fit once per entry of ``folds`` on the rows outside that fold; ``NO_FOLD`` stands for all rows."""
     rows = outside_folds(train, folds)
     scalers, levels = concurrently(
         train.sparkSession,
         lambda: _scalers(rows, numeric) if numeric else {},
-        lambda: _levels(rows, categorical, len(folds)) if categorical else {},
+        lambda: _levels(rows, categorical, len(folds) * most_categories) if categorical else {},
     )
     return {
         fold: Preprocessing(
@@ -166,12 +174,12 @@ def _scalers(rows: DataFrame, names: Sequence[str]) -> dict[tuple[int, str], tup
     return {(row[HELD_OUT], row.feature): (row.center, row.spread) for row in statistics if row.fitted_rows}
 
 
-def _levels(rows: DataFrame, names: Sequence[str], fits: int) -> dict[tuple[int, str], tuple]:
+def _levels(rows: DataFrame, names: Sequence[str], bound: int) -> dict[tuple[int, str], tuple]:
     """The distinct values per held-out fold and column, sorted in the column's own type."""
     columns = [quoted(name) for name in names]
     distinct = rows.groupingSets([[HELD_OUT, name] for name in columns], HELD_OUT, *columns).count()
     found: dict[tuple[int, str], list[Hashable]] = defaultdict(list)
-    for row in collect_small(distinct, fits * MOST_MODEL_CATEGORIES, "the list of values to one-hot encode"):
+    for row in collect_small(distinct, bound, "the list of values to one-hot encode"):
         for name in names:
             if row[name] is not None:
                 found[row[HELD_OUT], name].append(row[name])

@@ -9,7 +9,7 @@ from tabflow.operators import encoding, preprocessing, profiling, sampling
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.preprocessing import HELD_OUT, fit_preprocessing
 from tabflow.queries.inputs import LABEL, ROW_KEY, SERVED_MODEL, complete_prospects, labelled_rows, train_side
-from tabflow.schema import FOLD, SPLIT
+from tabflow.schema import FOLD, MOST_CATEGORIES, SPLIT
 from tabflow.sources.models import read_input_tables
 from tabflow.sources.tables import read_as_stored, read_table, replace_table
 from tabflow.sources.workspace import checkpoint, new_folder
@@ -52,20 +52,23 @@ def standard_scale(spark: SparkSession, folder: str, output: str | None = None)
     return fitted.transform(rows, ROW_KEY)
 
 
-def one_hot(spark: SparkSession, folder: str) -> DataFrame:
+def one_hot(spark: SparkSession, folder: str, most_categories: int = MOST_CATEGORIES) -> DataFrame:
     """Each category of both splits as one indicator per code that the train split holds."""
     rows = read_table(spark, folder, "split_features")
-    return fit_preprocessing(train_side(rows), categorical=CUSTOMERS.categorical).transform(rows, ROW_KEY)
+    fitted = fit_preprocessing(train_side(rows), categorical=CUSTOMERS.categorical, most_categories=most_categories)
+    return fitted.transform(rows, ROW_KEY)
 
 
-def assemble_features(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def assemble_features(
+    spark: SparkSession, folder: str, output: str | None = None, most_categories: int = MOST_CATEGORIES
+) -> DataFrame:
     """The design matrix: scaled numbers, category indicators and undeclared columns in one array per row.
 
     What was learnt from the train split is kept at ``output``, with the names of the input columns.
     """
     rows = read_as_stored(spark, folder, "split_features")
     undeclared = CUSTOMERS.undeclared(rows.columns, ROW_KEY)
-    fitted = fit_preprocessing(train_side(rows), CUSTOMERS.numeric, CUSTOMERS.categorical, undeclared)
+    fitted = fit_preprocessing(train_side(rows), CUSTOMERS.numeric, CUSTOMERS.categorical, undeclared, most_categories)
     fitted.save(spark, output or new_folder(spark, "preprocessing"))
     return fitted.assemble(rows, ROW_KEY)
 

@@ -10,6 +10,7 @@ TRAIN = "train"
 TEST = "test"
 FOLD = "fold"
 DEFAULT_SEED = 42
+MOST_CATEGORIES = 100_000
 
 
 @dataclass(frozen=True)
@@ -23,6 +24,8 @@ class FeatureSpec:
         identifier: A whole-number column that names the subject of a row; never a feature.
         stray: Columns without meaning, such as an export index, to drop where they occur.
         stored_order: The order of the features in written tables, if not the declared one.
+        most_categories: The most category values, of all features together, that a model may hold. More is an
+            error, never a cut, as it usually means that free text was taken for a category.
     """
 
     label: str
@@ -31,6 +34,7 @@ class FeatureSpec:
     identifier: str | None = None
     stray: tuple[str, ...] = ()
     stored_order: tuple[str, ...] = ()
+    most_categories: int = MOST_CATEGORIES
 
     @property
     def features(self) -> tuple[str, ...]:
