@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from functools import cache
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from tabflow.boosting.bins import MAX_BINS, bin_starts, bins_for
-from tabflow.boosting.blocks import BlockTable, Layout, TrainingSet
+from tabflow.boosting.blocks import PackedRows, Passes
 from tabflow.boosting.growth import Growth
 from tabflow.boosting.histograms import PassOrder
 from tabflow.boosting.model import TreeModel
@@ -88,20 +89,35 @@ class Trainer:
         self._sizes, self._preprocessing, starts = concurrently(
             train.sparkSession,
             lambda: _class_sizes(train, spec.label, inputs, {*folds, NO_FOLD}),
-            lambda: fit_without_folds(train, folds, spec.numeric, spec.categorical, passed),
+            lambda: fit_without_folds(train, folds, spec.numeric, spec.categorical, passed, spec.most_categories),
             lambda: bin_starts(train, [*spec.numeric, *passed], folds, max_bins),
         )
         self.sizes = self._sizes[NO_FOLD]
         self._bins = {fold: bins_for(self._preprocessing[fold], starts[fold]) for fold in folds}
+        self._inputs, self._packed = inputs, None
 
     @property
     def folds(self) -> list[int]:
         """The folds that a fit can hold out."""
         return [fold for fold in self._bins if fold != NO_FOLD]
 
+    @contextmanager
+    def packed(self) -> Iterator[PackedRows]:
+        """Bin and pack the rows once for all fits within a ``with`` block. Blocks may be nested."""
+        if self._packed:
+            yield self._packed
+            return
+        with PackedRows(self.train, sum(self.sizes), self._inputs, self.spec.label, self.key, self._bins) as packed:
+            self._packed = packed
+            try:
+                yield packed
+            finally:
+                self._packed = None
+
     def fit(self, params: BoostingParams) -> TreeModel:
         """One model on all rows; the trainer must have been made for ``NO_FOLD``."""
-        return self._fit_together([Fit(params)])[Fit(params)]
+        with self.packed() as packed:
+            return self._fit_together([Fit(params)], packed)[Fit(params)]
 
     def fit_in_batches(self, fits: Iterable[Fit]) -> Iterator[dict[Fit, TreeModel]]:
         """The models for ``fits``, batch by batch, so that a long search never holds them all.
@@ -109,45 +125,43 @@ class Trainer:
         On a small table many fits share each pass; a table that fills the cluster gets one at a time.
         A model does not depend on what it was batched with.
         """
-        row_budget = _SHARED_ROWS_PER_CORE * self._cores
+        with self.packed() as packed:
+            for batch in self._batches(fits):
+                yield self._fit_together(batch, packed)
+
+    def _batches(self, fits: Iterable[Fit]) -> Iterator[list[Fit]]:
+        row_budget = _SHARED_ROWS_PER_CORE * self.train.sparkSession.sparkContext.defaultParallelism
         batch, load = [], 0.0
         for fit in sorted(dict.fromkeys(fits), key=lambda fit: (fit.params.n_estimators, fit.params.max_depth)):
             cells = self._bins[fit.held_out].slots << fit.params.max_depth
             fit_load = max(sum(self._sizes[fit.held_out]) / row_budget, cells / _SHARED_HISTOGRAM_CELLS)
             if batch and load + fit_load > 1:
-                yield self._fit_together(batch)
+                yield batch
                 batch, load = [], 0.0
             batch.append(fit)
             load += fit_load
         if batch:
-            yield self._fit_together(batch)
+            yield batch
 
-    @property
-    def _cores(self) -> int:
-        return self.train.sparkSession.sparkContext.defaultParallelism
-
-    def _fit_together(self, fits: Sequence[Fit]) -> dict[Fit, TreeModel]:
+    def _fit_together(self, fits: Sequence[Fit], packed: PackedRows) -> dict[Fit, TreeModel]:
         logger.info("fitting %d models on %d rows", len(fits), sum(self.sizes))
         growths = {fit: Growth(fit.params) for fit in fits}
-        sets = [TrainingSet(fit.held_out, self._bins[fit.held_out], self._base_margin(fit)) for fit in fits]
-        inputs = self._preprocessing[fits[0].held_out].columns
-        layout = Layout.of(sum(self.sizes), len(fits), self._cores)
-        with BlockTable(self.train, inputs, self.spec.label, self.key, sets, layout) as blocks:
+        with Passes(packed, self._orders(growths)) as passes:
             while growing := [growth for growth in growths.values() if growth.trees_left]:
                 if any(_is_worth_storing(growth) for growth in growing):
-                    blocks.store_margins(self._orders(growths))
+                    passes.store_margins(self._orders(growths))
                     for growth in growing:
                         growth.pending.clear()
-                for number, levels in blocks.next_levels(self._orders(growths)).items():
-                    growths[fits[number]].advance(levels)
+                for number, level in passes.next_levels(self._orders(growths)).items():
+                    growths[fits[number]].advance(level)
         return {fit: self._model(fit, growth.trees) for fit, growth in growths.items()}
 
     def _orders(self, growths: Mapping[Fit, Growth]) -> dict[int, PassOrder]:
-        return {
-            number: PassOrder(params, self._bins[fold], sum(self._sizes[fold]), growth.pending, growth.saplings)
-            for number, ((params, fold), growth) in enumerate(growths.items())
-            if growth.trees_left
-        }
+        def order(fit: Fit, growth: Growth) -> PassOrder:
+            bins, rows = self._bins[fit.held_out], sum(self._sizes[fit.held_out])
+            return PassOrder(*fit, bins, rows, self._base_margin(fit), growth.pending, growth.sapling)
+
+        return {number: order(fit, growth) for number, (fit, growth) in enumerate(growths.items()) if growth.trees_left}
 
     def _base_margin(self, fit: Fit) -> float:
         """The weighted log-odds of class 1: the best prediction without any tree."""

@@ -66,8 +66,9 @@ def search_and_test(
     """
     trainer = cross_validating_trainer(train, spec, key, goal.seed)
     balanced = BoostingParams(class_weight=trainer.sizes.imbalance_ratio, seed=goal.seed)
-    trials = tuning.search(trainer, goal.candidates(space, effort), balanced, goal.scoring, effort)
-    model = trainer.fit(trials[tuning.best_trial(trials)].params)
+    with trainer.packed():
+        trials = tuning.search(trainer, goal.candidates(space, effort), balanced, goal.scoring, effort)
+        model = trainer.fit(trials[tuning.best_trial(trials)].params)
     test_auc = roc_auc(model.transform(test), spec.label).first()["roc_auc"]
     return tuning.trials_table(train.sparkSession, trials).withColumns(
         {

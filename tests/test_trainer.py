@@ -15,12 +15,13 @@ from tabflow.boosting.model import TreeModel
 from tabflow.boosting.params import BoostingParams
 from tabflow.boosting.trainer import Fit, Trainer
 from tabflow.boosting.trees import Router, Tree, leaf_nodes
-from tabflow.errors import ClassBalanceError
+from tabflow.errors import ClassBalanceError, TooLargeError
 from tabflow.operators.preprocessing import NO_FOLD
+from tabflow.schema import MOST_CATEGORIES
 from tabflow.sources.workspace import shared_folder
 from tests import brute_force
 from tests.brute_force import TOY, toy_rows
-from tests.helpers import pairwise_auc
+from tests.helpers import pairwise_auc, physical_plan
 
 SMALL = BoostingParams(n_estimators=6, max_depth=3, learning_rate=0.3, class_weight=2.5)
 SAMPLED = replace(SMALL, subsample=0.7, colsample_bytree=0.8, colsample_bylevel=0.8)
@@ -50,14 +51,21 @@ def trainer(spark):
     return Trainer(as_table(spark, ROWS), TOY, ["id"])
 
 
-@pytest.mark.parametrize("strict", [{"overlap": False}, {"learning_rate": 0.6}])
-def test_without_overlap_it_is_textbook_boosting(trainer, strict):
-    params = replace(SMALL, reg_alpha=0.2, reg_lambda=1.5, gamma=0.3, min_child_weight=3, **strict)
+@pytest.mark.parametrize(
+    "params",
+    [
+        BoostingParams(n_estimators=6, learning_rate=0.05),
+        BoostingParams(n_estimators=6, learning_rate=0.6),
+        replace(SMALL, reg_alpha=0.2, reg_lambda=1.5, gamma=0.3, min_child_weight=3),
+        replace(SMALL, reg_alpha=0.2, reg_lambda=1.5, gamma=0.3, min_child_weight=3, learning_rate=0.6),
+    ],
+)
+def test_it_is_textbook_boosting(trainer, params):
     expected = brute_force.boosted_probabilities(ROWS, TOY, params)
     assert probabilities(trainer.fit(params), trainer.train) == pytest.approx(expected, abs=1e-5)
 
 
-def test_overlapped_trees_have_exact_leaves_within_the_limits(trainer):
+def test_trees_have_exact_leaves_within_the_limits(trainer):
     params = replace(SMALL, n_estimators=12, max_depth=4, reg_alpha=0.2, min_child_weight=3)
     model = trainer.fit(params)
     router = Router(model.scorer().scaled([pa.array(ROWS[name]) for name in model.preprocessing.columns]))
@@ -72,15 +80,27 @@ def test_overlapped_trees_have_exact_leaves_within_the_limits(trainer):
         margins += router.values(tree)
 
 
-def test_overlap_costs_no_held_out_quality(spark):
+def test_unseen_rows_are_ranked_well(spark):
     trainer, unseen = Trainer(as_table(spark, toy_rows(3000)), TOY, ["id"]), toy_rows(3000, seed=1)
-    params = replace(SMALL, n_estimators=15, learning_rate=0.1)
-    overlapped, strict = (
-        pairwise_auc(unseen["y"], probabilities(model, as_table(spark, unseen)))
-        for model in fit_all(trainer, [params, replace(params, overlap=False)])
-    )
-    assert strict > 0.9
-    assert overlapped == pytest.approx(strict, abs=0.003)
+    model = trainer.fit(replace(SMALL, n_estimators=15, learning_rate=0.1))
+    assert pairwise_auc(unseen["y"], probabilities(model, as_table(spark, unseen))) > 0.9
+
+
+def test_rows_are_packed_once_for_any_number_of_batches_and_only_margins_are_rewritten(trainer, monkeypatch):
+    candidates = [replace(SMALL, gamma=gamma) for gamma in (0, 1, 2)]
+    expected, written, scratch_table = fit_all(trainer, candidates), [], blocks.ScratchTable
+
+    def noted(rows, **options):
+        written.append("bins" in rows.columns)
+        return scratch_table(rows, **options)
+
+    monkeypatch.setattr(blocks, "ScratchTable", noted)
+    monkeypatch.setattr(trainer_module, "_SHARED_ROWS_PER_CORE", 1)
+    monkeypatch.setattr(trainer_module, "TREES_PER_STORE", 3)
+    with trainer.packed():
+        assert fit_all(trainer, candidates) == expected
+        assert trainer.fit(candidates[0]) == expected[0]
+    assert written == [True] + [False] * 4
 
 
 def test_every_control_changes_the_model(trainer):
@@ -127,14 +147,14 @@ def test_a_slice_that_is_read_in_pieces_gives_the_same_trees(trainer, monkeypatc
 
 
 def test_losing_all_cached_blocks_between_passes_changes_nothing(spark, trainer, monkeypatch):
-    expected, next_levels = trainer.fit(SAMPLED), blocks.BlockTable.next_levels
+    expected, next_levels = trainer.fit(SAMPLED), blocks.Passes.next_levels
 
     def after_a_loss(table, orders):
         for cached_blocks in spark.sparkContext._jsc.getPersistentRDDs().values():
             cached_blocks.unpersist(True)
         return next_levels(table, orders)
 
-    monkeypatch.setattr(blocks.BlockTable, "next_levels", after_a_loss)
+    monkeypatch.setattr(blocks.Passes, "next_levels", after_a_loss)
     monkeypatch.setattr(trainer_module, "TREES_PER_STORE", 2)
     assert trainer.fit(SAMPLED) == expected
 
@@ -157,6 +177,24 @@ def test_a_category_may_have_more_codes_than_a_byte_holds(spark):
     assert pairwise_auc(rows["y"], probabilities(model, table)) == 1
 
 
+def test_the_bound_on_categories_is_an_argument_and_long_vocabularies_are_not_scanned(spark):
+    codes = MOST_CATEGORIES + 50
+    colour = f"if(id < {codes}, id, {codes - 7}) AS colour"
+    table = spark.range(codes + 40).selectExpr("id", colour, f"bigint(colour = {codes - 7}) AS y")
+    with pytest.raises(TooLargeError, match="one-hot"):
+        Trainer(table, TOY, ["id"])
+    trainer = Trainer(table, replace(TOY, most_categories=codes), ["id"])
+    model = trainer.fit(BoostingParams(n_estimators=1, max_depth=1, class_weight=trainer.sizes.imbalance_ratio))
+
+    texts = [f"é{code}" for code in range(codes)]
+    model = replace(model, preprocessing=model.preprocessing.with_vocabularies({"colour": texts}))
+    asked = spark.createDataFrame(pa.table({"text": [texts[-7], texts[0], texts[9], "", "unknown", "ü", None]}))
+    record = model.encode({"colour": F.col("text")})
+    scored = asked.coalesce(1).select(record["colour"], model.probability(record) > 0.5)
+    assert scored.collect() == [(codes - 7, True), (0, False), (9, False), *[(-1, False)] * 4]
+    assert "array_position" not in physical_plan(scored)
+
+
 def test_scratch_blocks_are_removed(spark, trainer):
     folder = Path(shared_folder(spark).removeprefix("file:"))
     before = set(folder.glob("scratch-*"))
