@@ -39,6 +39,8 @@ _INTEGER = r"\A *+[+-]?+[0-9]++ *+\z"
 # A cast to decimal writes out all zeros of a huge exponent, and cannot tell zero from a tiny fraction.
 _HUGE_EXPONENT = r"[eE][+-]?+0*+[0-9]{3}"
 _ZERO_MANTISSA = r"\A[^1-9eE]*+(?:[eE]|\z)"
+# No whole number of 64 bits has twenty significant digits, and the cast would round the last ones away.
+_TWENTY_DIGITS = r"\A[^1-9eE]*+[1-9](?:\.?+[0-9]){18}[.0]*+[1-9]"
 
 
 def split_cells(line: Column) -> Column:
@@ -79,7 +81,7 @@ def as_integer(text: Column) -> Column:
 def as_whole_number(text: Column) -> Column:
     """Like ``as_integer``, but also reads ``12.0`` and ``1.2e1``, without a double's loss of digits."""
     exact = text.try_cast("decimal(38, 19)")
-    is_whole = ~text.rlike(_HUGE_EXPONENT) & (exact != 0) & (exact % 1 == 0)
+    is_whole = ~text.rlike(_HUGE_EXPONENT) & ~text.rlike(_TWENTY_DIGITS) & (exact != 0) & (exact % 1 == 0)
     value = F.when(text.rlike(_ZERO_MANTISSA), 0).when(is_whole, exact.try_cast("bigint"))
     return F.coalesce(as_integer(text), F.when(text.rlike(_NUMBER), value))
 

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from tabflow.operators.cleaning import drop_incomplete
 from tabflow.operators.curves import evaluate
 from tabflow.schema import SPLIT, TEST, TRAIN
-from tabflow.sources.run_log import PARAM, TAG, RunLog, column_entries, evaluation_entries
-from tabflow.sources.workspace import checkpoint
+from tabflow.sources.run_log import PARAM, TAG, RunLog, column_entries, evaluation_entries, only_warns
+from tabflow.sources.workspace import ScratchTable
 
 
+@only_warns
 def log_past_runs(runs: DataFrame, scores: DataFrame, label: str, log: RunLog) -> bool:
     """Log each of ``runs`` with the metrics of its ``scores``; the result tells whether that worked.
 
@@ -29,5 +30,6 @@ def log_past_runs(runs: DataFrame, scores: DataFrame, label: str, log: RunLog) -
         F.col("scoring").alias("scoring_metric"),
     )
     tags = runs.select("run_id", F.to_date("started_at").alias("training_date"))
-    evaluation = checkpoint(evaluate(drop_incomplete(scores, [label, "p1"]), label, ["run_id", SPLIT]))
-    return log.write(runs, [column_entries(params, PARAM), column_entries(tags, TAG), evaluation_entries(evaluation)])
+    settings = [column_entries(params, PARAM), column_entries(tags, TAG)]
+    with ScratchTable(evaluate(drop_incomplete(scores, [label, "p1"]), label, ["run_id", SPLIT])) as evaluation:
+        return log.write(runs, [*settings, evaluation_entries(evaluation)])

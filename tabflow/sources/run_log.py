@@ -25,7 +25,7 @@ _REPORT_SCHEMA = "array<struct<report_row: string, precision: double, recall: do
 _COLUMNS = ["run_id", "entry_name", "experiment", "entry_kind", "num_value", "text_value"]
 
 
-def _only_warns(write: Callable[..., bool]) -> Callable[..., bool]:
+def only_warns(write: Callable[..., bool]) -> Callable[..., bool]:
     """Bookkeeping must not cost a trained model, so any failure becomes a warning and the result false."""
 
     @wraps(write)
@@ -46,7 +46,7 @@ class RunLog:
         self._spark = spark
         self._path = path
 
-    @_only_warns
+    @only_warns
     def write(self, runs: DataFrame, entries: Sequence[DataFrame]) -> bool:
         """Replace the entries of ``runs`` (``run_id``, ``experiment``), keeping those of all other runs.
 
@@ -58,7 +58,7 @@ class RunLog:
         writer.parquet(self._path, mode="overwrite")
         return True
 
-    @_only_warns
+    @only_warns
     def write_run(
         self, run_id: int, experiment: str, values: Mapping[str, Mapping[str, float | str]], evaluation: DataFrame
     ) -> bool:

@@ -30,7 +30,8 @@ SCHEMAS = {
             number_of_persons: bigint, number_of_children: bigint, preferred_property_star: bigint>,
         interaction_data struct<
             type_of_contact: string, product_pitched: string, pitch_satisfaction_score: bigint,
-            number_of_followups: bigint, duration_of_pitch: double>""",
+            number_of_followups: bigint, duration_of_pitch: double>,
+        remarks string""",
     "form_fields": """
         field_name string, section_name string, feature string, feature_no int, feature_kind string,
         low double, high double, default_number double, choices array<string>""",

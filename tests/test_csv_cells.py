@@ -68,6 +68,9 @@ def test_whole_numbers_keep_all_64_bits_and_absurd_exponents_cost_nothing(spark)
         "9223372036854775807.0": 2**63 - 1,
         "-9.223372036854775808e18": -(2**63),
         "9223372036854775808.0": None,
+        "0.99999999999999999999": None,
+        "7.00000000000000000000001": None,
+        "0007.0000000000000000000000": 7,
         "1e999999999": None,
         "1e-999999999": None,
     }
