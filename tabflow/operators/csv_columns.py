@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabflow.functions.columns import code_of, constant_array, text_of
 from tabflow.functions.csv_cells import UNNAMED_PREFIX, as_integer, as_number
 from tabflow.functions.records import named
-from tabflow.operators.csv_lines import LINE_KEY, cells_by_name, current_headers, structure, with_cells
+from tabflow.operators.csv_lines import BAD_REASONS, LINE_KEY, cells_by_name, current_headers, structure, with_cells
 from tabflow.operators.frames import collect_small
+from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
+from tabflow.sources.workspace import checkpoint
+
+logger = logging.getLogger(__name__)
 
 # From the narrowest to the widest.
 TYPES = ("bigint", "double", "string")
@@ -18,9 +25,9 @@ _INDEX_COLUMN = f"{UNNAMED_PREFIX}0"
 _MOST_COLUMNS = 10_000
 
 
-def infer_types(lines: DataFrame) -> DataFrame:
+def infer_types(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """The narrowest of ``bigint``, ``double`` and ``string`` that holds all cells of each file's columns."""
-    headers = current_headers(lines)
+    headers = current_headers(lines) if headers is None else headers
 
     def type_no(_name: Column, position: Column) -> Column:
         cell = F.get("cells", position)
@@ -48,23 +55,77 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_inferred(lines: DataFrame) -> DataFrame:
-    """The current files as one table without a declared schema: the line's key, then all of their columns.
-
-    Each column gets the narrowest type that holds its cells in all files. Lines whose cells cannot be
-    matched to the header are left out.
-    """
+def common_types(lines: DataFrame, headers: DataFrame) -> dict[str, str]:
+    """Each column of any file, in header order, with the narrowest type that holds its cells in all files."""
     type_no = F.when(F.col("present_count") > 0, code_of(F.col("inferred_type"), TYPES))
-    per_name = infer_types(lines).groupBy("column_name").agg(
+    per_name = infer_types(lines, headers).groupBy("column_name").agg(
         F.min("column_no").alias("place"), F.coalesce(text_of(F.max(type_no), TYPES), F.lit("double")).alias("type")
     )
     columns = collect_small(per_name.orderBy("place", "column_name"), _MOST_COLUMNS, "the list of columns")
-    types = {column["column_name"]: column["type"] for column in columns}
-    cells, texts = cells_by_name(lines, current_headers(lines), list(types))
+    return {column["column_name"]: column["type"] for column in columns}
+
+
+def read_inferred(lines: DataFrame) -> DataFrame:
+    """The current files as one table without a declared schema: the line's key, then their ``common_types``.
+
+    The lines that ``malformed_lines`` lists are left out, with a warning.
+    """
+    headers = current_headers(lines)
+    if left_out := malformed_lines(lines, headers).count():
+        logger.warning("%d lines cannot be matched to their header and are left out", left_out)
+    types = common_types(lines, headers)
+    cells, texts = cells_by_name(lines, headers, list(types))
     typed = {name: text.cast(types[name]) for name, text in texts.items()}
     return cells.where(F.isnull(structure())).select(*LINE_KEY, *named(typed))
 
 
+def inferred_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per cell, in the value column of the type that its own file gives its column.
+
+    Unlike ``read_inferred``, it suits files that share no layout, and any number of columns.
+    """
+    listed = F.sort_array(F.collect_list(F.struct("column_no", "inferred_type")))["inferred_type"]
+    types = checkpoint(infer_types(lines, headers).groupBy("file_name").agg(listed.alias("types")))
+    usable = lookup_join(with_cells(lines, headers).where(F.isnull(structure())), types, ["file_name"], ["line_no"])
+    cells = usable.select(*LINE_KEY, F.posexplode(F.arrays_zip("header", "types", "cells")).alias("column_no", "cell"))
+    kind, text = F.col("cell.types"), F.col("cell.cells")
+    return cells.select(
+        *LINE_KEY,
+        "column_no",
+        F.col("cell.header").alias("column_name"),
+        kind.alias("inferred_type"),
+        *(F.when(kind == name, text.try_cast(name)).alias(f"{name}_value") for name in TYPES),
+    )
+
+
+def malformed_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The lines whose cells cannot be matched to their header, unchanged, with the ``reason``."""
+    judged = with_cells(lines, headers).select(*LINE_KEY, "upload_id", structure().alias("reason"), "line_text")
+    return judged.where(F.col("reason").isin(*BAD_REASONS))
+
+
+def infer_inputs(
+    lines: DataFrame, headers: DataFrame, spec: FeatureSpec, reserved: Sequence[str]
+) -> tuple[FeatureSpec, dict[str, str]]:
+    """``spec`` without the features that no file has, and the types of the undeclared numeric columns.
+
+    It warns about absent features, and about undeclared columns that cannot be inputs: those that hold text,
+    and those that Spark, which ignores case, would confuse with another column or a ``reserved`` name.
+    """
+    types = common_types(lines, headers)
+    if absent := [name for name in spec.features if name not in types]:
+        logger.warning("no file has the declared features %s; they are skipped", absent)
+    spec, inputs = spec.present_in(types), {}
+    taken = {name.lower() for name in (*reserved, *spec.required, spec.identifier or "")}
+    for name in spec.undeclared(types, [_INDEX_COLUMN, *spec.stray]):
+        if types[name] == "string" or name.lower() in taken:
+            logger.warning("the undeclared column %r holds text, or its name is taken; it is left out", name)
+        else:
+            inputs[name] = types[name]
+            taken.add(name.lower())
+    return spec, inputs
+
+
 def resolve_columns(headers: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Each file's columns, and the declared ones that it lacks, with their role and place among the inputs."""
     dropped = [name for name in (spec.identifier, _INDEX_COLUMN) if name]

@@ -7,7 +7,7 @@ scan puts them and the headers come to them, so a huge file is shared among all
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,8 @@ from tabflow.functions.columns import constant_array, is_complete, quoted
 from tabflow.functions.csv_cells import as_number, as_whole_number, data_cells, header_names
 from tabflow.functions.records import Record, named
 from tabflow.operators.frames import spread, with_costly_column
-from tabflow.operators.joins import lookup_join
+from tabflow.operators.joins import fits_broadcast, lookup_join
+from tabflow.operators.ordering import running_totals
 from tabflow.schema import FeatureSpec
 from tabflow.sources.workspace import checkpoint
 
@@ -30,6 +31,24 @@ QUOTING, EXTRA_CELLS, BAD_VALUE = BAD_REASONS = ("quoting", "extra_cells", "bad_
 _PLAIN_NUMBERS = r"\A[0-9]{1,18}+\n[01](?:\.0)?+(?:\n-?+[0-9]{1,18}+(?:\.[0-9]*+)?+)*+\z"
 
 
+def join_spanning_lines(lines: DataFrame) -> DataFrame:
+    """Make one line, numbered as its first, of each record whose quoted cells span several of one upload's lines.
+
+    A line with an odd number of quotes opens such a record, and the next one of its kind closes it. So a
+    running count tells each line's record, and no task has to read a file from its start. A line whose quote
+    is never closed stays alone, to be refused for its quoting.
+    """
+    quotes = F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit('"')))
+    counted = running_totals(lines.withColumn("odd", quotes % 2), ["file_name"], ["line_no"], ["odd"])
+    spans = F.expr("(odd = 1 OR running_odd % 2 = 1) AND running_odd <= total_odd - total_odd % 2")
+    record = F.when(spans, F.expr("(running_odd - 1) DIV 2")).otherwise(-F.col("line_no"))
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))
+    joined = counted.groupBy("file_name", record.alias("record")).agg(
+        F.min("line_no").alias("line_no"), F.array_join(in_order["line_text"], "\n").alias("line_text")
+    )
+    return joined.drop("record")
+
+
 def current_headers(lines: DataFrame) -> DataFrame:
     """One row per ``file_name``: the ``upload_id`` of its newest version and that version's ``header``.
 
@@ -41,7 +60,9 @@ def current_headers(lines: DataFrame) -> DataFrame:
     return checkpoint(per_file.select("file_name", "newest.upload_id", header))
 
 
-def parse_lines(lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None = None) -> DataFrame:
+def parse_lines(
+    lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None = None, inferred: Mapping[str, str] | None = None
+) -> DataFrame:
     """Classify every line of the current files and read the identifier, label and features from it.
 
     ``status`` is ``header``, ``empty``, ``record`` or the reason why the line is bad, and
@@ -50,15 +71,17 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None =
 
     Args:
         headers: The ``current_headers`` of the files to read, if the caller has them already.
+        inferred: More columns to read, each with a type that is known to hold all of its cells.
     """
     headers = current_headers(lines) if headers is None else headers
-    identifier = [spec.identifier] if spec.identifier else []
-    cells, text = cells_by_name(lines, headers, [*identifier, spec.label, *spec.features])
+    identifier, inferred = [spec.identifier] if spec.identifier else [], inferred or {}
+    cells, text = cells_by_name(lines, headers, [*identifier, spec.label, *spec.features, *inferred])
     assessed = cells.withColumn("bad_columns", F.when(F.isnull(structure()), _misfits(text, spec)))
 
     value = text | {name: text[name].try_cast(DoubleType()) for name in (spec.label, *spec.numeric)}
     value[spec.label] = value[spec.label].try_cast("long")
     value |= {name: as_whole_number(text[name]) for name in identifier}
+    value |= {name: text[name].try_cast(kind) for name, kind in inferred.items()}
     status = F.coalesce(structure(), F.when(F.isnull("bad_columns"), RECORD), F.lit(BAD_VALUE))
     return assessed.select(
         *LINE_KEY,
@@ -66,7 +89,7 @@ def parse_lines(lines: DataFrame, spec: FeatureSpec, headers: DataFrame | None =
         status.alias("status"),
         "bad_columns",
         F.when(status.isin(*BAD_REASONS), F.col("line_text")).alias("line_text"),
-        *named(value, [*identifier, *spec.required]),
+        *named(value, [*identifier, *spec.required, *inferred]),
     )
 
 
@@ -75,9 +98,9 @@ def records(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("status") == RECORD).drop("line_text", "status", "bad_columns")
 
 
-def complete_records(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """The records that have the label and all features, with only these columns and the line's key."""
-    return records(parsed).where(is_complete(parsed, spec.required)).select(*LINE_KEY, *map(quoted, spec.required))
+def complete_records(parsed: DataFrame, required: Sequence[str], optional: Sequence[str] = ()) -> DataFrame:
+    """The records that have all ``required`` cells, with only these, the ``optional`` ones and the line's key."""
+    return records(parsed).where(is_complete(parsed, required)).select(*LINE_KEY, *map(quoted, [*optional, *required]))
 
 
 def bad_lines(parsed: DataFrame) -> DataFrame:
@@ -100,9 +123,15 @@ def line_audit(parsed: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 
 def with_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines of the files in ``headers``, each with its file's columns of ``headers`` and its ``cells``."""
+    """The lines of the files in ``headers``, each with its ``cells``, its ``header`` and what is derived from that."""
     needed = spread(lines.select(*FILE_VERSION, "line_no", "line_text"))
-    current = lookup_join(needed, headers, FILE_VERSION, spread_by=["line_no"])
+    if fits_broadcast(headers):
+        current = needed.join(F.broadcast(headers), FILE_VERSION)
+    else:
+        # Most files share a header, so the distinct ones and a narrow map to them may each still fit.
+        keyed = headers.withColumn("layout", F.xxhash64("header"))
+        current = lookup_join(needed, keyed.select(*FILE_VERSION, "layout"), FILE_VERSION, spread_by=["line_no"])
+        current = lookup_join(current, keyed.drop(*FILE_VERSION).distinct(), ["layout"], LINE_KEY).drop("layout")
     return with_costly_column(current, "cells", data_cells(F.col("line_text")))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,20 +11,23 @@ from pyspark.sql import functions as F
 from tabflow.customers import CUSTOMERS
 from tabflow.errors import UntrainableError
 from tabflow.operators.cleaning import separate_label
+from tabflow.operators.csv_columns import infer_inputs
 from tabflow.operators.csv_lines import LINE_KEY, bad_lines, complete_records, current_headers, parse_lines
 from tabflow.operators.encoding import VOCABULARY_SCHEMA, encode, learn_vocabulary, vocabulary_lists
 from tabflow.operators.frames import concurrently
 from tabflow.operators.sampling import TEST_SHARE, stratified_split
-from tabflow.schema import DEFAULT_SEED, SPLIT, FeatureSpec
+from tabflow.schema import DEFAULT_SEED, FOLD, MOST_CATEGORIES, SPLIT, FeatureSpec
 from tabflow.sources import files
 from tabflow.sources.datasets import Dataset
 from tabflow.sources.splits import SplitFolder, Splits
 from tabflow.sources.tables import replace_table
-from tabflow.sources.workspace import ScratchTable
+from tabflow.sources.workspace import ScratchTable, temporary_checkpoints
 
 logger = logging.getLogger(__name__)
 
 QUARANTINE, UNLABELLED_FILES, VOCABULARY = "quarantine", "unlabelled_files", "vocabulary"
+# The columns that preparation, training and scoring add to the features.
+_ADDED_COLUMNS = (*LINE_KEY, "upload_id", "status", "bad_columns", "line_text", SPLIT, FOLD, "p1", "prediction")
 
 
 def prepare_dataset(
@@ -33,25 +37,45 @@ def prepare_dataset(
     spec: FeatureSpec = CUSTOMERS,
     test_share: float = TEST_SHARE,
     seed: int = DEFAULT_SEED,
+    infer_columns: bool = False,
 ) -> SplitFolder:
-    """Read the current files of ``dataset``, drop incomplete records, encode, split and write.
+    """``prepare_lines`` for the current files of ``dataset``; ``FileNotFoundError`` if it does not exist."""
+    source = Dataset(spark, dataset)
+    notes = _provenance(source, spec, test_share, seed, infer_columns)
+    return prepare_lines(source.lines(), output, spec, test_share, seed, infer_columns, notes)
+
+
+@temporary_checkpoints()
+def prepare_lines(
+    lines: DataFrame,
+    output: str,
+    spec: FeatureSpec = CUSTOMERS,
+    test_share: float = TEST_SHARE,
+    seed: int = DEFAULT_SEED,
+    infer_columns: bool = False,
+    notes: Mapping[str, object] | None = None,
+) -> SplitFolder:
+    """Read the current files among ``lines``, drop incomplete records, encode, split and write.
 
     Besides the four CSV outputs, ``output`` receives the Parquet tables ``vocabulary``, ``quarantine``
     (the bad lines) and ``unlabelled_files``. Rows are dropped before encoding, so a value seen only in
     incomplete rows gets no code. While the vocabulary and the four outputs are being replaced, readers
     find no outputs at all rather than a mixture of two runs.
 
+    Args:
+        infer_columns: Whether to take the columns as the files have them. Declared features that no file has
+            are then skipped, undeclared numeric columns are kept as inputs, and so is the identifier, which is none.
+
     Raises:
-        FileNotFoundError: The dataset does not exist.
         UntrainableError: No file has the label column, or a class has a single complete record.
     """
-    source, folder = Dataset(spark, dataset), SplitFolder(spark, output)
-    notes = _provenance(source, spec, test_share, seed)
-    lines = source.history()
-    headers = current_headers(lines)
+    spark, headers = lines.sparkSession, current_headers(lines)
+    folder = SplitFolder(spark, output)
     _check_labels(headers, spec.label, output)
-    with ScratchTable(parse_lines(lines, spec, headers)) as parsed:
-        kept = complete_records(parsed, spec)
+    spec, inferred = infer_inputs(lines, headers, spec, _ADDED_COLUMNS) if infer_columns else (spec, {})
+    identifier = [spec.identifier] if infer_columns and spec.identifier else []
+    with ScratchTable(parse_lines(lines, spec, headers, inferred)) as parsed:
+        kept = complete_records(parsed, [*spec.required, *inferred], identifier)
         _, assigned, learnt = concurrently(
             spark,
             lambda: replace_table(bad_lines(parsed), output, QUARANTINE),
@@ -68,17 +92,21 @@ def prepare_dataset(
 
 def is_prepared(spark: SparkSession, dataset: str, output: str, spec: FeatureSpec = CUSTOMERS) -> bool:
     """Whether ``output`` holds what ``prepare_dataset`` would make of the dataset as it is now."""
-    return SplitFolder(spark, output).notes() == _provenance(Dataset(spark, dataset), spec, TEST_SHARE, DEFAULT_SEED)
+    expected = _provenance(Dataset(spark, dataset), spec, TEST_SHARE, DEFAULT_SEED, infer_columns=False)
+    return SplitFolder(spark, output).notes() == expected
 
 
-def read_vocabularies(spark: SparkSession, output: str) -> dict[str, list[str]]:
+def read_vocabularies(spark: SparkSession, output: str, most_categories: int = MOST_CATEGORIES) -> dict[str, list[str]]:
     """The texts behind the codes in a folder of prepared data; empty if it keeps none."""
     path = files.join(output, VOCABULARY)
-    return vocabulary_lists(spark.read.schema(VOCABULARY_SCHEMA).parquet(path)) if files.exists(spark, path) else {}
+    if not files.exists(spark, path):
+        return {}
+    return vocabulary_lists(spark.read.schema(VOCABULARY_SCHEMA).parquet(path), most_categories)
 
 
-def _provenance(dataset: Dataset, spec: FeatureSpec, test_share: float, seed: int) -> dict:
-    return {"dataset": dataset.path, "revision": dataset.revision, "spec": repr(spec), "split": [test_share, seed]}
+def _provenance(dataset: Dataset, spec: FeatureSpec, test_share: float, seed: int, infer_columns: bool) -> dict:
+    settings = {"spec": repr(spec), "split": [test_share, seed], "infer_columns": infer_columns}
+    return {"dataset": dataset.path, "revision": dataset.revision, **settings}
 
 
 def _check_labels(headers: DataFrame, label: str, output: str) -> None:

@@ -8,10 +8,12 @@ from pyspark.sql import SparkSession
 
 from tabflow.sources.datasets import Dataset
 from tabflow.sources.uploads import read_uploads
+from tabflow.sources.workspace import temporary_checkpoints
 
 logger = logging.getLogger(__name__)
 
 
+@temporary_checkpoints()
 def register_uploads(spark: SparkSession, source: str, root: str, name: str, upload_id: int | None = None) -> Dataset:
     """Add the files at ``source`` to the dataset ``name`` below ``root``, creating it if it is absent.
 
@@ -19,14 +21,18 @@ def register_uploads(spark: SparkSession, source: str, root: str, name: str, upl
     one commit, and an upload that is already known changes nothing, so the job can always be rerun.
 
     Args:
-        source: A folder of CSV files, or a Parquet table of numbered lines from any number of uploads.
-        upload_id: The number of a folder of CSV files. By default each file's modification time is used.
+        source: A folder, each of whose files is named by its path below it, or a Parquet table of numbered
+            lines from any number of uploads.
+        upload_id: The number of a folder; higher is later. File times play no part.
 
     Raises:
         FileNotFoundError: ``source`` is missing or unreadable.
+        ValueError: ``source`` is a folder of files, and no ``upload_id`` is given.
     """
-    lines = read_uploads(spark, source, upload_id)
+    lines = read_uploads(spark, source, upload_id, every_file=True)
     dataset = Dataset.named(spark, root, name)
     changed = dataset.register(lines)
     logger.info("%s brought %s to %s", source, "new files" if changed else "nothing new", dataset.path)
+    if dataset.revision > 1 and (outdated := dataset.outdated(lines).count()):
+        logger.warning("%d files of %s are older than those in %s, which stay", outdated, source, dataset.path)
     return dataset

@@ -1,5 +1,7 @@
 """What the branches' uploaded CSV files hold, and what is wrong with them."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.customers import CUSTOMERS
@@ -9,12 +11,26 @@ from tabflow.sources.tables import read_table, replace_table, table_path
 from tabflow.sources.uploads import read_uploads
 from tabflow.sources.workspace import new_folder
 
+logger = logging.getLogger(__name__)
+
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all current files as one typed table, each file read by its own header."""
     return csv_lines.records(_parsed(spark, folder)).drop("upload_id")
 
 
+def csv_scan_inferred(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Every cell of all current files, under the type inferred for its file's column.
+
+    The lines that are left out are stored, with their reasons, in the table ``quarantine`` below ``output``.
+    """
+    lines, output = _lines(spark, folder), output or new_folder(spark, "uploads")
+    headers = csv_lines.current_headers(lines)
+    if left_out := replace_table(csv_columns.malformed_lines(lines, headers), output, "quarantine").count():
+        logger.warning("%d lines cannot be matched to their header; see the quarantine in %s", left_out, output)
+    return csv_columns.inferred_cells(lines, headers)
+
+
 def csv_infer_types(spark: SparkSession, folder: str) -> DataFrame:
     """The type of every column of every current file, judged by all of its cells."""
     return csv_columns.infer_types(_lines(spark, folder))
@@ -37,7 +53,7 @@ def dropped_row_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's table of uploaded lines or, if it has none, the CSV files in it."""
+    """The folder's table of uploaded lines or, if it has none, the CSV files in it and its subfolders."""
     if files.exists(spark, table_path(folder, "upload_lines")):
         return read_table(spark, folder, "upload_lines")
     return read_uploads(spark, folder)

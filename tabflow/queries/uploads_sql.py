@@ -15,6 +15,14 @@ SELECT file_name, column_no, column_name,
     count(cell) AS present_count, count(line_no) - count(cell) AS missing_count
 FROM header LEFT JOIN cells USING (file_name, column_no, column_name) GROUP BY ALL"""
 
+INFERRED_CELLS = f"""
+WITH {CELLS}
+SELECT file_name, line_no, column_no, column_name, inferred_type,
+    if(inferred_type = 'bigint', try_cast(cell AS BIGINT), NULL) AS bigint_value,
+    if(inferred_type = 'double', number, NULL) AS double_value,
+    if(inferred_type = 'string', cell, NULL) AS string_value
+FROM cells JOIN ({CSV_INFER_TYPES}) USING (file_name, column_no, column_name)"""
+
 CSV_QUARANTINE = f"""
 WITH {RECORDS}
 SELECT file_name, line_no, upload_id, coalesce(flaw, 'bad_value') AS reason, bad_columns, line_text

@@ -1,17 +1,24 @@
-"""Named datasets of uploaded files, in which a later upload of a name replaces the whole file."""
+"""Named datasets of uploaded files, in which a later upload of a name replaces the whole file.
+
+Lines are partitioned by ``upload_id``, so readers never open an upload whose files have all been replaced.
+"""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.operators.csv_lines import FILE_VERSION
+from tabflow.operators.frames import collect_small
 from tabflow.operators.joins import lookup_join
 from tabflow.sources import files
 from tabflow.sources.table_store import TableStore
 from tabflow.sources.uploads import LINE_COLUMNS
 
 _VERSIONS, _LINES = "versions", "lines"
+_MOST_UPLOADS = 1_000_000
 
 
 def record_versions(store: TableStore, lines: DataFrame) -> DataFrame:
@@ -30,8 +37,16 @@ def current_versions(store: TableStore) -> DataFrame:
 
 
 def in_versions(lines: DataFrame, versions: DataFrame) -> DataFrame:
-    """Those of ``lines`` that belong to one of the given file versions."""
-    return lookup_join(lines, versions, FILE_VERSION, spread_by=["line_no"], how="left_semi")
+    """Those of ``lines`` that belong to one of the given file versions. Other uploads' partitions are not read."""
+    uploads = collect_small(versions.select("upload_id").distinct(), _MOST_UPLOADS, "the list of uploads")
+    listed = ", ".join(f"{row['upload_id']}L" for row in uploads)
+    pruned = lines.where(f"upload_id IN ({listed or 'NULL'})")
+    return lookup_join(pruned, versions, FILE_VERSION, spread_by=["line_no"], how="left_semi")
+
+
+def in_current_files(store: TableStore, lines: DataFrame) -> DataFrame:
+    """Those of ``lines`` whose file has not been replaced in ``store``."""
+    return in_versions(lines, current_versions(store))
 
 
 class Dataset:
@@ -60,18 +75,20 @@ class Dataset:
         store = self._store()
         if store.has(_VERSIONS) and lines.select(*FILE_VERSION).distinct().subtract(store.read(_VERSIONS)).isEmpty():
             return False
-        store.append(_LINES, in_versions(lines, record_versions(store, lines)).select(*LINE_COLUMNS))
+        newer = in_versions(lines, record_versions(store, lines)).select(*LINE_COLUMNS)
+        store.append(_LINES, newer, partition_by=["upload_id"], live=partial(in_current_files, store))
         store.commit()
         return True
 
     def lines(self) -> DataFrame:
         """The lines of the current files."""
         store = self._store()
-        return in_versions(store.read(_LINES), current_versions(store))
+        return in_current_files(store, store.read(_LINES))
 
-    def history(self) -> DataFrame:
-        """The lines of every version that was ever current, for readers that pick the newest themselves."""
-        return self._store().read(_LINES)
+    def outdated(self, lines: DataFrame) -> DataFrame:
+        """The files among ``lines`` of which the dataset holds a later version than any of theirs."""
+        newest = lines.groupBy("file_name").agg(F.max("upload_id").alias("upload_id"))
+        return newest.join(current_versions(self._store()), FILE_VERSION, "left_anti")
 
     def contents(self) -> DataFrame:
         """One row per file: the stored version, the number of versions seen, and its lines and bytes."""
@@ -79,7 +96,7 @@ class Dataset:
         versions = store.read(_VERSIONS).groupBy("file_name").agg(
             F.max("upload_id").alias("upload_id"), F.count("*").alias("version_count")
         )
-        sizes = store.read(_LINES).groupBy(*FILE_VERSION).agg(
+        sizes = self.lines().groupBy(*FILE_VERSION).agg(
             F.count("*").alias("line_count"), F.sum(F.octet_length("line_text")).alias("byte_count")
         )
         return versions.join(sizes, FILE_VERSION)

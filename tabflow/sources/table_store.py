@@ -8,18 +8,26 @@ the newest record does not list may be expired by the storage's own retention ru
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabflow.functions.columns import quoted
 from tabflow.sources import files
 
 # This many parts of one generation are merged into one, so a table of n changes has O(log n) parts.
 PARTS_PER_MERGE = 8
 _REVISION = "_revision"
 
+Live = Callable[[DataFrame], DataFrame]
+
+
+def _all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 class TableStore:
     """The tables in ``folder`` as last committed, plus the uncommitted changes made through this object.
@@ -48,21 +56,17 @@ class TableStore:
             raise FileNotFoundError(f"no table {name!r} has been committed at {self._folder}")
         return self._merged(name, self._tables[name]["parts"]).drop(_REVISION)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table, creating it if absent, and return them as stored."""
-        return self.upsert(name, rows, key=())
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), live: Live = _all) -> DataFrame:
+        """Add ``rows`` to a table, creating it if absent, and return them as stored.
+
+        Args:
+            live: Picks the rows that are still needed when parts are merged.
+        """
+        return self._add(name, rows, {"key": [], "partition_by": list(partition_by)}, live)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Add ``rows``, one per ``key``, in place of stored rows with that key; return them as stored."""
-        stamped = rows.withColumn(_REVISION, F.lit(self.revision).cast("long"))
-        new_table = {"schema": stamped.schema.jsonValue(), "key": list(key), "parts": []}
-        parts = self._tables.setdefault(name, new_table)["parts"]
-        added = self._write(name, stamped, generation=0)
-        parts.append(added)
-        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE]["generation"] == parts[-1]["generation"]:
-            merged = self._merged(name, parts[-PARTS_PER_MERGE:])
-            parts[-PARTS_PER_MERGE:] = [self._write(name, merged, parts[-1]["generation"] + 1)]
-        return self._merged(name, [added]).drop(_REVISION)
+        return self._add(name, rows, {"key": list(key)}, _all)
 
     def commit(self, token: str | None = None) -> None:
         """Make all changes visible at once. Change each table at most once between commits."""
@@ -70,15 +74,28 @@ class TableStore:
         self.revision += 1
         self.token = token
 
+    def _add(self, name: str, rows: DataFrame, layout: dict, live: Live) -> DataFrame:
+        stamped = rows.withColumn(_REVISION, F.lit(self.revision).cast("long"))
+        parts = self._tables.setdefault(name, {"schema": stamped.schema.jsonValue(), **layout, "parts": []})["parts"]
+        added = self._write(name, stamped, generation=0)
+        parts.append(added)
+        while len(parts) >= PARTS_PER_MERGE and parts[-PARTS_PER_MERGE]["generation"] == parts[-1]["generation"]:
+            merged = live(self._merged(name, parts[-PARTS_PER_MERGE:]))
+            parts[-PARTS_PER_MERGE:] = [self._write(name, merged, parts[-1]["generation"] + 1)]
+        return self._merged(name, [added]).drop(_REVISION)
+
     def _write(self, name: str, rows: DataFrame, generation: int) -> dict:
         part = {"folder": f"{name}/{uuid.uuid4().hex}", "generation": generation}
-        rows.write.parquet(files.join(self._folder, part["folder"]))
+        rows.write.parquet(files.join(self._folder, part["folder"]), partitionBy=self._tables[name].get("partition_by"))
         return part
 
     def _merged(self, name: str, parts: Sequence[dict]) -> DataFrame:
         table = self._tables[name]
-        reader = self._spark.read.schema(StructType.fromJson(table["schema"]))
-        rows = reader.parquet(*(files.join(self._folder, part["folder"]) for part in parts))
+        schema = StructType.fromJson(table["schema"])
+        reader, folders = self._spark.read.schema(schema), [files.join(self._folder, part["folder"]) for part in parts]
+        if table.get("partition_by"):
+            return reduce(DataFrame.union, map(reader.parquet, folders)).select(*map(quoted, schema.names))
+        rows = reader.parquet(*folders)
         if not table["key"] or len(parts) == 1:
             return rows
         newest = F.max(_REVISION).over(Window.partitionBy(*table["key"]))

@@ -1,55 +1,60 @@
-"""Uploads as a table of numbered lines, from a folder of CSV files or from a Parquet table of lines."""
+"""Uploads as a table of numbered lines, from a folder tree of CSV files or from a Parquet table of lines."""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Sequence
+
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.operators.joins import lookup_join
+from tabflow.operators.csv_lines import join_spanning_lines
 from tabflow.sources import files
-from tabflow.sources.workspace import checkpoint
+from tabflow.sources.folder_tree import TreeFile, list_tree, numbered_lines
+
+logger = logging.getLogger(__name__)
 
 LINE_COLUMNS = ["upload_id", "file_name", "line_no", "line_text"]
-_CSV_FILES = "*.[cC][sS][vV]"
+_NAMES_SHOWN = 5
 
 
-def read_uploads(spark: SparkSession, source: str, upload_id: int | None = None) -> DataFrame:
-    """The lines at ``source``.
+def read_uploads(
+    spark: SparkSession, source: str, upload_id: int | None = 0, every_file: bool = False, multiline: bool = False
+) -> DataFrame:
+    """The lines at ``source``. A file is named by its path below it, and none is skipped for being hidden or deep.
 
     Args:
-        source: A folder of headed CSV files, or a Parquet table that already holds lines.
-        upload_id: The number given to a folder of CSV files; higher is later. By default each file
-            is numbered by its modification time in milliseconds.
+        source: A folder tree of headed CSV files, or a Parquet table that already holds lines.
+        upload_id: The number given to a folder tree; higher is later.
+        every_file: Whether to read files not named ``*.csv`` too, instead of warning about them.
+        multiline: Whether quoted cells may span lines. Such a record becomes one line, numbered as its first.
 
     Raises:
         FileNotFoundError: ``source`` is missing, unreadable or holds neither kind of data.
+        ValueError: ``source`` is a folder tree, and ``upload_id`` is ``None``.
     """
     try:
-        files.require(spark, source, "the upload folder")
-        if files.last_match(spark, files.join(source, _CSV_FILES)):
-            return _numbered_lines(spark, source, upload_id)
-        return spark.read.parquet(str(source)).select(*LINE_COLUMNS)
+        listed = list_tree(spark, files.require(spark, source, "the upload folder"))
+        tables = [file for file in listed if file.name.lower().endswith(".csv")]
+        has_parquet = any(file.name.endswith(".parquet") for file in listed)
+        if not tables and (has_parquet or not listed or files.is_file(spark, source)):
+            return spark.read.parquet(str(source)).select(*LINE_COLUMNS)
+        if upload_id is None:
+            raise ValueError(f"the folder {source} needs an upload id, which tells later files from earlier ones")
+        lines = numbered_lines(spark, _with_lines(source, listed, listed if every_file else tables))
     except (AnalysisException, Py4JJavaError) as error:
         raise FileNotFoundError(f"{source} holds no readable CSV files or table of lines") from error
-
-
-def _numbered_lines(spark: SparkSession, folder: str, upload_id: int | None) -> DataFrame:
-    """Number the lines of each file, although Spark reads a large file as many separate blocks.
-
-    Within a block, ids rise by one from line to line. The checkpoint fixes them for good.
-    """
-    scan = spark.read.text(str(folder), pathGlobFilter=_CSV_FILES).select(
-        F.coalesce(F.lit(upload_id), F.unix_millis("_metadata.file_modification_time")).alias("upload_id"),
-        F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B"))).alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line_text"),
-    )
-    lines, block_key = checkpoint(scan), ["file_name", "block"]
-    blocks = lines.groupBy(*block_key).agg(F.count("*").alias("lines"), F.max("id").alias("last_id"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
-    shifts = checkpoint(blocks.select(*block_key, (last_line_no - F.col("last_id")).alias("shift")))
-    shifted = lookup_join(lines, shifts, block_key, spread_by=["id"])
-    return shifted.withColumn("line_no", F.col("id") + F.col("shift")).select(*LINE_COLUMNS)
+    lines = join_spanning_lines(lines) if multiline else lines
+    without_return = F.regexp_replace("line_text", r"\r\z", "")
+    return lines.withColumns({"upload_id": F.lit(upload_id).cast("long"), "line_text": without_return})[LINE_COLUMNS]
+
+
+def _with_lines(source: str, listed: Sequence[TreeFile], wanted: Sequence[TreeFile]) -> list[TreeFile]:
+    filled = [file for file in wanted if file.size]
+    if not filled:
+        raise FileNotFoundError(f"{source} holds no CSV file with any line")
+    if others := sorted(file.name for file in {*listed} - {*filled}):
+        logger.warning("%d files in %s are empty or not CSV, such as %s", len(others), source, others[:_NAMES_SHOWN])
+    return filled

@@ -2,6 +2,9 @@
 
 All records are kept beside the customer table, because a customer whose file is replaced falls back
 to a record in another file. A batch rewrites only the customers that it adds or takes records from.
+
+Records are partitioned by upload and by a hash bucket of the customer. A batch reads the uploads that it
+replaces files of, and the touched buckets of the uploads that still count. Merges drop replaced records.
 """
 
 from __future__ import annotations
@@ -14,16 +17,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.customers import CUSTOMERS
 from tabflow.operators.csv_lines import FILE_VERSION, LINE_KEY, bad_lines, current_headers, parse_lines, records
-from tabflow.operators.frames import concurrently
+from tabflow.operators.frames import collect_small, concurrently
 from tabflow.operators.joins import lookup_join
 from tabflow.schema import FeatureSpec
-from tabflow.sources.datasets import current_versions, in_versions, record_versions
+from tabflow.sources.datasets import current_versions, in_current_files, in_versions, record_versions
 from tabflow.sources.table_store import TableStore
-from tabflow.sources.workspace import ScratchTable
+from tabflow.sources.workspace import ScratchTable, temporary_checkpoints
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, commit_batches
 
 _CUSTOMERS, _RECORDS, _QUARANTINE = "customers", "records", "quarantine"
 _PRECEDENCE = ("upload_id", "file_name", "line_no")
+_BUCKET, _BUCKETS = "customer_bucket", 8
 
 
 def start_ingest(
@@ -41,27 +45,31 @@ def start_ingest(
     return commit_batches(lines, partial(merge_uploads, spec=spec), output, progress, pace)
 
 
+@temporary_checkpoints()
 def merge_uploads(store: TableStore, lines: DataFrame, spec: FeatureSpec) -> None:
     """Apply the whole files in ``lines`` to ``store``. Versions that are known or outdated change nothing."""
     earlier = current_versions(store) if store.has(_RECORDS) else None
     fresh = record_versions(store, lines)
     headers = current_headers(lines).join(fresh, FILE_VERSION, "left_semi")
+    key, live = [spec.identifier], partial(in_current_files, store)
     with ScratchTable(parse_lines(lines, spec, headers)) as parsed:
+        identified = records(parsed).dropna(subset=key).withColumn(_BUCKET, F.pmod(F.hash(*key), _BUCKETS))
+        layout = ["upload_id", _BUCKET]
         added, _ = concurrently(
             lines.sparkSession,
-            lambda: store.append(_RECORDS, records(parsed).dropna(subset=spec.identifier)),
-            lambda: store.append(_QUARANTINE, bad_lines(parsed)),
+            lambda: store.append(_RECORDS, identified.hint("rebalance", *layout), layout, live),
+            lambda: store.append(_QUARANTINE, bad_lines(parsed), live=live),
         )
-    key = [spec.identifier]
     if earlier is None:
         store.upsert(_CUSTOMERS, _winners(added, spec), key)
         return
     withdrawn = in_versions(store.read(_RECORDS), earlier.join(fresh, "file_name", "left_semi"))
-    with ScratchTable(added.select(*key).union(withdrawn.select(*key)).distinct()) as touched:
-        live = in_versions(store.read(_RECORDS), current_versions(store))
-        winners = _winners(lookup_join(live, touched, key, LINE_KEY, "left_semi"), spec)
+    with ScratchTable(added.select(*key, _BUCKET).union(withdrawn.select(*key, _BUCKET)).distinct()) as touched:
+        buckets = [row[_BUCKET] for row in collect_small(touched.select(_BUCKET).distinct(), _BUCKETS, "the buckets")]
+        nearby = live(store.read(_RECORDS).where(F.col(_BUCKET).isin(buckets)))
+        winners = _winners(lookup_join(nearby, touched.select(*key), key, LINE_KEY, "left_semi"), spec)
         # A customer left without records stays as a row without a count, which hides the stored one.
-        store.upsert(_CUSTOMERS, touched.join(winners, key, "left"), key)
+        store.upsert(_CUSTOMERS, touched.select(*key).join(winners, key, "left"), key)
 
 
 def read_customers(spark: SparkSession, output: str) -> DataFrame:
@@ -72,7 +80,7 @@ def read_customers(spark: SparkSession, output: str) -> DataFrame:
 def read_quarantine(spark: SparkSession, output: str) -> DataFrame:
     """The bad lines of the current files."""
     store = TableStore(spark, output)
-    return in_versions(store.read(_QUARANTINE), current_versions(store))
+    return in_current_files(store, store.read(_QUARANTINE))
 
 
 def _winners(rows: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from tabflow.boosting.search_space import SearchEffort
+from tabflow.customers import CUSTOMERS
 from tabflow.errors import ModelNotFoundError
 from tabflow.plans.score import QUARANTINE
 from tabflow.queries import jobs_sql, metrics_sql, streams_sql, uploads_sql
@@ -137,6 +138,24 @@ def test_customers_of_a_replaced_file_vanish_or_fall_back(spark, tmp_path):
     assert customers_after(upload(3, "b", [HEADER])) == [(1, "a", 20, 1)]
 
 
+def test_a_batch_reads_neither_dead_versions_nor_untouched_customers_and_leaves_nothing_behind(spark, tmp_path):
+    def merge(upload_id, name, lines):
+        store, rows = TableStore(spark, str(tmp_path)), pa.Table.from_pylist(upload(upload_id, name, [HEADER, *lines]))
+        with nothing_left_behind(spark):
+            ingest.merge_uploads(store, spark.createDataFrame(rows), CUSTOMERS)
+        store.commit()
+
+    merge(0, "all", [csv_line(customer_id=str(no)) for no in range(1, 41)])
+    for upload_id in range(1, 4):
+        merge(upload_id, "resent", [csv_line(age=str(20 + upload_id))])
+    (touched,) = {path.name for path in tmp_path.glob("records/*/upload_id=3/*")}
+    spoil(tmp_path.glob("records/*/upload_id=[12]/*/*.parquet"))
+    spoil(path for path in tmp_path.glob("records/*/upload_id=0/*/*.parquet") if path.parent.name != touched)
+    merge(4, "resent", [csv_line(age="50")])
+    customers = rows_in(ingest.read_customers(spark, str(tmp_path)), "customer_id", "age", "record_count")
+    assert customers == [(1, 50, 2), *((no, 30, 1) for no in range(2, 41))]
+
+
 def test_a_running_scorer_switches_to_each_retrained_model(spark, small_folder, tmp_path):
     uploads, requests = Landing(tmp_path / "uploads"), Landing(tmp_path / "requests")
     store, grids = TrainingFolder(spark, uploads.output).models, table_path(small_folder, "search_grids")
