@@ -1,19 +1,23 @@
-"""The train and test data that preparation hands to training: four CSV outputs, or two Parquet tables."""
+"""The train and test data that preparation hands to training: four CSV outputs, or two Parquet tables.
+
+The CSV round trip is exact. In a text cell, a line break, a NUL or a percent sign is written as ``%`` and its
+hexadecimal code, so that each row is one line and the files stay splittable. Null is ``%null``.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tabflow.functions.columns import quoted
+from tabflow.functions.columns import column, quoted
 from tabflow.operators.frames import concurrently, small_table
 from tabflow.schema import SPLIT, TEST, TRAIN
 from tabflow.sources import files
@@ -22,7 +26,14 @@ from tabflow.sources.tables import read_table, table_path
 logger = logging.getLogger(__name__)
 
 OUTPUTS = {f"{side}_{kind}": (side, kind) for kind in ("features", "labels") for side in (TRAIN, TEST)}
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "nullValue": "%null",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_ESCAPES = [(char, f"%{ord(char):02X}") for char in "%\n\r\0"]
 
 
 @dataclass(frozen=True)
@@ -56,8 +67,9 @@ class SplitFolder:
         self.withdraw()
         outputs = {name: splits.output(name) for name in OUTPUTS}
         written = concurrently(self._spark, *(partial(self._write, name, rows) for name, rows in outputs.items()))
-        schemas = {name: outputs[name].schema.jsonValue() for name, done in zip(outputs, written) if done}
-        self._journal.append({"key": list(splits.key), "schemas": schemas, "notes": dict(notes or {})})
+        counts = {name: count for name, count in zip(outputs, written) if count is not None}
+        schemas = {name: outputs[name].schema.jsonValue() for name in counts}
+        self._journal.append({"key": list(splits.key), "schemas": schemas, "rows": counts, "notes": dict(notes or {})})
         logger.info("published %d of %d outputs to %s", len(schemas), len(outputs), self.folder)
         return [name for name in outputs if name not in schemas]
 
@@ -66,13 +78,36 @@ class SplitFolder:
         manifest = self._manifest()
         return manifest["notes"] if manifest["schemas"].keys() == OUTPUTS.keys() else {}
 
-    def read(self) -> Splits:
-        """All four outputs, by the schemas they were written with; ``FileNotFoundError`` if one is missing."""
+    def outputs(self) -> dict[str, DataFrame]:
+        """Each of the four outputs, by the schema it was written with.
+
+        Raises:
+            FileNotFoundError: An output is missing.
+            OSError: An output is unreadable, or no longer has as many rows as were written.
+        """
         manifest = self._manifest()
+        outputs = {name: self._read(name, manifest) for name in OUTPUTS}
+        try:
+            counts = concurrently(self._spark, *(rows.count for rows in outputs.values()))
+        except (PySparkException, Py4JJavaError) as error:
+            raise OSError(f"an output in {self.folder} is unreadable") from error
+        for name, count in zip(outputs, counts):
+            if count != manifest["rows"][name]:
+                raise OSError(f"{name} in {self.folder} has {count} rows, but {manifest['rows'][name]} were written")
+        return outputs
+
+    def read(self) -> Splits:
+        """The checked ``outputs``, as features and labels with a ``split`` column."""
         tables: dict[str, list[DataFrame]] = {"features": [], "labels": []}
-        for name, (side, kind) in OUTPUTS.items():
-            tables[kind].append(self._read(name, manifest).withColumn(SPLIT, F.lit(side)))
-        return Splits(*(reduce(DataFrame.unionByName, sides) for sides in tables.values()), manifest["key"])
+        for name, rows in self.outputs().items():
+            side, kind = OUTPUTS[name]
+            tables[kind].append(rows.withColumn(SPLIT, F.lit(side)))
+        return Splits(*(reduce(DataFrame.unionByName, sides) for sides in tables.values()), self._manifest()["key"])
+
+    def scan(self) -> DataFrame:
+        """Every row of the checked ``outputs``, with its ``output_name``. Columns that an output lacks are null."""
+        named = (rows.select(F.lit(name).alias("output_name"), "*") for name, rows in reversed(self.outputs().items()))
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
 
     def verify(self) -> DataFrame:
         """One row per output: its ``status`` and, as read back, its rows, columns and sum of values."""
@@ -99,20 +134,31 @@ class SplitFolder:
     def _manifest(self) -> dict:
         return self._journal.latest() or {"schemas": {}}
 
-    def _write(self, name: str, rows: DataFrame) -> bool:
+    def _write(self, name: str, rows: DataFrame) -> int | None:
+        """The number of rows written; ``None`` after a failure."""
+        written = Observation()
         try:
-            rows.write.options(**_CSV).csv(files.join(self.folder, name), mode="overwrite")
+            escaped = _with_texts_replaced(rows, _ESCAPES).observe(written, F.count("*").alias("rows"))
+            escaped.write.options(**_CSV).csv(files.join(self.folder, name), mode="overwrite")
         except (PySparkException, Py4JJavaError) as error:
             logger.error("could not publish %s to %s: %s", name, self.folder, error)
-            return False
-        return True
+            return None
+        return written.get["rows"]
 
     def _read(self, name: str, manifest: dict) -> DataFrame:
         if name not in manifest["schemas"]:
             raise FileNotFoundError(f"{name} has not been published to {self.folder}")
         path = files.require(self._spark, files.join(self.folder, name), name)
         reader = self._spark.read.schema(StructType.fromJson(manifest["schemas"][name])).options(**_CSV)
-        return reader.csv(path, enforceSchema=False, mode="FAILFAST")
+        rows = reader.csv(path, enforceSchema=False, mode="FAILFAST")
+        return _with_texts_replaced(rows, [(code, char) for char, code in reversed(_ESCAPES)])
+
+
+def _with_texts_replaced(rows: DataFrame, pairs: Iterable[tuple[str, str]]) -> DataFrame:
+    def replaced(text: Column) -> Column:
+        return reduce(lambda so_far, pair: F.replace(so_far, *map(F.lit, pair)), pairs, text)
+
+    return rows.withColumns({name: replaced(column(name)) for name, kind in rows.dtypes if kind == "string"})
 
 
 def split_tables(spark: SparkSession, folder: str) -> Splits:

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabflow.errors import ModelNotFoundError
-from tabflow.operators import csv_columns, csv_lines
+from tabflow.operators import csv_columns, csv_lines, joins
 from tabflow.plans.history import log_past_runs
+from tabflow.plans.prepare import prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.queries import uploads
 from tabflow.queries.inputs import served_model
@@ -23,7 +24,7 @@ from tabflow.sources.splits import SplitFolder, Splits
 from tabflow.sources.table_store import TableStore
 from tabflow.sources.tables import SCHEMAS, read_table
 from tabflow.sources.uploads import read_uploads
-from tests.helpers import Stop, rows_in, stop_at, table
+from tests.helpers import Stop, assert_same_table, nothing_left_behind, rows_in, spoil, stop_at, table
 from tests.rough_tables import HEADER, csv_line
 
 
@@ -53,10 +54,11 @@ def test_column_order_and_quoting_do_not_change_the_records(spark, tmp_path):
     assert rows_in(records, "y", "`x.1`", "text") == [(0, None, None)] * 2 + [(1, 2.5, ' a,"b" ')] * 2
 
 
-def test_files_can_be_read_without_a_declared_schema(spark):
+def test_files_can_be_read_without_a_declared_schema(spark, caplog):
     first = [",id,n,s", "0,1,5,a", '1,2,NA,"b,""c"""', "2,3, 7 ,", "3,4,8,None,extra"]
     rows = csv_columns.read_inferred(lines_of(spark, (1, "a", first), (1, "b", [",id,n,s,blank", "0,,1.5,9,"])))
     types = {"Unnamed: 0": "bigint", "id": "bigint", "n": "double", "s": "string", "blank": "double"}
+    assert "1 lines cannot be matched" in caplog.text
     assert rows.dtypes[2:] == list(types.items())
     assert rows_in(rows) == [
         ("a", 2, 0, 1, 5.0, "a", None),
@@ -92,6 +94,27 @@ def test_a_later_upload_replaces_whole_files_and_an_old_one_changes_nothing(spar
     assert rows_in(dataset.lines(), "file_name", "line_text") == [("A", "h"), ("a", "new"), ("b", "h"), ("b", "é")]
 
 
+def test_replaced_uploads_are_not_read_and_are_dropped_when_parts_merge(spark, tmp_path):
+    dataset = Dataset(spark, str(tmp_path / "dataset"))
+    both_classes = [HEADER, *[csv_line(), csv_line(prod_taken="1")] * 3]
+    for upload, name in enumerate(["kept", *["resent"] * 11]):
+        dataset.register(lines_of(spark, (upload, name, both_classes)))
+    assert rows_in(TableStore(spark, dataset.path).read("lines").select("upload_id").distinct()) == [
+        (upload,) for upload in (0, 7, 8, 9, 10, 11)
+    ]
+    for upload in range(1, 11):
+        spoil(tmp_path.glob(f"dataset/lines/*/upload_id={upload}/*.parquet"))
+    with nothing_left_behind(spark):
+        labels = prepare_dataset(spark, dataset.path, str(tmp_path / "prepared")).read().labels
+    assert rows_in(labels.groupBy("file_name").count()) == [("kept", 6), ("resent", 6)]
+
+
+def test_headers_too_many_to_broadcast_give_the_same_records(spark, rough_folder, monkeypatch):
+    expected = uploads.csv_scan(spark, rough_folder).toArrow()
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 2000)
+    assert_same_table(uploads.csv_scan(spark, rough_folder).toArrow(), expected)
+
+
 def test_a_registration_that_stops_before_its_commit_can_be_rerun(spark, tmp_path):
     dataset, lines = Dataset(spark, str(tmp_path)), lines_of(spark, (1, "a", ["h", "1"]))
     with stop_at(TableStore, "commit"), pytest.raises(Stop):
@@ -141,6 +164,18 @@ def test_split_files_survive_publishing_twice_even_when_one_is_empty(spark, tmp_
     assert ("test_features", "published", 0, 2, 0.0, 4) in rows_in(folder.verify())
 
 
+def test_any_text_survives_the_split_files_and_lost_rows_are_noticed(spark, tmp_path):
+    texts = ["", None, " ", "a\nb", "\r\n", '"', '""', ",", "%", "%0A", "%null", "\\", "\0", "#", "name", "\ufeffé"]
+    rows = table(spark, "name string, split string, y bigint", [(text, "train", 2**63 - 1) for text in texts], 1)
+    folder = SplitFolder(spark, str(tmp_path))
+    folder.publish(Splits(rows, rows, ["name"]))
+    assert rows_in(folder.read().features, *rows.columns) == rows_in(rows)
+
+    next(tmp_path.glob("train_labels/*.csv")).unlink()
+    with pytest.raises(OSError, match="train_labels .* has 0 rows, but 16 were written"):
+        folder.scan()
+
+
 def test_a_failed_output_does_not_stop_the_others(spark, tmp_path, splits):
     failing = F.when(F.col("split") == "test", F.raise_error("made-up failure")).otherwise(F.col("y"))
     folder = SplitFolder(spark, str(tmp_path))
@@ -195,6 +230,7 @@ def test_logging_a_run_again_replaces_its_entries_only(spark, tmp_path, small_fo
     (tmp_path / "file").write_text("in the way")
     assert not log_past_runs(runs, scores.distinct(), "prod_taken", RunLog(spark, str(tmp_path / "file" / "runs")))
     assert "could not write the run log" in caplog.text
+    assert not log_past_runs(runs, scores.withColumn("p1", F.raise_error("made up").cast("double")), "prod_taken", log)
 
 
 def test_a_cluster_must_name_its_shared_folder():
