@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from tabflow.boosting.trees import Router, Tree
+from tabflow.errors import UnservableModelError
 from tabflow.functions.columns import code_of
 from tabflow.functions.decisions import predicted_class, sigmoid
 from tabflow.functions.records import Record, aligned, record_of
@@ -62,11 +63,16 @@ class TreeModel:
         """The model as it was after that many trees."""
         return replace(self, trees=self.trees[:trees])
 
-    def encode(self, record: Record) -> Record:
-        """``record`` with its category texts in this model's codes; an unknown text matches no code."""
+    def vocabularies(self) -> dict[str, tuple[str, ...]]:
+        """The texts behind the codes of each category; ``UnservableModelError`` if a category has none."""
         vocabularies = self.preprocessing.vocabularies
         if nameless := [name for name, texts in vocabularies.items() if not texts]:
-            raise ValueError(f"the model was fitted on codes alone and knows no texts for {nameless}")
+            raise UnservableModelError(f"the model was fitted on codes alone and has no vocabularies for {nameless}")
+        return vocabularies
+
+    def encode(self, record: Record) -> Record:
+        """``record`` with its category texts in this model's codes; an unknown text matches no code."""
+        vocabularies = self.vocabularies()
         return {
             name: code_of(value.cast("string"), vocabularies[name]) if name in vocabularies else value
             for name, value in record.items()

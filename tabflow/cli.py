@@ -5,17 +5,20 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
 from tabflow.boosting.search_space import SearchEffort
+from tabflow.customers import CUSTOMERS
 from tabflow.plans.prepare import prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.release import release
 from tabflow.plans.score import OUTCOME, score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL
 from tabflow.plans.train import train_model
-from tabflow.sources.models import ModelStore
+from tabflow.schema import MOST_CATEGORIES, FeatureSpec
+from tabflow.sources.models import ModelStore, load_vocabularies
 from tabflow.sources.training_folder import TrainingFolder
 from tabflow.streaming.ingest import start_ingest
 from tabflow.streaming.retrain import start_retraining
@@ -24,7 +27,10 @@ from tabflow.streaming.scorer import start_scoring
 
 _GOALS = {goal.scoring: goal for goal in (FOR_ACCURACY, FOR_RECALL)}
 _OPTIONS = {
-    "--upload-id": {"type": int, "help": "the number of a folder of CSV files; higher is later"},
+    "--upload-id": {"type": int, "help": "the number that a folder of files needs; higher is later"},
+    "--infer-columns": {"action": "store_true", "help": "skip absent features and keep undeclared numeric columns"},
+    "--vocabularies": {"nargs": 2, "metavar": ("MODELS", "NAME"), "help": "the model that the category codes follow"},
+    "--most-categories": {"type": int, "default": MOST_CATEGORIES, "help": "the most category values in a model"},
     "--goal": {"choices": _GOALS, "default": FOR_ACCURACY.scoring, "help": "what the search optimises"},
     "--candidates": {"type": int, "help": "try only this many parameter combinations"},
     "--trees": {"type": int, "help": "fit at most this many trees per model"},
@@ -43,13 +49,14 @@ def _register(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _prepare(spark: SparkSession, args: argparse.Namespace) -> None:
     """Turn a dataset into clean, encoded, stratified train and test files."""
-    prepare_dataset(spark, args.dataset, args.output).verify().show()
+    prepare_dataset(spark, args.dataset, args.output, infer_columns=args.infer_columns).verify().show()
 
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search for parameters, then publish and evaluate a new model version."""
-    goal, effort = _GOALS[args.goal], _effort(args)
-    run = train_model(spark, args.splits, args.search_grids, args.output, goal, effort, model_name=args.model)
+    vocabularies = args.vocabularies and load_vocabularies(spark, *args.vocabularies)
+    inputs = args.splits, args.search_grids, args.output, _GOALS[args.goal], _effort(args)
+    run = train_model(spark, *inputs, model_name=args.model, spec=_spec(args), vocabularies=vocabularies)
     print(f"published the model {run.model_name}")
     TrainingFolder(spark, args.output).report(run.model_name, "metrics").show()
 
@@ -68,7 +75,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> None:
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
     """Register, prepare, train and score in order, then put the new model in service."""
     inputs = args.uploads, args.search_grids, args.requests, args.form_fields
-    release(spark, *inputs, args.home, _effort(args)).show(vertical=True)
+    release(spark, *inputs, args.home, _effort(args), args.upload_id, _spec(args)).show(vertical=True)
 
 
 def _score_stream(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -90,11 +97,11 @@ def _retrain(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _JOBS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], None], str]] = {
     "register": (_register, "source root name --upload-id"),
-    "prepare": (_prepare, "dataset output"),
-    "train": (_train, f"splits search_grids output --goal --model {_EFFORT}"),
+    "prepare": (_prepare, "dataset output --infer-columns"),
+    "train": (_train, f"splits search_grids output --goal --model --vocabularies --most-categories {_EFFORT}"),
     "promote": (_promote, "models name"),
     "score": (_score, "requests form_fields models output --model"),
-    "release": (_release, f"uploads search_grids requests form_fields home {_EFFORT}"),
+    "release": (_release, f"uploads search_grids requests form_fields home --upload-id --most-categories {_EFFORT}"),
     "score-stream": (_score_stream, f"source form_fields models output progress --model {_PACE}"),
     "ingest": (_ingest, f"source output progress {_PACE}"),
     "retrain": (_retrain, f"source search_grids home progress {_EFFORT} {_PACE}"),
@@ -105,6 +112,10 @@ def _effort(args: argparse.Namespace) -> SearchEffort:
     return SearchEffort(args.candidates, args.trees)
 
 
+def _spec(args: argparse.Namespace) -> FeatureSpec:
+    return replace(CUSTOMERS, most_categories=args.most_categories)
+
+
 def _pace(args: argparse.Namespace) -> Pace:
     return Pace(args.files_per_batch, args.poll_seconds)
 

@@ -15,3 +15,7 @@ class ClassBalanceError(UntrainableError):
 
 class ModelNotFoundError(LookupError):
     """A model or model version is absent or incomplete."""
+
+
+class UnservableModelError(ValueError):
+    """A model was fitted on codes alone and knows no texts for them, so it cannot score requests."""

@@ -31,11 +31,13 @@ def score_requests(requests: DataFrame, form: Form, model: TreeModel, keep: Sequ
 
 
 def assess_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
-    """Add each request's ``violations``; then its ``p1`` if it has none, or else all it ``submitted``, as JSON."""
-    fits = F.col("violations") == ""
+    """Add each request's ``violations``; without any, its ``category_codes`` and ``p1``, else all it ``submitted``."""
+    fits, record = F.col("violations") == "", model.encode(text_record(requests, form))
+    codes = (record[field.feature] for field in form if field.feature in model.preprocessing.vocabularies)
     outcomes = {
         "submitted": F.when(~fits, F.to_json(F.struct(*requests.columns))),
-        "p1": F.when(fits, request_probability(requests, form, model)),
+        "category_codes": F.when(fits, F.array(*codes).cast("array<bigint>")),
+        "p1": F.when(fits, model.probability(record)),
     }
     return requests.withColumn("violations", violations(requests, form)).withColumns(outcomes)
 

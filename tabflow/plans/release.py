@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.boosting.search_space import FULL_EFFORT, SearchEffort
+from tabflow.customers import CUSTOMERS
 from tabflow.operators.frames import concurrently, small_table
 from tabflow.plans.prepare import is_prepared, prepare_dataset
 from tabflow.plans.register import register_uploads
 from tabflow.plans.score import OUTCOME, QUARANTINE, SCORED, score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY
 from tabflow.plans.train import train_model
-from tabflow.schema import TEST, TRAIN
+from tabflow.schema import TEST, TRAIN, FeatureSpec
 from tabflow.sources import files
 from tabflow.sources.datasets import Dataset
+from tabflow.sources.models import load_vocabularies
 from tabflow.sources.settings import read_search_space
 from tabflow.sources.training_folder import TrainingFolder, TrainingRun
 
-DATASETS, DATASET_NAME = "datasets", "customers"
+DATASETS, DATASET_NAME, SCORES = "datasets", "customers", "scores"
 _SUMMARY = """
     registered_files bigint, registered_lines bigint, prepared_rows bigint, train_rows bigint,
     test_rows bigint, scored_requests bigint, refused_requests bigint, likely_buyers bigint,
@@ -39,37 +41,74 @@ def release(
     form_fields: str,
     home: str,
     effort: SearchEffort = FULL_EFFORT,
+    upload_id: int | None = None,
+    spec: FeatureSpec = CUSTOMERS,
 ) -> DataFrame:
     """Go from uploaded files to requests scored by a new model, and return a one-row summary.
 
     The new model goes into service last, so a failure in any stage leaves the previous one there.
     Missing the accuracy target is reported but stops nothing. After a stop, run the release again:
     preparation and training are not repeated if they had finished.
+
+    Args:
+        upload_id: The number of ``uploads``, if that is a folder of files.
     """
-    dataset = register_uploads(spark, uploads, files.join(home, DATASETS), DATASET_NAME)
-    run = prepare_and_train(spark, dataset, search_grids, home, effort)
-    store, scores = TrainingFolder(spark, home).models, files.join(home, "scores")
+    dataset = register_uploads(spark, uploads, files.join(home, DATASETS), DATASET_NAME, upload_id)
+    run = prepare_and_train(spark, dataset, search_grids, home, effort, spec)
+    store, scores = TrainingFolder(spark, home).models, files.join(home, SCORES)
     results = score_submitted_forms(spark, requests, form_fields, store.root, run.model_name, scores)
     store.put_in_service(run.model_name)
     return _summary(spark, dataset, run, results)
 
 
+def train_and_serve(
+    spark: SparkSession,
+    splits: str,
+    search_grids: str,
+    requests: str,
+    form_fields: str,
+    home: str,
+    vocabulary_source: str,
+    vocabulary_model: str | None = None,
+    effort: SearchEffort = FULL_EFFORT,
+) -> tuple[TrainingRun, DataFrame]:
+    """Release from coded splits: train, put the model in service and score; return the run and the results.
+
+    Args:
+        vocabulary_source, vocabulary_model: The model whose vocabularies the codes of ``splits`` follow, named
+            as in ``load_model``.
+
+    Raises:
+        UnservableModelError: A category has no vocabulary there. The previous model stays in service.
+    """
+    vocabularies = load_vocabularies(spark, vocabulary_source, vocabulary_model)
+    run = train_model(spark, splits, search_grids, home, FOR_ACCURACY, effort, vocabularies=vocabularies)
+    store = TrainingFolder(spark, home).models
+    store.put_in_service(run.model_name)
+    return run, score_submitted_forms(spark, requests, form_fields, store.root, None, files.join(home, SCORES))
+
+
 def prepare_and_train(
-    spark: SparkSession, dataset: Dataset, search_grids: str, home: str, effort: SearchEffort
+    spark: SparkSession,
+    dataset: Dataset,
+    search_grids: str,
+    home: str,
+    effort: SearchEffort,
+    spec: FeatureSpec = CUSTOMERS,
 ) -> TrainingRun:
     """The run that trained a model on ``dataset`` as it is now, doing only what is not done yet.
 
-    The model is named after the dataset's revision and the search, which together determine it.
+    The model is named after the dataset's revision, the features and the search, which together determine it.
     """
     space = read_search_space(spark, search_grids, FOR_ACCURACY.search_name)
-    search_digest = hashlib.sha256(repr((space.choices, effort)).encode()).hexdigest()[:8]
+    search_digest = hashlib.sha256(repr((space.choices, effort, spec)).encode()).hexdigest()[:8]
     model_name = f"{DATASET_NAME}-{dataset.revision}-{search_digest}"
     if run := TrainingFolder(spark, home).finished_run(model_name):
         return run
     prepared = files.join(home, "prepared")
-    if not is_prepared(spark, dataset.path, prepared):
-        prepare_dataset(spark, dataset.path, prepared)
-    return train_model(spark, prepared, search_grids, home, FOR_ACCURACY, effort, model_name=model_name)
+    if not is_prepared(spark, dataset.path, prepared, spec):
+        prepare_dataset(spark, dataset.path, prepared, spec)
+    return train_model(spark, prepared, search_grids, home, FOR_ACCURACY, effort, model_name=model_name, spec=spec)
 
 
 def _summary(spark: SparkSession, dataset: Dataset, run: TrainingRun, results: DataFrame) -> DataFrame:

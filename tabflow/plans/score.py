@@ -43,10 +43,11 @@ class RequestScorer(NamedTuple):
     def results(self, requests: DataFrame, has_copies: bool) -> DataFrame:
         """One row per request, whose ``outcome`` is ``scored`` or ``quarantine``.
 
-        The first kind has ``p1`` and the decision, the second its ``violations`` and what was ``submitted``.
+        The first kind has the ``category_codes`` that the model received, ``p1`` and the decision; the second
+        has its ``violations`` and what was ``submitted``.
         """
         assessed = assess_requests(requests, self.form, self.model)
-        narrow = assessed.select(*REQUEST_COLUMNS, "violations", "submitted", "p1")
+        narrow = assessed.select(*REQUEST_COLUMNS, "violations", "submitted", "category_codes", "p1")
         outcome = F.when(F.col("violations") == "", SCORED).otherwise(QUARANTINE)
         decided = with_decision(narrow.distinct() if has_copies else narrow)
         return decided.withColumns({"model_name": F.lit(self.model_name), OUTCOME: outcome})

@@ -34,7 +34,7 @@ from tabflow.sources.run_log import METRIC, PARAM, TAG
 from tabflow.sources.settings import read_search_space
 from tabflow.sources.splits import read_splits
 from tabflow.sources.training_folder import TrainingFolder, TrainingRun
-from tabflow.sources.workspace import ScratchTable
+from tabflow.sources.workspace import ScratchTable, temporary_checkpoints
 
 logger = logging.getLogger(__name__)
 
@@ -43,6 +43,7 @@ DEFAULT_EXPERIMENT = "purchase_prediction"
 _VALIDATION_FOLD = 0
 
 
+@temporary_checkpoints()
 def train_model(
     spark: SparkSession,
     splits: str,
@@ -54,6 +55,7 @@ def train_model(
     model_name: str | None = None,
     experiment: str = DEFAULT_EXPERIMENT,
     spec: FeatureSpec = CUSTOMERS,
+    vocabularies: Mapping[str, Sequence[str]] | None = None,
 ) -> TrainingRun:
     """Train a model and publish it as a new version, whether or not it meets the accuracy target.
 
@@ -65,6 +67,8 @@ def train_model(
         search_grids: The table of search spaces.
         output: The ``TrainingFolder`` to publish to.
         model_name: The name of the new version; by default one made from the time.
+        vocabularies: The texts behind the category codes; by default those that preparation saved with
+            ``splits``. A model without them scores coded rows, but cannot be put in service.
 
     Raises:
         FileNotFoundError: The features or labels of a split are missing.
@@ -81,11 +85,12 @@ def train_model(
         _require_both_splits(rows, splits)
         report_unpaired(data.features, data.labels, rows)
         trainer = cross_validating_trainer(rows.where(F.col(SPLIT) == TRAIN), spec, data.key, goal.seed)
-        base = BoostingParams(class_weight=_class_weight(trainer, goal, effort), seed=goal.seed)
-        trials = tuning.search(trainer, goal.candidates(space, effort), base, goal.scoring, effort)
-        best = trials[tuning.best_trial(trials)]
-
-        folder.models.save(model_name, _final_model(trainer, best.params, read_vocabularies(spark, splits)))
+        vocabularies = vocabularies or read_vocabularies(spark, splits, spec.most_categories)
+        with trainer.packed():
+            base = BoostingParams(class_weight=_class_weight(trainer, goal, effort), seed=goal.seed)
+            trials = tuning.search(trainer, goal.candidates(space, effort), base, goal.scoring, effort)
+            best = trials[tuning.best_trial(trials)]
+            folder.models.save(model_name, final_model(trainer, best.params, vocabularies))
         scored = folder.models.load(model_name).transform(rows)
         predictions = write_report("predictions", scored.select(*row_key, spec.label, "p1", "prediction"))
 
@@ -109,6 +114,17 @@ def train_model(
     return run
 
 
+def final_model(trainer: Trainer, params: BoostingParams, vocabularies: Mapping[str, Sequence[str]]) -> TreeModel:
+    """The model on all training rows, with what a scorer needs beyond the trees."""
+    model = trainer.fit(params)
+    example = first_row(trainer.train, trainer.key).first()
+    return replace(
+        model,
+        preprocessing=model.preprocessing.with_vocabularies(vocabularies),
+        example={name: example[name] for name in model.preprocessing.columns},
+    )
+
+
 def _require_both_splits(rows: DataFrame, source: str) -> None:
     sizes = rows.agg(*(F.count_if(F.col(SPLIT) == side) for side in (TRAIN, TEST))).first()
     for side, size in zip((TRAIN, TEST), sizes):
@@ -126,17 +142,6 @@ def _class_weight(trainer: Trainer, goal: Goal, effort: SearchEffort) -> float:
     return trials[tuning.best_weight(trials)].class_weight
 
 
-def _final_model(trainer: Trainer, params: BoostingParams, vocabularies: Mapping[str, Sequence[str]]) -> TreeModel:
-    """The model on all training rows, with what a scorer needs beyond the trees."""
-    model = trainer.fit(params)
-    example = first_row(trainer.train, trainer.key).first()
-    return replace(
-        model,
-        preprocessing=model.preprocessing.with_vocabularies(vocabularies),
-        example={name: example[name] for name in model.preprocessing.columns},
-    )
-
-
 def _logged_params(run: TrainingRun, goal: Goal, space: SearchSpace, trainer: Trainer) -> dict:
     return {
         **{f"dataset_size_{side}": row["row_count"] for side, row in run.metrics.items()},

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabflow.boosting.model import TreeModel
-from tabflow.boosting.search_space import SearchEffort
 from tabflow.customers import CUSTOMERS
 from tabflow.operators.cleaning import drop_columns, drop_incomplete
 from tabflow.operators.forms import Form
@@ -20,8 +19,6 @@ from tabflow.sources.tables import read_table, table_path
 LABEL = CUSTOMERS.label
 ROW_KEY = [SPLIT, "row_no"]
 SERVED_MODEL = "v1"
-# Queries that search run at this effort unless given another. The jobs behind them default to the full search.
-TRIAL_EFFORT = SearchEffort(candidates=4, trees=16)
 
 
 def complete_prospects(spark: SparkSession, folder: str) -> DataFrame:

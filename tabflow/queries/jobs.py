@@ -2,10 +2,10 @@
 
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabflow.boosting.search_space import SearchEffort
+from tabflow.boosting.search_space import FULL_EFFORT, SearchEffort
 from tabflow.customers import CUSTOMERS
 from tabflow.functions.metrics import CONFUSION, RATES
 from tabflow.operators.cleaning import drop_columns
@@ -13,13 +13,15 @@ from tabflow.operators.csv_lines import LINE_KEY
 from tabflow.operators.scoring import REQUEST_KEY
 from tabflow.plans.prepare import prepare_dataset
 from tabflow.plans.register import register_uploads
-from tabflow.plans.release import DATASET_NAME, release
-from tabflow.plans.score import score_submitted_forms
+from tabflow.plans.release import DATASET_NAME, release, train_and_serve
+from tabflow.plans.score import OUTCOME, SCORED, score_submitted_forms
 from tabflow.plans.search import FOR_ACCURACY, FOR_RECALL, Goal
 from tabflow.plans.train import train_model
-from tabflow.queries.inputs import SERVED_MODEL, TRIAL_EFFORT
+from tabflow.queries.inputs import SERVED_MODEL
 from tabflow.schema import SPLIT
+from tabflow.sources import files
 from tabflow.sources.datasets import Dataset
+from tabflow.sources.models import load_vocabularies
 from tabflow.sources.splits import SplitFolder, split_tables
 from tabflow.sources.tables import table_path
 from tabflow.sources.training_folder import TrainingFolder, TrainingRun
@@ -39,25 +41,30 @@ def prepare_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def split_publish(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the train and test features and labels as four CSV outputs, and verify them by reading."""
-    splits = split_tables(spark, folder)
-    target = SplitFolder(spark, output or new_folder(spark, "splits"))
-    target.publish(replace(splits, features=drop_columns(splits.features, CUSTOMERS.stray)))
-    return target.verify()
+    return _published(spark, folder, output).verify()
+
+
+def split_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the four CSV outputs, and return each of their rows as it is read back from them."""
+    return _published(spark, folder, output).scan()
 
 
-def train_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
+def train_job(spark: SparkSession, folder: str, effort: SearchEffort = FULL_EFFORT) -> DataFrame:
     """Train for accuracy, with a weight sweep and a random search; return the published model's scores."""
     run, output = _trained(spark, folder, FOR_ACCURACY, effort)
-    return output.report(run.model_name, "predictions").withColumns(
-        {
-            "class_weight": F.lit(run.params["class_weight"]),
-            "candidates": F.lit(run.candidates),
-            "trees": F.lit(run.params["n_estimators"]),
-        }
-    )
+    weight = F.lit(run.params["class_weight"]).alias("class_weight")
+    return output.report(run.model_name, "predictions").select("*", weight, *_effort_spent(run))
+
+
+def train_and_serve_job(spark: SparkSession, folder: str, effort: SearchEffort = FULL_EFFORT) -> DataFrame:
+    """Train on the coded splits, serve the model with the vocabularies behind their codes, and score the forms."""
+    inputs = (table_path(folder, name) for name in ("search_grids", "score_requests", "form_fields"))
+    run, results = train_and_serve(spark, folder, *inputs, new_folder(spark, "serving"), folder, SERVED_MODEL, effort)
+    scored = results.where(F.col(OUTCOME) == SCORED)
+    return scored.select(REQUEST_KEY, "category_codes", "p1", "prediction", *_effort_spent(run))
 
 
-def train_recall_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
+def train_recall_job(spark: SparkSession, folder: str, effort: SearchEffort = FULL_EFFORT) -> DataFrame:
     """Train the variant that catches most buyers, by grid search on recall; return its metrics per split."""
     run, output = _trained(spark, folder, FOR_RECALL, effort)
     return output.report(run.model_name, "metrics").select(
@@ -68,8 +75,7 @@ def train_recall_job(spark: SparkSession, folder: str, effort: SearchEffort = TR
         *CONFUSION,
         *RATES,
         F.lit(run.best_score).alias("best_cv_recall"),
-        F.lit(run.candidates).alias("candidates"),
-        F.lit(run.params["n_estimators"]).alias("trees"),
+        *_effort_spent(run),
     )
 
 
@@ -81,7 +87,7 @@ def score_job(spark: SparkSession, folder: str) -> DataFrame:
     return results.select(REQUEST_KEY, CUSTOMERS.identifier, "violations", *verdict)
 
 
-def release_job(spark: SparkSession, folder: str, effort: SearchEffort = TRIAL_EFFORT) -> DataFrame:
+def release_job(spark: SparkSession, folder: str, effort: SearchEffort = FULL_EFFORT) -> DataFrame:
     """Register, prepare, train and score in order, and sum the release up in one row."""
     inputs = (table_path(folder, name) for name in ("upload_lines", "search_grids", "score_requests", "form_fields"))
     return release(spark, *inputs, new_folder(spark, "release"), effort)
@@ -91,7 +97,20 @@ def _registered(spark: SparkSession, folder: str) -> Dataset:
     return register_uploads(spark, table_path(folder, "upload_lines"), new_folder(spark, "datasets"), DATASET_NAME)
 
 
+def _published(spark: SparkSession, folder: str, output: str | None) -> SplitFolder:
+    splits, target = split_tables(spark, folder), SplitFolder(spark, output or new_folder(spark, "splits"))
+    target.publish(replace(splits, features=drop_columns(splits.features, CUSTOMERS.stray)))
+    return target
+
+
 def _trained(spark: SparkSession, folder: str, goal: Goal, effort: SearchEffort) -> tuple[TrainingRun, TrainingFolder]:
-    output = new_folder(spark, "training")
-    run = train_model(spark, folder, table_path(folder, "search_grids"), output, goal, effort)
+    """The codes of the split tables are the served model's, so the new one gets its vocabularies if they are there."""
+    has_models = files.exists(spark, table_path(folder, "model_inputs"))
+    vocabularies = load_vocabularies(spark, folder, SERVED_MODEL) if has_models else None
+    output, grids = new_folder(spark, "training"), table_path(folder, "search_grids")
+    run = train_model(spark, folder, grids, output, goal, effort, vocabularies=vocabularies)
     return run, TrainingFolder(spark, output)
+
+
+def _effort_spent(run: TrainingRun) -> list[Column]:
+    return [F.lit(run.candidates).alias("candidates"), F.lit(run.params["n_estimators"]).alias("trees")]

@@ -21,6 +21,11 @@ PUBLISHED_SPLITS = each(
     " UNION ALL ",
 )
 
+PUBLISHED_ROWS = """
+SELECT split || '_labels' AS output_name, row_no, prod_taken FROM split_labels
+UNION ALL BY NAME
+SELECT split || '_features' AS output_name, * EXCLUDE (split, row_index) FROM split_features"""
+
 REQUEST_VERDICTS = f"""
 WITH {SCORED_REQUESTS},
 refusals AS (

@@ -56,8 +56,13 @@ class ModelStore:
         return (self._service.latest() or {}).get("name")
 
     def put_in_service(self, name: str) -> None:
-        """Point scorers at the version ``name``, after checking that it loads."""
-        self.load(name)
+        """Point scorers at the version ``name``. After an error, the previous one stays in service.
+
+        Raises:
+            ModelNotFoundError: The version does not load.
+            UnservableModelError: It lacks the vocabularies that scoring a request takes.
+        """
+        self.load(name).vocabularies()
         self._service.append({"name": name})
 
 
@@ -75,6 +80,15 @@ def load_model(spark: SparkSession, source: str, name: str | None = None) -> tup
     return name, store.load(name)
 
 
+def load_vocabularies(spark: SparkSession, source: str, name: str | None = None) -> dict[str, tuple[str, ...]]:
+    """The vocabularies of a model that is named as in ``load_model``. A data folder needs only ``model_inputs``."""
+    if name is None or not files.exists(spark, table_path(source, "model_inputs")):
+        return load_model(spark, source, name)[1].vocabularies()
+    if not (found := read_input_tables(spark, source, [name])):
+        raise ModelNotFoundError(f"the tables at {source} lack the inputs of model {name!r}")
+    return found[name].vocabularies
+
+
 def read_input_tables(spark: SparkSession, folder: str, names: Sequence[str] = ()) -> dict[str, Preprocessing]:
     """The preprocessing of the named models, by default of all, from the table ``model_inputs``."""
     inputs = defaultdict(list)

@@ -3,12 +3,15 @@
 import math
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from tabflow import cli
+from tabflow.boosting.params import BoostingParams
 from tabflow.boosting.search_space import SearchEffort
 from tabflow.customers import CUSTOMERS
-from tabflow.errors import ModelNotFoundError, UntrainableError
+from tabflow.errors import ModelNotFoundError, UnservableModelError, UntrainableError
 from tabflow.operators.sampling import train_quotas
 from tabflow.plans import release as release_plan
 from tabflow.plans.prepare import prepare_dataset, read_vocabularies
@@ -16,15 +19,17 @@ from tabflow.plans.register import register_uploads
 from tabflow.plans.score import score_submitted_forms
 from tabflow.plans.search import FOR_RECALL
 from tabflow.plans.train import train_model
-from tabflow.queries import jobs, jobs_sql, profiles_sql, uploads_sql
+from tabflow.plans.train_inferred import train_on_csv
+from tabflow.queries import jobs, jobs_sql, profiles_sql, streams_sql, uploads_sql
 from tabflow.queries.inputs import served_model
 from tabflow.sources.splits import SplitFolder
 from tabflow.sources.tables import table_path
 from tabflow.sources.training_folder import TrainingFolder
 from tests.helpers import Stop, assert_same_table, pairwise_auc, rows_in, run_sql, stop_at
-from tests.rough_tables import HEADER, csv_line
+from tests.rough_tables import HEADER, csv_line, upload
 
 LEAST_EFFORT = SearchEffort(candidates=2, trees=10)
+SHORT_SEARCH = SearchEffort(candidates=4, trees=16)
 
 
 def dataset_of(spark, tmp_path, upload_id, **files):
@@ -44,6 +49,48 @@ def test_prepared_rows_are_the_encoded_complete_records_split_exactly(spark, any
     assert (rows["split"] == "test").sum() == math.ceil(len(rows) / 5)
 
 
+def test_prepared_rows_keep_their_file_names_whatever_these_hold(spark, tmp_path):
+    names = ["", "x\ny.csv", "\r", ' "a", b ', "%0A", "%null"]
+    lines = [line for name in names for line in upload(1, name, [HEADER, csv_line(), csv_line(prod_taken="1")])]
+    pq.write_table(pa.Table.from_pylist(lines), tmp_path / "upload_lines.parquet")
+    assert rows_in(jobs.prepare_job(spark, str(tmp_path)), "file_name") == sorted((name,) for name in names * 2)
+
+
+def test_undeclared_numbers_reach_the_model_and_absent_features_are_skipped(spark, tmp_path, caplog):
+    rows = [f"{no},{no},{no % 2},{no % 2 * 7},30,Male,1.5,{'x' if no == 39 else 5},1,0" for no in range(40)]
+    rows += ["40,40,1,,30,Male,1.5,5,1,0", '41,41,1,"7,30,Male,1.5,5,1,0']
+    (tmp_path / "in").mkdir()
+    header = ",customer_id,prod_taken,visits.web,age,gender,rate,note,Age,split"
+    (tmp_path / "in" / "a.csv").write_text("\n".join([header, *rows]))
+    home = str(tmp_path / "home")
+    output = train_on_csv(spark, str(tmp_path / "in"), home, "m", BoostingParams(n_estimators=3, max_depth=2))
+
+    model = output.models.load("m")
+    treatments = [(item.feature, item.treatment) for item in model.preprocessing.inputs]
+    assert treatments == [("age", "scale"), ("gender", "one_hot"), ("visits.web", "pass"), ("rate", "pass")]
+    assert model.vocabularies() == {"gender": ("Male",)}
+    scores = output.report("m", "predictions")
+    assert rows_in(scores, "customer_id", "prediction") == [(no, no % 2) for no in range(40)]
+    assert {("visits.web", "bigint"), ("rate", "double")} <= set(scores.dtypes)
+    assert rows_in(spark.read.parquet(f"{home}/prepared/quarantine"), "line_no", "reason") == [(43, "quoting")]
+    assert all(f"'{name}'" in caplog.text for name in ("passport", "note", "Age", "split"))
+
+
+def test_a_model_trained_on_coded_splits_serves_requests(spark, medium_folder):
+    scored = jobs.train_and_serve_job(spark, medium_folder, SHORT_SEARCH).toPandas()
+    served = run_sql(medium_folder, streams_sql.ACCEPTED_VERDICTS).to_pandas()
+    both = scored.merge(served, on="request_id", suffixes=("", "_served"))
+    assert len(both) == len(scored) == len(served)
+    assert pairwise_auc(both["prediction_served"], both["p1"]) >= 0.85
+
+    texts = served_model(spark, medium_folder).vocabularies()
+    fields = "SELECT DISTINCT request_id, customer_data.*, interaction_data.* FROM score_requests"
+    for row in scored.merge(run_sql(medium_folder, fields).to_pandas()).to_dict("records"):
+        row["city_tier"] = row["city_tier"].removeprefix("Tier ")
+        codes = [texts[name].index(row[name]) if row[name] in texts[name] else -1 for name in CUSTOMERS.categorical]
+        assert row["category_codes"].tolist() == codes
+
+
 def test_preparing_again_after_a_stop_leaves_one_consistent_set(spark, tmp_path):
     output = str(tmp_path / "prepared")
     both_classes = [HEADER, *[csv_line(), csv_line(prod_taken="1")] * 5]
@@ -73,7 +120,7 @@ def test_unusable_uploads_fail_clearly(spark, tmp_path, lines, message):
 
 
 def test_training_for_accuracy_scores_both_splits_well(spark, medium_folder):
-    scores = jobs.train_job(spark, medium_folder).toPandas()
+    scores = jobs.train_job(spark, medium_folder, SHORT_SEARCH).toPandas()
     balance = {row["split"]: row for row in run_sql(medium_folder, profiles_sql.CLASS_DISTRIBUTION).to_pylist()}
     assert scores.groupby("split")["row_no"].nunique().to_dict() == {s: row["row_count"] for s, row in balance.items()}
     ratio, (weight,) = balance["train"]["imbalance_ratio"], scores["class_weight"].unique()
@@ -83,12 +130,12 @@ def test_training_for_accuracy_scores_both_splits_well(spark, medium_folder):
 
 
 def test_training_for_recall_catches_most_buyers(spark, medium_folder):
-    test = jobs.train_recall_job(spark, medium_folder).where("split = 'test'").first()
+    test = jobs.train_recall_job(spark, medium_folder, SHORT_SEARCH).where("split = 'test'").first()
     assert (test.tn + test.fp + test.fn + test.tp, test.fn + test.tp) == (test.row_count, test.buyers)
     assert min(test.recall, test.accuracy, test.best_cv_recall) > 0.65
 
 
-def test_a_model_is_published_even_if_the_run_cannot_be_logged(spark, rough_folder, tmp_path, caplog):
+def test_an_unlogged_model_is_published_but_needs_vocabularies_to_serve(spark, rough_folder, tmp_path, caplog):
     (tmp_path / "runs").write_text("in the way")
     grids = table_path(rough_folder, "search_grids")
     run = train_model(spark, rough_folder, grids, str(tmp_path), FOR_RECALL, LEAST_EFFORT)
@@ -98,6 +145,12 @@ def test_a_model_is_published_even_if_the_run_cannot_be_logged(spark, rough_fold
     assert [output.report(run.model_name, name).count() for name in ("class_report", "candidates")] == [10, 2]
     assert "could not write the run log" in caplog.text
 
+    output.models.save("old", served_model(spark, rough_folder))
+    output.models.put_in_service("old")
+    with pytest.raises(UnservableModelError, match="no vocabularies"):
+        output.models.put_in_service(run.model_name)
+    assert output.models.in_service() == "old"
+
 
 def test_training_needs_all_of_its_inputs(spark, small_folder, tmp_path):
     with pytest.raises(FileNotFoundError, match="train_features"):
@@ -117,6 +170,7 @@ def test_scoring_writes_nothing_without_its_model_and_replaces_its_last_run(spar
     quarantine = spark.read.parquet(f"{tmp_path}/results/outcome=quarantine").collect()
     assert quarantine
     assert all(row.violations and str(row.request_id) in row.submitted and row.p1 is None for row in quarantine)
+    assert any('"remarks"' in row.submitted for row in quarantine)
 
 
 def test_a_failed_release_keeps_the_old_model_and_a_restart_completes_it(spark, medium_folder, tmp_path):
