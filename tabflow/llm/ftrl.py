@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.errors import TooLargeError
 from tabflow.llm.arrays import offsets_of, run_sums, text_slices
+from tabflow.operators.frames import collect_bounded
 
 _SLOT_BITS = 20
 _EXAMPLE_BYTES = 128
@@ -132,11 +132,9 @@ def _averaged_pass(
 
     trained = dealt.groupBy("shard").applyInArrow(train_shard, "key long, output long, weight double, squares double")
     # Decimal sums do not depend on the order of their terms, so reruns give the same model.
-    weight, squares = (F.sum(F.col(name).cast("decimal(24, 12)")).cast("double") for name in ("weight", "squares"))
-    averaged = trained.groupBy("key", "output").agg((weight / shards).alias("weight"), (squares / shards).alias("squares"))
-    cells = averaged.limit(settings.most_weights + 1).toArrow()
-    if len(cells) > settings.most_weights:
-        raise TooLargeError(f"the model has more than {settings.most_weights:,} weights; raise l1 or most_weights")
+    means = (f"double(sum({name}::decimal(24, 12))) / {shards} AS {name}" for name in ("weight", "squares"))
+    averaged = trained.groupBy("key", "output").agg(*map(F.expr, means))
+    cells = collect_bounded(averaged, settings.most_weights, "the model")
     keys, row = np.unique(np.append(np.asarray(cells["key"]), BIAS), return_inverse=True)
     model = LinearModel(keys, *np.zeros((2, len(keys), start.weights.shape[1])))
     at = row[:-1], np.asarray(cells["output"])

@@ -97,7 +97,8 @@ class LanguageModel:
                 has_letter = np.asarray(pc.fill_null(pc.match_substring_regex(texts, r"\p{L}"), False))
                 determined = has_letter & bool(self.languages)
                 winners = np.where(determined, chances.argmax(axis=1), len(self.languages))
-                yield pa.StructArray.from_arrays([names.take(winners), chances.max(axis=1) * determined], ["lang", "score"])
+                scores = chances.max(axis=1) * determined
+                yield pa.StructArray.from_arrays([names.take(winners), scores], ["lang", "score"])
 
         return F.arrow_udf(predictions, "lang string, score double")(text)
 
@@ -108,7 +109,9 @@ class LanguageModel:
         return np.concatenate([margins(self.features(part["text"])) for part in slices])
 
 
-def fit_languages(docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS
+) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Document frequencies are counted over all of these rows.
 
     Args:

@@ -85,7 +85,9 @@ def take_copies(docs: DataFrame, mix: DataFrame) -> DataFrame:
     return taken.select(F.inline(F.array_repeat("row", F.col("copies"))))
 
 
-def source_targets(sizes: Mapping[Source, int], weights: Weights, budget: float, most_copies: int) -> dict[Source, float]:
+def source_targets(
+    sizes: Mapping[Source, int], weights: Weights, budget: float, most_copies: int
+) -> dict[Source, float]:
     """Share ``budget`` times all words by weight. A source stops at its cap, and the others share the excess."""
     if any(weight < 0 for weight in weights.values()):
         raise ValueError("no weight may be negative")

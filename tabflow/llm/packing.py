@@ -48,7 +48,8 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: in
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
-    definition = Tokenizer.from_file(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).to_str()
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
+    definition = Tokenizer.from_file(vocabulary).to_str()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None

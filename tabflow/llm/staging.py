@@ -11,7 +11,11 @@ from tabflow.sources.workspace import ScratchTable, checkpoint
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Small row groups let many tasks share a file, and keep a writer's buffer small.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1", "parquet.block.size": str(8 << 20)}
+_PARQUET_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "parquet.block.size": str(8 << 20),
+}
 
 
 class Staging:

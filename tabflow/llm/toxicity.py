@@ -66,7 +66,8 @@ class ToxicityModel:
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             margins = self.linear.scorer()
             for texts in batches:
-                parts = [margins(self.features(part["text"])) for part in text_slices([pa.record_batch({"text": texts})])]
+                slices = text_slices([pa.record_batch({"text": texts})])
+                parts = [margins(self.features(part["text"])) for part in slices]
                 yield pa.array(ftrl.probabilities(np.concatenate(parts) + self.prior_shift)[:, 0])
 
         return F.arrow_udf(scores, "double")(text)
@@ -96,7 +97,8 @@ def fit_toxicity(
         rates = {target: min(1.0, examples_per_class / size) for target, size in sizes.items()}
         sample = F.broadcast(class_sample(targets, rates))
         examples = staging.store(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id").distinct())
-        return ToxicityModel(ftrl.fit(examples, features, 1, settings), features, math.log(rates.get(0, 1.0) / rates[1]))
+        linear = ftrl.fit(examples, features, 1, settings)
+    return ToxicityModel(linear, features, math.log(rates.get(0, 1.0) / rates[1]))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:

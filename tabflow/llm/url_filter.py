@@ -84,7 +84,7 @@ def filter_urls(
     ruled = addressed.withColumn("ruling", _ruling(rules)).select("page_id", "host", "path", "ruling.*")
 
     with Staging() as staging:
-        shares = [F.avg(F.col("verdict").eqNullSafe(verdict).cast("double")).alias(verdict) for verdict in (ALLOW, BLOCK)]
+        shares = [F.avg(F.col("verdict").eqNullSafe(side).cast("double")).alias(side) for side in (ALLOW, BLOCK)]
         weights = ruled.groupBy("host").agg(*shares).unpivot("host", [ALLOW, BLOCK], "verdict", "weight")
         if seeds is not None:
             weights = weights.union(seeds.select(_lower(F.col("host")), "verdict", "weight"))
@@ -138,7 +138,7 @@ def host_reputation(links: DataFrame, seeds: DataFrame, propagation: Propagation
             updated = staging.store(totals.agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")))
             staging.release(scores)
             scores = updated
-        trust, distrust = (F.sum(F.when(F.col("verdict") == side, F.col("score")).otherwise(0.0)) for side in (ALLOW, BLOCK))
+        trust, distrust = (F.expr(f"sum(if(verdict = '{side}', score, 0))") for side in (ALLOW, BLOCK))
         return staging.result(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")))
 
 
