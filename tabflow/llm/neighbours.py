@@ -19,6 +19,7 @@ from tabflow.llm.tiles import block_of
 from tabflow.llm.vantage_tree import TreeSearch, build_tree
 from tabflow.llm.vectors import as_matrix, is_usable
 
+_QUERIES_AT_ONCE = 512
 _FINDS = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
 
@@ -49,7 +50,7 @@ class VantageIndex:
         schema = dealt.withColumns({"place": F.lit(0).cast("long"), "radius": F.lit(0.0)}).schema
         return cls(Staging.result(dealt.groupBy("length", "shard").applyInArrow(grow, schema)), shards)
 
-    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.5, block_rows: int = 1024) -> DataFrame:
+    def search(self, queries: DataFrame, k: int = 10, relaxation: float = 1.5, block_rows: int = 8192) -> DataFrame:
         """Each query's ``k`` nearest vectors of its own length, other than the one with its own id.
 
         Args:
@@ -71,7 +72,9 @@ class VantageIndex:
             tree = tree.sort_by("place")
             ids, radii = np.asarray(tree["vec_id"]), np.asarray(tree["radius"])
             search = TreeSearch(ids, as_matrix(tree["embedding"]), radii, k, relaxation)
-            return pa.table([*search.nearest(np.asarray(block["vec_id"]), as_matrix(block["embedding"]))], _FINDS)
+            parts = block.to_batches(_QUERIES_AT_ONCE)
+            finds = (search.nearest(np.asarray(part["vec_id"]), as_matrix(part["embedding"])) for part in parts)
+            return pa.concat_tables(pa.table(list(columns), schema=_FINDS) for columns in finds)
 
         queries = _usable(queries)
         blocks = _parts(queries.count(), block_rows)
