@@ -82,7 +82,7 @@ class LanguageModel:
     linear: LinearModel
     temperature: float = 1.0
 
-    def predict(self, text: Column | str) -> Column:
+    def predict(self, text: str = "text") -> Column:
         """A struct of the likeliest ``lang`` of a whole text, and its probability as ``score``.
 
         A text that is null or has no letter gets ``und`` and 0. A tie goes to the language that sorts first.
@@ -100,7 +100,7 @@ class LanguageModel:
                 scores = chances.max(axis=1) * determined
                 yield pa.StructArray.from_arrays([names.take(winners), scores], ["lang", "score"])
 
-        return F.arrow_udf(predictions, "lang string, score double")(text)
+        return F.arrow_udf(predictions, "lang string, score double")(F.col(text).cast("string"))
 
     def margins(self, texts: pa.Array) -> np.ndarray:
         """The uncalibrated margin of each text (rows) for each language (columns)."""

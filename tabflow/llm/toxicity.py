@@ -60,7 +60,7 @@ class ToxicityModel:
     features: WordFeatures
     prior_shift: float
 
-    def score(self, text: Column | str) -> Column:
+    def score(self, text: str = "text") -> Column:
         """The probability that a whole text is toxic. A null text scores like an empty one, by the bias alone."""
 
         def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -70,7 +70,7 @@ class ToxicityModel:
                 parts = [margins(self.features(part["text"])) for part in slices]
                 yield pa.array(ftrl.probabilities(np.concatenate(parts) + self.prior_shift)[:, 0])
 
-        return F.arrow_udf(scores, "double")(text)
+        return F.arrow_udf(scores, "double")(F.col(text).cast("string"))
 
 
 def fit_toxicity(
