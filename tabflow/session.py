@@ -1,4 +1,7 @@
-"""A Spark session for running the library on one machine."""
+"""A Spark session for running the library on one machine, and settings that hold for a while."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -16,3 +19,16 @@ def local_session(name: str = "tabflow", cores: int | str = "*", memory: str = "
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` within a ``with`` block, except those that the session has chosen itself."""
+    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -39,12 +39,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage, for plans that read it several times."""
-    if scope := _scope.get():
-        return scope.enter_context(ScratchTable(df))
+    if _scope.get():
+        return table_checkpoint(df)
     shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
+def table_checkpoint(df: DataFrame, **parquet_options: str) -> DataFrame:
+    """A ``checkpoint`` as a compressed table, for bulky rows. Spark's own cleaner does not remove it."""
+    table, scope = ScratchTable(df, **parquet_options), _scope.get()
+    return scope.enter_context(table) if scope else table.rows
+
+
 @contextmanager
 def temporary_checkpoints() -> Iterator[None]:
     """Give back the space of every ``checkpoint`` made within a ``with`` block or a decorated function.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tabflow.session import default_settings
 from tabflow.sources import files
 from tabflow.sources.table_store import TableStore
 from tabflow.sources.tables import SCHEMAS
@@ -81,7 +81,8 @@ def run_batches(
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{round(pace.poll_seconds * 1000)} milliseconds")
-    with _state_on_disk(stream.sparkSession):
+    # A query copies the session's settings as it starts, so they need to hold only for that moment.
+    with default_settings(stream.sparkSession, _STATE_SETTINGS):
         return writer.foreachBatch(on_batch).start()
 
 
@@ -112,16 +113,3 @@ def keep_table_current(
 ) -> StreamingQuery:
     """Start upserting the rows of a streaming aggregation into a table, as they change."""
     return commit_batches(aggregated, lambda store, rows: store.upsert(table, rows, key), output, progress, pace)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so they need to hold only for that moment."""
-    unset = {name: value for name, value in _STATE_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
