@@ -17,15 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tabflow.llm.arrays import as_binary, offsets_of, ranges, text_slices
+from tabflow.llm.arrays import as_binary, offsets_of, ranges
 from tabflow.llm.packing_plan import Pattern, plan_patterns
 from tabflow.llm.staging import Staging
 from tabflow.llm.tokenization import TOKEN, TextEncoder
 from tabflow.operators.frames import collect_small, small_table
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
-# The more text is encoded at once, the fewer of its words are new.
-_ENCODED_BYTES = 40 << 20
 # The pieces of a length are ranked in strands. This bounds their number, beyond one for each length.
 _MOST_STRANDS = 1 << 16
 _LEAST_STRAND_ROWS = 128
@@ -53,7 +51,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str | None = None, capacity: in
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
-        for batch in text_slices(batches, _ENCODED_BYTES):
+        for batch in batches:
             encoder = encoder or TextEncoder(definition)
             for part, ids, offsets in encoder.encode(batch):
                 yield _pieces(part["doc_id"], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)

@@ -9,7 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tabflow.sources.workspace import ScratchTable, checkpoint
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is stored: its shuffle files go as soon as it ends, not at some later garbage collection, and
+# long texts reach Python in modest batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Small row groups let many tasks share a file, and keep a writer's buffer small.
 _PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -49,7 +54,7 @@ class Staging:
     @staticmethod
     def result(rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint, which outlives the block."""
-        with _shuffle_files_released(rows.sparkSession):
+        with _step_settings(rows.sparkSession):
             return checkpoint(rows)
 
     @staticmethod
@@ -59,16 +64,18 @@ class Staging:
 
 
 def _written(rows: DataFrame) -> ScratchTable:
-    with _shuffle_files_released(rows.sparkSession):
+    with _step_settings(rows.sparkSession):
         return ScratchTable(rows, **_PARQUET_OPTIONS)
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a step's shuffle files when the step is stored, not at some later garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+def _step_settings(spark: SparkSession) -> Iterator[None]:
+    """A setting that the session has chosen itself stays."""
+    unset = {name: value for name, value in _STEP_SETTINGS.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name in unset:
+            spark.conf.unset(name)

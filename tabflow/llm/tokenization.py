@@ -18,13 +18,18 @@ TOKEN = np.dtype("<u4")
 # The UTF-8 lead bytes of visible characters: no white space of Unicode starts with one of them.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
 _WORDS_PER_CALL = 256
+_LOOKED_UP_BYTES = 4 << 20
+# With more words than this, the encoder forgets them and starts anew.
+MOST_KNOWN_WORDS = 1_000_000
+
+Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. A null text is empty.
 
     A plain byte-level BPE starts a new token at every space before a visible character. With such a
-    vocabulary, texts are cut there and each distinct word of a batch is encoded once.
+    vocabulary, texts are cut there, and only the words that the encoder has not met yet are encoded.
     """
 
     def __init__(self, definition: str):
@@ -32,25 +37,46 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_lengths(json.loads(definition))
+        self._forget()
 
-    def encode(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    def encode(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
         """For each slice of a batch with a column ``text``: the slice, its ids, and where each text's ids start."""
-        if self._token_bytes is None:
-            for part in text_slices([batch]):
-                lists = self._encode_each(pc.fill_null(part["text"], "").to_pylist())
-                yield part, np.fromiter(chain.from_iterable(lists), TOKEN), offsets_of(np.array([*map(len, lists)]))
-            return
+        encode_part = self._encode_whole if self._token_bytes is None else self._encode_by_words
+        for part in text_slices([batch], _LOOKED_UP_BYTES):
+            yield from encode_part(part)
+
+    def _encode_whole(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
+        lists = self._encode_each(pc.fill_null(batch["text"], "").to_pylist())
+        yield batch, np.fromiter(chain.from_iterable(lists), TOKEN), offsets_of(np.array([*map(len, lists)]))
+
+    def _encode_by_words(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
         words, first_word = _cut_into_words(batch["text"])
-        ids, first_id = self._encode_words(words.dictionary)
-        word_nos, row = np.asarray(words.indices), 0
+        word_nos, row = self._learn(words.dictionary)[np.asarray(words.indices)], 0
         for part in text_slices([batch]):
             bounds = first_word[row : row + len(part) + 1]
             used = word_nos[bounds[0] : bounds[-1]]
-            starts = first_id[used]
-            counts = first_id[used + 1] - starts
-            yield part, ids[ranges(starts, counts)], offsets_of(counts)[bounds - bounds[0]]
+            starts = self._first_id[used]
+            counts = self._first_id[used + 1] - starts
+            yield part, self._ids[ranges(starts, counts)], offsets_of(counts)[bounds - bounds[0]]
             row += len(part)
 
+    def _learn(self, words: pa.BinaryArray) -> np.ndarray:
+        """The number of each of some distinct words among the known ones, to which the new ones are added."""
+        if len(self._known) > MOST_KNOWN_WORDS:
+            self._forget()
+        places = pc.index_in(self._known, words)
+        numbers = np.full(len(words), -1)
+        numbers[np.asarray(places.drop_null())] = np.flatnonzero(places.is_valid())
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._known) + np.arange(len(new))
+        ids, first_id = self._encode_words(words.take(new))
+        self._first_id = np.concatenate((self._first_id, len(self._ids) + first_id[1:]))
+        self._known, self._ids = pa.concat_arrays([self._known, words.take(new)]), np.concatenate((self._ids, ids))
+        return numbers
+
+    def _forget(self) -> None:
+        self._known, self._ids, self._first_id = pa.array([], pa.binary()), np.zeros(0, TOKEN), np.zeros(1, np.int64)
+
     def _encode_words(self, words: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all words, and where each word's start. Words that cannot merge share a call."""
         data, offsets = text_bytes(words)

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from tabflow.llm import tokenization
 from tabflow.llm.packing import assemble_sequences, assign_sequences, tokenize_pieces
 from tabflow.llm.packing_plan import plan_patterns
 from tabflow.llm.staging import Staging
@@ -33,7 +34,8 @@ def sequences_of(counts, capacity):
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_distinct_words_once_gives_the_ids_of_whole_texts(name):
+def test_encoding_distinct_words_once_gives_the_ids_of_whole_texts(name, monkeypatch):
+    monkeypatch.setattr(tokenization, "MOST_KNOWN_WORDS", 60)
     plain = tokenizer(name)
     encoder = TextEncoder(plain.to_str())
 
