@@ -57,7 +57,9 @@ def find_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5) ->
         is_earlier = F.col("source") < F.col("doc_id")
         probe = F.struct("first_seed", "last_seed", "start", is_earlier.alias("is_earlier"), passage.alias("passage"))
         probes = chains.join(texts.withColumnRenamed("doc_id", "source"), "source")
-        probed = probes.groupBy("doc_id").agg(F.collect_list(probe).alias("probes")).join(texts, "doc_id")
+        # Dealt before they are gathered, or a partial aggregation would sort each chain with its whole source text.
+        probes = probes.select("doc_id", probe.alias("probe")).repartition("doc_id")
+        probed = probes.groupBy("doc_id").agg(F.collect_list("probe").alias("probes")).join(texts, "doc_id")
         schema = "doc_id long, start_word int, end_word int, start_byte int, end_byte int, upper long, lower long"
         extend = partial(_extend, min_words=min_words, anchor_words=anchor_words)
         extended = staging.store(probed.mapInArrow(extend, schema))
