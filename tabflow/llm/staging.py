@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from pyspark.sql import DataFrame
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tabflow.sources.workspace import ScratchTable, checkpoint
+from tabflow.session import default_settings
+from tabflow.sources.workspace import ScratchTable, checkpoint, table_checkpoint
 
 # While a step is stored: its shuffle files go as soon as it ends, not at some later garbage collection, and
 # long texts reach Python in modest batches.
@@ -42,7 +40,8 @@ class Staging:
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now. The returned table can be read until it is released or the block ends."""
-        table = _written(rows)
+        with default_settings(rows.sparkSession, _STEP_SETTINGS):
+            table = ScratchTable(rows, **_PARQUET_OPTIONS)
         self._tables[id(table.rows)] = table
         return table.rows
 
@@ -54,28 +53,11 @@ class Staging:
     @staticmethod
     def result(rows: DataFrame) -> DataFrame:
         """Compute ``rows`` into a checkpoint, which outlives the block."""
-        with _step_settings(rows.sparkSession):
+        with default_settings(rows.sparkSession, _STEP_SETTINGS):
             return checkpoint(rows)
 
     @staticmethod
     def keep(rows: DataFrame) -> DataFrame:
-        """Like ``result``, for bulky rows: a compressed table, which stays until the shared folder is cleared."""
-        return _written(rows).rows
-
-
-def _written(rows: DataFrame) -> ScratchTable:
-    with _step_settings(rows.sparkSession):
-        return ScratchTable(rows, **_PARQUET_OPTIONS)
-
-
-@contextmanager
-def _step_settings(spark: SparkSession) -> Iterator[None]:
-    """A setting that the session has chosen itself stays."""
-    unset = {name: value for name, value in _STEP_SETTINGS.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+        """Like ``result``, for bulky rows: the checkpoint is a compressed table."""
+        with default_settings(rows.sparkSession, _STEP_SETTINGS):
+            return table_checkpoint(rows, **_PARQUET_OPTIONS)
