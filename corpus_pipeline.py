@@ -19,6 +19,7 @@ from tabflow.llm.staging import Staging
 from tabflow.llm.substring_dedup import find_repeats, remove_repeats
 from tabflow.llm.toxicity import drop_toxic, fit_toxicity
 from tabflow.sources.tables import read_table
+from tabflow.sources.workspace import ScratchTable, temporary_checkpoints
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,11 +59,11 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the last one's output as stored."""
-    *cleaning, (_, last) = STAGES
-    docs, stored = read_table(spark, sf_dir, "documents"), []
-    with Staging() as staging:
-        for _, stage in cleaning:
-            docs = staging.store(stage(spark, docs, sf_dir))
-            staging.release(*stored)
-            stored = [docs]
-        return staging.keep(last(spark, docs, sf_dir))
+    docs, previous = read_table(spark, sf_dir, "documents"), None
+    for _, stage in STAGES:
+        with temporary_checkpoints():
+            output = ScratchTable(stage(spark, docs, sf_dir), compression="zstd")
+        if previous:
+            previous.discard()
+        docs, previous = output.rows, output
+    return docs
