@@ -94,7 +94,7 @@ class TableStore:
         schema = StructType.fromJson(table["schema"])
         reader, folders = self._spark.read.schema(schema), [files.join(self._folder, part["folder"]) for part in parts]
         if table.get("partition_by"):
-            return reduce(DataFrame.union, map(reader.parquet, folders)).select(*map(quoted, schema.names))
+            return reduce(DataFrame.unionByName, map(reader.parquet, folders)).select(*map(quoted, schema.names))
         rows = reader.parquet(*folders)
         if not table["key"] or len(parts) == 1:
             return rows

@@ -21,7 +21,7 @@ from tabflow.sources.training_folder import TrainingFolder
 from tabflow.streaming import ingest, monitors, scorer
 from tabflow.streaming.retrain import start_retraining
 from tabflow.streaming.runtime import Pace
-from tests.helpers import assert_same_table, rows_in, run_sql, stop_at
+from tests.helpers import assert_same_table, nothing_left_behind, rows_in, run_sql, spoil, stop_at
 from tests.rough_tables import HEADER, csv_line, upload
 
 LEAST_EFFORT = SearchEffort(candidates=2, trees=10)
