@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,11 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabflow.llm.arrays import as_lists, flatten, mix, owners
-from tabflow.llm.components import connected_components, merge_labels
+from tabflow.llm.arrays import as_lists, mix
 from tabflow.llm.identity import one_row_per_id
+from tabflow.llm.neighbourhoods import count_links
 from tabflow.llm.staging import Staging
-from tabflow.llm.tiles import block_of, tiles_of
 from tabflow.llm.vectors import as_matrix, is_usable
 
 _VECTORS_AT_ONCE = 1024
@@ -96,12 +96,8 @@ def near_duplicate_vectors(
         copies = rows.where(comparable).groupBy("digest", "label", "embedding")
         distinct = staging.store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
         members = _neighbourhoods(distinct, threshold, hashing, staging)
-        checked = staging.store(_check_neighbourhoods(members, distinct, threshold, block_rows, staging))
-        outcomes = staging.store(
-            distinct.select("digest", "node", "copies")
-            .join(checked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-            .join(connected_components(checked.select("node", "parent"), staging), "node", "left")
-        )
+        counted = count_links(members, F.lit(1 / block_rows), partial(_close_pairs, threshold=threshold), staging)
+        outcomes = staging.store(distinct.select("digest", "node", "copies").join(counted, "node", "left"))
         linked = rows.where(comparable).select("vec_id", "digest").join(outcomes, "digest")
         linked = linked.selectExpr("vec_id", "copies - 1 + coalesce(links, 0)", "coalesce(parent, node)")
         alone = rows.where(~comparable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
@@ -109,7 +105,7 @@ def near_duplicate_vectors(
 
 
 def _neighbourhoods(distinct: DataFrame, threshold: float, hashing: StableHashing, staging: Staging) -> DataFrame:
-    """For each vector that shares a bucket: ``node`` and ``leaders``, the smallest member of each such bucket."""
+    """The vectors that share a bucket, each with its ``leaders``: the smallest member of each such bucket."""
 
     def hash_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -128,53 +124,17 @@ def _neighbourhoods(distinct: DataFrame, threshold: float, hashing: StableHashin
     entries = sized.mapInArrow(hash_vectors, schema).withColumn("bucket", F.explode("buckets")).select("node", *key)
     buckets = entries.groupBy(*key).agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     shared = staging.store(buckets.where("size > 1").drop("size"))
-    return staging.store(entries.join(shared, key).groupBy("node").agg(F.collect_set("leader").alias("leaders")))
+    followers = entries.join(shared, key).groupBy("node").agg(F.collect_set("leader").alias("leaders"))
+    return staging.store(followers.join(distinct.select("node", "copies", "embedding"), "node"))
 
 
-def _check_neighbourhoods(
-    members: DataFrame, distinct: DataFrame, threshold: float, block_rows: int, staging: Staging
-) -> DataFrame:
-    """Per vector and tile: its number of ``links`` there, and a ``parent`` that keeps them connected."""
-    leader = F.explode("leaders").alias("leader")
-    blocks = staging.store(
-        members.select(leader).groupBy("leader").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    )
-    tiled = (
-        members.join(distinct.select("node", "copies", "embedding"), "node")
-        .select("*", leader)
-        .join(blocks, "leader")
-        .withColumn("block", block_of("node", F.col("blocks")))
-        .select("*", tiles_of(F.col("block"), F.col("blocks"), F.col("blocks")))
-    )
-    return tiled.groupBy("leader", "low", "high").applyInArrow(
-        lambda tile: _check_tile(tile, threshold), "node long, parent long, links long"
-    )
-
-
-def _check_tile(tile: pa.Table, threshold: float) -> pa.Table:
-    nodes, copies, block = (np.asarray(tile[name]) for name in ("node", "copies", "block"))
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
+def _close_pairs(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    block, low, high = np.asarray(tile["block"]), tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     vectors, norms = _scaled(tile["embedding"])
     linked = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right]) >= threshold
-    if low == high:
-        linked = np.triu(linked, 1)
-
-    # A pair belongs to the smallest leader that its vectors share.
-    leaders, offsets = flatten(tile["leaders"])
-    follower = owners(offsets)
-    place = np.zeros(len(nodes), np.int64)
-    place[left], place[right] = np.arange(len(left)), np.arange(len(right))
-    earlier, followers = np.unique(leaders[leaders < leader], return_counts=True)
-    for other in earlier[followers > 1]:
-        led = follower[leaders == other]
-        linked[np.ix_(place[led[block[led] == low]], place[led[block[led] == high]])] = False
-
-    rows, columns = np.nonzero(linked)
-    one, other = left[rows], right[columns]
-    links = np.bincount(one, copies[other], len(nodes)) + np.bincount(other, copies[one], len(nodes))
-    parents = nodes[merge_labels(np.arange(len(nodes)), one, other)]
-    return pa.table({"node": nodes, "parent": parents, "links": links.astype(np.int64)}).filter(links > 0)
+    rows, columns = np.nonzero(np.triu(linked, 1) if low == high else linked)
+    return left[rows], right[columns]
 
 
 def _scaled(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:

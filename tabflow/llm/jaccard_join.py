@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tabflow.llm.arrays import as_lists, distinct_in_runs, flatten, mix, offsets_of, owners, run_sums, text_slices
 from tabflow.llm.components import LINK_SCHEMA, connected_components, spanning_links
 from tabflow.llm.identity import one_row_per_id, texts_by_id
+from tabflow.llm.neighbourhoods import count_links
 from tabflow.llm.size_aware import SizeAwareJoin
 from tabflow.llm.staging import Staging
 from tabflow.llm.tiles import block_of, tiles_of
@@ -36,7 +37,11 @@ _ENTRIES_PER_SET = 64
 
 
 def jaccard_components(
-    docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5, block_entries: int = 1 << 19
+    docs: DataFrame,
+    threshold: float = 0.75,
+    shingle_words: int = 5,
+    block_entries: int = 1 << 19,
+    with_link_counts: bool = False,
 ) -> DataFrame:
     """Group the documents that are connected by a Jaccard similarity of at least ``threshold``.
 
@@ -46,6 +51,8 @@ def jaccard_components(
     Args:
         docs: Has ``doc_id`` and ``text``. Other columns are ignored, whatever their names.
         block_entries: About how many list entries make a block. It changes the cost, never the result.
+        with_link_counts: Whether to add ``n_links``, the number of other documents linked directly. That takes
+            all tiles of a crowded neighbourhood, so the work grows with the square of its near copies.
 
     Returns:
         Per document: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable) and ``kept``
@@ -61,13 +68,18 @@ def jaccard_components(
     with Staging() as staging:
         digests = partial(_digests, shingle_words=shingle_words)
         sets = staging.store(texts.mapInArrow(digests, "doc_id long, n_shingles long, upper long, lower long"))
-        distinct = staging.store(sets.where("n_shingles > 0").groupBy(*_DIGEST).agg(F.min("doc_id").alias("node")))
+        copies = sets.where("n_shingles > 0").groupBy(*_DIGEST)
+        distinct = staging.store(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
         suspects = staging.store(_suspects(texts, distinct, least, shingle_words))
         profiles = _profiles(texts.join(suspects, "doc_id", "left_semi"), least, shingle_words, staging)
-        components = _join_neighbourhoods(profiles, least, block_entries, staging)
-        grouped = sets.join(distinct.join(components, "node", "left"), _DIGEST, "left")
-        result = grouped.select("doc_id", "n_shingles", F.coalesce("parent", "node", "doc_id").alias("component_id"))
-        return staging.result(result.withColumn("kept", F.expr("doc_id = component_id")))
+        if with_link_counts:
+            linked = _counted_links(profiles, distinct, least, block_entries, staging)
+        else:
+            linked = _join_neighbourhoods(profiles, least, block_entries, staging)
+        grouped = sets.join(distinct.join(linked, "node", "left"), _DIGEST, "left")
+        groups = ["coalesce(parent, node, doc_id) AS component_id", "doc_id = component_id AS kept"]
+        counts = ["zeroifnull(copies - 1) + zeroifnull(links) AS n_links"] if with_link_counts else []
+        return staging.result(grouped.selectExpr("doc_id", "n_shingles", *groups, *counts))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.75, shingle_words: int = 5) -> DataFrame:
@@ -188,10 +200,25 @@ def _join_neighbourhoods(profiles: DataFrame, least: Fraction, block_entries: in
     return components if bridges.isEmpty() else connected_components(components.union(bridges), staging)
 
 
+def _counted_links(
+    profiles: DataFrame, distinct: DataFrame, least: Fraction, block_entries: int, staging: Staging
+) -> DataFrame:
+    def similar_pairs(sets: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        join = _join_of(sets, least)
+        return join.pairs(join.cheapest_boundary())
+
+    members = profiles.withColumnRenamed("doc_id", "node").join(distinct.select("node", "copies"), "node")
+    block_share = (F.size("bundles") + _ENTRIES_PER_SET) / block_entries
+    return count_links(staging.store(members), block_share, similar_pairs, staging)
+
+
 def _link_sets(sets: pa.Table, least: Fraction) -> pa.Table:
     """Join the sets of one task. Sets with the same ``node`` are known to be connected."""
-    nodes = np.asarray(sets["node"])
-    (bundles, offsets), (weights, _) = flatten(sets["bundles"]), flatten(sets["weights"])
-    join = SizeAwareJoin(np.asarray(sets["n_shingles"]), offsets, bundles, weights, least)
+    nodes, join = np.asarray(sets["node"]), _join_of(sets, least)
     _, first, component = np.unique(nodes, return_index=True, return_inverse=True)
     return spanning_links(nodes, join.connect(first[component], join.cheapest_boundary()))
+
+
+def _join_of(sets: pa.Table, least: Fraction) -> SizeAwareJoin:
+    (bundles, offsets), (weights, _) = flatten(sets["bundles"]), flatten(sets["weights"])
+    return SizeAwareJoin(np.asarray(sets["n_shingles"]), offsets, bundles, weights, least)

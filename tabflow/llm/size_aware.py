@@ -21,7 +21,7 @@ _SCAN_SETUP_COST = 4000
 
 
 class SizeAwareJoin:
-    """Connects the sets whose Jaccard similarity reaches a threshold.
+    """Finds the sets whose Jaccard similarity reaches a threshold.
 
     Items that occur in exactly the same sets are given as one bundle, whose weight is their number.
 
@@ -55,6 +55,16 @@ class SizeAwareJoin:
         as_large = _SCAN_SETUP_COST + run_sums(met, self._offsets)
         return int(np.argmin(np.cumsum(np.bincount(widths + 1, as_small - as_large))))
 
+    def pairs(self, boundary: int) -> tuple[np.ndarray, np.ndarray]:
+        """The two ends of each similar pair, once."""
+        is_large = np.diff(self._offsets) >= boundary
+        found = [self._pairs_by_subsets(np.flatnonzero(~is_large))]
+        for one in np.flatnonzero(is_large).tolist():
+            partners = self._scan(one)
+            partners = partners[~is_large[partners] | (partners < one)]
+            found.append((np.full_like(partners, one), partners))
+        return tuple(map(np.concatenate, zip(*found)))
+
     def connect(self, labels: np.ndarray, boundary: int) -> np.ndarray:
         """Merge the components that ``labels`` describes (see ``merge_labels``) along all similar pairs."""
         is_large = np.diff(self._offsets) >= boundary

@@ -1,8 +1,9 @@
 """The Jaccard join, and the size-aware join inside it, against all pairs."""
 
 import random
+from collections import Counter
 from fractions import Fraction
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pytest
@@ -16,9 +17,8 @@ from tests.helpers import rows_in, table
 from tests.llm.corpora import DOCUMENTS, documents, edited, prose, smallest_reachable, words_of
 
 
-def components_of(sets, threshold):
-    pairs = combinations(sets.items(), 2)
-    return smallest_reachable(sets, ((a, b) for (a, x), (b, y) in pairs if x and len(x & y) >= threshold * len(x | y)))
+def links_of(sets, threshold):
+    return [(a, b) for (a, x), (b, y) in combinations(sets.items(), 2) if x and len(x & y) >= threshold * len(x | y)]
 
 
 def shingles_of(text, length):
@@ -39,10 +39,11 @@ def join_of(sets, threshold):
     st.sampled_from([Fraction(1, 5), Fraction(1, 2), Fraction(3, 4), Fraction(1)]),
     st.integers(0, 11),
 )
-def test_any_boundary_between_small_and_large_sets_gives_the_same_components(sets, threshold, boundary):
+def test_any_boundary_between_small_and_large_sets_gives_the_same_links(sets, threshold, boundary):
     items = {no: {(item, copy) for item in own for copy in range(item % 3 + 1)} for no, own in enumerate(sets)}
-    labels = join_of(sets, threshold).connect(np.arange(len(sets)), boundary)
-    assert dict(enumerate(labels.tolist())) == components_of(items, threshold)
+    join, links = join_of(sets, threshold), links_of(items, threshold)
+    assert sorted(tuple(sorted(pair)) for pair in zip(*join.pairs(boundary))) == links
+    assert dict(enumerate(join.connect(np.arange(len(sets)), boundary).tolist())) == smallest_reachable(items, links)
 
 
 def test_the_cheapest_boundary_lies_between_short_and_long_sets():
@@ -67,11 +68,20 @@ def near_copies():
 def test_components_equal_those_of_all_pairs(spark, threshold, length, block_entries):
     texts = near_copies()
     sets = {doc_id: shingles_of(text, length) for doc_id, text in texts.items()}
-    smallest = components_of(sets, Fraction(str(threshold)))
+    smallest = smallest_reachable(sets, links_of(sets, Fraction(str(threshold))))
     found = jaccard_components(documents(spark, texts), threshold, length, block_entries)
     assert rows_in(found) == [(no, len(sets[no]), smallest[no], no == smallest[no]) for no in sorted(texts)]
 
 
+def test_links_are_counted_once_across_tiles_and_neighbourhoods(spark):
+    texts = near_copies()
+    links = links_of({doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}, 0.75)
+    smallest, degrees = smallest_reachable(texts, links), Counter(chain.from_iterable(links))
+    found = jaccard_components(documents(spark, texts), block_entries=2000, with_link_counts=True)
+    expected = [(no, smallest[no], degrees[no]) for no in sorted(texts)]
+    assert rows_in(found, "doc_id", "component_id", "n_links") == expected
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     rows = [(2, "a b", "x"), (1, "A b", "y"), (1, "A b", "y"), (None, "c", "z"), (3, None, None), (4, None, None)]
     kept = drop_near_duplicates(table(spark, f"{DOCUMENTS}, kept string", rows))
