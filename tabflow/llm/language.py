@@ -25,7 +25,6 @@ from tabflow.operators.frames import collect_small
 
 UNDETERMINED = "und"
 SETTINGS = FtrlSettings(alpha=2.0, beta=0.05, l1=0.05, l2=0.001, passes=2, least_updates=1000)
-MOST_LANGUAGES = 10_000
 
 _BUCKET_BITS = 18
 _BUCKETS = 1 << _BUCKET_BITS
@@ -110,7 +109,7 @@ class LanguageModel:
 
 
 def fit_languages(
-    docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS
+    docs: DataFrame, examples_per_language: int = 2500, settings: FtrlSettings = SETTINGS, most_languages: int = 256
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Document frequencies are counted over all of these rows.
 
@@ -118,12 +117,13 @@ def fit_languages(
         docs: Has ``doc_id``, ``text`` and ``lang``. Other columns are ignored, whatever their names.
         examples_per_language: Bounds the sample for weights and temperature: a larger language is thinned
             to about this many rows, by their ids. Repeated texts count once in it.
+        most_languages: More languages than this are an error, never a cut. A task needs up to 4 MB for each.
 
     Rows with a null ``lang``, or whose text is null or has no letter, teach nothing. If no row is left, as
     with an empty table, the model calls every text undetermined.
     """
     labelled = docs.select("doc_id", "text", "lang").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-    listed = collect_small(labelled.groupBy("lang").count(), MOST_LANGUAGES, "the list of languages")
+    listed = collect_small(labelled.groupBy("lang").count(), most_languages, "the list of languages")
     sizes = dict(sorted((row["lang"], row["count"]) for row in listed))
     features = CharacterFeatures(_inverse_frequencies(labelled, sum(sizes.values())))
     if len(sizes) < 2:
