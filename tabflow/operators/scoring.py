@@ -30,18 +30,30 @@ def score_requests(requests: DataFrame, form: Form, model: TreeModel, keep: Sequ
     return accepted(requests, form).select(*keep, request_probability(requests, form, model).alias("p1"))
 
 
-def assess_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
-    """Add each request's ``violations``; without any, its ``category_codes`` and ``p1``, else all it ``submitted``."""
-    fits, record = F.col("violations") == "", model.encode(text_record(requests, form))
-    codes = (record[field.feature] for field in form if field.feature in model.preprocessing.vocabularies)
+def screen_requests(requests: DataFrame, form: Form) -> DataFrame:
+    """Add each request's ``violations``; then its ``fields`` if it has none, or else all it ``submitted``, as JSON."""
+    fits = F.col("violations") == ""
     outcomes = {
         "submitted": F.when(~fits, F.to_json(F.struct(*requests.columns))),
-        "category_codes": F.when(fits, F.array(*codes).cast("array<bigint>")),
-        "p1": F.when(fits, model.probability(record)),
+        "fields": F.when(fits, F.struct(*named(text_record(requests, form)))),
     }
     return requests.withColumn("violations", violations(requests, form)).withColumns(outcomes)
 
 
+def score_screened(screened: DataFrame, model: TreeModel) -> DataFrame:
+    """Add, for the requests without violations, the ``category_codes`` that the model receives and its ``p1``."""
+    fits, fields = F.col("violations") == "", screened.schema["fields"].dataType.names
+    record = model.encode({name: F.col("fields")[name] for name in fields})
+    codes = F.array(*(record[name] for name in fields if name in model.preprocessing.vocabularies))
+    scores = {"category_codes": codes.cast("array<bigint>"), "p1": model.probability(record)}
+    return screened.withColumns({name: F.when(fits, value) for name, value in scores.items()})
+
+
+def assess_requests(requests: DataFrame, form: Form, model: TreeModel) -> DataFrame:
+    """``screen_requests``, then ``score_screened``."""
+    return score_screened(screen_requests(requests, form), model)
+
+
 def with_decision(scores: DataFrame) -> DataFrame:
     """Add what sales staff see of ``p1``: class, verdict, confidence, percentages and advice."""
     return scores.withColumns(decision_columns(F.col("p1")))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tabflow.boosting.model import TreeModel
 from tabflow.operators.forms import Form
 from tabflow.operators.frames import concurrently
-from tabflow.operators.scoring import REQUEST_KEY, assess_requests, with_decision
+from tabflow.operators.scoring import REQUEST_KEY, score_screened, screen_requests, with_decision
 from tabflow.sources.models import load_model
 from tabflow.sources.settings import read_form
 from tabflow.sources.tables import read_as, replace_table
@@ -40,14 +40,17 @@ class RequestScorer(NamedTuple):
         )
         return cls(form, *named_model)
 
-    def results(self, requests: DataFrame, has_copies: bool) -> DataFrame:
+    def screened(self, requests: DataFrame) -> DataFrame:
+        """Only what ``results`` needs of each request. It does not depend on the model."""
+        return screen_requests(requests, self.form).select(*REQUEST_COLUMNS, "violations", "submitted", "fields")
+
+    def results(self, screened: DataFrame, has_copies: bool) -> DataFrame:
         """One row per request, whose ``outcome`` is ``scored`` or ``quarantine``.
 
         The first kind has the ``category_codes`` that the model received, ``p1`` and the decision; the second
         has its ``violations`` and what was ``submitted``.
         """
-        assessed = assess_requests(requests, self.form, self.model)
-        narrow = assessed.select(*REQUEST_COLUMNS, "violations", "submitted", "category_codes", "p1")
+        narrow = score_screened(screened, self.model).drop("fields")
         outcome = F.when(F.col("violations") == "", SCORED).otherwise(QUARANTINE)
         decided = with_decision(narrow.distinct() if has_copies else narrow)
         return decided.withColumns({"model_name": F.lit(self.model_name), OUTCOME: outcome})
@@ -62,5 +65,5 @@ def score_submitted_forms(
     own. If the model cannot be loaded, nothing is written. See ``RequestScorer.load`` for how it is named.
     """
     scorer = RequestScorer.load(spark, form_fields, models, model_name)
-    results = scorer.results(read_as(spark, requests, "score_requests"), has_copies=True)
+    results = scorer.results(scorer.screened(read_as(spark, requests, "score_requests")), has_copies=True)
     return replace_table(results, output, RESULTS, partition_by=[OUTCOME])

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tabflow.operators.scoring import REQUEST_KEY
 from tabflow.plans.score import OUTCOME, RESULTS, SCORED, RequestScorer
-from tabflow.sources.models import ModelStore
+from tabflow.sources.models import ModelStore, load_model
 from tabflow.sources.table_store import TableStore
 from tabflow.streaming.runtime import UNTIL_CAUGHT_UP, Pace, arriving, commit_batches, first_deliveries
 
@@ -42,11 +42,11 @@ def start_scoring(
     def score_batch(store: TableStore, batch: DataFrame) -> None:
         nonlocal scorer
         if model_name is None and ModelStore(spark, models).in_service() != scorer.model_name:
-            scorer = RequestScorer.load(spark, form_fields, models, None)
+            scorer = RequestScorer(scorer.form, *load_model(spark, models))
             logger.info("switched to model %s", scorer.model_name)
         store.append(RESULTS, scorer.results(batch, has_copies=False))
 
-    requests = first_deliveries(arriving(spark, source, "score_requests", pace), [REQUEST_KEY])
+    requests = first_deliveries(scorer.screened(arriving(spark, source, "score_requests", pace)), [REQUEST_KEY])
     return commit_batches(requests, score_batch, output, progress, pace)
 
 
