@@ -88,7 +88,7 @@ def test_a_model_trained_on_coded_splits_serves_requests(spark, medium_folder):
     for row in scored.merge(run_sql(medium_folder, fields).to_pandas()).to_dict("records"):
         row["city_tier"] = row["city_tier"].removeprefix("Tier ")
         codes = [texts[name].index(row[name]) if row[name] in texts[name] else -1 for name in CUSTOMERS.categorical]
-        assert row["category_codes"].tolist() == codes
+        assert list(row["category_codes"]) == codes
 
 
 def test_preparing_again_after_a_stop_leaves_one_consistent_set(spark, tmp_path):
