@@ -44,7 +44,7 @@ class FtrlSettings:
     Attributes:
         alpha, beta: A coordinate's learning rate is ``alpha / (beta + sqrt(sum of its squared gradients))``.
         l1, l2: The elastic-net penalties. The bias has neither.
-        by_contrast: For one output: whether to scale each feature by how much more often class 1 has it
+        by_contrast: For one output: whether to scale each feature by how unevenly the two classes have it
             (Wang and Manning, 2012), so that common words do not soak up what the few telling ones should learn.
         passes: How often the shards' weights are averaged.
         least_updates: A small shard is gone through repeatedly, until it has made this many updates in a pass.
@@ -77,9 +77,9 @@ class LinearModel:
     squares: np.ndarray
 
     @classmethod
-    def empty(cls, outputs: int) -> LinearModel:
-        """A model whose bias, its only weight, is zero."""
-        return cls(np.array([BIAS]), np.zeros((1, outputs)), np.zeros((1, outputs)))
+    def empty(cls, outputs: int, bias: float = 0.0) -> LinearModel:
+        """A model whose only weight is its bias."""
+        return cls(np.array([BIAS]), np.full((1, outputs), bias), np.zeros((1, outputs)))
 
     def scorer(self) -> Callable[[SparseRows], np.ndarray]:
         """A function that gives the margins of some rows. A small table rules out most keys without a search."""
@@ -181,11 +181,11 @@ def train(rows: SparseRows, targets: np.ndarray, start: LinearModel, settings: F
 
 
 def _contrast(columns: np.ndarray, is_positive: np.ndarray, features: int) -> np.ndarray:
-    """Each feature's log ratio of class 1 to class 0, shrunk towards 0 where it is rare, and kept positive."""
+    """The size of each feature's log ratio between the classes, shrunk towards 0 where it is rare."""
     share = (is_positive.sum() + 1) / (len(columns) + 2)
     positive = np.bincount(columns[is_positive], minlength=features) / share + _PRIOR_COUNT
     negative = np.bincount(columns[~is_positive], minlength=features) / (1 - share) + _PRIOR_COUNT
-    return np.maximum(np.log(positive / negative), _LEAST_CONTRAST)
+    return np.maximum(np.abs(np.log(positive / negative)), _LEAST_CONTRAST)
 
 
 def _stacked(parts: list[SparseRows]) -> SparseRows:

@@ -18,7 +18,7 @@ from tabflow.llm.ftrl import FtrlSettings, LinearModel, SparseRows
 from tabflow.llm.staging import Staging
 from tabflow.llm.words import Alphabet
 
-SETTINGS = FtrlSettings(alpha=3.0, beta=1.0, l1=2.0, l2=0.01, by_contrast=True, shard_bytes=5 << 20)
+SETTINGS = FtrlSettings(alpha=3.0, beta=1.0, l1=1.0, l2=0.01, by_contrast=True, shard_bytes=5 << 20)
 
 
 class WordFeatures:
@@ -50,15 +50,10 @@ class WordFeatures:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Scores texts. Only the weights that are not zero are sent to the executors.
-
-    Attributes:
-        prior_shift: Added to each margin, to undo the sampling of the two classes at different rates.
-    """
+    """Scores texts. Only the weights that are not zero are sent to the executors."""
 
     linear: LinearModel
     features: WordFeatures
-    prior_shift: float
 
     def score(self, text: str = "text") -> Column:
         """The probability that a whole text is toxic. A null text scores like an empty one, by the bias alone."""
@@ -68,7 +63,7 @@ class ToxicityModel:
             for texts in batches:
                 slices = text_slices([pa.record_batch({"text": texts})])
                 parts = [margins(self.features(part["text"])) for part in slices]
-                yield pa.array(ftrl.probabilities(np.concatenate(parts) + self.prior_shift)[:, 0])
+                yield pa.array(ftrl.probabilities(np.concatenate(parts))[:, 0])
 
         return F.arrow_udf(scores, "double")(F.col(text).cast("string"))
 
@@ -82,6 +77,7 @@ def fit_toxicity(
         docs: Has ``doc_id`` and ``text``. Other columns of both tables are ignored, whatever their names.
         labels: Has ``doc_id`` and ``toxic``, 0 or 1.
         examples_per_class: Bounds the training sample: a larger class is thinned to about this many rows.
+            With many labels the classes thus weigh the same, which favours catching toxic texts.
 
     Labels with a null id, a null or other value, or no document are ignored. Repeated rows count once, and a
     document labelled both ways is toxic. Without any toxic example, as with empty tables, every score is 0.
@@ -93,12 +89,11 @@ def fit_toxicity(
         targets = staging.store(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
         sizes = dict(targets.groupBy("target").count().collect())
         if 1 not in sizes:
-            return ToxicityModel(LinearModel.empty(1), features, -math.inf)
-        rates = {target: min(1.0, examples_per_class / size) for target, size in sizes.items()}
+            return ToxicityModel(LinearModel.empty(1, bias=-math.inf), features)
+        rates = {target: examples_per_class / size for target, size in sizes.items()}
         sample = F.broadcast(class_sample(targets, rates))
         examples = staging.store(docs.select("doc_id", "text").join(sample, "doc_id").drop("doc_id").distinct())
-        linear = ftrl.fit(examples, features, 1, settings)
-    return ToxicityModel(linear, features, math.log(rates.get(0, 1.0) / rates[1]))
+        return ToxicityModel(ftrl.fit(examples, features, 1, settings), features)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
