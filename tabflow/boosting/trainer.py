@@ -25,6 +25,7 @@ from tabflow.functions.columns import column, is_complete
 from tabflow.operators.frames import concurrently
 from tabflow.operators.preprocessing import NO_FOLD, fit_without_folds, is_outside
 from tabflow.schema import FeatureSpec
+from tabflow.session import default_settings
 
 logger = logging.getLogger(__name__)
 
@@ -33,6 +34,8 @@ TREES_PER_STORE = 20
 # Fits share passes while their rows, and their histograms, stay within these bounds together.
 _SHARED_ROWS_PER_CORE = 3_000_000
 _SHARED_HISTOGRAM_CELLS = 16 << 20
+# A fit runs hundreds of short queries whose tasks are fixed, so replanning and describing each only costs time.
+_PASS_SETTINGS = {"spark.sql.adaptive.enabled": "false", "spark.sql.ui.explainMode": "simple"}
 
 
 class Fit(NamedTuple):
@@ -146,7 +149,7 @@ class Trainer:
     def _fit_together(self, fits: Sequence[Fit], packed: PackedRows) -> dict[Fit, TreeModel]:
         logger.info("fitting %d models on %d rows", len(fits), sum(self.sizes))
         growths = {fit: Growth(fit.params) for fit in fits}
-        with Passes(packed, self._orders(growths)) as passes:
+        with default_settings(self.train.sparkSession, _PASS_SETTINGS), Passes(packed, self._orders(growths)) as passes:
             while growing := [growth for growth in growths.values() if growth.trees_left]:
                 if any(_is_worth_storing(growth) for growth in growing):
                     passes.store_margins(self._orders(growths))
