@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Iterator
 from itertools import chain
 
@@ -12,11 +13,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tabflow.llm.arrays import as_binary, offsets_of, ranges, text_bytes, text_slices
-from tabflow.llm.words import SPACE
 
 TOKEN = np.dtype("<u4")
 # The UTF-8 lead bytes of visible characters: no white space of Unicode starts with one of them.
-_STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_STARTS_VISIBLE = [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)]
+_BLANKS = " \t\n\r"
+# Where two adjacent bytes allow a cut.
+_BEFORE, _BETWEEN = 1, 2
 _WORDS_PER_CALL = 256
 _LOOKED_UP_BYTES = 4 << 20
 # With more words than this, the encoder forgets them and starts anew.
@@ -28,15 +31,16 @@ Encoded = tuple[pa.RecordBatch, np.ndarray, np.ndarray]
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``. A null text is empty.
 
-    A plain byte-level BPE starts a new token at every space before a visible character. With such a
-    vocabulary, texts are cut there, and only the words that the encoder has not met yet are encoded.
+    A plain byte-level BPE starts a new token at the last blank before a visible character, and at punctuation
+    after a letter. With such a vocabulary, texts are cut there, and only words not met yet are encoded.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._token_bytes = _token_lengths(json.loads(definition))
+        settings = json.loads(definition)
+        self._token_bytes, self._cuts = _token_lengths(settings), _cuts_by_byte_pair(settings)
         self._forget()
 
     def encode(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
@@ -50,7 +54,7 @@ class TextEncoder:
         yield batch, np.fromiter(chain.from_iterable(lists), TOKEN), offsets_of(np.array([*map(len, lists)]))
 
     def _encode_by_words(self, batch: pa.RecordBatch) -> Iterator[Encoded]:
-        words, first_word = _cut_into_words(batch["text"])
+        words, first_word = _cut_into_words(batch["text"], self._cuts)
         word_nos, row = self._learn(words.dictionary)[np.asarray(words.indices)], 0
         for part in text_slices([batch]):
             bounds = first_word[row : row + len(part) + 1]
@@ -81,7 +85,7 @@ class TextEncoder:
         """The ids of all words, and where each word's start. Words that cannot merge share a call."""
         data, offsets = text_bytes(words)
         starts = offsets[:-1]
-        separate = ~_is_cut(data, starts) | (np.diff(offsets) < 2)
+        separate = (self._cuts[data[starts], data.take(starts + 1, mode="clip")] != _BEFORE) | (np.diff(offsets) < 2)
         separate[::_WORDS_PER_CALL] = True
         calls = pa.record_batch({"text": as_binary(data, np.append(starts[separate], len(data))).cast(pa.string())})
         lists = chain.from_iterable(self._encode_each(part["text"].to_pylist()) for part in text_slices([calls]))
@@ -89,18 +93,26 @@ class TextEncoder:
         return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
 
     def _encode_each(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        """One text per call, so that a task keeps to its own core."""
+        return [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
 
 
-def _is_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    return (data[places] == SPACE) & _STARTS_VISIBLE[data.take(places + 1, mode="clip")]
+def _cuts_by_byte_pair(definition: dict) -> np.ndarray:
+    special = {char for token in definition["added_tokens"] for char in token["content"]}
+    punctuation = [ord(char) for char in string.punctuation if char not in special]
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_([*_BLANKS.encode()], _STARTS_VISIBLE)] = _BEFORE
+    cuts[np.ix_([*string.ascii_letters.encode()], punctuation)] = _BETWEEN
+    return cuts
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words of all texts, each with the space before it, and the number of each text's first word."""
+def _cut_into_words(texts: pa.Array, cuts: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, each with the blank before it, and the number of each text's first word."""
     data, offsets = text_bytes(texts)
+    by_pair = cuts.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
     is_start = np.zeros(len(data) + 1, bool)
-    is_start[: max(len(data) - 1, 0)] = (data[:-1] == SPACE) & _STARTS_VISIBLE[data[1:]]
+    is_start[: len(by_pair)] = by_pair == _BEFORE
+    is_start[1 : len(by_pair) + 1] |= by_pair == _BETWEEN
     is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     return pc.dictionary_encode(as_binary(data, starts)), np.searchsorted(starts, offsets)
@@ -116,7 +128,7 @@ def _token_lengths(definition: dict) -> np.ndarray | None:
         and model["type"] == "BPE"
         and not any(model[option] for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
         and sum(len(token) == 1 for token in model["vocab"]) == 256
-        and not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or {*_BLANKS} & {*token["content"]} for token in added)
     )
     if not is_plain:
         return None

@@ -21,7 +21,7 @@ from tabflow.llm.tokenization import TOKEN, TextEncoder
 from tests.helpers import rows_in, table
 from tests.llm.corpora import DOCUMENTS, documents, prose, with_clashes
 
-FRAGMENTS = [*"  \n\u00a0\u2003\x85\x1caé漢'1!", "the", "'s", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\r\t.,\u00a0\u2003\x85\x1caé漢'1!", "the", "'s", "'r", "e", "<|endoftext|>"]
 
 
 def tokenizer(name="byte_bpe_50k.json"):
