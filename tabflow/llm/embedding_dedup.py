@@ -28,6 +28,8 @@ from tabflow.llm.vectors import as_matrix, is_usable
 
 _VECTORS_AT_ONCE = 1024
 _SMALLEST_RADIUS = 1e-6
+# Beyond this, checking more chance collisions is cheaper than hashing into more tables.
+_AFFORDABLE_TABLES = 512
 
 
 @dataclass(frozen=True)
@@ -45,18 +47,31 @@ class StableHashing:
     miss_rate: float = 1e-4
     seed: int = 42
 
+    @classmethod
+    def suited_to(cls, vectors: int, threshold: float) -> StableHashing:
+        """Enough projections that a vector meets less than one of ``vectors`` unrelated ones by chance."""
+        hashing = cls(projections=1)
+        unrelated = math.sqrt(2) / _radius(threshold)
+        while vectors * hashing.tables * hashing.collision_rate(unrelated) > 1 and hashing.tables < _AFFORDABLE_TABLES:
+            hashing = cls(hashing.projections + 1)
+        return hashing
+
     @property
     def tables(self) -> int:
         """The fewest tables that keep to ``miss_rate``."""
-        spill = 2 / (math.sqrt(2 * math.pi) * self.step) * (1 - math.exp(-(self.step**2) / 2))
-        same_step = math.erf(self.step / math.sqrt(2)) - spill
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-(same_step**self.projections)))
+        return math.ceil(math.log(self.miss_rate) / math.log1p(-self.collision_rate(1)))
+
+    def collision_rate(self, distance: float) -> float:
+        """The chance of sharing a bucket in one table, at a multiple of the largest distance that links."""
+        ratio = self.step / distance
+        spill = 2 / (math.sqrt(2 * math.pi) * ratio) * (1 - math.exp(-(ratio**2) / 2))
+        return (math.erf(ratio / math.sqrt(2)) - spill) ** self.projections
 
     def buckets(self, units: np.ndarray, threshold: float) -> np.ndarray:
         """The bucket of each unit vector (rows) in each table (columns)."""
         random = np.random.default_rng([self.seed, units.shape[1]])
         count = self.tables * self.projections
-        width = self.step * max(math.sqrt(2 - 2 * threshold), _SMALLEST_RADIUS)
+        width = self.step * _radius(threshold)
         steps = np.floor(units @ random.standard_normal((units.shape[1], count)) / width + random.random(count))
         salted = mix(steps.astype(np.int64).view(np.uint64) + random.integers(0, 2**64, count, np.uint64))
         return salted.reshape(len(units), self.tables, self.projections).sum(axis=2).view(np.int64)
@@ -66,7 +81,7 @@ def near_duplicate_vectors(
     embeddings: DataFrame,
     threshold: float = 0.98,
     within: str | None = None,
-    hashing: StableHashing = StableHashing(),
+    hashing: StableHashing | None = None,
     block_rows: int = 1024,
 ) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``threshold``, and group the linked ones.
@@ -74,6 +89,7 @@ def near_duplicate_vectors(
     Args:
         embeddings: Has ``vec_id`` and ``embedding``. Other columns are ignored, whatever their names.
         within: A column in which two vectors must be equal and not null to be compared.
+        hashing: By default, tables that suit the number of vectors. The miss rate is the same at every size.
         block_rows: A larger neighbourhood is cut into blocks of about this size, two to a task.
 
     Returns:
@@ -95,6 +111,7 @@ def near_duplicate_vectors(
     with Staging() as staging:
         copies = rows.where(comparable).groupBy("digest", "label", "embedding")
         distinct = staging.store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+        hashing = hashing or StableHashing.suited_to(distinct.count(), threshold)
         members = _neighbourhoods(distinct, threshold, hashing, staging)
         counted = count_links(members, F.lit(1 / block_rows), partial(_close_pairs, threshold=threshold), staging)
         outcomes = staging.store(distinct.select("digest", "node", "copies").join(counted, "node", "left"))
@@ -137,6 +154,11 @@ def _close_pairs(tile: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarr
     return left[rows], right[columns]
 
 
+def _radius(threshold: float) -> float:
+    """The largest distance between unit vectors that link."""
+    return max(math.sqrt(2 - 2 * threshold), _SMALLEST_RADIUS)
+
+
 def _scaled(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The vectors and their norms, scaled by powers of two so that no square overflows and no digit changes."""
     vectors = as_matrix(column)

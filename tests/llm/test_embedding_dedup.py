@@ -54,3 +54,11 @@ def test_the_tables_miss_pairs_at_the_threshold_as_often_as_asked():
     buckets = hashing.buckets(one, 0.98)
     assert (buckets != hashing.buckets(other, 0.98)).all(axis=1).mean() == pytest.approx(0.05, abs=0.02)
     assert (buckets == hashing.buckets(across, 0.98)).any(axis=1).mean() < 0.002
+
+
+def test_more_vectors_get_more_projections_so_that_chance_collisions_stay_rare():
+    units = np.random.default_rng(3).standard_normal((3000, 64))
+    hashing = StableHashing.suited_to(len(units), 0.98)
+    buckets = hashing.buckets(units / np.linalg.norm(units, axis=1, keepdims=True), 0.98)
+    assert buckets.size - len(np.unique(buckets)) < len(units)
+    assert StableHashing.suited_to(10**9, 0.98).projections > hashing.projections + 8
