@@ -5,19 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabflow.llm.staging import Staging
+
 
 def one_row_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """Leave out rows without a ``key``, and of rows that share one keep that with the greatest ``content``.
 
-    The keys are counted first, so a table with unique keys has none of its content shuffled.
+    The keys are counted first, so a table with unique keys has none of its content shuffled. Repeated keys are
+    stored as a table of known size: while Spark can broadcast it, only the rows that have them are shuffled, once.
     """
     identified = rows.where(F.col(key).isNotNull())
-    if identified.groupBy(key).agg(F.count("*").alias("rows")).where("rows > 1").isEmpty():
+    repeated = identified.groupBy(F.col(key).alias("key")).agg(F.count("*").alias("rows")).where("rows > 1")
+    if repeated.isEmpty():
         return identified
-    row = F.struct("*")
+    repeated, row = Staging.keep(repeated.select("key")), F.struct("*")
     rank = F.struct(content, F.xxhash64(row.cast("string")))
     ranked = identified.select(F.col(key).alias("key"), row.alias("row"), rank.alias("rank"))
-    return ranked.groupBy("key").agg(F.max_by("row", "rank").alias("row")).select("row.*")
+    chosen = ranked.join(repeated, "key", "left_semi").groupBy("key").agg(F.max_by("row", "rank").alias("row"))
+    return ranked.join(repeated, "key", "left_anti").select("row.*").union(Staging.result(chosen).select("row.*"))
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:

@@ -71,3 +71,16 @@ def test_ids_are_made_unique_and_texts_are_shuffled_only_if_they_were_not(spark,
     assert one_row_per_id(rows).columns == rows.columns
     assert rows_in(one_row_per_id(rows), "doc_id", "text") == [(1, "b"), (2, None)]
     assert "Exchange" not in physical_plan(one_row_per_id(spark.read.parquet(f"{small_folder}/documents.parquet")))
+
+
+def test_a_few_repeated_ids_do_not_shuffle_the_other_rows(spark, small_folder):
+    docs = spark.read.parquet(f"{small_folder}/documents.parquet")
+    unique = one_row_per_id(docs.union(docs.where("doc_id % 50 = 0")))
+    assert "hashpartitioning" not in physical_plan(unique)
+    assert rows_in(unique) == rows_in(docs)
+
+
+def test_repeated_ids_are_resolved_without_a_broadcast_too(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = table(spark, DOCUMENTS, [(min(no, 200), f"{no:03}") for no in range(300)])
+    assert rows_in(one_row_per_id(rows)) == [*((no, f"{no:03}") for no in range(200)), (200, "299")]
