@@ -25,6 +25,7 @@ MARKERS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assist
 _OTHER_OPEN, _OTHER_CLOSE = "[ROLE=", "[/ROLE]"
 _PLACEHOLDER_OPEN, _PLACEHOLDER_CLOSE = "<|", "|>"
 _PART_SEPARATOR = "\n"
+_CHUNK_CHARS = 1024
 
 _OPENERS = [opener for opener, _ in MARKERS.values()]
 _CLOSERS = [*(closer for _, closer in MARKERS.values()), _OTHER_CLOSE]
@@ -164,9 +165,23 @@ def read_turns(text: Column) -> Column:
 
 
 def loss_text(text: Column, loss_spans: Column) -> Column:
-    """All of a formatted conversation that lies under its loss mask, unescaped."""
-    masked = F.transform(loss_spans, lambda span: unescape(F.substr(text, span["start"] + 1, span["length"])))
-    return F.array_join(masked, "")
+    """All of a formatted conversation that lies under its loss mask, unescaped.
+
+    A code point is found by counting from the start of a string. So each span is cut from the chunks that it
+    touches and not from the whole text, which keeps the work linear however many turns there are.
+    """
+
+    def masked(chunks: Column) -> Column:
+        def cut(span: Column) -> Column:
+            start, length = span["start"], span["length"]
+            touched = F.sequence(*((place / _CHUNK_CHARS).cast("int") for place in (start, start + length)))
+            nearby = F.array_join(F.transform(touched, lambda number: F.get(chunks, number)), "")
+            return unescape(F.substr(nearby, start % _CHUNK_CHARS + 1, length))
+
+        return F.array_join(F.transform(loss_spans, cut), "")
+
+    # As the only item of a list, the chunks are computed once instead of once per span.
+    return F.transform(F.array(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}+"), 0)), masked)[0]
 
 
 def _markers(role: Column) -> tuple[Column, Column]:

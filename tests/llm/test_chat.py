@@ -42,6 +42,16 @@ def test_any_text_and_role_is_read_back_and_the_mask_covers_only_answers(spark):
     assert rows_in(digests.drop("formatted_chars")) == expected
 
 
+def test_spans_are_cut_by_code_point_anywhere_in_a_long_text(spark):
+    rng = random.Random(4)
+    text = "".join(rng.choices("abé\n😀", k=4096))
+    spans = [(start, length) for start in (0, 1022, 1023, 1024, 2048) for length in (1, 2, 1024, 2048)]
+    masks = [[{"start": start, "length": length} for start, length in spans], []]
+    rows = table(spark, "text string, spans array<struct<start: long, length: int>>", [(text, mask) for mask in masks])
+    expected = "".join(text[start : start + length] for start, length in spans)
+    assert rows_in(rows.select(chat.loss_text(F.col("text"), F.col("spans")))) == [("",), (expected,)]
+
+
 def test_typed_parts_become_numbered_placeholders_with_their_token_counts(spark):
     asked = [
         {"type": "image", "uri": "cat.png", "width": 57, "height": 28},
