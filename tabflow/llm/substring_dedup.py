@@ -53,16 +53,9 @@ def find_repeats(docs: DataFrame, min_words: int = 13, anchor_words: int = 5) ->
     texts = texts_by_id(docs).select("doc_id", F.col("text").cast("binary"))
     with Staging() as staging:
         chains = _seed_chains(texts, min_words, anchor_words, staging)
-        passage = F.substring("text", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
-        is_earlier = F.col("source") < F.col("doc_id")
-        probe = F.struct("first_seed", "last_seed", "start", is_earlier.alias("is_earlier"), passage.alias("passage"))
-        probes = chains.join(texts.withColumnRenamed("doc_id", "source"), "source")
-        # Dealt before they are gathered, or a partial aggregation would sort each chain with its whole source text.
-        probes = probes.select("doc_id", probe.alias("probe")).repartition("doc_id")
-        probed = probes.groupBy("doc_id").agg(F.collect_list("probe").alias("probes")).join(texts, "doc_id")
         schema = "doc_id long, start_word int, end_word int, start_byte int, end_byte int, upper long, lower long"
         extend = partial(_extend, min_words=min_words, anchor_words=anchor_words)
-        extended = staging.store(probed.mapInArrow(extend, schema))
+        extended = staging.store(_with_probes(texts, chains).mapInArrow(extend, schema))
 
         unsettled = extended.where("upper IS NOT NULL")
         holders = unsettled.groupBy(*_FINGERPRINT).agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"))
@@ -126,6 +119,18 @@ def _seed_chains(texts: DataFrame, min_words: int, anchor_words: int, staging: S
     return chains
 
 
+def _with_probes(texts: DataFrame, chains: DataFrame) -> DataFrame:
+    """Each text that has chains, with a list of them and the passages of their sources."""
+    passage = F.substring("text", F.col("from_byte") + 1, F.col("to_byte") - F.col("from_byte"))
+    is_earlier = F.col("source") < F.col("chain.doc_id")
+    probe = F.struct("first_seed", "last_seed", "start", is_earlier.alias("is_earlier"), passage.alias("passage"))
+    # No column of the texts is renamed, so that Spark sees one table in both joins and shuffles it only once.
+    fetched = chains.alias("chain").join(texts.alias("theirs"), F.col("source") == F.col("theirs.doc_id"))
+    # Dealt before they are gathered, or a partial aggregation would sort each chain with its whole source text.
+    probes = fetched.select("chain.doc_id", probe.alias("probe")).repartition("doc_id")
+    return probes.groupBy("doc_id").agg(F.collect_list("probe").alias("probes")).join(texts, "doc_id")
+
+
 def _winnow(batches: Iterator[pa.RecordBatch], min_words: int, anchor_words: int) -> Iterator[pa.RecordBatch]:
     """Each text's anchors, with the bytes of all windows that hold them."""
     flank = min_words - anchor_words
