@@ -3,8 +3,9 @@
 1. Equal sets are reduced to one. Sets with too many shingles of their own to resemble any other drop out.
 2. The inverted lists of the rest are counted. Shingles with the same list form one weighted bundle.
 3. Similar sets share one of their rarest shingles, so each set goes to the neighbourhoods of those lists.
-   Lists with the same first document are one neighbourhood.
-4. Each neighbourhood is joined by ``SizeAwareJoin``. A crowded one is first joined in separate blocks; then
+   Lists with the same first document are one neighbourhood, and one that lies mostly within another is merged
+   into it. So a group of near copies is compared once, not again for every edit that some of them share.
+4. Each neighbourhood is joined by ``SizeAwareJoin``. A crowded one is first joined in overlapping blocks; then
    only the sets outside its largest component are compared with all others, in tiles.
 
 Tasks report spanning links, so a group of near copies is never expanded into all its pairs.
@@ -34,6 +35,8 @@ from tabflow.llm.words import Words, gram_hashes
 _DIGEST = ["n_shingles", "upper", "lower"]
 # Towards the size of a block, a set counts as its bundles plus this many.
 _ENTRIES_PER_SET = 64
+# One in this many sets of a crowded neighbourhood visits a second block.
+_SETS_PER_VISITOR = 8
 
 
 def jaccard_components(
@@ -113,6 +116,7 @@ def _suspects(texts: DataFrame, distinct: DataFrame, least: Fraction, shingle_wo
 
     A set resembles none if more than ``1 - least`` of its shingles are its alone. For most sets, a range of
     hashes a third wider than that holds enough of them. A set for which it does not simply stays a suspect.
+    Holders are told apart by their digest, so an exact copy takes nothing from what is a set's alone.
     """
     highest = np.uint64(min((1 - least) * 4 / 3, 1) * (2**64 - 1) // 1)
 
@@ -120,12 +124,12 @@ def _suspects(texts: DataFrame, distinct: DataFrame, least: Fraction, shingle_wo
         for batch in text_slices(batches):
             shingles, offsets = _shingle_sets(batch["text"], shingle_words)
             in_range = np.flatnonzero(shingles <= highest)
-            holders = batch["doc_id"].take(owners(offsets)[in_range])
-            yield pa.record_batch({"shingle": shingles[in_range].view(np.int64), "doc_id": holders})
+            holders = run_sums(shingles, offsets).view(np.int64)[owners(offsets)[in_range]]
+            yield pa.record_batch({"shingle": shingles[in_range].view(np.int64), "holder": holders})
 
-    lists = texts.mapInArrow(postings, "shingle long, doc_id long").groupBy("shingle")
-    private = lists.agg(F.min("doc_id").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    counted = distinct.join(private.groupBy("node").agg(F.count("*").alias("private")), "node", "left")
+    lists = texts.mapInArrow(postings, "shingle long, holder long").groupBy("shingle")
+    private = lists.agg(F.min("holder").alias("upper"), F.max("holder").alias("last")).where("upper = last")
+    counted = distinct.join(private.groupBy("upper").agg(F.count("*").alias("private")), "upper", "left")
     shared_at_most = F.col("n_shingles") - F.coalesce("private", F.lit(0))
     return counted.where(_can_reach(shared_at_most, least)).select(F.col("node").alias("doc_id"))
 
@@ -164,21 +168,39 @@ def _profiles(texts: DataFrame, least: Fraction, shingle_words: int, staging: St
         .selectExpr("doc_id", "n_shingles", "entries.bundle AS bundles", "entries.weight AS weights", "leaders")
     )
     staging.release(stored, shared)
-    return profiles
+    merged = _merge_neighbourhoods(profiles, staging)
+    staging.release(profiles)
+    return merged
+
+
+def _merge_neighbourhoods(profiles: DataFrame, staging: Staging) -> DataFrame:
+    """Move each neighbourhood into the one that is the first of most of its sets, and drop those of a single set.
+
+    A neighbourhood moves whole, so any two sets that shared one still do.
+    """
+    members = profiles.select("doc_id", F.array_min("leaders").alias("home"), "leaders")
+    members = members.select("doc_id", "home", F.explode("leaders").alias("leader"))
+    votes = members.groupBy("leader", "home").agg(F.count("*").alias("sets"))
+    target = F.when(2 * F.max("sets") > F.sum("sets"), F.max_by("home", "sets")).otherwise(F.col("leader"))
+    moves = votes.groupBy("leader").agg(target.alias("target"), F.sum("sets").alias("members"))
+    moves = staging.store(moves.where("members > 1").drop("members"))
+    leaders = members.join(moves, "leader").groupBy("doc_id").agg(F.collect_set("target").alias("leaders"))
+    return staging.store(profiles.drop("leaders").join(leaders, "doc_id"))
 
 
 def _join_neighbourhoods(profiles: DataFrame, least: Fraction, block_entries: int, staging: Staging) -> DataFrame:
     """The links ``(node, parent)`` from each set to the smallest of its component."""
 
     def links_within(rows: DataFrame, *task: str) -> DataFrame:
-        grouped = rows.select(*task, "node", "n_shingles", "bundles", "weights").groupBy(*task)
+        # After a join on the leader, grouping alone would leave all of a neighbourhood's blocks in one partition.
+        grouped = rows.select(*task, "node", "n_shingles", "bundles", "weights").repartition(*task).groupBy(*task)
         return grouped.applyInArrow(lambda sets: _link_sets(sets, least), LINK_SCHEMA)
 
     members = profiles.withColumn("leader", F.explode("leaders")).drop("leaders").withColumn("node", F.col("doc_id"))
     entries = F.sum(F.size("bundles") + _ENTRIES_PER_SET)
     sizes = members.groupBy("leader").agg(F.count("*").alias("sets"), F.ceil(entries / block_entries).alias("blocks"))
     sizes = staging.store(sizes.where("sets > 1").drop("sets"))
-    blocked = members.join(sizes, "leader").withColumn("block", block_of("doc_id", F.col("blocks")))
+    blocked = members.join(sizes, "leader").withColumn("block", F.explode(_first_blocks(F.col("blocks"))))
     components = connected_components(links_within(blocked, "leader", "block"), staging)
 
     crowded = sizes.where("blocks > 1")
@@ -200,6 +222,13 @@ def _join_neighbourhoods(profiles: DataFrame, least: Fraction, block_entries: in
     return components if bridges.isEmpty() else connected_components(components.union(bridges), staging)
 
 
+def _first_blocks(blocks: Column) -> Column:
+    """The blocks of a member. The leader is in all and some others in two, which connects the blocks' components."""
+    own, draw = block_of("doc_id", blocks), F.pmod(F.xxhash64("doc_id", "leader"), blocks * _SETS_PER_VISITOR)
+    visited = F.array_distinct(F.array(own, F.when(draw < blocks, draw.cast("int")).otherwise(own)))
+    return F.when(F.col("doc_id") == F.col("leader"), F.sequence(F.lit(0), (blocks - 1).cast("int"))).otherwise(visited)
+
+
 def _counted_links(
     profiles: DataFrame, distinct: DataFrame, least: Fraction, block_entries: int, staging: Staging
 ) -> DataFrame:

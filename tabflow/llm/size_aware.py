@@ -2,11 +2,15 @@
 
 Small sets meet through their subsets of two items. A large set has too many of those, so it scans the
 inverted lists of its items and counts. The boundary is where the estimated cost is lowest.
+
+Among near copies most lists hold most sets. Such long lists are the columns of a 0/1 matrix, so that one
+matrix product scans them for many sets.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from fractions import Fraction
 from itertools import combinations
 
@@ -18,6 +22,11 @@ from tabflow.llm.components import merge_labels
 # Costs, in scanned list entries: of handling one subset or one item of a candidate, and of starting a scan.
 _SUBSET_COST = 12
 _SCAN_SETUP_COST = 4000
+_MATRIX_CELLS_PER_ENTRY = 256
+# A list is long if it holds at least one in this many sets, which bounds the matrix by the task's entries.
+_LONG_LIST_SHARE = 16
+# Sets are scanned for together until their counters and list entries come to about this many.
+_SCAN_CELLS = 1 << 17
 
 
 class SizeAwareJoin:
@@ -37,8 +46,20 @@ class SizeAwareJoin:
         self._sizes, self._offsets, self._weights, self._threshold = sizes, offsets, weights, threshold
         _, self._bundles, self._list_lengths = np.unique(bundles, return_inverse=True, return_counts=True)
         set_no = owners(offsets)
-        self._list_starts = offsets_of(self._list_lengths)
-        self._list_entries = set_no[np.argsort(self._bundles, kind="stable")]
+        is_long = self._list_lengths * _LONG_LIST_SHARE >= len(sizes)
+        in_long = is_long[self._bundles]
+        self._short_lengths = np.where(is_long, 0, self._list_lengths)
+        self._short_starts = offsets_of(self._short_lengths)
+        self._short_entries = set_no[~in_long][np.argsort(self._bundles[~in_long], kind="stable")]
+        self._short_met = run_sums(self._short_lengths[self._bundles], offsets)
+
+        # Single precision counts exactly below 2 ** 24.
+        counter = np.float32 if sizes.max() < 1 << 24 else np.float64
+        columns = offsets_of(is_long)[self._bundles[in_long]]
+        self._long_weights = np.zeros(np.count_nonzero(is_long), counter)
+        self._long_weights[columns] = weights[in_long]
+        self._long_lists = np.zeros((len(sizes), len(self._long_weights)), counter)
+        self._long_lists[set_no[in_long], columns] = 1
 
         # Two similar sets have their first two common items where enough items are left to reach the overlap.
         self._least_overlap = -(-sizes * threshold.numerator // threshold.denominator)
@@ -52,17 +73,17 @@ class SizeAwareJoin:
         prefix = run_sums(self._in_prefix.astype(np.int64), self._offsets)
         candidates = np.minimum(run_sums((met - 1) * self._in_prefix, self._offsets), len(widths) - 1)
         as_small = _SUBSET_COST * (prefix * (prefix + 1) // 2 + candidates * widths)
-        as_large = _SCAN_SETUP_COST + run_sums(met, self._offsets)
+        as_large = _SCAN_SETUP_COST + self._short_met + self._long_lists.size // _MATRIX_CELLS_PER_ENTRY
         return int(np.argmin(np.cumsum(np.bincount(widths + 1, as_small - as_large))))
 
     def pairs(self, boundary: int) -> tuple[np.ndarray, np.ndarray]:
         """The two ends of each similar pair, once."""
         is_large = np.diff(self._offsets) >= boundary
         found = [self._pairs_by_subsets(np.flatnonzero(~is_large))]
-        for one in np.flatnonzero(is_large).tolist():
-            partners = self._scan(one)
-            partners = partners[~is_large[partners] | (partners < one)]
-            found.append((np.full_like(partners, one), partners))
+        for sets in self._scan_groups(np.flatnonzero(is_large)):
+            one, partner = self._scan(sets)
+            is_own = ~is_large[partner] | (partner < one)
+            found.append((one[is_own], partner[is_own]))
         return tuple(map(np.concatenate, zip(*found)))
 
     def connect(self, labels: np.ndarray, boundary: int) -> np.ndarray:
@@ -94,21 +115,28 @@ class SizeAwareJoin:
     def _scan_all(self, labels: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, bool]:
         """Scan for each of ``sets``, except those whose component holds most sets: the others will find them."""
         all_scanned = True
-        for one in sets.tolist():
-            if 2 * np.count_nonzero(labels == labels[one]) > len(labels):
-                all_scanned = False
-            else:
-                partners = self._scan(one)
-                labels = merge_labels(labels, np.full_like(partners, one), partners)
+        for group in self._scan_groups(sets):
+            outsiders = group[2 * np.bincount(labels)[labels[group]] <= len(labels)]
+            all_scanned &= len(outsiders) == len(group)
+            labels = merge_labels(labels, *self._scan(outsiders))
         return labels, all_scanned
 
-    def _scan(self, one: int) -> np.ndarray:
-        entries = slice(self._offsets[one], self._offsets[one + 1])
+    def _scan_groups(self, sets: np.ndarray) -> Iterator[np.ndarray]:
+        cells = offsets_of(self._short_met[sets] + len(self._sizes))[:-1]
+        return filter(len, np.split(sets, np.flatnonzero(np.diff(cells // _SCAN_CELLS)) + 1))
+
+    def _scan(self, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of ``sets`` beside each set that is similar to it."""
+        overlap = ((self._long_lists[sets] * self._long_weights) @ self._long_lists.T).astype(np.int64, order="C")
+        entries = ranges(self._offsets[sets], self._offsets[sets + 1] - self._offsets[sets])
+        entries = entries[self._short_lengths[self._bundles[entries]] > 0]
         bundles = self._bundles[entries]
-        lengths = self._list_lengths[bundles]
-        met = self._list_entries[ranges(self._list_starts[bundles], lengths)]
-        overlap = np.bincount(met, np.repeat(self._weights[entries], lengths), len(self._sizes)).astype(np.int64)
-        return np.flatnonzero(self._is_similar(overlap, self._sizes + self._sizes[one]))
+        lengths = self._short_lengths[bundles]
+        met = self._short_entries[ranges(self._short_starts[bundles], lengths)]
+        met += np.repeat(np.arange(len(sets)) * len(self._sizes), self._short_met[sets])
+        np.add.at(overlap.reshape(-1), met, np.repeat(self._weights[entries], lengths))
+        place, partner = np.nonzero(self._is_similar(overlap, self._sizes[sets, None] + self._sizes))
+        return sets[place], partner
 
     def _is_similar(self, overlap: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
         return self._threshold.denominator * overlap >= self._threshold.numerator * (both_sizes - overlap)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tabflow.llm import jaccard_join, size_aware
 from tabflow.llm.arrays import offsets_of
 from tabflow.llm.jaccard_join import drop_near_duplicates, jaccard_components
 from tabflow.llm.size_aware import SizeAwareJoin
@@ -73,6 +74,34 @@ def test_components_equal_those_of_all_pairs(spark, threshold, length, block_ent
     assert rows_in(found) == [(no, len(sets[no]), smallest[no], no == smallest[no]) for no in sorted(texts)]
 
 
+def test_near_copies_that_share_edits_by_chance_are_compared_in_one_neighbourhood(spark, monkeypatch):
+    rng = random.Random(3)
+    base = prose(rng, 1500)
+    copies = [["the" if rng.random() < no / 1500 else word for word in base] for no in range(60)]
+    texts = {no: " ".join(words) for no, words in enumerate(copies)}
+    memberships, join_neighbourhoods = [], jaccard_join._join_neighbourhoods
+
+    def noted(profiles, *arguments):
+        memberships.extend(len(row.leaders) for row in profiles.select("leaders").collect())
+        return join_neighbourhoods(profiles, *arguments)
+
+    monkeypatch.setattr(jaccard_join, "_join_neighbourhoods", noted)
+    found = jaccard_components(documents(spark, texts))
+    links = links_of({doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}, 0.75)
+    assert dict(rows_in(found, "doc_id", "component_id")) == smallest_reachable(texts, links)
+    assert sum(memberships) <= 1.2 * len(texts)
+
+
+def test_long_and_short_lists_add_up_in_scans_for_many_sets(monkeypatch):
+    monkeypatch.setattr(size_aware, "_SCAN_CELLS", 2000)
+    rng, threshold = random.Random(5), Fraction(3, 5)
+    sets = [{*rng.sample(range(14), 10), *rng.sample(range(14, 150), 4)} for _ in range(200)]
+    items = {no: {(item, copy) for item in own for copy in range(item % 3 + 1)} for no, own in enumerate(sets)}
+    join, links = join_of(sets, threshold), links_of(items, threshold)
+    assert links and sorted(tuple(sorted(pair)) for pair in zip(*join.pairs(0))) == links
+    assert dict(enumerate(join.connect(np.arange(len(sets)), 0).tolist())) == smallest_reachable(items, links)
+
+
 def test_links_are_counted_once_across_tiles_and_neighbourhoods(spark):
     texts = near_copies()
     links = links_of({doc_id: shingles_of(text, 5) for doc_id, text in texts.items()}, 0.75)
