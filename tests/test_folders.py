@@ -46,6 +46,30 @@ def test_only_upload_ids_decide_which_file_is_later(spark, tmp_path, caplog):
     assert "1 files of" in caplog.text and "are older" in caplog.text
 
 
+def test_a_backlog_of_folders_is_registered_in_one_commit(spark, tmp_path):
+    earlier = write_tree(tmp_path / "earlier", {"a.csv": "old\nold", "stays.csv": "kept", "_late/_f.csv": "five"})
+    register_uploads(spark, earlier, str(tmp_path), "files", 5)
+    contents = {"mon/a.csv": "nine\r\n\nend", "_tue day/a.csv": "seven", "_tue day/north/_b.csv": "b"}
+    source = write_tree(tmp_path / "in", {**contents, "wed/_late/_f.csv": "three", "unlisted/c.csv": "c"})
+    backlog = {"mon": 9, "_tue day": 7, "wed": 3}
+    with pytest.raises(FileNotFoundError, match="absent"):
+        register_uploads(spark, source, str(tmp_path), "files", {**backlog, "absent": 1})
+    with pytest.raises(ValueError, match="needs an upload id"):
+        register_uploads(spark, source, str(tmp_path), "files", {**backlog, "unlisted": None})
+
+    register_uploads(spark, source, str(tmp_path), "files", backlog)
+    dataset = register_uploads(spark, source, str(tmp_path), "files", backlog)
+    assert dataset.revision == 2
+    assert rows_in(dataset.lines(), "file_name", "line_no", "upload_id", "line_text") == [
+        ("_late/_f.csv", 1, 5, "five"),
+        ("a.csv", 1, 9, "nine"),
+        ("a.csv", 2, 9, ""),
+        ("a.csv", 3, 9, "end"),
+        ("north/_b.csv", 1, 7, "b"),
+        ("stays.csv", 1, 5, "kept"),
+    ]
+
+
 def test_scans_read_hidden_and_deep_files_and_report_what_they_leave_out(spark, tmp_path, caplog):
     table = f"{HEADER}\n{csv_line()}\n"
     contents = {"a.csv": f'{table}"open\n{csv_line()},extra', "_b.csv": table, "north/c.CSV": table, "notes.txt": "x"}
