@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from tabflow.operators.sampling import stratified_folds, stratified_split
 from tabflow.queries import features, metrics, predictions, profiles, uploads
 from tests.helpers import physical_plan
 
@@ -50,3 +51,10 @@ def test_filters_and_column_lists_reach_the_scan(spark, small_folder, set_conf):
     set_conf("spark.sql.maxMetadataStringLength", "2000")
     assert "EqualTo(split,test)" in physical_plan(metrics.threshold_sweep(spark, small_folder))
     assert "monthly_income" not in physical_plan(profiles.class_distribution(spark, small_folder))
+
+
+def test_a_row_is_drawn_once_however_its_side_or_fold_is_filtered(spark):
+    rows = spark.range(100).selectExpr("id", "id % 2 AS y")
+    side = stratified_split(rows, ["id"], "y").where("split = 'test'")
+    fold = stratified_folds(rows, ["id"], "y", seed=1).where("fold = 0")
+    assert [(part.count(), physical_plan(part).count("xxhash64")) for part in (side, fold)] == [(20, 1), (20, 1)]
