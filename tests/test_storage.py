@@ -241,3 +241,18 @@ def test_a_cluster_must_name_its_shared_folder():
     assert workspace.shared_folder(cluster({"spark.checkpoint.dir": "hdfs:///shared"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         workspace.shared_folder(cluster({}))
+
+
+def test_registering_does_not_list_the_upload_folders_that_it_wrote(spark, tmp_path, monkeypatch):
+    opened, merged = [], TableStore._merged
+
+    def noted(store, name, parts):
+        opened.append(name)
+        return merged(store, name, parts)
+
+    monkeypatch.setattr(TableStore, "_merged", noted)
+    lines = spark.range(3).selectExpr("id AS upload_id", "string(id) AS file_name", "1L AS line_no", "'a' AS line_text")
+    dataset = Dataset(spark, str(tmp_path))
+    assert dataset.register(lines)
+    assert "lines" not in opened
+    assert sorted(dataset.lines().select(lines.columns).collect()) == lines.collect()
